@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.sharing import PERSONAL_KINDS
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize, materialize_counting
+from riskweave.sources.scratch import materialize
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def component_roots(holdings: DataFrame, item: Sequence[str]) -> DataFrame:
 
     passes = []
     while True:
-        ties, remaining = materialize_counting(
+        ties = materialize(
             tied.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-        if not remaining:
+        if ties.isEmpty():
             break
         passes.append(materialize(_first_neighbours(ties)))
         tied = _follow(_follow(ties, "a", passes[-1]), "b", passes[-1])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.operators.skew import crowded_keys, split_join
-from riskweave.sources.scratch import materialize, materialize_counting
+from riskweave.sources.scratch import materialize
 
 # How many search levels, or spreading steps, may pile up in one plan before it is written out.
 LEVELS_PER_TABLE = 32
@@ -35,16 +35,16 @@ def hops_to_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     ids = edges.select("id").distinct()
     paths = materialize(shared_edges(edges).select("id", "mobile"))
-    frontier, size = materialize_counting(
+    frontier = materialize(
         ids.join(seeds, "id", "left_semi").selectExpr("id", "0 AS hops", "id AS nearest")
     )
     reached, behind, hops = [frontier], frontier, 0
-    while size:
+    while not frontier.isEmpty():
         hops += 1
         mobiles = split_join(paths, frontier, ["id"]).groupBy("mobile")
         offers = split_join(paths, mobiles.agg(F.min("nearest").alias("nearest")), ["mobile"])
         # Edges go both ways, so an ID that was reached before is in one of the last two levels.
-        new, size = materialize_counting(
+        new = materialize(
             offers.select("id", F.lit(hops).alias("hops"), "nearest")
             .unionByName(behind)
             .groupBy("id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.graph.contagion import shared_edges
 from riskweave.operators.events import both_sides
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize, materialize_counting
+from riskweave.sources.scratch import materialize
 
 
 def _tighten(edges: DataFrame, side: str) -> DataFrame:
@@ -50,9 +50,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     bounded = materialize(shared_edges(edges).withColumnRenamed("holders", "bound"))
     side, other_side, quiet_sides = "id", "mobile", 0
     while quiet_sides < 2:
-        tightened = _tighten(bounded.where("bound > 1"), side)
-        bounded, lowered = materialize_counting(tightened, F.col("lowered"))
-        quiet_sides = 1 if lowered else quiet_sides + 1
+        bounded = materialize(_tighten(bounded.where("bound > 1"), side))
+        quiet_sides = quiet_sides + 1 if bounded.where("lowered").isEmpty() else 1
         side, other_side = other_side, side
 
     def vertices(side: str) -> DataFrame:

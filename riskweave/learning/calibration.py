@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.vectors import constant
-from riskweave.sources.scratch import materialize_counting
+from riskweave.sources.scratch import materialize
 
 SCORE_PLACES = 3
 _STEPS = 10**SCORE_PLACES
@@ -23,10 +23,10 @@ def fit_curve(loans: DataFrame) -> DataFrame:
 
     Loans are averaged per score first, so the fit itself sees at most 1,001 weighted points.
     """
-    points, count = materialize_counting(
+    points = materialize(
         loans.groupBy("score").agg(F.expr("avg(double(defaulted)) AS rate"), F.expr("count(*) AS n"))
     )
-    if not count:
+    if points.isEmpty():
         return points.selectExpr("score", "rate AS probability")
     fitted = IsotonicRegression(
         featuresCol="score", labelCol="rate", weightCol="n", predictionCol="probability"

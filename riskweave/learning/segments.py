@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.vectors import distance, mean_vector
-from riskweave.sources.scratch import materialize, materialize_counting
+from riskweave.sources.scratch import materialize
 
 SEGMENTS = 8
 
@@ -17,7 +17,8 @@ _SEEDINGS = ("k-means||", *["random"] * 8)
 def assign_segments(vectors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` number to each row's ``vector``. Copies of a vector are clustered once."""
     vectors = materialize(vectors)
-    points, count = materialize_counting(vectors.groupBy("vector").count())
+    points = materialize(vectors.groupBy("vector").count())
+    count = points.count()
     if count < 2:
         return vectors.withColumn("segment", F.lit(0))
     features = array_to_vector("vector")

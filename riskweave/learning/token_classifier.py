@@ -16,10 +16,11 @@ from riskweave.functions.vectors import DIMENSIONS
 from riskweave.learning.linear import has_both_outcomes
 from riskweave.operators.scoring import BAD, GOOD
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize_counting
+from riskweave.sources.scratch import materialize
 
 # Parts are hashed to at most this many coefficients, which bounds what the optimiser ships.
 MAX_COEFFICIENTS = 1 << 22
+MIN_COEFFICIENTS = 1 << 12
 COEFFICIENTS_PER_TOKEN = 8
 
 # The weight of the squared coefficients against the summed, not the mean, log loss.
@@ -45,14 +46,12 @@ def train_token_model(
 
 def _pulls(loans: DataFrame, prior_precision: float) -> DataFrame:
     tokens = loans.select("doc_id", "defaulted", F.explode(feature_tokens("sentence")).alias("token"))
-    vocabulary, size = materialize_counting(
+    vocabulary = materialize(
         tokens.select("token").distinct().withColumn("parts", token_parts("token"))
     )
-    hashing = HashingTF(
-        inputCol="parts",
-        outputCol="counts",
-        numFeatures=min(MAX_COEFFICIENTS, 1 << (1024 + COEFFICIENTS_PER_TOKEN * size).bit_length()),
-    )
+    wanted = max(MIN_COEFFICIENTS, COEFFICIENTS_PER_TOKEN * vocabulary.count())
+    width = min(wanted, MAX_COEFFICIENTS)
+    hashing = HashingTF(inputCol="parts", outputCol="counts", numFeatures=width)
 
     def with_shares(rows: DataFrame) -> DataFrame:
         shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
@@ -63,11 +62,11 @@ def _pulls(loans: DataFrame, prior_precision: float) -> DataFrame:
         .groupBy("doc_id", "defaulted")
         .agg(F.flatten(F.collect_list("parts")).alias("parts"))
     )
-    examples, count = materialize_counting(with_shares(documents))
+    examples = materialize(with_shares(documents))
     if not has_both_outcomes(examples):
         return vocabulary.withColumn("pull", F.lit(0.0))
     fitted = LogisticRegression(
-        regParam=prior_precision / count, standardization=False, tol=1e-5, maxIter=100
+        regParam=prior_precision / examples.count(), standardization=False, tol=1e-5, maxIter=100
     ).fit(examples.withColumn("label", F.col("defaulted").cast("double")))
     # All tokens have equally many parts, so a document's log odds is the mean of its tokens' own.
     alone = fitted.transform(with_shares(vocabulary))

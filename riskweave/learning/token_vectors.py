@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.sentences import feature_tokens, token_parts
 from riskweave.functions.vectors import DIMENSIONS, constant, dot, mean_vector, weighted_mean
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize, materialize_counting
+from riskweave.sources.scratch import materialize
 
 # A token's parts count for as much as this many documents of its own.
 PART_WEIGHT = 10
@@ -22,10 +22,10 @@ PART_WEIGHT = 10
 def learn_vectors(documents: DataFrame, passes: int = 4) -> DataFrame:
     """``token, embedding, documents`` for every token of the documents."""
     token = F.explode(F.array_distinct(feature_tokens("sentence"))).alias("token")
-    uses, count = materialize_counting(documents.repartition("doc_id").select("doc_id", token))
+    uses = materialize(documents.repartition("doc_id").select("doc_id", token))
     noise = f"transform(sequence(1, {DIMENSIONS}), axis -> hash(token, axis) / pow(2, 31))"
     vectors = uses.groupBy("token").agg(F.expr(noise).alias("embedding"), F.expr("count(*) AS documents"))
-    for _ in range(passes if count else 0):
+    for _ in range(0 if uses.isEmpty() else passes):
         places = (
             split_join(uses, vectors, ["token"])
             .groupBy("doc_id")

@@ -7,7 +7,7 @@ from riskweave.functions.times import month_text
 from riskweave.operators.scoring import TokenModel
 from riskweave.operators.signatures import with_signature
 from riskweave.operators.skew import with_position
-from riskweave.sources.scratch import materialize_counting
+from riskweave.sources.scratch import materialize
 
 SCORE_PLACES = 6
 
@@ -67,10 +67,10 @@ def separation_by_period(loans: DataFrame) -> DataFrame:
 
 def gains(loans: DataFrame) -> DataFrame:
     """Per tenth of the loans, riskiest first, the share of defaults ``caught`` up to there."""
-    loans, count = materialize_counting(loans.select("doc_id", "score", "defaulted"))
+    loans = materialize(loans.select("doc_id", "score", "defaulted"))
     deciles = (
         with_position(loans, [F.desc("score"), "doc_id"])
-        .groupBy(F.expr(f"int(10 * position DIV {max(count, 1)}) + 1").alias("decile"))
+        .groupBy(F.expr(f"int(10 * position DIV {max(loans.count(), 1)}) + 1").alias("decile"))
         .agg(F.expr(_LOANS), F.expr(_DEFAULTS), F.min("score").alias("min_score"))
     )
     # These windows see ten rows.

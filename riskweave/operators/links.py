@@ -72,7 +72,7 @@ def rank_links(
     grows with the logarithm of that number.
     """
     ordinary, busy = split_by_cutoff_count(cutoffs, "id", range_join_cutoffs)
-    counts = _counts_by_range_join(ordinary, id_events, attribute, lookback_days)
+    counts = _counts_by_range_join(ordinary, mentions(id_events, attribute), lookback_days)
     if busy is not None:
         busy_mentions = mentions(keep_keys(id_events, "entity", busy.select("id")), attribute)
         counts = counts.unionByName(_contenders(busy, busy_mentions, limit, lookback_days))
@@ -88,19 +88,13 @@ def top_mobiles(
 
 
 def _counts_by_range_join(
-    cutoffs: DataFrame, id_events: DataFrame, attribute: str, lookback_days: int | None
+    cutoffs: DataFrame, mention_rows: DataFrame, lookback_days: int | None
 ) -> DataFrame:
-    """Every link's mention count at every cutoff. Address books are parsed before the join."""
-    parsed = id_events.select(
-        F.col("entity").alias("id"), "epoch", mentioned_links(attribute).alias("links")
-    )
-    age = F.col("at") - F.col("epoch")
+    """Every link's mention count at every cutoff."""
+    age = F.expr("at - epoch")
     counts = age >= 0 if lookback_days is None else age.between(0, oldest_age(lookback_days))
-    # A plain explode would make Spark parse each book a second time to filter out empty lists.
     return (
-        split_join(parsed, cutoffs.withColumn("at", to_epoch("cutoff")), ["id"], where=counts)
-        .select("id", "cutoff", F.explode_outer("links").alias("link"))
-        .dropna(subset="link")
+        split_join(mention_rows, cutoffs.withColumn("at", to_epoch("cutoff")), ["id"], where=counts)
         .groupBy("id", "cutoff", "link")
         .agg(F.count("*").alias("mentions"))
     )

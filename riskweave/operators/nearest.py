@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.vectors import DIMENSIONS, length
 from riskweave.operators.skew import split_join, top_k
 from riskweave.session import shuffle_partitions
-from riskweave.sources.scratch import materialize, materialize_counting
+from riskweave.sources.scratch import materialize
 
 # Tasks get this module's functions with their closure, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,10 +52,8 @@ def nearest_loans(
     labelled = units.join(loans.select("doc_id", "defaulted"), "doc_id").withColumn(
         "spot", F.expr("transform(vector, x -> bigint(rint(x * 1e8)))")
     )
-    candidates, spots = materialize_counting(
-        top_k(labelled, ["spot"], ["doc_id"], count + 1).drop("spot"), F.col("rank") == 1
-    )
-    pivots = _pivots(candidates.where("rank = 1"), spots, probes)
+    candidates = materialize(top_k(labelled, ["spot"], ["doc_id"], count + 1).drop("spot"))
+    pivots = _pivots(candidates.where("rank = 1"), probes)
     filed = materialize(_with_cells(candidates.drop("rank"), pivots, 1))
     asking = materialize(_with_cells(units, pivots, probes))
     asking, filed = _tiles(_per_cell(asking), _per_cell(filed), tile_rows)
@@ -65,8 +63,9 @@ def nearest_loans(
     return top_k(matches, ["doc_id"], [F.desc("similarity"), "neighbour_id"], count).drop("rank")
 
 
-def _pivots(distinct: DataFrame, rows: int, probes: int) -> Broadcast:
+def _pivots(distinct: DataFrame, probes: int) -> Broadcast:
     """Pseudo-randomly chosen candidates, so that dense regions get proportionally more cells."""
+    rows = distinct.count()
     cells = max(1, min(rows // MIN_CELL_ROWS, math.isqrt(rows * probes), MAX_PIVOTS))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows, 1)))
     chosen = distinct.where(lot < 2 * cells + 64).orderBy(lot, "doc_id").limit(cells)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.skew import crowded_keys, split_join, tiled_join
 from riskweave.operators.timeline import STRETCH, totals_before
-from riskweave.sources.scratch import materialize, materialize_counting
+from riskweave.sources.scratch import materialize
 
 # Groups of up to this many sets propose their pairs without further ado.
 CROWD = 64
@@ -89,8 +89,8 @@ def _candidates(items: DataFrame, min_shared: int, crowd: int) -> DataFrame:
     groups = items.where("onward >= needed").withColumn("group", F.xxhash64("item"))
     proposals = []
     for depth in range(1, min_shared + 1):
-        crowds, crowd_count = materialize_counting(crowded_keys(groups, ["group"], crowd))
-        if not crowd_count:
+        crowds = crowded_keys(groups, ["group"], crowd)
+        if crowds.isEmpty():
             proposals.append(_pairs(groups, split_join))
             break
         proposals.append(_pairs(split_join(groups, crowds, ["group"], "left_anti"), split_join))

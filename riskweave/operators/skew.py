@@ -14,6 +14,8 @@ from riskweave.sources.scratch import materialize
 
 CHUNK = "_chunk"
 
+_TWIN = "_right_"
+
 
 def split_join(
     left: DataFrame,
@@ -30,12 +32,22 @@ def split_join(
     then pre-aggregates as usual. Null keys match each other. Nothing is hinted: a side is
     broadcast only if Spark finds it below its size threshold.
     """
-    twins = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
-    if where is not None:
-        matches &= where
-    joined = left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
-    return joined.withColumns({key: F.expr(f"IF(`{key}` IS NULL, NULL, `{key}`)") for key in keys})
+    joined = _join_on(left, right, keys, "<=>", how, where)
+    rederived = {key: f"IF(`{key}` IS NULL, NULL, `{key}`) AS `{key}`" for key in keys}
+    return joined.selectExpr(*(rederived.get(name, f"`{name}`") for name in _own_columns(joined)))
+
+
+def _join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], equals: str, how: str, where: Column | None
+) -> DataFrame:
+    """Join with the right keys renamed, so that both sides may come from the same DataFrame."""
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{_TWIN}{key}`" for key in keys))
+    renamed = right.withColumnsRenamed({key: _TWIN + key for key in keys})
+    return left.join(renamed, matches if where is None else matches & where, how)
+
+
+def _own_columns(joined: DataFrame) -> list[str]:
+    return [name for name in joined.columns if not name.startswith(_TWIN)]
 
 
 def keep_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -82,11 +94,8 @@ def tiled_join(
     tile = [*keys, CHUNK]
     width = shuffle_partitions(left.sparkSession)
     chunks = with_chunks(left, keys, chunk_rows).repartition(width, *tile)
-    twins = {key: f"_right_{key}" for key in tile}
-    matches = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
-    if where is not None:
-        matches &= where
-    return chunks.join(copies.withColumnsRenamed(twins), matches, how).drop(CHUNK, *twins.values())
+    joined = _join_on(chunks, copies, tile, "=", how, where).drop(CHUNK)
+    return joined.select(*_own_columns(joined))
 
 
 def top_k(

@@ -152,6 +152,7 @@ def backfill_signatures(
     Months that an earlier run on the same inputs finished are skipped. Naming ``months`` fills or
     redoes exactly those and leaves the rest of the table as it is.
     """
+    inputs.check("applications", "id_histories")
     spark = inputs.spark
     schema = StructType.fromDDL(SNAPSHOT_COLUMNS)
     table = target.table("signature_snapshots")

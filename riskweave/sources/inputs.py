@@ -7,9 +7,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave import __version__
+from riskweave.sources.files import file_size
 from riskweave.sources.lines import read_dictionary_folder, read_norm_file
 from riskweave.sources.schemas import SCHEMAS, require_columns
-from riskweave.sources.tables import Table, open_table
+from riskweave.sources.tables import FolderTable, Table, open_table
+
+# A lone history file of such a size is one row group, which one task would have to parse alone.
+# Dealing its rows out to all cores first is quicker. Real tables are never reshuffled like this.
+LONE_FILE_BYTES = range(1 << 20, 128 << 20)
 
 
 class MissingInputError(LookupError):
@@ -22,7 +27,8 @@ class Inputs:
 
     ``norm_file`` and ``dictionary_folder`` name raw text files to read in place of the
     ``norm_lines`` and ``dictionary_lines`` tables. ``files_per_batch`` limits how much a stream
-    takes in at a time.
+    takes in at a time. ``trusted`` inputs are read with their declared schemas straight away,
+    and their stored schemas are looked at only when a job asks to ``check`` them.
     """
 
     spark: SparkSession
@@ -30,23 +36,24 @@ class Inputs:
     norm_file: str | None = None
     dictionary_folder: str | None = None
     files_per_batch: int | None = None
+    trusted: bool = False
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
         """All inputs as ``<name>.parquet`` in one folder."""
-        return cls(spark, folder_locations(folder))
+        return cls(spark, folder_locations(folder), trusted=True)
 
     def __getitem__(self, name: str) -> DataFrame:
-        """An input's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
+        """An input's declared columns."""
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self._open(name, verify=not self.trusted)
         return self._opened[name]
 
     def check(self, *names: str) -> None:
-        """Open the inputs now, so that a job fails on a bad one before it writes anything."""
+        """Raise ``SchemaError`` now, before anything is written, on a missing or mistyped column."""
         for name in names:
-            self._opened[name] = self[name]
+            self._opened[name] = self._open(name, verify=True)
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream with its declared schema."""
@@ -57,19 +64,22 @@ class Inputs:
 
     def stamp(self, *names: str) -> str:
         """A short text that changes when one of the inputs, or this library's version, does."""
-        self.check(*names)
         versions = [__version__, *(self._table(name).version() for name in names)]
         return hashlib.sha256(" ".join(versions).encode()).hexdigest()[:16]
 
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str, verify: bool) -> DataFrame:
         if name == "norm_lines" and self.norm_file:
             return read_norm_file(self.spark, self.norm_file)
         if name == "dictionary_lines" and self.dictionary_folder:
             return read_dictionary_folder(self.spark, self.dictionary_folder)
         table = self._table(name)
-        rows = table.read()
-        require_columns(table.name, rows.schema, SCHEMAS[name])
-        return rows.select(*SCHEMAS[name].names)
+        if verify:
+            require_columns(table.name, table.read().schema, SCHEMAS[name])
+        rows = table.read(SCHEMAS[name])
+        if name.endswith("_histories") and isinstance(table, FolderTable):
+            if (file_size(self.spark, table.name) or 0) in LONE_FILE_BYTES:
+                return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows
 
     def _table(self, name: str) -> Table:
         if name not in self.locations:
