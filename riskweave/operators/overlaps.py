@@ -106,7 +106,7 @@ def _divide(crowds: DataFrame, items: DataFrame, depth: int) -> tuple[DataFrame,
 
     Returns the crowds for which it doesn't, whose sets really do overlap, and the new groups.
     """
-    parents = crowds.selectExpr("id", "group AS parent", "key_rows", "(at, item) AS previous")
+    parents = crowds.selectExpr("id", "group AS parent", "key_rows AS crowd", "(at, item) AS previous")
     further = items.where(F.col("onward") >= F.col("needed") - depth)
     children = materialize(
         tiled_join(parents, further, ["id"], where=F.expr("(at, item) < previous")).withColumn(
@@ -114,11 +114,11 @@ def _divide(crowds: DataFrame, items: DataFrame, depth: int) -> tuple[DataFrame,
         )
     )
     dense = materialize(
-        children.groupBy("parent", "key_rows", "group")
+        children.groupBy("parent", "crowd", "group")
         .agg(F.count("*").alias("sets"))
-        .groupBy("parent", "key_rows")
+        .groupBy("parent", "crowd")
         .agg(F.expr("sum(sets * (sets - 1D)) AS pairs"))
-        .where("pairs >= key_rows * (key_rows - 1D)")
+        .where("pairs >= crowd * (crowd - 1D)")
         .select("parent")
     )
     return (

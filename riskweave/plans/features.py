@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.events import history_events
@@ -15,7 +15,7 @@ from riskweave.plans.common import applications_of, preview_lines, top_links_of
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
-from riskweave.sources.tables import CatalogTable, ResumingTarget, Table, Target
+from riskweave.sources.tables import CatalogTable, ResumingTarget, Target, open_table
 
 log = logging.getLogger(__name__)
 
@@ -135,15 +135,24 @@ def run_offline_features(
     return rows.fillna(0)
 
 
+def save_offline_features(inputs: Inputs, target: Target, **options) -> DataFrame:
+    """Save the seven feature tables, restartably, and a feature row per application."""
+    return target.save("features", run_offline_features(inputs, target, **options))
+
+
 def publish_dates(
-    source: Table, target: CatalogTable, uid_column: str = "value", date_column: str = "test_date"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    uid_column: str = "value",
+    date_column: str = "test_date",
+    location: str | None = None,
 ) -> DataFrame:
-    """Replace whatever ``target`` is by a table of ``uid, date`` text copied from ``source``.
+    """Replace the catalog table ``target`` by the ``uid, date`` text of every ``source`` row.
 
     The rows are set aside first, so the source may be the target itself, and a source that can't
-    be read leaves the target as it was.
+    be read leaves the target as it was. With a ``location``, the table is an external one.
     """
-    rows = source.read().select(
-        F.col(uid_column).cast("string").alias("uid"), F.col(date_column).cast("string").alias("date")
-    )
-    return target.replace(materialize(rows))
+    rows = open_table(spark, source).read().select(uid_column, date_column).toDF("uid", "date")
+    text = rows.selectExpr("string(uid) AS uid", "string(date) AS date")
+    return CatalogTable(spark, target, location).replace(materialize(text))

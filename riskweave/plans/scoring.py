@@ -89,9 +89,12 @@ def score_applications(inputs: Inputs, target: Target, **options) -> DataFrame:
     )
 
 
-def export_norms(inputs: Inputs, folder: str) -> DataFrame:
-    """Write the model's token norms as a norm file in ``folder``, and return what reads back."""
-    path = f"{folder}/{NORM_FILE}"
+def export_norms(inputs: Inputs, target: Target) -> DataFrame:
+    """Write the model's token norms as a norm file, and return what reads back from it.
+
+    The file is a folder of text parts, ``<prefix>_word_norm.csv``, with the prefix taken as a path.
+    """
+    path = target.table(NORM_FILE).name
     lines = norm_file_lines(inputs["token_vectors"])
     # Readers drop a byte-order mark that opens a file, so a token that starts with one is indented.
     shielded = F.regexp_replace("line", "\\A(?=\ufeff)", " ")

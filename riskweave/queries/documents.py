@@ -44,7 +44,7 @@ def event_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_token_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a fresh norm file from the model's vectors, and return what reads back from it."""
-    return scoring.export_norms(Inputs.in_folder(spark, data_dir), Target.scratch(spark).prefix)
+    return scoring.export_norms(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:

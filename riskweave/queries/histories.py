@@ -13,7 +13,7 @@ from riskweave.plans.features import publish_dates
 from riskweave.plans.maintenance import merge_feed
 from riskweave.sources.inputs import Inputs, folder_locations
 from riskweave.sources.scratch import scratch_path
-from riskweave.sources.tables import CatalogTable, Target, open_table
+from riskweave.sources.tables import Target
 
 PUBLISHED_TABLE = "riskweave_applicant_dates"
 
@@ -35,8 +35,8 @@ def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish applicants and their dates as a catalog table, and return it as read back."""
-    source = open_table(spark, folder_locations(data_dir)["applications"])
-    return publish_dates(source, CatalogTable(spark, PUBLISHED_TABLE, scratch_path(spark)))
+    source = folder_locations(data_dir)["applications"]
+    return publish_dates(spark, source, PUBLISHED_TABLE, location=scratch_path(spark))
 
 
 def flatten_histories(spark: SparkSession, data_dir: str) -> DataFrame:

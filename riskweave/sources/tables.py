@@ -5,6 +5,7 @@ A name with a slash in it is a path; any other name belongs to the catalog. A ta
 clears the mark first, so a half-written table never has one.
 """
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -20,6 +21,8 @@ from riskweave.session import setting
 from riskweave.sources.files import read_note, write_note
 from riskweave.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PREFIX = "base_table"
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -201,7 +204,10 @@ class Target:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
-        return self.table(name).replace(rows)
+        table = self.table(name)
+        saved = table.replace(rows)
+        log.info("saved %s", table.name)
+        return saved
 
     def build(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """``save`` for one step of a longer job; a resuming target may not need to call ``make``."""
@@ -224,6 +230,7 @@ class ResumingTarget(Target):
 
     def build(self, name, make):
         if name in self.finished:
+            log.info("keeping %s from the stopped run", self.table(name).name)
             return self.table(name).read()
         saved = super().build(name, make)
         self.table(name).set_mark(self.stamp)

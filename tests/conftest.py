@@ -1,6 +1,12 @@
+import uuid
+
 import pytest
 
 from riskweave.session import build_session
+from riskweave.sources.inputs import Inputs
+from riskweave.sources.tables import Target
+from tests import odd_rows
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Inputs are tiny, so the optimising compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Not UTC, and with daylight saving, to show that no result depends on it.
@@ -19,3 +27,33 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_tables():
+    return odd_rows.with_smallest_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_tables, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("inputs"), **odd_tables)
+
+
+@pytest.fixture
+def inputs(spark, odd_dir):
+    return Inputs.in_folder(spark, odd_dir)
+
+
+@pytest.fixture
+def folder_target(spark, tmp_path):
+    return Target(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def catalog_target(spark):
+    return Target(spark, f"default.out_{uuid.uuid4().hex}")
+
+
+@pytest.fixture(params=["folder_target", "catalog_target"])
+def target(request):
+    return request.getfixturevalue(request.param)

@@ -1,13 +1,17 @@
 """Helpers for comparing results and for building small inputs."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -94,7 +98,34 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """Compare a result with a DuckDB statement's, and return the number of rows."""
     columns, expected = run_sql(statement, folder)
     assert result.columns == columns, (result.columns, columns)
     assert_same_rows(result, expected)
+    return len(expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it; after ``collect``, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, method: str, when=lambda *args: True, raises=Stopped):
+    """Expect the block to end because a matching call of the method stops it."""
+    original = getattr(owner, method)
+
+    def stopping(*args, **options):
+        if when(*args):
+            raise Stopped
+        return original(*args, **options)
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(raises):
+        yield
