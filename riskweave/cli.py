@@ -18,6 +18,7 @@ from riskweave.queries import documents, fingerprints, graphs, histories, links,
 from riskweave.session import build_session
 from riskweave.sources.inputs import Inputs, MissingInputError, folder_locations
 from riskweave.sources.schemas import SCHEMAS, SchemaError
+from riskweave.sources.scratch import scratch_scope
 from riskweave.sources.tables import DEFAULT_PREFIX, Target
 from riskweave.streaming import alerts, decisions, feed
 from riskweave.streaming.sinks import StreamTarget
@@ -165,8 +166,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskweave").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (BadNormLineError, MissingInputError, SchemaError) as error:
         log.error("%s", error)
         return 2

@@ -12,6 +12,9 @@ from riskweave.sources.scratch import materialize
 LEVELS_PER_TABLE = 32
 STEPS_PER_TABLE = 5
 
+# Most IDs are reached within a few hops. Dropping their edges then makes the long tail cheap.
+FIRST_PRUNING_LEVEL = 4
+
 
 def defaulters(outcomes: DataFrame) -> DataFrame:
     """The distinct IDs that have defaulted on any loan."""
@@ -52,9 +55,10 @@ def hops_to_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .where(F.col("hops") == hops)
         )
         behind, frontier = frontier.unionByName(new), new
-        reached.append(new)
-        if len(reached) > LEVELS_PER_TABLE:
+        if hops % LEVELS_PER_TABLE == FIRST_PRUNING_LEVEL:
             reached = [materialize(reduce(DataFrame.unionByName, reached))]
+            paths = materialize(split_join(paths, reached[0], ["id"], "left_anti"))
+        reached.append(new)
     return ids.join(reduce(DataFrame.unionByName, reached), "id", "left")
 
 

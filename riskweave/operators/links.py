@@ -59,22 +59,22 @@ def strongest(counts: DataFrame, keys: list[str], limit: int = TOP_LINKS) -> Dat
 
 def rank_links(
     cutoffs: DataFrame,
-    id_events: DataFrame,
-    attribute: str = "accountmobile",
+    mention_rows: DataFrame,
     limit: int = TOP_LINKS,
     lookback_days: int | None = None,
     range_join_cutoffs: int = RANGE_JOIN_CUTOFFS,
 ) -> DataFrame:
     """The strongest links of each distinct ``id, cutoff``, as ``link, mentions, rank``.
 
-    Events at or before the cutoff count, however old unless ``lookback_days`` is given. IDs with
+    Mentions at or before the cutoff count, however old unless ``lookback_days`` is given. IDs with
     more than ``range_join_cutoffs`` cutoffs take another route to the same result, whose cost
     grows with the logarithm of that number.
     """
     ordinary, busy = split_by_cutoff_count(cutoffs, "id", range_join_cutoffs)
-    counts = _counts_by_range_join(ordinary, mentions(id_events, attribute), lookback_days)
+    counts = _counts_by_range_join(ordinary, mention_rows, lookback_days)
     if busy is not None:
-        busy_mentions = mentions(keep_keys(id_events, "entity", busy.select("id")), attribute)
+        # Spark pushes a semi join down to the history rows, so other IDs aren't parsed again.
+        busy_mentions = split_join(mention_rows, busy.select("id").distinct(), ["id"], "left_semi")
         counts = counts.unionByName(_contenders(busy, busy_mentions, limit, lookback_days))
     return strongest(counts, ["id", "cutoff"], limit)
 
@@ -82,8 +82,8 @@ def rank_links(
 def top_mobiles(
     cutoffs: DataFrame, id_events: DataFrame, lookback_days: int | None = None
 ) -> DataFrame:
-    """``rank_links`` for phone numbers: ``id, cutoff, mobile, mentions, rank``."""
-    ranked = rank_links(cutoffs, id_events, lookback_days=lookback_days)
+    """``rank_links`` for the events' phone numbers: ``id, cutoff, mobile, mentions, rank``."""
+    ranked = rank_links(cutoffs, mentions(id_events), lookback_days=lookback_days)
     return ranked.withColumnRenamed("link", "mobile")
 
 

@@ -84,25 +84,34 @@ def witnesses(events: DataFrame, rules: SignatureRules = STANDARD_RULES) -> Data
         [F.col("epoch") * F.col("direction"), "value"],
         DIGIT_CAP,
     )
-    return outermost.groupBy("entity").agg(
-        F.collect_set(F.struct("epoch", "kind", "value")).alias("witnesses")
+    # Knowing when its identifier was ``previous``ly seen, a witness no longer needs its text.
+    chained = """
+        transform(seen, (this, i) -> named_struct(
+            'epoch', this.epoch,
+            'kind', this.identifier.kind,
+            'previous', IF(get(seen, i - 1).identifier = this.identifier, seen[i - 1].epoch, NULL)
+        ))
+    """
+    return (
+        outermost.groupBy("entity")
+        .agg(F.expr("sort_array(collect_set(((kind, value) AS identifier, epoch))) AS seen"))
+        .selectExpr("entity", f"{chained} AS witnesses")
     )
 
 
 def read_signature(rows: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:
-    """Replace ``witnesses`` by the ``signature`` at the row's ``cutoff``; null without events."""
-    at = F.col("_at")
-    too_old = at - (oldest_age(rules.lookback_days) + 1)
-    recent = F.filter("witnesses", lambda seen: (seen.epoch < at) & (seen.epoch > too_old))
-    counts = (
-        F.expr(f"size(array_distinct(filter(witnesses, seen -> seen.kind = {kind}).value))")
-        for kind in range(len(IDENTIFIERS))
-    )
+    """Replace ``witnesses`` by the ``signature`` at the row's ``cutoff``; null without events.
+
+    An identifier is counted at its first witness inside the window.
+    """
+    too_old = f"_at - {oldest_age(rules.lookback_days) + 1}"
+    first_inside = f"w.epoch < _at AND w.epoch > {too_old} AND (w.previous > {too_old}) IS NOT TRUE"
+    counts = (f"size(_kinds) - size(array_remove(_kinds, {n}))" for n in range(len(IDENTIFIERS)))
     return (
         rows.withColumn("_at", to_exact_epoch("cutoff"))
-        .withColumn("witnesses", recent)
-        .withColumn("signature", F.when(F.size("witnesses") > 0, digits(counts)))
-        .drop("_at", "witnesses")
+        .withColumn("_kinds", F.expr(f"filter(witnesses, w -> {first_inside}).kind"))
+        .withColumn("signature", F.when(F.size("_kinds") > 0, digits(map(F.expr, counts))))
+        .drop("_at", "_kinds", "witnesses")
     )
 
 

@@ -24,7 +24,7 @@ def split_join(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """An inner, left or anti join that adaptive execution can always split on a hot key.
+    """An inner, left, semi or anti join that adaptive execution can always split on a hot key.
 
     Spark declines to split a skewed join if a side arrives already partitioned by the key, or if
     the next step counts on the join's partitioning. Comparing null-safely gives both sides a

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.sentences import feature_tokens
 from riskweave.operators.dictionaries import NORM_PLACES
 from riskweave.operators.skew import split_join
+from riskweave.session import shuffle_partitions
 
 DOCUMENT_KEY = ("doc_id",)
 TOP_TOKENS = 20
@@ -24,7 +25,7 @@ def term_frequencies(documents: DataFrame, keys: Sequence[str] = DOCUMENT_KEY) -
     per-document steps reuse that partitioning.
     """
     return (
-        documents.repartition(*keys)
+        documents.repartition(shuffle_partitions(documents.sparkSession), *keys)
         .select(*keys, F.explode(feature_tokens("sentence")).alias("token"))
         .groupBy(*keys, "token")
         .agg(F.count("*").alias("tf"))

@@ -51,7 +51,7 @@ def top_links_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_device_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 devices and contacts that each applicant was most linked to when applying."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return links.rank_links(cutoffs_of(inputs), events_of(inputs, "id"), "deviceid")
+    return links.rank_links(cutoffs_of(inputs), links.mentions(events_of(inputs, "id"), "deviceid"))
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:

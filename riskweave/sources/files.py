@@ -3,14 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is no such file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return ""
     stream = system.open(location)
@@ -22,7 +23,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -32,13 +33,13 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size in bytes of a single file; ``None`` for a folder or a pattern."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if there is no such folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]

@@ -6,12 +6,19 @@ columnar and has a true size, so later joins prune columns and broadcast only wh
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -30,7 +37,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/riskweave-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/riskweave-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch tables that were made in it, and no others.
+
+    Outside such a block they stay, because a returned DataFrame may still read them.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            system, location = locate(spark, path)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import empty_to_null
 from riskweave.operators.applications import distinct_cutoffs, is_usable, normalize
-from riskweave.operators.links import top_mobiles
+from riskweave.operators.links import mentions, rank_links
 from riskweave.operators.signatures import look_up_signature, witnesses
 from riskweave.operators.skew import keep_keys, split_join
 from riskweave.plans.common import events_of, explainer_of, model_of
@@ -13,7 +13,7 @@ from riskweave.plans.scoring import assess, with_applicant
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
-from riskweave.streaming.sinks import RunningJob, StreamTarget, cached
+from riskweave.streaming.sinks import RunningJob, StreamTarget
 
 FEATURE_COLUMNS = (
     "id string, mobile string, cutoff timestamp_ntz, links array<string>, "
@@ -25,28 +25,28 @@ SCORE_COLUMNS = "id string, doc_id long, doc_date date, risk double, reasons str
 def application_features(inputs: Inputs, target: StreamTarget) -> RunningJob:
     """Give each new application its ranked links and the signatures of its ID and mobile.
 
-    The histories are debounced and reduced to witnesses once, when the job starts, so a batch
-    only looks its applicants up.
+    The histories are reduced to mentions and witnesses once, when the job starts, so a batch only
+    looks its applicants up.
     """
     application = ["id", "mobile", "cutoff"]
     known = {side: materialize(witnesses(events_of(inputs, side))) for side in SIDE_KEYS}
-    id_events = events_of(inputs, "id")
+    mentioned = materialize(mentions(events_of(inputs, "id")))
     table = target.upsert_table("application_features", FEATURE_COLUMNS, application)
 
     def add_features(arrivals: DataFrame, batch_id: int) -> None:
-        with cached(arrivals):
-            in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "mobile")))["mobile"]
-            links = (
-                top_mobiles(distinct_cutoffs(arrivals), id_events)
-                .groupBy("id", "cutoff")
-                .agg(in_rank_order.alias("links"))
-            )
-            rows = split_join(arrivals, links, ["id", "cutoff"], "left")
-            for side, entities in known.items():
-                needed = keep_keys(entities, "entity", arrivals.select(side))
-                rows = look_up_signature(rows, side, needed)
-                rows = rows.withColumnRenamed("signature", f"{side}_signature")
-            table.write(rows.withColumn("links", F.coalesce("links", F.array())), batch_id)
+        arrivals = materialize(arrivals)
+        in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "link")))["link"]
+        links = (
+            rank_links(distinct_cutoffs(arrivals), mentioned)
+            .groupBy("id", "cutoff")
+            .agg(in_rank_order.alias("links"))
+        )
+        rows = split_join(arrivals, links, ["id", "cutoff"], "left")
+        for side, entities in known.items():
+            needed = keep_keys(entities, "entity", arrivals.select(side))
+            rows = look_up_signature(rows, side, needed)
+            rows = rows.withColumnRenamed("signature", f"{side}_signature")
+        table.write(rows.withColumn("links", F.coalesce("links", F.array())), batch_id)
 
     new_applications = (
         normalize(inputs.stream("applications"))
@@ -77,8 +77,8 @@ def latest_scores(inputs: Inputs, target: StreamTarget) -> RunningJob:
     table = target.upsert_table("latest_scores", SCORE_COLUMNS, ["id"])
 
     def score(newest: DataFrame, batch_id: int) -> None:
-        with cached(newest):
-            table.write(assess(newest, model, explainer), batch_id)
+        newest = materialize(newest)
+        table.write(assess(newest, model, explainer), batch_id)
 
     queries = [
         target.each_batch("latest_scores", latest, score),

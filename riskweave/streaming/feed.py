@@ -14,7 +14,8 @@ from riskweave.operators.sharing import identifier_uses
 from riskweave.operators.signatures import IDENTIFIERS, digits
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SIDE_KEYS
-from riskweave.streaming.sinks import RunningJob, StreamTarget, cached
+from riskweave.sources.scratch import materialize
+from riskweave.streaming.sinks import RunningJob, StreamTarget
 
 
 def live_id_events(inputs: Inputs) -> DataFrame:
@@ -88,14 +89,14 @@ def top_links(inputs: Inputs, target: StreamTarget, limit: int = TOP_LINKS) -> R
     table = target.upsert_table("top_links", columns, ["id"])
 
     def rerank(risen: DataFrame, batch_id: int) -> None:
-        with cached(risen):
-            leaders = table.read(batch_id).join(risen.select("id").distinct(), "id", "left_semi")
-            latest = (
-                risen.unionByName(leaders.selectExpr("id", "mobile AS link", "mentions"))
-                .groupBy("id", "link")
-                .agg(F.max("mentions").alias("mentions"))
-            )
-            table.write(strongest(latest, ["id"], limit).withColumnRenamed("link", "mobile"), batch_id)
+        risen = materialize(risen)
+        leaders = table.read(batch_id).join(risen.select("id").distinct(), "id", "left_semi")
+        latest = (
+            risen.unionByName(leaders.selectExpr("id", "mobile AS link", "mentions"))
+            .groupBy("id", "link")
+            .agg(F.max("mentions").alias("mentions"))
+        )
+        table.write(strongest(latest, ["id"], limit).withColumnRenamed("link", "mobile"), batch_id)
 
     return RunningJob([target.each_batch("top_links", counts, rerank)], table.read)
 

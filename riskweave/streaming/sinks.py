@@ -1,7 +1,6 @@
 """Exactly-once outputs for streams, on plain Parquet folders."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskweave.session import setting
 from riskweave.sources.files import child_names
+from riskweave.sources.scratch import scratch_scope
 from riskweave.sources.tables import FolderTable, no_rows
 
 BATCHES_PER_SNAPSHOT = 32
@@ -19,16 +19,6 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a batch once for several uses. Spark then also knows if it is small to broadcast."""
-    try:
-        batch.persist().count()
-        yield
-    finally:
-        batch.unpersist()
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A table in which the rows that a batch writes for a key replace that key's earlier rows.
@@ -81,7 +71,7 @@ class UpsertTable:
         return rows.drop("batch_id")
 
     def _schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.columns}, batch_id long")
+        return StructType.fromDDL(f"{self.columns}, batch_id long").toNullable()
 
 
 @dataclass(frozen=True)
@@ -104,7 +94,15 @@ class StreamTarget:
         self, name: str, updates: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start handing each batch's new or changed rows to ``write``, which may get one twice."""
-        return self._start(name, updates.writeStream.outputMode("update").foreachBatch(write))
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            # Stateful streams switch adaptive execution off. Their own plan is fixed by now, and
+            # the joins that follow need it to split hot keys.
+            spark = batch.sparkSession
+            with setting(spark, "spark.sql.adaptive.enabled", "true"), scratch_scope(spark):
+                write(batch, batch_id)
+
+        return self._start(name, updates.writeStream.outputMode("update").foreachBatch(write_batch))
 
     def append(self, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Start appending rows to a table whose commit log hides the files of failed batches."""

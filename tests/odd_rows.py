@@ -70,7 +70,11 @@ def _histories(rng: random.Random, events: list[dict], key: str) -> list[tuple]:
             lists.setdefault((whole[key], rng.randrange(2)), []).append({**sparse, "other": "x"})
     rows = [(entity, [*elements, None, elements[0]]) for (entity, _), elements in lists.items()]
     nameless = ("bare", [{"eventoccurtime": str(NEW_YEAR - 5)}])
-    return [*rows, rows[0], nameless, ("idle", []), ("idle", None), (None, None)]
+    twins = [
+        (f"twin{n}", [{"eventoccurtime": str(NEW_YEAR), "contact_mobile": str(list(range(size)))}])
+        for n, size in enumerate([4, 5, 5, 10, 11])
+    ]
+    return [*rows, rows[0], *twins, nameless, ("idle", []), ("idle", None), (None, None)]
 
 
 def generate(seed: int = 0) -> dict[str, list[tuple]]:

@@ -83,8 +83,7 @@ def test_identity_clusters_match_within_one_attribute(spark):
     assert_same_rows(identity_clusters(events), [(key, "B", 3) for key in "BCD"] + loners)
 
 
-def test_hops_to_the_nearest_seed(spark, seeds, monkeypatch):
-    monkeypatch.setattr("riskweave.graph.contagion.LEVELS_PER_TABLE", 3)
+def test_hops_to_the_nearest_seed(spark, seeds):
     edges = sample_edges()
     neighbours = neighbours_of(edges)
     expected = []

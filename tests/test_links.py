@@ -4,7 +4,7 @@ import pytest
 
 from riskweave.operators.activity import window_counts
 from riskweave.operators.applications import normalize
-from riskweave.operators.links import link_edges, rank_links
+from riskweave.operators.links import link_edges, mentions, rank_links
 from riskweave.plans.common import cutoffs_of, events_of
 from riskweave.queries import fingerprints_sql
 from tests.support import (
@@ -32,7 +32,7 @@ def test_own_number_and_contacts_both_count(spark):
             event(NEW_YEAR - 1, contact_mobile="[u'222', u'333', u'1000']"),
         ],
     )
-    ranked = rank_links(cutoffs(spark, ("A", NEW_YEAR)), events, limit=3).drop("id", "cutoff")
+    ranked = rank_links(cutoffs(spark, ("A", NEW_YEAR)), mentions(events), limit=3).drop("id", "cutoff")
     assert_same_rows(ranked, [("111", 3, 1), ("222", 2, 2), ("1000", 1, 3)])
 
 
@@ -42,7 +42,7 @@ def test_own_number_and_contacts_both_count(spark):
 def test_links_include_the_cutoff_itself(spark, lookback_days, counted):
     ages = [-1, 0, 1, 721 * DAY - 1, 721 * DAY]
     events = id_events(spark, A=[event(NEW_YEAR - age, accountmobile=str(age)) for age in ages])
-    ranked = rank_links(cutoffs(spark, ("A", NEW_YEAR)), events, lookback_days=lookback_days)
+    ranked = rank_links(cutoffs(spark, ("A", NEW_YEAR)), mentions(events), lookback_days=lookback_days)
     assert sorted(int(row.link) for row in ranked.collect()) == counted
 
 
@@ -62,7 +62,7 @@ def test_ids_with_many_cutoffs_get_the_same_links(spark, lookback_days):
     asked = cutoffs(spark, *((key, at) for key, n in cutoff_counts.items() for at in rng.sample(days, n)))
 
     def ranked(range_join_cutoffs):
-        return rank_links(asked, events, "accountmobile", 9, lookback_days, range_join_cutoffs)
+        return rank_links(asked, mentions(events), 9, lookback_days, range_join_cutoffs)
 
     assert_same_rows(ranked(2), ranked(1_000))
 

@@ -1,5 +1,7 @@
 import uuid
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,7 +11,7 @@ from riskweave.session import setting
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.lines import read_norm_file
-from riskweave.sources.scratch import materialize, shared_folder
+from riskweave.sources.scratch import materialize, scratch_scope, shared_folder
 from riskweave.sources.tables import open_table
 from tests.support import assert_same_rows, frame, stopped_at, write_inputs
 
@@ -39,6 +41,16 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_scope_removes_only_its_own_scratch_tables(spark):
+    def files(table):
+        return [Path(urlparse(uri).path) for uri in table.inputFiles()]
+
+    before = files(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        inside = files(materialize(spark.range(3)))
+    assert all(map(Path.exists, before)) and not any(map(Path.exists, inside))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     session = mock.Mock()
