@@ -13,6 +13,7 @@ UNKNOWN_MONTH = "unknown"
 
 # Thresholds at which a token's trailing bucket number starts to count as high.
 BUCKET_STEPS = (2, 3, 5)
+PARTS_PER_TOKEN = 1 + 2 * len(BUCKET_STEPS)
 
 
 def _before_notes(sentence: ColumnOrName) -> Column:

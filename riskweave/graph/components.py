@@ -32,29 +32,18 @@ def _first_neighbours(ties: DataFrame) -> DataFrame:
     return _follow(step, "root", step)
 
 
-def component_roots(holdings: DataFrame, item: Sequence[str]) -> DataFrame:
-    """Add to each ``id`` row a ``root`` that all IDs of its component have in common.
-
-    IDs are connected by equal values of the ``item`` columns; a null item connects nothing. An
-    item ties each of its holders to just one of them, never to each other.
-    """
-    held = holdings.dropna(subset=list(item))
-    anchors = held.groupBy(*item).agg(F.min("id").alias("b"), F.count("*").alias("holders"))
-    tied = split_join(held, anchors.where("holders > 1"), item).selectExpr("id AS a", "b")
-
+def _merges(tied: DataFrame) -> DataFrame:
+    """``vertex, root`` such that connected vertices share a root; one not listed is its own."""
     passes = []
     while True:
         ties = materialize(
             tied.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
         if ties.isEmpty():
-            break
+            return _compose(passes) if passes else ties.toDF("vertex", "root")
         passes.append(materialize(_first_neighbours(ties)))
         tied = _follow(_follow(ties, "a", passes[-1]), "b", passes[-1])
 
-    rooted = holdings.withColumn("root", F.col("id"))
-    return _follow(rooted, "root", _compose(passes)) if passes else rooted
-
 
 def _compose(passes: list[DataFrame]) -> DataFrame:
     """Each moved vertex's final root, worked out from the last and smallest pass backwards."""
@@ -65,13 +54,31 @@ def _compose(passes: list[DataFrame]) -> DataFrame:
     return later
 
 
+def components(holdings: DataFrame, item: Sequence[str]) -> DataFrame:
+    """Each ``id``'s ``component``, named by its smallest ID, with its ``ids`` and ``items`` counts.
+
+    ``holdings`` has distinct rows of ``id`` and the ``item`` columns; a null item connects
+    nothing. An item ties each of its holders to the smallest of them, never all to each other.
+    """
+    held = holdings.dropna(subset=list(item))
+    anchors = held.groupBy(*item).agg(F.min("id").alias("b"), F.count("*").alias("holders"))
+    tied = split_join(held, anchors.where("holders > 1"), item).selectExpr("id AS a", "b")
+    ids = (
+        holdings.selectExpr("id", "0 AS items")
+        .unionByName(anchors.selectExpr("b AS id", "1 AS items"))
+        .groupBy("id")
+        .agg(F.sum("items").alias("items"))
+    )
+    members = materialize(_follow(ids.withColumn("root", F.col("id")), "root", _merges(tied)))
+    totals = members.groupBy("root").agg(
+        F.min("id").alias("component"), F.count("*").alias("ids"), F.sum("items").alias("items")
+    )
+    return split_join(members.drop("items"), totals, ["root"]).drop("root")
+
+
 def link_components(edges: DataFrame) -> DataFrame:
-    """Each ID's ``component``, named by its smallest ID, with its numbers of IDs and mobiles."""
-    rooted = component_roots(edges, ["mobile"])
-    members = rooted.select("id", "root").distinct()
-    sizes = members.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("ids"))
-    mobiles = rooted.groupBy("root").agg(F.count_distinct("mobile").alias("mobiles"))
-    return split_join(members, sizes.join(mobiles, "root"), ["root"]).drop("root")
+    """Each ID's ``component`` of the link graph, with its numbers of ``ids`` and ``mobiles``."""
+    return components(edges, ["mobile"]).withColumnRenamed("items", "mobiles")
 
 
 def identity_clusters(id_events: DataFrame) -> DataFrame:
@@ -81,6 +88,5 @@ def identity_clusters(id_events: DataFrame) -> DataFrame:
         .selectExpr("entity AS id", "kind", "nullif(identifier, '') AS identifier")
         .distinct()
     )
-    members = component_roots(holdings, ["kind", "identifier"]).select("id", "root").distinct()
-    sizes = members.groupBy("root").agg(F.min("id").alias("cluster"), F.count("*").alias("ids"))
-    return split_join(members, sizes, ["root"]).drop("root")
+    found = components(holdings, ["kind", "identifier"])
+    return found.selectExpr("id", "component AS cluster", "ids")

@@ -21,19 +21,19 @@ def split_at(applied_at: str, first_test_day: str = FIRST_TEST_DAY) -> Column:
     return F.when(earlier, "train").otherwise("test")
 
 
-def has_both_outcomes(loans: DataFrame) -> bool:
-    """Whether there is anything to tell apart."""
-    return bool(loans.selectExpr("bool_or(defaulted) AND bool_or(NOT defaulted)").first()[0])
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """The coefficient of each feature column and of the ``intercept``; empty if unfitted."""
 
     coefficients: dict[str, float]
 
+    def __bool__(self) -> bool:
+        return bool(self.coefficients)
+
     @classmethod
-    def fit(cls, loans: DataFrame, features: Sequence[str], penalty: float) -> "LinearModel":
+    def fit(
+        cls, loans: DataFrame, features: Sequence[str], penalty: float, tolerance: float = 1e-7
+    ) -> "LinearModel":
         """Minimise the mean log loss plus ``penalty`` times the sum of squared coefficients.
 
         Features aren't rescaled and the intercept isn't penalised. Equal rows are merged first, so
@@ -41,7 +41,7 @@ class LinearModel:
         is no minimum, and the model stays unfitted.
         """
         patterns = materialize(loans.groupBy(*features, "defaulted").count())
-        if not has_both_outcomes(patterns):
+        if patterns.where("defaulted").isEmpty() or patterns.where("NOT defaulted").isEmpty():
             return cls({})
         examples = patterns.select(
             array_to_vector(F.array(*features)).alias("features"),
@@ -49,9 +49,14 @@ class LinearModel:
             "count",
         )
         fitted = LogisticRegression(
-            weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=200
+            weightCol="count",
+            regParam=2 * penalty,
+            standardization=False,
+            tol=tolerance,
+            maxIter=200,
         ).fit(examples)
-        return cls({INTERCEPT: fitted.intercept, **dict(zip(features, map(float, fitted.coefficients)))})
+        slopes = dict(zip(features, map(float, fitted.coefficients)))
+        return cls({INTERCEPT: fitted.intercept, **slopes})
 
     @classmethod
     def base_rate(cls, loans: DataFrame) -> "LinearModel":
@@ -72,11 +77,13 @@ class LinearModel:
         }
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
-    def probability(self) -> Column:
-        """The predicted chance of default for a row with the feature columns; null if unfitted."""
-        if not self.coefficients:
-            return F.lit(None).cast("double")
-        log_odds = F.lit(self.coefficients[INTERCEPT])
+    def log_odds(self) -> Column:
+        """The predicted log odds of default of a row with the feature columns; null if unfitted."""
+        total = F.lit(self.coefficients.get(INTERCEPT)).cast("double")
         for feature in sorted(self.coefficients.keys() - {INTERCEPT}):
-            log_odds += F.col(feature) * self.coefficients[feature]
-        return 1 / (1 + F.exp(-log_odds))
+            total += F.col(feature) * self.coefficients[feature]
+        return total
+
+    def probability(self) -> Column:
+        """The same as a chance of default."""
+        return 1 / (1 + F.exp(-self.log_odds()))

@@ -1,73 +1,92 @@
 """Training a bag-of-tokens default model in the form that the scoring operators read.
 
 With two labels, all that a token's vector does to a score is add one number, its *pull*, to the
-mean that makes the log odds. So the best such model is a logistic regression on token shares,
-which is convex, and its vectors need just one direction.
+mean that makes the log odds. Pulls are learned in two steps. Each token part gets an *effect*:
+how much more often than usual the loans that hold it default, shrunk towards nothing. A small
+logistic regression then weighs the kinds of parts against each other. The vocabulary stays a table
+throughout, so it can be of any size.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.sentences import feature_tokens, token_parts
+from riskweave.functions.sentences import PARTS_PER_TOKEN, token_parts
 from riskweave.functions.vectors import DIMENSIONS
-from riskweave.learning.linear import has_both_outcomes
+from riskweave.learning.linear import LinearModel
 from riskweave.operators.scoring import BAD, GOOD
 from riskweave.operators.skew import split_join
+from riskweave.operators.tokens import term_frequencies
 from riskweave.sources.scratch import materialize
 
-# Parts are hashed to at most this many coefficients, which bounds what the optimiser ships.
-MAX_COEFFICIENTS = 1 << 22
-MIN_COEFFICIENTS = 1 << 12
-COEFFICIENTS_PER_TOKEN = 8
+# The regression sees effects worked out without a loan's own fold, or it would overrate rare parts.
+FOLDS = 10
 
-# The weight of the squared coefficients against the summed, not the mean, log loss.
-PRIOR_PRECISION = 0.1
+# Effects are shrunk as if this many documents of just that part had defaulted as usual.
+PRIOR_DOCUMENTS = 2
+COEFFICIENT_PENALTY = 5e-6
 
+_KINDS = [f"part_{place}" for place in range(PARTS_PER_TOKEN)]
 
-def train_token_model(
-    loans: DataFrame, prior_precision: float = PRIOR_PRECISION
-) -> tuple[DataFrame, DataFrame]:
+
+def train_token_model(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Learn ``token_vectors`` and ``class_weights`` from rows of ``doc_id, sentence, defaulted``.
 
-    A vector's length is the size of its token's pull, so it can serve as the token's norm.
+    All vectors lie on one line. A vector's length is the size of its token's pull, so it can
+    serve as the token's norm.
     """
     unit = DIMENSIONS**-0.5
     embedding = F.array_repeat(F.col("pull") * unit, DIMENSIONS).alias("embedding")
-    class_weights = loans.sparkSession.range(1, numPartitions=1).selectExpr(
+    labels = loans.sparkSession.range(1, numPartitions=1).selectExpr(
         f"stack(2, '{GOOD}', -0.5D, '{BAD}', 0.5D) AS (label, sign)"
     )
     weights = F.array_repeat(F.col("sign") * unit, DIMENSIONS).alias("weights")
-    pulls = _pulls(loans, prior_precision)
-    return pulls.select("token", embedding), class_weights.select("label", weights)
+    return _pulls(loans).select("token", embedding), labels.select("label", weights)
 
 
-def _pulls(loans: DataFrame, prior_precision: float) -> DataFrame:
-    tokens = loans.select("doc_id", "defaulted", F.explode(feature_tokens("sentence")).alias("token"))
-    vocabulary = materialize(
-        tokens.select("token").distinct().withColumn("parts", token_parts("token"))
+def _pulls(loans: DataFrame) -> DataFrame:
+    loan = ["doc_id", "defaulted"]
+    shares = materialize(
+        term_frequencies(loans, loan).select(
+            *loan,
+            "token",
+            (F.col("tf") / F.sum("tf").over(Window.partitionBy(*loan))).alias("share"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"),
+        )
+    )
+    effects = materialize(_effects(shares))
+    examples = (
+        split_join(shares, effects, ["token", "fold"])
+        .groupBy(*loan)
+        .agg(*(F.expr(f"sum(share * parts[{i}].held_out) AS {k}") for i, k in enumerate(_KINDS)))
+    )
+    model = LinearModel.fit(examples, _KINDS, COEFFICIENT_PENALTY) or LinearModel.base_rate(loans)
+    return (
+        effects.selectExpr("token", *(f"parts[{i}].effect AS {k}" for i, k in enumerate(_KINDS)))
+        .groupBy("token")
+        .agg(F.max(model.log_odds()).alias("pull"))
     )
-    wanted = max(MIN_COEFFICIENTS, COEFFICIENTS_PER_TOKEN * vocabulary.count())
-    width = min(wanted, MAX_COEFFICIENTS)
-    hashing = HashingTF(inputCol="parts", outputCol="counts", numFeatures=width)
 
-    def with_shares(rows: DataFrame) -> DataFrame:
-        shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
-        return shares.transform(hashing.transform(rows)).drop("parts", "counts")
 
-    documents = (
-        split_join(tokens, vocabulary, ["token"])
-        .groupBy("doc_id", "defaulted")
-        .agg(F.flatten(F.collect_list("parts")).alias("parts"))
+def _effects(shares: DataFrame) -> DataFrame:
+    """Per token and fold, its ``parts``' ``effect``, and the same ``held_out`` from the fold."""
+    usual_rate = shares.selectExpr("sum(share * int(defaulted)) / sum(share)").first()[0] or 0.0
+    excess = F.col("share") * (F.col("defaulted").cast("int") - usual_rate)
+    parts = materialize(
+        shares.groupBy("token", "fold")
+        .agg(F.sum("share").alias("mass"), F.sum(excess).alias("excess"))
+        .select("*", F.posexplode(token_parts("token")).alias("place", "part"))
+    )
+    all_folds = Window.partitionBy("part")
+    all_excess = F.sum("excess").over(all_folds)
+    all_mass = F.sum("mass").over(all_folds) + PRIOR_DOCUMENTS
+    held_out = (all_excess - F.col("excess")) / (all_mass - F.col("mass"))
+    part_effects = (
+        parts.groupBy("part", "fold")
+        .agg(F.sum("mass").alias("mass"), F.sum("excess").alias("excess"))
+        .select("part", "fold", (all_excess / all_mass).alias("effect"), held_out.alias("held_out"))
+    )
+    return (
+        split_join(parts, part_effects, ["part", "fold"])
+        .groupBy("token", "fold")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "effect", "held_out"))).alias("parts"))
     )
-    examples = materialize(with_shares(documents))
-    if not has_both_outcomes(examples):
-        return vocabulary.withColumn("pull", F.lit(0.0))
-    fitted = LogisticRegression(
-        regParam=prior_precision / examples.count(), standardization=False, tol=1e-5, maxIter=100
-    ).fit(examples.withColumn("label", F.col("defaulted").cast("double")))
-    # All tokens have equally many parts, so a document's log odds is the mean of its tokens' own.
-    alone = fitted.transform(with_shares(vocabulary))
-    return alone.withColumn("pull", vector_to_array("rawPrediction")[1])

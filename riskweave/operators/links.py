@@ -100,14 +100,11 @@ def _counts_by_range_join(
     )
 
 
-def _with_slot(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def _with_slot(rows: DataFrame, cutoffs: DataFrame, repeated: bool = False) -> DataFrame:
     """Replace ``at`` by the ``slot`` of the ID's first cutoff at or after it, counted from 0."""
     ticks = cutoffs.select("id", to_epoch("cutoff").alias("at"), F.lit(1).alias("slot"))
-    return totals_before(rows, ticks, ["id"], {"slot": F.sum}).fillna({"slot": 0}).drop("at")
-
-
-def _numbered(cutoffs: DataFrame) -> DataFrame:
-    return _with_slot(cutoffs.withColumn("at", to_epoch("cutoff")), cutoffs)
+    placed = totals_before(rows, ticks, ["id"], {"slot": F.sum}, repeated)
+    return placed.fillna({"slot": 0}).drop("at")
 
 
 def _steady_spans(
@@ -123,7 +120,7 @@ def _steady_spans(
         .agg(F.sum("mentions").alias("mentions"))
     )
     steps = materialize(
-        _with_slot(changes, cutoffs)
+        _with_slot(changes, cutoffs, repeated=True)
         .groupBy("id", "link", F.col("slot").alias("at"))
         .agg(F.sum("mentions").alias("mentions"))
         .where("mentions != 0")
@@ -165,7 +162,7 @@ def _contenders(
     )
     node = ["id", "level", "node"]
     paths = (
-        _numbered(cutoffs)
+        _with_slot(cutoffs.withColumn("at", to_epoch("cutoff")), cutoffs)
         .withColumn("level", each_level)
         .select("id", "cutoff", "level", F.expr("shiftright(slot, level) AS node"))
     )

@@ -19,6 +19,8 @@ from riskweave.sources.scratch import materialize
 # Groups of up to this many sets propose their pairs without further ado.
 CROWD = 64
 
+TIE_RANGE = 256 * STRETCH
+
 
 def sets_sharing(members: DataFrame, min_shared: int, crowd: int = CROWD) -> DataFrame:
     """``id_a, id_b, shared, similarity`` for all sets with ``min_shared`` items in common.
@@ -69,7 +71,8 @@ def _shared_items(members: DataFrame, min_size: int, needed: Column) -> DataFram
     least as common as this one.
     """
     sizes = crowded_keys(members, ["id"], min_size - 1).withColumnRenamed("key_rows", "size")
-    commonness = F.col("key_rows") * STRETCH + F.pmod(F.xxhash64("item"), F.lit(STRETCH))
+    # The hash breaks ties, and spreads a huge set's equally common items over many stretches.
+    commonness = F.col("key_rows") * TIE_RANGE + F.pmod(F.xxhash64("item"), F.lit(TIE_RANGE))
     popular = split_join(members, crowded_keys(members, ["item"], 1), ["item"])
     shared = materialize(
         split_join(popular, sizes, ["id"]).select(

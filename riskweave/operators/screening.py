@@ -46,7 +46,9 @@ def declared_mobile_check(
         F.col("first_use").alias("known_since"),
         filled("id").cast("long").alias("users"),
     )
-    used = totals_before(declared, arrivals, ["mobile"], {"users": F.sum, "known_since": F.min})
+    used = totals_before(
+        declared, arrivals, ["mobile"], {"known_since": F.min, "users": F.sum}, repeated=True
+    )
 
     ranks = top_links.select(*pair, "cutoff", F.col("rank").alias("link_rank"))
     return (
@@ -121,7 +123,11 @@ def neighbour_defaults(cutoffs: DataFrame, top_links: DataFrame, outcomes: DataF
         .dropna(subset="at")
     )
     seen = totals_before(
-        _through_cutoff(links), arrivals, ["mobile"], {"ids": F.sum, "bad_ids": F.sum}
+        _through_cutoff(links),
+        arrivals,
+        ["mobile"],
+        {"ids": F.sum, "bad_ids": F.sum},
+        repeated=True,
     )
     ties = (
         seen.withColumn("bad_others", F.expr("bad_ids - IF(known_bad < at, 1, 0)"))

@@ -113,8 +113,10 @@ def heavy_links(id_events: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(link, {FREQUENT_ITEM_COUNTERS}) AS sketch"),
         )
     )
+    # Without a grouping key Spark would also combine in tasks that have no sketch, and fail.
     return (
-        shards.agg(
+        shards.groupBy(F.lit("all"))
+        .agg(
             F.sum("total").alias("total"),
             F.expr(f"approx_top_k_combine(sketch, {FREQUENT_ITEM_COUNTERS}) AS sketch"),
         )

@@ -28,6 +28,7 @@ def totals_before(
     changes: DataFrame,
     keys: Sequence[str],
     measures: Measures,
+    repeated: bool = False,
     stretch: int = STRETCH,
 ) -> DataFrame:
     """Add to each probe the totals of its key's changes at strictly smaller points.
@@ -36,44 +37,48 @@ def totals_before(
     A total is null if nothing precedes the probe. Changes are first merged per point. A key's
     line is then cut into stretches that are summed in parallel, each starting from one row that
     carries the totals of all earlier stretches.
+
+    Say ``repeated`` if any number of probes can have the same key and point. Each point is then
+    answered once, and the answers are joined back.
     """
+    point = [*keys, "at"]
+    if repeated:
+        points = probes.select(*point).distinct()
+        answers = totals_before(points, changes, keys, measures, stretch=stretch)
+        return split_join(probes, answers, point, "left")
+
     merged = [merge(name).alias(name) for name, merge in measures.items()]
-    probed = F.max("_probed").alias("_probed")
 
-    def earlier(partition: Sequence[str], order: str) -> list[Column]:
-        window = Window.partitionBy(*partition).orderBy(order)
+    def earlier(partition: Sequence[str], *order: str | Column) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
         window = window.rowsBetween(Window.unboundedPreceding, -1)
-        return [merge(name).over(window).alias(name) for name, merge in measures.items()]
+        return {name: merge(name).over(window) for name, merge in measures.items()}
 
-    points = (
-        changes.select(*keys, "at", *measures)
-        .unionByName(probes.select(*keys, "at", F.lit(True).alias("_probed")), True)
-        .groupBy(*keys, "at")
-        .agg(*merged, probed)
+    line = (
+        probes.withColumn("_probe", F.lit(True))
+        .unionByName(changes.groupBy(*point).agg(*merged), allowMissingColumns=True)
         .withColumn("_stretch", F.floor(F.col("at") / stretch))
     )
     carried = (
-        points.groupBy(*keys, "_stretch")
-        .agg(*merged, probed)
-        .select(*keys, "_stretch", "_probed", *earlier(keys, "_stretch"))
-        .where("_probed")
+        line.groupBy(*keys, "_stretch")
+        .agg(*merged, F.max("_probe").alias("_needed"))
+        .withColumns(earlier(keys, "_stretch"))
+        .where("_needed")
         .dropna(how="all", subset=list(measures))
-        .drop("_probed")
     )
-    answers = (
-        points.unionByName(carried, allowMissingColumns=True)
-        .select(*keys, "at", "_probed", *earlier([*keys, "_stretch"], "at"))
-        .where("_probed")
-        .drop("_probed")
+    return (
+        line.unionByName(carried, allowMissingColumns=True)
+        .withColumns(earlier([*keys, "_stretch"], "at", F.desc("_probe")))
+        .where("_probe")
+        .select(*probes.columns, *measures)
     )
-    return split_join(probes, answers, [*keys, "at"], "left")
 
 
 def next_cutoff(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add the first ``cutoff`` of a row's ``id`` at or after its ``epoch``; drop it if none is."""
     backwards = cutoffs.select("id", "cutoff", (-to_epoch("cutoff")).alias("at"))
     probes = rows.withColumn("at", 1 - F.col("epoch"))
-    found = totals_before(probes, backwards, ["id"], {"cutoff": F.min})
+    found = totals_before(probes, backwards, ["id"], {"cutoff": F.min}, repeated=True)
     return found.dropna(subset="cutoff").drop("at")
 
 

@@ -1,8 +1,12 @@
 """Steps that many jobs start or end with."""
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.operators.applications import distinct_cutoffs, normalize
@@ -12,6 +16,7 @@ from riskweave.operators.links import link_edges, top_mobiles
 from riskweave.operators.reasons import STANDARD_WORDING, Explainer, Wording
 from riskweave.operators.scoring import TokenModel
 from riskweave.sources.inputs import Inputs
+from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.tables import Target
 
 log = logging.getLogger(__name__)
@@ -57,6 +62,16 @@ def explainer_of(
     return Explainer(token_norms(inputs["norm_lines"]), inputs["dictionary_lines"], rank_by, wording)
 
 
+def side_by_side(spark: SparkSession, work: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Do the ID side's and the mobile side's work at the same time, to keep all cores busy."""
+    with ThreadPoolExecutor(len(SIDE_KEYS)) as pool:
+        started = {
+            side: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), side)
+            for side in SIDE_KEYS
+        }
+    return {side: future.result() for side, future in started.items()}
+
+
 def preview_lines(rows: DataFrame) -> list[str]:
     """Up to ten rows as short lines of text."""
     line = F.substring(F.to_json(F.struct("*")), 1, PREVIEW_WIDTH)

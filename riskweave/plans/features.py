@@ -1,6 +1,7 @@
 """The offline feature jobs: link graph, fingerprints and neighbourhoods."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from riskweave.operators.links import cohort_histories, link_edges, with_declare
 from riskweave.operators.neighbourhoods import OTHER_SIDE, roll_up
 from riskweave.operators.signatures import HASH_COLUMNS, with_fingerprint
 from riskweave.operators.skew import split_join
-from riskweave.plans.common import applications_of, preview_lines, top_links_of
+from riskweave.plans.common import applications_of, preview_lines, side_by_side, top_links_of
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
@@ -77,16 +78,18 @@ def extract_link_graph(
             return with_declared(found, applications).select("id", "mobile")
         return found
 
-    unsaved = LinkGraph.around(target.build(EDGE_TABLE, make_edges), inputs)
+    def save(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        saved = target.build(name, make)
+        log.info("%s starts with:\n%s", target.table(name).name, "\n".join(preview_lines(saved)))
+        return saved
+
+    edges = save(EDGE_TABLE, make_edges)
 
     def save_histories(side: str) -> DataFrame:
-        return target.build(COHORT_TABLES[side], lambda: unsaved.histories[side])
+        whole = inputs[f"{side}_histories"]
+        return save(COHORT_TABLES[side], lambda: cohort_histories(whole, edges, side))
 
-    graph = LinkGraph(unsaved.edges, {side: save_histories(side) for side in SIDE_KEYS})
-    outputs = {COHORT_TABLES[side]: rows for side, rows in graph.histories.items()}
-    for name, rows in {EDGE_TABLE: graph.edges, **outputs}.items():
-        log.info("%s starts with:\n%s", target.table(name).name, "\n".join(preview_lines(rows)))
-    return graph
+    return LinkGraph(edges, side_by_side(inputs.spark, save_histories))
 
 
 def build_neighbourhoods(inputs: Inputs, target: Target, graph: LinkGraph) -> Neighbourhoods:
@@ -99,7 +102,7 @@ def build_neighbourhoods(inputs: Inputs, target: Target, graph: LinkGraph) -> Ne
             FINGERPRINT_TABLES[side], lambda: graph.fingerprints(applications, side).select(*columns)
         )
 
-    fingerprints = {side: save_fingerprints(side) for side in SIDE_KEYS}
+    fingerprints = side_by_side(inputs.spark, save_fingerprints)
 
     def save_roll_up(side: str) -> DataFrame:
         neighbours = fingerprints[OTHER_SIDE[side]]
@@ -108,7 +111,7 @@ def build_neighbourhoods(inputs: Inputs, target: Target, graph: LinkGraph) -> Ne
             lambda: roll_up(graph.edges, neighbours, side).toDF(side, ROLL_UP_COLUMNS[side]),
         )
 
-    return Neighbourhoods(fingerprints, {side: save_roll_up(side) for side in SIDE_KEYS})
+    return Neighbourhoods(fingerprints, side_by_side(inputs.spark, save_roll_up))
 
 
 def run_offline_features(

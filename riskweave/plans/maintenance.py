@@ -16,7 +16,7 @@ from riskweave.operators.feed import feed_status, history_extent, nest, unseen_e
 from riskweave.operators.links import edge_changes, link_edges, top_mobiles
 from riskweave.operators.signatures import read_signature, with_signature, witnesses
 from riskweave.operators.skew import keep_keys
-from riskweave.plans.common import applications_of, cutoffs_of, edges_of, events_of
+from riskweave.plans.common import applications_of, cutoffs_of, edges_of, events_of, side_by_side
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.schemas import SCHEMAS
@@ -55,7 +55,7 @@ def merge_feed(inputs: Inputs, target: Target) -> DataFrame:
             )
         )
 
-    return both_sides(merge_side)
+    return both_sides(side_by_side(inputs.spark, merge_side).get)
 
 
 def _created_once(table: Table, rows: DataFrame) -> Table:

@@ -70,7 +70,10 @@ def train_signature_scorecard(
     loans = materialize(
         with_scorecard_features(_split_loans(inputs, first_test_day), events_of(inputs, "id"))
     )
-    model = LinearModel.fit(loans.where(_TRAINING), SCORECARD_FEATURES, COEFFICIENT_PENALTY)
+    # People read a scorecard's coefficients, so it is fitted to the last digit that they might.
+    model = LinearModel.fit(
+        loans.where(_TRAINING), SCORECARD_FEATURES, COEFFICIENT_PENALTY, tolerance=1e-13
+    )
     probability = _saved(target, "scorecard", model).probability()
     return loans.select(*_LOAN_COLUMNS, "signature", probability.alias("probability"))
 
@@ -86,8 +89,7 @@ def train_history_model(
     loans = materialize(_history_features(inputs, _split_loans(inputs, first_test_day)))
     training = loans.where(_TRAINING)
     model = LinearModel.fit(training, HISTORY_FEATURES, COEFFICIENT_PENALTY)
-    if not model.coefficients:
-        model = LinearModel.base_rate(training)
+    model = model or LinearModel.base_rate(training)
     probability = _saved(target, HISTORY_MODEL_TABLE, model).probability().alias("probability")
     return _save_and_measure(target, HISTORY_MODEL_TABLE, loans.select(*_LOAN_COLUMNS, probability))
 

@@ -33,6 +33,8 @@ def test_token_classifier_generalises_without_seeing_test_labels(spark, larger_i
     rows = training.train_token_classifier(larger_inputs, folder_target).collect()
     reported = folder_target.table("token_model_quality").read().where("split = 'test'").first()
     assert area_under_curve(rows, "test") > 0.65
+    errors = [(row.probability - row.defaulted) ** 2 for row in rows if row.split == "test"]
+    assert np.mean(errors) < 0.97 * np.var([row.defaulted for row in rows if row.split == "test"])
     assert reported.auc == pytest.approx(area_under_curve(rows, "test"), abs=1e-3)
     for name in ("token_vectors", "class_weights"):
         assert folder_target.table(name).read().schema == SCHEMAS[name]

@@ -58,7 +58,7 @@ def test_stopped_merge_loses_and_doubles_nothing(inputs, odd_dir, catalog_target
     quarantined = rows_of(catalog_target.table("feed_quarantine").read())
 
     _, unbroken = run_sql(histories_sql.MERGE_FEED_INTO_HISTORIES, odd_dir)
-    # The ID side was merged before the stop, so for it this is the same feed a second time.
+    # The ID side was merged in spite of the stop, so for it this is the same feed a second time.
     expected = [
         (side, entity, before + added, 0, last) if side == "id" else (side, entity, before, added, last)
         for side, entity, before, added, last in unbroken

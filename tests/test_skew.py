@@ -79,8 +79,9 @@ def test_positions_run_across_ranges(spark, as_if_large):
     assert [row.position for row in in_order] == list(range(3_000))
 
 
+@pytest.mark.parametrize("repeated", [False, True])
 @pytest.mark.parametrize("stretch", [1, 16, 1 << 20])
-def test_totals_before_match_a_scan_of_the_past(spark, stretch):
+def test_totals_before_match_a_scan_of_the_past(spark, stretch, repeated):
     rng = random.Random(stretch)
     changes = [(rng.choice("aab"), rng.randint(-50, 50), n, n) for n in range(200)]
     probes = [(rng.choice("abc"), rng.randint(-60, 60)) for _ in range(150)]
@@ -89,6 +90,7 @@ def test_totals_before_match_a_scan_of_the_past(spark, stretch):
         frame(spark, changes, "key string, at long, total long, least long"),
         ["key"],
         {"total": F.sum, "least": F.min},
+        repeated,
         stretch,
     )
     expected = []
@@ -98,6 +100,14 @@ def test_totals_before_match_a_scan_of_the_past(spark, stretch):
     assert_same_rows(found, expected)
 
 
+def test_totals_before_read_their_changes_once(spark):
+    changes = hot_rows(spark, 100).selectExpr("key", "payload AS at", "1 AS total", "2 AS least")
+    probes = frame(spark, [("hot", 0)], "key string, at long")
+    found = totals_before(probes, changes, ["key"], {"total": F.sum, "least": F.min})
+    found.collect()
+    assert "ReusedExchange" in physical_plan(found)
+
+
 def test_recent_values_match_a_scan_of_the_window(spark):
     rng = random.Random(1)
     events = [(rng.choice("ab"), rng.randrange(200), rng.choice("uvwxyz")) for _ in range(150)]
