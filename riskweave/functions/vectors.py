@@ -34,6 +34,12 @@ def length(vector: ColumnOrName) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def unit_vector(vector: ColumnOrName) -> Column:
+    """The vector scaled to length 1; an all-zero vector stays as it is."""
+    lengths = F.array_repeat(length(vector), F.size(vector))
+    return F.zip_with(vector, lengths, lambda x, size: F.coalesce(F.try_divide(x, size), x))
+
+
 def distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The Euclidean distance between two vectors."""
     return F.sqrt(_total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))

@@ -21,16 +21,18 @@ def _winners(ballots: DataFrame, voter: str, weight: str) -> DataFrame:
 def communities(edges: DataFrame, sweeps: int = 5, min_tie: float = 0.2) -> DataFrame:
     """Each ID's ``community``, named by its smallest ID, and the community's number of ``ids``.
 
-    In a sweep, each mobile takes the commonest label among its IDs, and then each ID takes the
+    In a sweep, each mobile takes the label that its IDs support most, and then each ID takes the
     label that its mobiles support most. Updating one side at a time keeps labels from
-    oscillating. A mobile with n IDs gives a support of 1 / √(n − 1), and an ID needs ``min_tie``
-    to join anyone. So a placeholder alone binds nobody, which is what breaks up the giant
-    component, while a ring that shares several numbers holds together against a single bridge.
+    oscillating. Support falls with the square root of the supporter's number of ties, and an ID
+    needs ``min_tie`` to join anyone. So a placeholder alone binds nobody, which is what breaks up
+    the giant component, while a ring that shares several numbers holds against a single bridge.
     """
-    ties = materialize(shared_edges(edges))
+    shared = shared_edges(edges)
+    numbers = shared.groupBy("id").agg(F.count("*").alias("numbers"))
+    ties = materialize(split_join(shared, numbers, ["id"]))
     labels = ties.selectExpr("id", "id AS label").distinct()
     for _ in range(sweeps):
-        mobile_labels = _winners(split_join(ties, labels, ["id"]), "mobile", "1")
+        mobile_labels = _winners(split_join(ties, labels, ["id"]), "mobile", "1 / sqrt(numbers)")
         ballots = split_join(ties, mobile_labels.drop("votes"), ["mobile"])
         label = F.when(F.col("votes") >= min_tie, F.col("label")).otherwise(F.col("id"))
         chosen = _winners(ballots, "id", "1 / sqrt(holders - 1)")

@@ -25,7 +25,7 @@ def _first_neighbours(ties: DataFrame) -> DataFrame:
     """``vertex, root``: where two steps towards the earliest neighbour lead from each vertex."""
     step = (
         ties.selectExpr("stack(2, a, b, b, a) AS (vertex, root)")
-        .where("(xxhash64(root) AS hash, root AS name) < (xxhash64(vertex) AS hash, vertex AS name)")
+        .where("(xxhash64(root), root AS name) < (xxhash64(vertex), vertex AS name)")
         .groupBy("vertex")
         .agg(F.expr("min_by(root, (xxhash64(root), root)) AS root"))
     )

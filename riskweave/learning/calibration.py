@@ -24,7 +24,7 @@ def fit_curve(loans: DataFrame) -> DataFrame:
     Loans are averaged per score first, so the fit itself sees at most 1,001 weighted points.
     """
     points = materialize(
-        loans.groupBy("score").agg(F.expr("avg(double(defaulted)) AS rate"), F.expr("count(*) AS n"))
+        loans.groupBy("score").agg(F.expr("avg(int(defaulted)) AS rate"), F.expr("count(*) AS n"))
     )
     if points.isEmpty():
         return points.selectExpr("score", "rate AS probability")

@@ -11,20 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.sentences import feature_tokens, token_parts
-from riskweave.functions.vectors import DIMENSIONS, constant, dot, mean_vector, weighted_mean
+from riskweave.functions.vectors import (
+    DIMENSIONS,
+    constant,
+    dot,
+    mean_vector,
+    unit_vector,
+    weighted_mean,
+)
 from riskweave.operators.skew import split_join
 from riskweave.sources.scratch import materialize
 
 # A token's parts count for as much as this many documents of its own.
-PART_WEIGHT = 10
+PART_WEIGHT = 100
 
 
-def learn_vectors(documents: DataFrame, passes: int = 4) -> DataFrame:
-    """``token, embedding, documents`` for every token of the documents."""
+def learn_vectors(documents: DataFrame, passes: int = 3) -> DataFrame:
+    """``token, embedding, documents`` for every token in use; embeddings have length 1."""
     token = F.explode(F.array_distinct(feature_tokens("sentence"))).alias("token")
     uses = materialize(documents.repartition("doc_id").select("doc_id", token))
     noise = f"transform(sequence(1, {DIMENSIONS}), axis -> hash(token, axis) / pow(2, 31))"
-    vectors = uses.groupBy("token").agg(F.expr(noise).alias("embedding"), F.expr("count(*) AS documents"))
+    vocabulary = uses.groupBy("token").agg(F.count("*").alias("documents"))
+    vectors = vocabulary.selectExpr("token", f"{noise} AS embedding", "documents")
     for _ in range(0 if uses.isEmpty() else passes):
         places = (
             split_join(uses, vectors, ["token"])
@@ -36,7 +44,9 @@ def learn_vectors(documents: DataFrame, passes: int = 4) -> DataFrame:
             .groupBy("token")
             .agg(mean_vector("place").alias("embedding"), F.count("*").alias("documents"))
         )
-        vectors = _whiten(materialize(_lean_on_parts(own)))
+        # Without a common length, whole axes would end up describing a few odd documents.
+        spread = _whiten(materialize(_lean_on_parts(own)))
+        vectors = spread.withColumn("embedding", unit_vector("embedding"))
     return vectors
 
 

@@ -44,13 +44,13 @@ def activity_signals(events: DataFrame) -> DataFrame:
         identifier_uses(events, list(_DISTINCT_SIGNALS), *entity)
         .distinct()
         .groupBy(*entity)
-        .agg(*(F.expr(f"count_if(kind = '{k}') AS {name}") for k, name in _DISTINCT_SIGNALS.items()))
+        .agg(*(F.count_if(F.col("kind") == k).alias(name) for k, name in _DISTINCT_SIGNALS.items()))
     )
     return volumes.join(variety, entity, "left").fillna(0)
 
 
 def rank_unusual(signals: DataFrame) -> DataFrame:
-    """Add each entity's ``score``, its ``rank`` from 1, and the ``main_signal`` behind the score."""
+    """Add each entity's ``rank`` from 1, its ``score``, and the ``main_signal`` behind that."""
     signals = materialize(signals)
     values = signals.unpivot(["side", "entity"], list(SIGNALS), "signal", "value").withColumn(
         "bin", F.floor(F.log2(F.col("value") + 1) * BINS_PER_DOUBLING)

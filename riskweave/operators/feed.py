@@ -40,7 +40,8 @@ def unseen_events(arrived: DataFrame, held: DataFrame) -> DataFrame:
     moment = ["entity", "epoch"]
     event = ["entity", *EVENT_ATTRIBUTES]
     rivals = split_join(_comparable(held), arrived.select(*moment).distinct(), moment)
-    return _comparable(arrived).distinct().join(rivals.select(*event).distinct(), event, "left_anti")
+    known = rivals.select(*event).distinct()
+    return _comparable(arrived).distinct().join(known, event, "left_anti")
 
 
 def nest(events: DataFrame, side: str, row_events: int = EVENTS_PER_HISTORY_ROW) -> DataFrame:

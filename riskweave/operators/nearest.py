@@ -14,7 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.vectors import DIMENSIONS, length
+from riskweave.functions.vectors import DIMENSIONS, unit_vector
 from riskweave.operators.skew import split_join, top_k
 from riskweave.session import shuffle_partitions
 from riskweave.sources.scratch import materialize
@@ -43,11 +43,8 @@ def nearest_loans(
     are about √(candidates × probes) cells, which balances finding cells against searching them.
     """
     probes = max(probes, 2 * count)
-    units = materialize(
-        vectors.withColumn("length", length("vector"))
-        .where("length > 0")
-        .selectExpr("doc_id", "transform(vector, x -> x / length) AS vector")
-    )
+    units = materialize(vectors.select("doc_id", unit_vector("vector").alias("vector")))
+    units = units.where("array_min(vector) < 0 OR array_max(vector) > 0")
     # Copies of a vector are interchangeable, so enough of them to fill a result stand for all.
     labelled = units.join(loans.select("doc_id", "defaulted"), "doc_id").withColumn(
         "spot", F.expr("transform(vector, x -> bigint(rint(x * 1e8)))")
@@ -112,7 +109,9 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
 
 
-def _most_similar(rows: np.ndarray, stored: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _most_similar(
+    rows: np.ndarray, stored: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the places and dot products of its ``count`` best stored rows, unordered."""
     count = min(count, len(stored))
     places = np.zeros((len(rows), count), dtype=np.int64)

@@ -28,7 +28,8 @@ def edge_fingerprints(edges: DataFrame, fingerprints: DataFrame, side: str) -> D
 
 def roll_up(edges: DataFrame, neighbour_fingerprints: DataFrame, side: str) -> DataFrame:
     """Per ID or mobile of the graph, the sorted distinct ``fingerprints`` of its neighbours."""
-    labelled = edge_fingerprints(edges.dropna(subset=side), neighbour_fingerprints, OTHER_SIDE[side])
+    own_edges = edges.dropna(subset=side)
+    labelled = edge_fingerprints(own_edges, neighbour_fingerprints, OTHER_SIDE[side])
     return labelled.groupBy(side).agg(
         F.sort_array(F.collect_set("fingerprint")).alias("fingerprints")
     )

@@ -109,7 +109,9 @@ def _divide(crowds: DataFrame, items: DataFrame, depth: int) -> tuple[DataFrame,
 
     Returns the crowds for which it doesn't, whose sets really do overlap, and the new groups.
     """
-    parents = crowds.selectExpr("id", "group AS parent", "key_rows AS crowd", "(at, item) AS previous")
+    parents = crowds.selectExpr(
+        "id", "group AS parent", "key_rows AS crowd", "(at, item) AS previous"
+    )
     further = items.where(F.col("onward") >= F.col("needed") - depth)
     children = materialize(
         tiled_join(parents, further, ["id"], where=F.expr("(at, item) < previous")).withColumn(

@@ -38,7 +38,12 @@ def split_join(
 
 
 def _join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], equals: str, how: str, where: Column | None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    equals: str,
+    how: str,
+    where: Column | None,
 ) -> DataFrame:
     """Join with the right keys renamed, so that both sides may come from the same DataFrame."""
     matches = F.expr(" AND ".join(f"`{key}` {equals} `{_TWIN}{key}`" for key in keys))

@@ -59,7 +59,8 @@ def explainer_of(
     inputs: Inputs, rank_by: str = "norm", wording: Wording = STANDARD_WORDING
 ) -> Explainer:
     """The reason rules with the supplied norms and dictionaries."""
-    return Explainer(token_norms(inputs["norm_lines"]), inputs["dictionary_lines"], rank_by, wording)
+    norms = token_norms(inputs["norm_lines"])
+    return Explainer(norms, inputs["dictionary_lines"], rank_by, wording)
 
 
 def side_by_side(spark: SparkSession, work: Callable[[str], DataFrame]) -> dict[str, DataFrame]:

@@ -45,7 +45,8 @@ class LinkGraph:
     @classmethod
     def around(cls, edges: DataFrame, inputs: Inputs) -> "LinkGraph":
         """The graph of the given edges, without saving its histories."""
-        cut = {side: cohort_histories(inputs[f"{side}_histories"], edges, side) for side in SIDE_KEYS}
+        whole = {side: inputs[f"{side}_histories"] for side in SIDE_KEYS}
+        cut = {side: cohort_histories(rows, edges, side) for side, rows in whole.items()}
         return cls(edges, cut)
 
     def fingerprints(self, applications: DataFrame, side: str) -> DataFrame:
@@ -99,7 +100,8 @@ def build_neighbourhoods(inputs: Inputs, target: Target, graph: LinkGraph) -> Ne
     def save_fingerprints(side: str) -> DataFrame:
         columns = (side, "apply_dt", HASH_COLUMNS[side])
         return target.build(
-            FINGERPRINT_TABLES[side], lambda: graph.fingerprints(applications, side).select(*columns)
+            FINGERPRINT_TABLES[side],
+            lambda: graph.fingerprints(applications, side).select(*columns),
         )
 
     fingerprints = side_by_side(inputs.spark, save_fingerprints)

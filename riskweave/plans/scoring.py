@@ -33,7 +33,8 @@ def load_explainer(
 ) -> Explainer:
     """The reason rules; ``extended`` also gives words to tenure and partner tokens."""
     wording = EXTENDED_WORDING if extended else STANDARD_WORDING
-    return Explainer(load_norms(inputs, target, strict), inputs["dictionary_lines"], rank_by, wording)
+    norms = load_norms(inputs, target, strict)
+    return Explainer(norms, inputs["dictionary_lines"], rank_by, wording)
 
 
 def load_model(inputs: Inputs, target: Target) -> TokenModel:

@@ -6,7 +6,6 @@ Loans applied for before ``first_test_day`` are learned from; later ones only me
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskweave.learning.calibration import calibrated, coarse_score, fit_curve
 from riskweave.learning.history_features import (
@@ -36,7 +35,8 @@ _TRAINING = "split = 'train'"
 
 
 def _split_loans(inputs: Inputs, first_test_day: str) -> DataFrame:
-    return dated_loans(inputs["loan_outcomes"]).withColumn("split", split_at("cutoff", first_test_day))
+    loans = dated_loans(inputs["loan_outcomes"])
+    return loans.withColumn("split", split_at("cutoff", first_test_day))
 
 
 def _saved(target: Target, name: str, model: LinearModel) -> LinearModel:
@@ -48,7 +48,7 @@ def _save_and_measure(target: Target, model: str, predictions: DataFrame) -> Dat
     saved = target.save(f"{model}_predictions", predictions)
     quality = target.save(f"{model}_quality", separation(saved, "split", "probability"))
     if held_out := quality.where("split = 'test'").first():
-        log.info("%s: area under the ROC curve %s on %d test loans", model, held_out.auc, held_out.loans)
+        log.info("%s: ROC AUC %s on %d test loans", model, held_out.auc, held_out.loans)
     return saved
 
 
@@ -58,7 +58,9 @@ def train_token_classifier(
     """Train and save a new token model, and return its ``probability`` for every loan."""
     loans = _split_loans(inputs, first_test_day).join(inputs["token_documents"], "doc_id")
     vectors, weights = train_token_model(loans.where(_TRAINING))
-    model = TokenModel.load(target.save("token_vectors", vectors), target.save("class_weights", weights))
+    model = TokenModel.load(
+        target.save("token_vectors", vectors), target.save("class_weights", weights)
+    )
     predictions = model.risk(loans, _LOAN_COLUMNS).selectExpr(*_LOAN_COLUMNS, "risk AS probability")
     return _save_and_measure(target, "token_model", predictions)
 

@@ -125,7 +125,8 @@ def explain_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied model's probability of each label for every document."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return scoring.load_model(inputs, Target.scratch(spark)).probabilities(inputs["token_documents"])
+    model = scoring.load_model(inputs, Target.scratch(spark))
+    return model.probabilities(inputs["token_documents"])
 
 
 def token_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,5 +103,6 @@ PARTNER_DATA_QUALITY = f"""{WITH_DOCUMENTS}
 SHARED_IDENTIFIERS = f"""{WITH_HISTORIES}
     SELECT kind, identifier, count(DISTINCT id) AS ids, count(*) AS events,
         min(epoch) AS first_epoch, max(epoch) AS last_epoch
-    FROM id_events UNPIVOT (identifier FOR kind IN (accountmobile, deviceid, accountemail, qqnumber))
+    FROM id_events
+    UNPIVOT (identifier FOR kind IN (accountmobile, deviceid, accountemail, qqnumber))
     WHERE identifier != '' GROUP BY ALL HAVING ids >= 2"""

@@ -114,7 +114,10 @@ def multi_partner_borrowing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lenders each applicant and their linked numbers approached before applying."""
     inputs = Inputs.in_folder(spark, data_dir)
     return partner_borrowing(
-        cutoffs_of(inputs), top_links_of(inputs), events_of(inputs, "id"), events_of(inputs, "mobile")
+        cutoffs_of(inputs),
+        top_links_of(inputs),
+        events_of(inputs, "id"),
+        events_of(inputs, "mobile"),
     )
 
 

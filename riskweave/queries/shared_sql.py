@@ -13,7 +13,7 @@ _NAMES = ATTRIBUTES.split(", ")
 _FROM_MAP = ", ".join(f"event['{name}'] AS {name}" for name in _NAMES)
 _BLANKED = ", ".join(f"coalesce({name}, '') AS {name}" for name in _NAMES)
 
-EPOCH = "CASE WHEN regexp_matches(eventoccurtime, '^[0-9]{10}') THEN eventoccurtime[:10]::BIGINT END"
+EPOCH = "if(regexp_matches(eventoccurtime, '^[0-9]{10}'), eventoccurtime[:10]::BIGINT, NULL)"
 
 _ENTRY = r"""(?:u?''(?:[^''\\]|\\.)*''|u?"(?:[^"\\]|\\.)*"|-?(?:0|[1-9][0-9]*))"""
 READABLE = rf"regexp_full_match(contact_mobile, '\[\s*({_ENTRY}\s*(,\s*{_ENTRY}\s*)*)?\]')"
@@ -119,7 +119,8 @@ HISTORY_STEPS = rf"""
     id_signatures AS ({signatures("apps", "id")}),
     mobile_signatures AS ({signatures("apps", "mobile")}),
     id_prints AS (
-        SELECT *, {fingerprint("id")} AS id_hash FROM apps LEFT JOIN id_signatures USING (id, cutoff)
+        SELECT *, {fingerprint("id")} AS id_hash
+        FROM apps LEFT JOIN id_signatures USING (id, cutoff)
     ),
     mobile_prints AS (
         SELECT *, {fingerprint("mobile")} AS mob_hash FROM apps
@@ -129,7 +130,8 @@ HISTORY_STEPS = rf"""
         SELECT id, edges.mobile, 'id' AS side, id_hash AS fingerprint
         FROM edges LEFT JOIN id_prints USING (id)
         UNION
-        SELECT edges.id, mobile, 'mobile', mob_hash FROM edges LEFT JOIN mobile_prints USING (mobile)
+        SELECT edges.id, mobile, 'mobile', mob_hash
+        FROM edges LEFT JOIN mobile_prints USING (mobile)
     ),
     neighbourhoods AS (
         SELECT 'id' AS side, id AS entity,
@@ -224,7 +226,8 @@ def document_steps(documents: str = "token_documents", rank_by: str = "norm") ->
         WHERE token NOT IN ('', chr(10), ';', 'null')
     ),
     weighted AS (
-        SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY {rank_by} DESC, token)::INT AS rank
+        SELECT *,
+            row_number() OVER (PARTITION BY doc_id ORDER BY {rank_by} DESC, token)::INT AS rank
         FROM (
             SELECT *, round(norm * sqrt(tf), 8) AS weight FROM (
                 SELECT doc_id, token, count(*) AS tf, round(coalesce(min(norm), 0), 8) AS norm
@@ -262,7 +265,8 @@ def document_steps(documents: str = "token_documents", rank_by: str = "norm") ->
         FROM docs LEFT JOIN ranked_reasons USING (doc_id) GROUP BY doc_id
     ),
     probabilities AS (
-        SELECT doc_id, label, exp(logit) / sum(exp(logit)) OVER (PARTITION BY doc_id) AS probability,
+        SELECT doc_id, label,
+            exp(logit) / sum(exp(logit)) OVER (PARTITION BY doc_id) AS probability,
             known_tokens
         FROM (
             SELECT doc_id, label, count(embedding) AS known_tokens,
@@ -272,7 +276,9 @@ def document_steps(documents: str = "token_documents", rank_by: str = "norm") ->
             GROUP BY ALL
         )
     ),
-    risks AS (SELECT doc_id, probability AS risk, known_tokens FROM probabilities WHERE label = 'bad'),
+    risks AS (
+        SELECT doc_id, probability AS risk, known_tokens FROM probabilities WHERE label = 'bad'
+    ),
     assessed AS (
         SELECT doc_id, id, doc_date, risk, reasons
         FROM docs JOIN risks USING (doc_id) JOIN explained USING (doc_id)

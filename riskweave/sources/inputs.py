@@ -51,7 +51,7 @@ class Inputs:
         return self._opened[name]
 
     def check(self, *names: str) -> None:
-        """Raise ``SchemaError`` now, before anything is written, on a missing or mistyped column."""
+        """Raise ``SchemaError`` on a missing or mistyped column, before anything is written."""
         for name in names:
             self._opened[name] = self._open(name, verify=True)
 

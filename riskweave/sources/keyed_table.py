@@ -69,4 +69,5 @@ class KeyedTable:
         self._staging.set_mark("")
 
     def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets)).cast("int"))
+        bucket = F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets))
+        return rows.withColumn(BUCKET, bucket.cast("int"))

@@ -64,5 +64,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, and return that table."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

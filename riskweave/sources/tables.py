@@ -210,7 +210,7 @@ class Target:
         return saved
 
     def build(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """``save`` for one step of a longer job; a resuming target may not need to call ``make``."""
+        """``save`` for one step of a longer job; a resuming target may skip ``make``."""
         return self.save(name, make())
 
 

@@ -30,7 +30,10 @@ def new_links(inputs: Inputs, target: StreamTarget) -> RunningJob:
     """
     use = ["id", "kind", "identifier"]
     past = materialize(
-        events_of(inputs, "id").unpivot("entity", list(TAKEOVER_KINDS), *use[1:]).toDF(*use).distinct()
+        events_of(inputs, "id")
+        .unpivot("entity", list(TAKEOVER_KINDS), "kind", "identifier")
+        .toDF(*use)
+        .distinct()
     )
     known_ids = materialize(past.select("id").distinct())
     earliest = (
@@ -44,7 +47,7 @@ def new_links(inputs: Inputs, target: StreamTarget) -> RunningJob:
 
     def flag(uses: DataFrame, batch_id: int) -> None:
         uses = materialize(uses)
-        # Asked this way round, a small batch is broadcast and the past is never shuffled.
+        # Asked in this direction, a small batch is broadcast and the past is never shuffled.
         familiar = past.join(uses, use, "left_semi")
         table.write(keep_keys(uses.join(familiar, use, "left_anti"), "id", known_ids), batch_id)
 

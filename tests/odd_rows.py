@@ -23,7 +23,9 @@ BAD_DATES = [
     " 2024-01-01", "２０２４-01-01", "0000-01-01", "null", *MISSING,
 ]
 BAD_TIMES = ["170406720", "+170406720", " 1704067200", "170406720.5", "１７０４０６７２００", *MISSING]
-BAD_BOOKS = ["('100',)", "['100',]", "['100'", "None", "[0100]", " ['100']", "list(range(3))", "[,]"]
+BAD_BOOKS = [
+    "('100',)", "['100',]", "['100'", "None", "[0100]", " ['100']", "list(range(3))", "[,]",
+]
 
 # Ages at which some window, period or burst begins or ends.
 EDGE_AGES = [days * DAY for days in (-7, -1, 0, 1, 7, 30, 31, 90, 180, 360, 720, 721)]
@@ -32,8 +34,8 @@ NUDGES = [0, 0, 1, -1, 18_000, 18_001, -18_000, -18_001, 21_600, 36_001]
 TOKENS = [
     "idcnt_2", "mobid_1", "android", "web_1", "mon0_Loan_2", "mon0_Loan_0", "mon_Loan_1", "mon3__1",
     "monthend_Loan_0", "night_Appeal_1", "-1100_Loan_2", "+1100_Loan_2", "11100_Nope_2", "11100__2",
-    "tlen_Loan_3", "lend00_Loan_1", "a_b_c_d", "_", "__", "NULL", "null", ";", "\n", "", "x\ty", "😀",
-    "￿",
+    "tlen_Loan_3", "lend00_Loan_1", "a_b_c_d", "_", "__", "NULL", "null", ";", "\n", "", "x\ty",
+    chr(0x1F600), chr(0xFFFF),
 ]
 
 
@@ -41,7 +43,8 @@ def _book(rng: random.Random) -> str | None:
     if rng.random() < 0.55:
         return rng.choice([*MISSING, None, None, "[]", *BAD_BOOKS])
     size = 70 if rng.random() < 0.04 else rng.randrange(1, 5)
-    entries = rng.choices([*MOBILES, "", "1, 2", "１２", *map(str, range(300, 300 + 3 * size))], k=size)
+    pool = [*MOBILES, "", "1, 2", "１２", *map(str, range(300, 300 + 3 * size))]
+    entries = rng.choices(pool, k=size)
     return "[" + ", ".join(rng.choice(["'{}'", "u'{}'", '"{}"']).format(e) for e in entries) + "]"
 
 
@@ -106,8 +109,7 @@ def generate(seed: int = 0) -> dict[str, list[tuple]]:
         "event_feed": [*feed, *feed[::9]],
         "token_documents": list(enumerate(sentences)),
         "loan_outcomes": [
-            (n, rng.choice(IDS + MISSING), rng.choice(times), rng.choice([True, False, False, None]),
-             rng.choice(times))
+            (n, *map(rng.choice, (IDS + MISSING, times, [True, False, False, None], times)))
             for n in range(3, len(sentences) + 5)
         ],
     }

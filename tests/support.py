@@ -81,7 +81,8 @@ def _sort_key(value):
 
 def rows_of(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as tuples in a canonical order."""
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+    collected = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted(map(tuple, collected), key=_sort_key)
 
 
 def _same(actual, expected) -> bool:

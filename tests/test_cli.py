@@ -22,7 +22,8 @@ def test_explaining_from_raw_text_files(odd_dir, raw_files, folder_target):
     documents = ["--token-documents", f"{odd_dir}/token_documents.parquet"]
     options = [*documents, *raw_files, "--target", folder_target.prefix]
     assert main(["explain", *options, "--rank-by", "weight"]) == 0
-    assert_matches_sql(folder_target.table("reasons").read(), documents_sql.EXPLAIN_BY_WEIGHT, odd_dir)
+    saved = folder_target.table("reasons").read()
+    assert_matches_sql(saved, documents_sql.EXPLAIN_BY_WEIGHT, odd_dir)
     assert folder_target.table("bad_norm_lines").read().count() == 2
     assert main(["explain", *options, "--strict"]) == 2
 
@@ -43,7 +44,8 @@ def test_unnamed_input_is_refused(spark, caplog):
 def test_query_is_saved_and_shown(odd_dir, folder_target, capsys):
     name = "validate_applications"
     assert main(["query", name, "--data-dir", odd_dir, "--target", folder_target.prefix]) == 0
-    assert_matches_sql(folder_target.table(name).read(), histories_sql.VALIDATE_APPLICATIONS, odd_dir)
+    saved = folder_target.table(name).read()
+    assert_matches_sql(saved, histories_sql.VALIDATE_APPLICATIONS, odd_dir)
     assert "copies" in capsys.readouterr().out
 
 

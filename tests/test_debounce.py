@@ -44,7 +44,8 @@ def test_bursts_match_a_walk_through_time(spark, gap):
 
 def test_debouncing_twice_removes_nothing_more(spark):
     rng = random.Random(0)
-    once = debounce(id_events(spark, A=[event(NEW_YEAR + rng.randrange(9 * DAY)) for _ in range(60)]))
+    history = [event(NEW_YEAR + rng.randrange(9 * DAY)) for _ in range(60)]
+    once = debounce(id_events(spark, A=history))
     again = once.withColumns({"seq": F.lit(0), "eventoccurtime": F.col("epoch").cast("string")})
     assert_same_rows(debounce(again), once)
 

@@ -82,12 +82,14 @@ def test_heavy_links_in_a_tail_too_long_for_the_sketch(spark):
     )
     found = sharing.heavy_links(events).collect()
     assert {row.mobile for row in found} == {"hub", "heavy", "borderline"}
-    assert all(row.total == 300_000 and abs(row.mentions - counts[row.mobile]) <= 60 for row in found)
+    assert {row.total for row in found} == {300_000}
+    assert all(abs(row.mentions - counts[row.mobile]) <= 60 for row in found)
 
 
 def test_score_cutoffs_approve_the_stated_share(spark):
     rng = np.random.default_rng(0)
-    risks = {"large": np.r_[rng.beta(2, 8, 60_000), [0.5] * 9_000], "few": rng.random(7), "one": [0.3]}
+    large = np.r_[rng.beta(2, 8, 60_000), [0.5] * 9_000]
+    risks = {"large": large, "few": rng.random(7), "one": [0.3]}
     rows = [(month, float(risk)) for month, values in risks.items() for risk in values]
     found = score_cutoffs(frame(spark, rows, "month string, risk double")).collect()
     assert len(found) == 15

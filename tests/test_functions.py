@@ -25,8 +25,10 @@ def test_event_time_is_the_first_ten_digits(spark):
 
 def test_cutoff_has_just_two_spellings(spark):
     bad = ["2023-02-29", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-1-1", "2024-01-01\n"]
-    good = {"2024-02-29": datetime(2024, 2, 29), "2024-01-01 23:59:59": datetime(2024, 1, 1, 23, 59, 59)}
-    assert_maps(spark, times.parse_cutoff, good | dict.fromkeys([*bad, "2024-01-01T00:00:00", None]))
+    good = ["2024-02-29", "2024-01-01 23:59:59"]
+    expected = dict.fromkeys([*bad, "2024-01-01T00:00:00", None])
+    expected |= {spelling: datetime.fromisoformat(spelling) for spelling in good}
+    assert_maps(spark, times.parse_cutoff, expected)
 
 
 def test_times_ignore_the_sessions_daylight_saving_gap(spark):
@@ -78,7 +80,8 @@ def test_sentence_layout(spark):
     sentence = "a a NULL null ; \n  x\ty ID1 2024-01-01,b c"
     tokens = {sentence: ["a", "a", "NULL", "x\ty"], "a b c ": ["a", "b"], "a": [], None: None}
     assert_maps(spark, sentences.feature_tokens, tokens)
-    assert_maps(spark, sentences.applicant_id, {sentence: "ID1", "a": None, "a  b": None, "a ": "a"})
+    ids = {sentence: "ID1", "a": None, "a  b": None, "a ": "a"}
+    assert_maps(spark, sentences.applicant_id, ids)
     dates = {sentence: date(2024, 1, 1), "2024-01-02": date(2024, 1, 2), "a 2024-01-01\n": None}
     assert_maps(spark, sentences.document_date, dates)
 
@@ -97,11 +100,12 @@ def test_only_plain_finite_decimals_are_numbers(spark):
 
 
 def test_text_helpers_leave_other_scripts_alone(spark):
-    assert_maps(spark, text.strip_space, {"\t\x0b a b　\r\n": "a b　"})
+    assert_maps(spark, text.strip_space, {"\t\x0b a b\u3000\r\n": "a b\u3000"})
     assert_maps(spark, text.ascii_lower, {"ÄBC": "Äbc"})
 
 
 def test_an_embedding_is_sixteen_finite_numbers(spark):
     spoiled = [[0.0] * 15 + [last] for last in (None, float("nan"), float("-inf"))]
-    found = evaluate(spark, vectors.is_embedding, [[0.0] * 16, [0.0], None, *spoiled], "array<double>")
+    arrays = [[0.0] * 16, [0.0], None, *spoiled]
+    found = evaluate(spark, vectors.is_embedding, arrays, "array<double>")
     assert found == [True] + [False] * 5

@@ -134,6 +134,6 @@ def test_communities_are_rings_rather_than_the_hub(spark):
     bridge = {("a5", "bridge"), ("b4", "bridge")}
     found = communities(edge_frame(spark, rings | hub | bridge | {("alone", None)}))
     sizes = {"a": 6, "b": 5, "large": 60}
-    expected = [(f"{name}{n}", f"{name}0", size) for name, size in sizes.items() for n in range(size)]
+    expected = [(f"{name}{i}", f"{name}0", n) for name, n in sizes.items() for i in range(n)]
     loners = ["alone", *(f"passer{n}" for n in range(40))]
     assert_same_rows(found, expected + [(key, key, 1) for key in loners])

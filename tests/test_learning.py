@@ -23,13 +23,13 @@ def larger_inputs(spark):
 
 def area_under_curve(rows, split: str) -> float:
     bad, good = (
-        np.array([row.probability for row in rows if (row.split, row.defaulted) == (split, outcome)])
+        np.array([row.probability for row in rows if row[1:3] == (split, outcome)])
         for outcome in (True, False)
     )
     return float(np.mean((np.sign(bad[:, None] - good) + 1) / 2))
 
 
-def test_token_classifier_generalises_without_seeing_test_labels(spark, larger_inputs, folder_target):
+def test_token_classifier_generalises_without_test_labels(spark, larger_inputs, folder_target):
     rows = training.train_token_classifier(larger_inputs, folder_target).collect()
     reported = folder_target.table("token_model_quality").read().where("split = 'test'").first()
     assert area_under_curve(rows, "test") > 0.65
@@ -51,7 +51,7 @@ def test_token_classifier_generalises_without_seeing_test_labels(spark, larger_i
 
 def test_scorecard_is_the_penalised_optimum(inputs, folder_target):
     rows = training.train_signature_scorecard(inputs, folder_target).collect()
-    x = np.array([[*map(int, row.signature or "00000"), not row.signature, 1] for row in rows], float)
+    x = np.array([[*map(float, row.signature or "00000"), not row.signature, 1] for row in rows])
     y = np.array([row.defaulted for row in rows], float)
     train = np.array([row.split == "train" for row in rows])
     ridge, weights = np.diag([0.01] * 6 + [0]), np.zeros(7)
@@ -88,7 +88,8 @@ def test_history_features_see_nothing_from_the_cutoff_on(spark):
     later = [event(NEW_YEAR + n, eventtype="Loan", idnumber="y", accountmobile="3") for n in (0, 1)]
     by_id = id_events(spark, A=past("1"), B=past("2") + later)
     by_mobile = id_events(spark, **{"1": past("1"), "2": past("2") + later, "3": past("3")})
-    rows = frame(spark, [(key, moment(NEW_YEAR)) for key in ("A", "B", "C", None)], "id string, cutoff timestamp_ntz")
+    asked = [(key, moment(NEW_YEAR)) for key in ("A", "B", "C", None)]
+    rows = frame(spark, asked, "id string, cutoff timestamp_ntz")
     found = with_history_features(rows, by_id, by_mobile).collect()
     features = {row.id: [row[name] for name in HISTORY_FEATURES] for row in found}
     assert features["A"] == features["B"] != features["C"] == features[None]
@@ -122,8 +123,10 @@ def test_calibration_is_the_least_squares_rising_curve(inputs, folder_target):
 
 def test_segments_are_tight_and_centred_on_their_members(inputs, folder_target):
     vectors = document_vectors(inputs["token_documents"], inputs["token_vectors"])
-    rows = training.segment_documents(inputs, folder_target).join(vectors, "doc_id", "full").collect()
-    points, segments = np.array([row.vector for row in rows]), np.array([row.segment for row in rows])
+    members = training.segment_documents(inputs, folder_target)
+    rows = members.join(vectors, "doc_id", "full").collect()
+    points = np.array([row.vector for row in rows])
+    segments = np.array([row.segment for row in rows])
     assert set(segments) == set(range(8))
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(8)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
@@ -152,7 +155,8 @@ def test_learned_vectors_separate_topics_and_place_new_tokens(spark):
     }
 
     def closest(token):
-        return max(vectors.keys() - {token, "rare", "new_T1_1"}, key=lambda t: vectors[t] @ vectors[token])
+        others = vectors.keys() - {token, "rare", "new_T1_1"}
+        return max(others, key=lambda other: vectors[other] @ vectors[token])
 
     assert all(closest(token) in tokens for tokens in topics.values() for token in tokens)
     assert closest("rare") in topics["T0"] and closest("new_T1_1") in topics["T1"]

@@ -32,17 +32,20 @@ def test_own_number_and_contacts_both_count(spark):
             event(NEW_YEAR - 1, contact_mobile="[u'222', u'333', u'1000']"),
         ],
     )
-    ranked = rank_links(cutoffs(spark, ("A", NEW_YEAR)), mentions(events), limit=3).drop("id", "cutoff")
+    asked = cutoffs(spark, ("A", NEW_YEAR))
+    ranked = rank_links(asked, mentions(events), limit=3).drop("id", "cutoff")
     assert_same_rows(ranked, [("111", 3, 1), ("222", 2, 2), ("1000", 1, 3)])
 
 
 @pytest.mark.parametrize(
-    "lookback_days, counted", [(None, [0, 1, 721 * DAY - 1, 721 * DAY]), (720, [0, 1, 721 * DAY - 1])]
+    "lookback_days, counted",
+    [(None, [0, 1, 721 * DAY - 1, 721 * DAY]), (720, [0, 1, 721 * DAY - 1])],
 )
 def test_links_include_the_cutoff_itself(spark, lookback_days, counted):
     ages = [-1, 0, 1, 721 * DAY - 1, 721 * DAY]
     events = id_events(spark, A=[event(NEW_YEAR - age, accountmobile=str(age)) for age in ages])
-    ranked = rank_links(cutoffs(spark, ("A", NEW_YEAR)), mentions(events), lookback_days=lookback_days)
+    asked = cutoffs(spark, ("A", NEW_YEAR))
+    ranked = rank_links(asked, mentions(events), lookback_days=lookback_days)
     assert sorted(int(row.link) for row in ranked.collect()) == counted
 
 
@@ -57,9 +60,11 @@ def test_ids_with_many_cutoffs_get_the_same_links(spark, lookback_days):
         return event(instant(), accountmobile=str(int(rng.paretovariate(0.4))))
 
     cutoff_counts = {"hot": 200, "eight": 8, "seven": 7, "three": 3, "one": 1, "silent": 5}
-    events = id_events(spark, **{key: [mention() for _ in range(400)] for key in list(cutoff_counts)[:-1]})
+    active = [key for key in cutoff_counts if key != "silent"]
+    events = id_events(spark, **{key: [mention() for _ in range(400)] for key in active})
     days = [NEW_YEAR + DAY * day + nudge for day in range(-5, 180) for nudge in (0, 1)]
-    asked = cutoffs(spark, *((key, at) for key, n in cutoff_counts.items() for at in rng.sample(days, n)))
+    pairs = [(key, at) for key, n in cutoff_counts.items() for at in rng.sample(days, n)]
+    asked = cutoffs(spark, *pairs)
 
     def ranked(range_join_cutoffs):
         return rank_links(asked, mentions(events), 9, lookback_days, range_join_cutoffs)
@@ -74,6 +79,6 @@ def test_ids_with_many_cutoffs_get_the_same_activity(inputs, odd_dir):
 
 def test_application_without_links_leaves_a_null_edge(spark):
     raw = [("A", "", "2024-01-01"), ("A", "", "soon"), ("B", "1", "2024-01-01"), ("", "1", None)]
-    linked = frame(spark, [("A", moment(NEW_YEAR), "5")], "id string, cutoff timestamp_ntz, mobile string")
+    linked = cutoffs(spark, ("A", NEW_YEAR)).selectExpr("*", "'5' AS mobile")
     edges = link_edges(normalize(frame(spark, raw, "applications")), linked)
     assert_same_rows(edges, [("A", "5"), ("A", None), ("B", None)])

@@ -63,11 +63,16 @@ def test_risky_combinations_match_counting_every_subset(spark):
     expected = [
         (" ".join(tokens), n, defaults[tokens], defaults[tokens] / n / (all_defaults / len(loans)))
         for tokens, n in held.items()
-        if n >= 5 and 200 * n >= len(loans) and defaults[tokens] * len(loans) >= 2 * all_defaults * n
+        if n >= 5 and 200 * n >= len(loans)
+        if defaults[tokens] * len(loans) >= 2 * all_defaults * n
     ]
     assert {tokens.count(" ") for tokens, *_ in expected} == {0, 1, 2}
-    rows = [(n, " ".join([*b, "null ID date"]) if b else None, bad) for n, (b, bad) in enumerate(loans)]
-    found = risky_combinations(frame(spark, rows, "doc_id long, sentence string, defaulted boolean"))
+    rows = [
+        (n, " ".join([*basket, "null ID date"]) if basket else None, defaulted)
+        for n, (basket, defaulted) in enumerate(loans)
+    ]
+    columns = "doc_id long, sentence string, defaulted boolean"
+    found = risky_combinations(frame(spark, rows, columns))
     assert_same_rows(found, expected)
 
 

@@ -15,7 +15,8 @@ def statements():
         queries = import_module(f"riskweave.queries.{area}")
         for name, statement in vars(import_module(f"riskweave.queries.{area}_sql")).items():
             if name.isupper() and hasattr(queries, name.lower()):
-                yield pytest.param(getattr(queries, name.lower()), statement, id=f"{area}.{name.lower()}")
+                query = getattr(queries, name.lower())
+                yield pytest.param(query, statement, id=f"{area}.{query.__name__}")
 
 
 @pytest.mark.parametrize("query, statement", list(statements()))

@@ -94,12 +94,14 @@ def test_extended_wording_only_adds_reasons(spark, dictionary_lines):
 
 def test_wording_can_be_replaced(spark, dictionary_lines):
     wording = Wording(recent_months="{event} in {months} months")
-    assert reasons_of(spark, ["mon3_x_1"], dictionary_lines, wording) == {"mon3_x_1": "x in 3 months"}
+    expected = {"mon3_x_1": "x in 3 months"}
+    assert reasons_of(spark, expected, dictionary_lines, wording) == expected
 
 
 def test_ranking_by_norm_and_by_weight(spark):
     weights = token_weights(
-        documents(spark, "a a a a b c null ;  ID1 2024-01-01,x y"), norms(spark, {"a": 0.5, "b": 0.75})
+        documents(spark, "a a a a b c null ;  ID1 2024-01-01,x y"),
+        norms(spark, {"a": 0.5, "b": 0.75}),
     )
     expected = [("a", 4, 0.5, 1.0, 2), ("b", 1, 0.75, 0.75, 1), ("c", 1, 0.0, 0.0, 3)]
     assert_same_rows(rank_tokens(weights).drop("doc_id"), expected)
@@ -126,7 +128,8 @@ def axis(size: float) -> list[float]:
 
 
 def test_scores_skip_bad_vectors_and_survive_huge_logits(spark):
-    embeddings = {"a": axis(1), "b": axis(-2), "huge": axis(1e6), "nan": axis(math.nan), "cut": [1.0]}
+    embeddings = {"a": axis(1), "b": axis(-2), "huge": axis(1e6)}
+    embeddings |= {"nan": axis(math.nan), "cut": [1.0]}
     vectors = frame(spark, embeddings.items(), "token_vectors")
     weights = frame(spark, [("good", axis(-1)), ("bad", axis(2))], "class_weights")
     texts = documents(spark, "a a a b nan cut new ID date", "huge ID date", "new ID date", None)

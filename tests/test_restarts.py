@@ -20,11 +20,15 @@ from tests.support import (
 )
 
 
+def on_table(name: str):
+    return lambda table, *_: table.name.endswith(name)
+
+
 def test_offline_run_goes_on_from_the_last_finished_table(inputs, odd_dir, catalog_target):
     def files(name):
         return set(catalog_target.table(name).read().inputFiles())
 
-    with stopped_at(CatalogTable, "set_mark", lambda table, _: table.name.endswith("id_fingerprints")):
+    with stopped_at(CatalogTable, "set_mark", on_table("id_fingerprints")):
         features.run_offline_features(inputs, catalog_target)
     finished, unfinished = files("edges"), files("id_fingerprints")
 
@@ -53,14 +57,14 @@ def test_only_a_stopped_run_on_the_same_inputs_is_resumed(spark, folder_target):
 
 
 def test_stopped_merge_loses_and_doubles_nothing(inputs, odd_dir, catalog_target):
-    with stopped_at(CatalogTable, "append", lambda table, _: table.name.endswith("mobile_histories")):
+    with stopped_at(CatalogTable, "append", on_table("mobile_histories")):
         maintenance.merge_feed(inputs, catalog_target)
     quarantined = rows_of(catalog_target.table("feed_quarantine").read())
 
     _, unbroken = run_sql(histories_sql.MERGE_FEED_INTO_HISTORIES, odd_dir)
     # The ID side was merged in spite of the stop, so for it this is the same feed a second time.
     expected = [
-        (side, entity, before + added, 0, last) if side == "id" else (side, entity, before, added, last)
+        (side, entity, *((before + added, 0) if side == "id" else (before, added)), last)
         for side, entity, before, added, last in unbroken
     ]
     assert_same_rows(maintenance.merge_feed(inputs, catalog_target), expected)
@@ -74,7 +78,8 @@ def test_stopped_link_refresh_still_reports_its_changes(inputs, odd_dir, folder_
         maintenance.refresh_link_graph(inputs, folder_target)
     changes = maintenance.refresh_link_graph(inputs, folder_target)
     assert_matches_sql(changes, links_sql.REFRESH_LINK_GRAPH, odd_dir)
-    new_edges = set(run_sql(links_sql.LINK_EDGES, odd_dir)[1]) ^ {row[:2] for row in changes.collect()}
+    _, old_edges = run_sql(links_sql.LINK_EDGES, odd_dir)
+    new_edges = set(old_edges) ^ {row[:2] for row in changes.collect()}
 
     assert maintenance.refresh_link_graph(inputs, folder_target).isEmpty()
     assert_same_rows(folder_target.table("current_edges").read().select("id", "mobile"), new_edges)
@@ -90,7 +95,8 @@ def test_late_event_suppresses_one_that_was_kept(spark, tmp_path, folder_target)
     )
 
     def refresh():
-        return maintenance.refresh_signatures(Inputs.in_folder(spark, folder), folder_target).drop("cutoff")
+        inputs = Inputs.in_folder(spark, folder)
+        return maintenance.refresh_signatures(inputs, folder_target).drop("cutoff")
 
     untouched = ("B", "01100", "01100", False)
     assert_same_rows(refresh(), [("A", "01100", "01000", True), untouched])
@@ -99,7 +105,8 @@ def test_late_event_suppresses_one_that_was_kept(spark, tmp_path, folder_target)
 
 def test_backfill_touches_only_unfinished_or_named_months(inputs, odd_dir, folder_target):
     def files():
-        return set(Path(folder_target.table("signature_snapshots").name).glob("snapshot=*/*.parquet"))
+        folder = Path(folder_target.table("signature_snapshots").name)
+        return set(folder.glob("snapshot=*/*.parquet"))
 
     with stopped_at(FolderTable, "replace_partitions", lambda *_: bool(files())):
         maintenance.backfill_signatures(inputs, folder_target)

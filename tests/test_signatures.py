@@ -22,7 +22,9 @@ def signatures_at(spark, at, rules=SignatureRules(), **histories):
 def test_fingerprint_counts_only_debounced_earlier_events(spark):
     history = [
         event(NEW_YEAR - 80_000, idnumber="A", accountmobile="111", deviceid="D1", accountemail=""),
-        event(NEW_YEAR - 79_000, idnumber="A", accountmobile="111", deviceid="D2", accountemail="a"),
+        event(
+            NEW_YEAR - 79_000, idnumber="A", accountmobile="111", deviceid="D2", accountemail="a"
+        ),
         event(NEW_YEAR - 78_000, idnumber="A", accountmobile="222", deviceid="D1"),
         event(NEW_YEAR, idnumber="A", accountmobile="333", deviceid="D3"),
     ]
@@ -57,7 +59,8 @@ def test_fraction_of_a_second_counts(spark):
 def test_cutoff_in_local_time(spark):
     midnight = NEW_YEAR - 8 * 3_600
     rules = SignatureRules(zone="Asia/Shanghai")
-    found = signatures_at(spark, NEW_YEAR, rules, before=[event(midnight - 1)], after=[event(midnight)])
+    histories = {"before": [event(midnight - 1)], "after": [event(midnight)]}
+    found = signatures_at(spark, NEW_YEAR, rules, **histories)
     assert found == {"before": "00000", "after": None}
 
 
@@ -68,17 +71,18 @@ def test_witnesses_give_every_signature_of_a_busy_history(spark):
         event(
             NEW_YEAR + int(rng.triangular(0, 60, 20) * 4) * DAY // 4,
             partnercode=str(n),
-            **{kind: str(rng.randrange(size)) for kind, size in varieties.items() if rng.random() < 0.3},
+            **{k: str(rng.randrange(size)) for k, size in varieties.items() if rng.random() < 0.3},
         )
         for n in range(900)
     ]
     rules = SignatureRules(lookback_days=4)
-    asked = [NEW_YEAR + quarter * DAY // 4 + nudge for quarter in range(280) for nudge in (-1, 0, 1)]
+    asked = [NEW_YEAR + n * DAY // 4 + nudge for n in range(280) for nudge in (-1, 0, 1)]
     expected = []
     for at in asked:
         seen = [e for e in history if 0 < at - int(e["eventoccurtime"]) < 5 * DAY]
         counts = (len({e[kind] for e in seen if kind in e}) for kind in IDENTIFIERS)
-        expected.append(("A", moment(at), "".join(str(min(n, 9)) for n in counts) if seen else None))
+        digits = "".join(str(min(n, 9)) for n in counts)
+        expected.append(("A", moment(at), digits if seen else None))
     rows = frame(spark, [("A", moment(at)) for at in asked], CUTOFFS)
     assert_same_rows(with_signature(rows, "id", id_events(spark, A=history), rules), expected)
 
@@ -89,8 +93,10 @@ def test_witness_list_does_not_grow_with_the_history(spark):
 
 
 def test_roll_ups_keep_the_text_null_and_empty_lists(spark):
-    edges = frame(spark, [("A", "1"), ("B", "1"), ("A", "2"), ("C", None)], "id string, mobile string")
-    ids = frame(spark, [("A", "hA"), ("A", "hA"), ("B", "null"), ("C", "hC")], "id string, id_hash string")
+    pairs = [("A", "1"), ("B", "1"), ("A", "2"), ("C", None)]
+    edges = frame(spark, pairs, "id string, mobile string")
+    hashes = [("A", "hA"), ("A", "hA"), ("B", "null"), ("C", "hC")]
+    ids = frame(spark, hashes, "id string, id_hash string")
     mobiles = frame(spark, [("1", "h1"), (None, "null")], "mobile string, mob_hash string")
     assert_same_rows(roll_up(edges, ids, "mobile"), [("1", ["hA", "null"]), ("2", ["hA"])])
     assert_same_rows(roll_up(edges, mobiles, "id"), [("A", ["h1"]), ("B", ["h1"]), ("C", [])])

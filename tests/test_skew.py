@@ -4,7 +4,14 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.skew import CHUNK, split_join, tiled_join, top_k, with_chunks, with_position
+from riskweave.operators.skew import (
+    CHUNK,
+    split_join,
+    tiled_join,
+    top_k,
+    with_chunks,
+    with_position,
+)
 from riskweave.operators.timeline import recent_values, totals_before
 from riskweave.session import setting
 from tests.support import assert_same_rows, frame, moment, physical_plan

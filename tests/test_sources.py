@@ -27,7 +27,7 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
 
 
 def test_exported_tokens_come_back_unchanged(spark, tmp_path, folder_target):
-    kept = ["﻿marked", "", 'quo"ted', "trailing ", "渠道", "a\tb"]
+    kept = ["\ufeffmarked", "", 'quo"ted', "trailing ", "渠道", "a\tb"]
     left_out = ["a,b", "a\nb", "a\rb", " led", "\tled"]
     vectors = [(token, [1e-6] * 16) for token in kept + left_out] + [("short", [1.0])]
     for rows in ([("stale", [1.0] * 16)], vectors):
@@ -95,7 +95,8 @@ def test_keyed_table_finishes_a_stopped_merge(spark, target):
 @pytest.mark.parametrize("kind", ["TABLE {} USING parquet", "VIEW {}", "TEMP VIEW {}"])
 def test_publishing_replaces_whatever_had_the_name(spark, kind):
     name = f"published_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE {kind.format(name)} AS SELECT 7 AS value, DATE '2024-01-01' AS test_date, 1 AS x")
+    content = "SELECT 7 AS value, DATE '2024-01-01' AS test_date, 1 AS other"
+    spark.sql(f"CREATE {kind.format(name)} AS {content}")
     published = publish_dates(spark, name, name)
     assert published.dtypes == spark.table(name).dtypes == [("uid", "string"), ("date", "string")]
     assert_same_rows(published, [("7", "2024-01-01")])

@@ -38,9 +38,11 @@ def deliver(spark, odd_tables, odd_dir, tmp_path):
         for name in STREAMED:
             rows = random.Random(0).sample(odd_tables[name], len(odd_tables[name]))
             (tmp_path / name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(rows[half::2], SCHEMAS[name]), tmp_path / name / f"{half}.parquet")
+            arrived = arrow_table(rows[half::2], SCHEMAS[name])
+            pq.write_table(arrived, tmp_path / name / f"{half}.parquet")
         with setting(spark, "spark.sql.shuffle.partitions", "2"):
-            return job(Inputs(spark, locations), StreamTarget(spark, str(tmp_path / "out"))).result()
+            target = StreamTarget(spark, str(tmp_path / "out"))
+            return job(Inputs(spark, locations), target).result()
 
     return deliver_half
 
