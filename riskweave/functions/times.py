@@ -55,6 +55,11 @@ def from_epoch(epoch: ColumnOrName) -> Column:
     return F.expr(_ORIGIN) + F.expr("INTERVAL 1 SECOND") * as_column(epoch)
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as the zone-less time that a UTC clock shows."""
+    return F.expr(_ORIGIN) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def wall_clock_epoch(epoch: ColumnOrName, zone: str) -> Column:
     """Shift epoch seconds so that they compare with cutoffs written in ``zone``'s local time."""
     return to_epoch(F.convert_timezone(F.lit("UTC"), F.lit(zone), from_epoch(epoch)))

@@ -68,29 +68,30 @@ def separation_by_period(loans: DataFrame) -> DataFrame:
 def gains(loans: DataFrame) -> DataFrame:
     """Per tenth of the loans, riskiest first, the share of defaults ``caught`` up to there."""
     loans = materialize(loans.select("doc_id", "score", "defaulted"))
+    count, defaults = loans.selectExpr(_LOANS, _DEFAULTS).first()
     deciles = (
         with_position(loans, [F.desc("score"), "doc_id"])
-        .groupBy(F.expr(f"int(10 * position DIV {max(loans.count(), 1)}) + 1").alias("decile"))
+        .groupBy(F.expr(f"int(10 * position DIV {max(count, 1)}) + 1").alias("decile"))
         .agg(F.expr(_LOANS), F.expr(_DEFAULTS), F.min("score").alias("min_score"))
+        .withColumn("default_rate", F.expr("defaults / loans"))
     )
-    # These windows see ten rows.
-    return deciles.selectExpr(
-        "*",
-        "defaults / loans AS default_rate",
-        "try_divide(sum(defaults) OVER (ORDER BY decile), sum(defaults) OVER ()) AS caught",
+    caught = (
+        deciles.selectExpr("explode(sequence(decile, 10)) AS decile", "defaults")
+        .groupBy("decile")
+        .agg(F.try_divide(F.sum("defaults"), F.lit(defaults)).alias("caught"))
     )
+    return deciles.join(caught, "decile")
 
 
 def signature_default_rates(outcomes: DataFrame, id_events: DataFrame) -> DataFrame:
     """The default rate, and its ``lift`` over the average, by signature at application time."""
-    counts = (
-        with_signature(dated_loans(outcomes), "id", id_events)
+    loans = dated_loans(outcomes)
+    average = loans.selectExpr("avg(int(defaulted))").first()[0] or 0.0
+    return (
+        with_signature(loans, "id", id_events)
         .fillna({"signature": "none"})
         .groupBy("signature")
         .agg(F.expr(_LOANS), F.expr(_DEFAULTS))
         .withColumn("default_rate", F.expr("defaults / loans"))
-    )
-    # These windows see one row per five-digit signature.
-    return counts.selectExpr(
-        "*", "try_divide(default_rate, sum(defaults) OVER () / sum(loans) OVER ()) AS lift"
+        .withColumn("lift", F.try_divide("default_rate", F.lit(average)))
     )

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.sentences import UNKNOWN_MONTH, document_month, feature_tokens
+from riskweave.functions.vectors import constant
 from riskweave.operators.reasons import Explainer, decode
 from riskweave.operators.scoring import TokenModel, usable_vectors
 from riskweave.operators.skew import split_join
+from riskweave.sources.scratch import materialize
 
 DRIFT_BANDS = 10
 
@@ -79,7 +81,7 @@ def score_drift(risks: DataFrame) -> DataFrame:
         F.expr(f"(count_if(band = {i}) + 0.5D) / (count(*) + {DRIFT_BANDS / 2}D)")
         for i in range(DRIFT_BANDS)
     )
-    months = (
+    months = materialize(
         risks.where(F.col("month") != UNKNOWN_MONTH)
         .withColumn("band", band)
         .groupBy("month")
@@ -89,11 +91,10 @@ def score_drift(risks: DataFrame) -> DataFrame:
             F.array(*shares).alias("shares"),
         )
     )
-    # This window sees one row per month.
-    based = months.withColumn("base", F.first("shares").over(Window.orderBy("month")))
-    terms = F.zip_with("shares", "base", lambda share, base: (share - base) * F.ln(share / base))
+    base = constant(months.agg(F.min_by("shares", "month")).first()[0] or [1])
+    terms = F.zip_with("shares", base, lambda share, first: (share - first) * F.ln(share / first))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return based.select("month", "documents", "mean_risk", psi.alias("psi"))
+    return months.select("month", "documents", "mean_risk", psi.alias("psi"))
 
 
 def score_cutoffs(risks: DataFrame, percents: Sequence[int] = (50, 70, 80, 90, 95)) -> DataFrame:

@@ -125,11 +125,10 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    last_position = F.sum("rows").over(Window.orderBy("_range")) - 1
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
-        .select("_range", (last_position - F.col("last_serial")).alias("_shift"))
-    )
-    position = F.col("_serial") + F.col("_shift")
-    return ranges.join(shifts, "_range").select(*rows.columns, position.alias("position"))
+    extents = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*"))
+    shifts, start = [], 0
+    for number, first_serial, size in sorted(extents.collect()):
+        shifts += [start - first_serial] * (number + 1 - len(shifts))
+        start += size
+    shift = f"array({', '.join(f'{shift}L' for shift in shifts or [0])})[_range]"
+    return ranges.select(*rows.columns, F.expr(f"_serial + {shift} AS position"))

@@ -44,7 +44,10 @@ def load_model(inputs: Inputs, target: Target) -> TokenModel:
 
 
 def explain_documents(inputs: Inputs, target: Target, **options) -> DataFrame:
-    """Save each document's four main reasons; ``options`` are those of ``load_explainer``."""
+    """Save each document's four main reasons.
+
+    Here and below, ``options`` are those of ``load_explainer``.
+    """
     inputs.check("token_documents", *REASON_INPUTS)
     explainer = load_explainer(inputs, target, **options)
     return target.save("reasons", explainer.explain(inputs["token_documents"]))

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     # Adaptive execution is what splits a hot key's share of a join between tasks.
     "spark.sql.adaptive.enabled": "true",
@@ -43,6 +45,17 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, and so see the same disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for stages whose work far exceeds their input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width for shuffles that adaptive execution mustn't or can't narrow.
+
+    It is the session's setting. On a single machine where nobody has set that, it is the number
+    of cores, since Spark's default of 200 would mostly be overhead.
+    """
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))

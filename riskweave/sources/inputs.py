@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave import __version__
@@ -18,7 +19,7 @@ LONE_FILE_BYTES = range(1 << 20, 128 << 20)
 
 
 class MissingInputError(LookupError):
-    """A job needs an input whose location wasn't given."""
+    """A job needs an input that wasn't named, or isn't where it was said to be."""
 
 
 @dataclass
@@ -73,9 +74,14 @@ class Inputs:
         if name == "dictionary_lines" and self.dictionary_folder:
             return read_dictionary_folder(self.spark, self.dictionary_folder)
         table = self._table(name)
-        if verify:
-            require_columns(table.name, table.read().schema, SCHEMAS[name])
-        rows = table.read(SCHEMAS[name])
+        try:
+            if verify:
+                require_columns(table.name, table.read().schema, SCHEMAS[name])
+            rows = table.read(SCHEMAS[name])
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            raise MissingInputError(f"the input {name} isn't at {table.name}") from error
         if name.endswith("_histories") and isinstance(table, FolderTable):
             if (file_size(self.spark, table.name) or 0) in LONE_FILE_BYTES:
                 return rows.repartition(self.spark.sparkContext.defaultParallelism)

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 # What a partner can report about an event; all are optional text.
@@ -63,8 +64,14 @@ class SchemaError(ValueError):
 
 
 def require_columns(table: str, found: StructType, declared: StructType) -> None:
-    """Raise ``SchemaError`` unless every declared column is there; extra columns are fine."""
-    types = {field.name: field.dataType.simpleString() for field in found}
+    """Raise ``SchemaError`` unless every declared column is there; extra columns are fine.
+
+    A zoned timestamp passes for a zone-less one, and is read as its UTC time.
+    """
+    types = {
+        field.name: (_TIME if field.dataType == TimestampType() else field.dataType).simpleString()
+        for field in found
+    }
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} "
         f"but is {types.get(field.name, 'missing')}"

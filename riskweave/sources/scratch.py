@@ -13,6 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskweave.session import is_single_machine
 from riskweave.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _single_machine_folder()
 

@@ -15,8 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
+from riskweave.functions.times import utc_wall_clock
 from riskweave.session import setting
 from riskweave.sources.files import read_note, write_note
 from riskweave.sources.scratch import scratch_path
@@ -122,10 +123,10 @@ class CatalogTable(Table):
 
     def read(self, schema=None):
         rows = self.spark.table(self.name)
-        return rows if schema is None else rows.select(*schema.names)
+        return rows if schema is None else _declared_columns(rows, schema)
 
     def stream(self, reader, schema):
-        return reader.table(self.name).select(*schema.names)
+        return _declared_columns(reader.table(self.name), schema)
 
     def replace(self, rows, partition_by=None):
         while self._is_view():
@@ -242,10 +243,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def _declared_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    rows = rows.select(*schema.names)
+    zoned = (name for name, kind in rows.dtypes if kind == "timestamp")
+    zoneless = [name for name in zoned if schema[name].dataType == TimestampNTZType()]
+    return rows.withColumns({name: utc_wall_clock(name) for name in zoneless})
+
+
 def _checksum(rows: DataFrame, row_hash: Column) -> str:
-    count, total = rows.select(row_hash.alias("hash")).agg(
-        F.count("*"), F.sum(F.col("hash").cast("decimal(28, 0)"))
-    ).first()
+    hashes = rows.select(row_hash.cast("decimal(28, 0)").alias("hash"))
+    count, total = hashes.agg(F.count("*"), F.sum("hash")).first()
     return f"{count}:{total}"
 
 

@@ -10,13 +10,15 @@ from riskweave.operators.debounce import ACTION, bursts
 from riskweave.operators.events import timed_feed
 from riskweave.operators.feed import feed_status
 from riskweave.operators.links import TOP_LINKS, mentions, strongest
-from riskweave.operators.sharing import identifier_uses
 from riskweave.operators.signatures import IDENTIFIERS, digits
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
 from riskweave.streaming.sinks import RunningJob, StreamTarget
 
+# A theta sketch of this precision is exact for up to 2^4 distinct values.
+SKETCH_BITS = 4
+
 
 def live_id_events(inputs: Inputs) -> DataFrame:
     """The stream of feed rows with a readable time and an ID, which is their ``entity``."""
@@ -104,8 +106,9 @@ def top_links(inputs: Inputs, target: StreamTarget, limit: int = TOP_LINKS) -> R
 def signatures(inputs: Inputs, target: StreamTarget) -> RunningJob:
     """Keep a signature over all live events, and the latest event time, for every ID and mobile.
 
-    Each identifier is let through the first time that an entity uses it, and then only counted.
-    Redeliveries change neither that nor the latest time, so event IDs needn't be remembered.
+    An entity's state is five tiny theta sketches. They count exactly up to 16 values, which is
+    more than a digit can show, never grow beyond that, and combine before the shuffle.
+    Redeliveries change nothing, so event IDs needn't be remembered.
     """
     sides = ", ".join(f"'{side}', {key}" for side, key in SIDE_KEYS.items())
     events = (
@@ -114,12 +117,10 @@ def signatures(inputs: Inputs, target: StreamTarget) -> RunningJob:
         .where(filled("entity"))
     )
     entity = ["side", "entity"]
-    first_uses = identifier_uses(events, IDENTIFIERS, *entity).dropDuplicates()
-    signature = digits(F.count_if(F.col("kind") == kind) for kind in IDENTIFIERS)
-    current = (
-        first_uses.unionByName(events.select(*entity, "epoch"), allowMissingColumns=True)
-        .groupBy(*entity)
-        .agg(signature.alias("signature"), F.max("epoch").alias("last_epoch"))
+    sketches = (F.theta_sketch_agg(empty_to_null(kind), SKETCH_BITS) for kind in IDENTIFIERS)
+    current = events.groupBy(*entity).agg(
+        digits(map(F.theta_sketch_estimate, sketches)).alias("signature"),
+        F.max("epoch").alias("last_epoch"),
     )
     table = target.upsert_table("signatures", current.schema.toDDL(), entity)
     return RunningJob([target.each_batch("signatures", current, table.write)], table.read)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskweave.session import setting
+from riskweave.session import SHUFFLE_SETTING, setting, shuffle_partitions
 from riskweave.sources.files import child_names
 from riskweave.sources.scratch import scratch_scope
 from riskweave.sources.tables import FolderTable, no_rows
@@ -116,7 +116,10 @@ class StreamTarget:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger)
-        with setting(self.spark, _STATE_STORE, _ROCKSDB):
+        with (
+            setting(self.spark, _STATE_STORE, _ROCKSDB),
+            setting(self.spark, SHUFFLE_SETTING, str(shuffle_partitions(self.spark))),
+        ):
             return writer.start(checkpointLocation=f"{self.folder}/{name}_progress")
 
 

@@ -36,8 +36,9 @@ def test_bad_input_is_refused_before_anything_is_written(spark, odd_dir, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
-def test_unnamed_input_is_refused(spark, caplog):
-    assert main(["link-graph"]) == 2
+@pytest.mark.parametrize("options", [[], ["--applications", "no"], ["--data-dir", "no/where"]])
+def test_missing_input_is_refused(spark, caplog, options):
+    assert main(["link-graph", *options]) == 2
     assert "applications" in caplog.text
 
 

@@ -13,7 +13,7 @@ from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.lines import read_norm_file
 from riskweave.sources.scratch import materialize, scratch_scope, shared_folder
 from riskweave.sources.tables import open_table
-from tests.support import assert_same_rows, frame, stopped_at, write_inputs
+from tests.support import NEW_YEAR, assert_same_rows, frame, moment, stopped_at, write_inputs
 
 PAIRS = "key string, value string"
 
@@ -60,6 +60,15 @@ def test_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(session)
 
 
+def test_zoned_input_times_are_read_as_utc(spark, target):
+    instant = f"timestamp_millis({NEW_YEAR}500)"
+    columns = ["id AS doc_id", "'A' AS id", "true AS defaulted", "0 AS extra"]
+    times = [f"{instant} AS applied_at", f"{instant} AS observed_at"]
+    target.save("loans", spark.range(1).selectExpr(*columns, *times))
+    loans = Inputs(spark, {"loan_outcomes": target.table("loans").name})["loan_outcomes"]
+    assert_same_rows(loans, [(0, "A", moment(NEW_YEAR + 0.5), True, moment(NEW_YEAR + 0.5))])
+
+
 def test_replacing_a_table_clears_its_mark_and_changes_its_version(spark, target):
     table = target.table("rows")
     assert table.mark() == ""
