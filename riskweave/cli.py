@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -34,29 +35,39 @@ OPTIONS = {
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "redo just these days' months"},
     "first_test_day": {"help": "hold out the loans applied for from this day on"},
 }
-_GRAPH_OPTIONS = ("lookback_days", "include_declared")
-_REASON_OPTIONS = ("rank_by", "extended", "strict")
-_SPLIT_OPTIONS = ("first_test_day",)
+_GRAPH = ("lookback_days", "include_declared")
+_REASONS = ("rank_by", "extended", "strict")
+_SPLIT = ("first_test_day",)
+
+
+class BatchJob(NamedTuple):
+    """A job, its options, and the table for its result if it doesn't save that itself."""
+
+    run: Callable
+    options: Sequence[str] = ()
+    result: str | None = None
+
 
 BATCH_JOBS = {
-    "link-graph": (features.extract_link_graph, _GRAPH_OPTIONS),
-    "offline-features": (features.save_offline_features, _GRAPH_OPTIONS),
-    "explain": (scoring.explain_documents, _REASON_OPTIONS),
-    "score-and-explain": (scoring.score_and_explain, _REASON_OPTIONS),
-    "build-documents": (scoring.build_documents, ()),
-    "score-applications": (scoring.score_applications, _REASON_OPTIONS),
-    "export-norms": (scoring.export_norms, ()),
-    "merge-feed": (maintenance.merge_feed, ()),
-    "refresh-links": (maintenance.refresh_link_graph, ()),
-    "refresh-signatures": (maintenance.refresh_signatures, ()),
-    "backfill-signatures": (maintenance.backfill_signatures, ("months",)),
-    "train-token-classifier": (training.train_token_classifier, _SPLIT_OPTIONS),
-    "train-scorecard": (training.train_signature_scorecard, _SPLIT_OPTIONS),
-    "train-history-model": (training.train_history_model, _SPLIT_OPTIONS),
-    "apply-history-model": (training.apply_history_model, ()),
-    "calibrate": (training.calibrate_scores, _SPLIT_OPTIONS),
-    "segment": (training.segment_documents, ()),
-    "learn-token-vectors": (training.learn_token_vectors, ()),
+    "link-graph": BatchJob(features.extract_link_graph, _GRAPH),
+    "offline-features": BatchJob(features.run_offline_features, _GRAPH, "features"),
+    "explain": BatchJob(scoring.explain_documents, _REASONS),
+    "score-and-explain": BatchJob(scoring.score_and_explain, _REASONS),
+    "build-documents": BatchJob(scoring.build_documents),
+    "score-applications": BatchJob(scoring.score_applications, _REASONS),
+    "load-norms": BatchJob(scoring.load_norms, ("strict",), "token_norms"),
+    "export-norms": BatchJob(scoring.export_norms),
+    "merge-feed": BatchJob(maintenance.merge_feed, result="merge_counts"),
+    "refresh-links": BatchJob(maintenance.refresh_link_graph),
+    "refresh-signatures": BatchJob(maintenance.refresh_signatures),
+    "backfill-signatures": BatchJob(maintenance.backfill_signatures, ("months",)),
+    "train-token-classifier": BatchJob(training.train_token_classifier, _SPLIT),
+    "train-scorecard": BatchJob(training.train_signature_scorecard, _SPLIT, "scorecard_scores"),
+    "train-history-model": BatchJob(training.train_history_model, _SPLIT),
+    "apply-history-model": BatchJob(training.apply_history_model),
+    "calibrate": BatchJob(training.calibrate_scores, _SPLIT, "calibrated_scores"),
+    "segment": BatchJob(training.segment_documents, result="segments"),
+    "learn-token-vectors": BatchJob(training.learn_token_vectors),
 }
 
 STREAMING_JOBS = {
@@ -105,10 +116,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     inputs = _input_options()
 
-    for name, (job, options) in BATCH_JOBS.items():
-        command = commands.add_parser(name, parents=[inputs], help=_summary(job))
+    for name, job in BATCH_JOBS.items():
+        command = commands.add_parser(name, parents=[inputs], help=_summary(job.run))
         command.add_argument("--target", default=DEFAULT_PREFIX, help="prefix of the saved tables")
-        for option in options:
+        for option in job.options:
             command.add_argument(_flag(option), default=argparse.SUPPRESS, **OPTIONS[option])
         command.set_defaults(run=_run_batch, job=job)
 
@@ -116,7 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[inputs], help=_summary(job))
         command.add_argument("--folder", required=True, help="where tables and progress are kept")
         command.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="take in at most this many")
+        command.add_argument("--target", help="prefix of a plain table to save the result as")
         command.set_defaults(run=_run_stream, job=job)
 
     command = commands.add_parser("publish-dates", help=_summary(features.publish_dates))
@@ -142,12 +154,17 @@ def _inputs(spark: SparkSession, args: argparse.Namespace, **options) -> Inputs:
 
 def _run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(args).items() if name in OPTIONS}
-    args.job(_inputs(spark, args), Target(spark, args.target), **options)
+    target = Target(spark, args.target)
+    result = args.job.run(_inputs(spark, args), target, **options)
+    if args.job.result:
+        target.save(args.job.result, result)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = _inputs(spark, args, files_per_batch=args.files_per_batch)
-    args.job(inputs, StreamTarget(spark, args.folder, args.interval)).result()
+    result = args.job(inputs, StreamTarget(spark, args.folder, args.interval)).result()
+    if args.target:
+        Target(spark, args.target).save(args.job.__name__, result)
 
 
 def _publish_dates(spark: SparkSession, args: argparse.Namespace) -> None:

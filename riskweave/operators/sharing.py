@@ -17,6 +17,9 @@ PERSONAL_KINDS = ("deviceid", "accountemail", "qqnumber")
 # HyperLogLog precision: 2^13 registers give a standard error of 1.2%. Small sets stay small.
 SKETCH_BITS = 13
 
+# A hub's sketch travels along each of its edges, so it is kept coarser: 4 KiB, for 1.6%.
+REACH_SKETCH_BITS = 12
+
 # A frequent-items sketch with this many counters is off by at most 0.011% of all items.
 FREQUENT_ITEM_COUNTERS = 24_000
 FREQUENT_ITEM_SHARDS = 256
@@ -43,8 +46,8 @@ def shared_identifiers(id_events: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(column: str) -> Column:
-    return F.hll_sketch_agg(empty_to_null(column), SKETCH_BITS)
+def _sketch(column: str, bits: int = SKETCH_BITS) -> Column:
+    return F.hll_sketch_agg(empty_to_null(column), bits)
 
 
 def identifier_estimates(events: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     edges = edges.dropna(subset="mobile")
     shared = (
         edges.groupBy("mobile")
-        .agg(F.count("*").alias("ids"), _sketch("id").alias("id_sketch"))
+        .agg(F.count("*").alias("ids"), _sketch("id", REACH_SKETCH_BITS).alias("id_sketch"))
         .where("ids > 1")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("id_sketch")) - 1

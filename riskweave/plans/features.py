@@ -140,11 +140,6 @@ def run_offline_features(
     return rows.fillna(0)
 
 
-def save_offline_features(inputs: Inputs, target: Target, **options) -> DataFrame:
-    """Save the seven feature tables, restartably, and a feature row per application."""
-    return target.save("features", run_offline_features(inputs, target, **options))
-
-
 def publish_dates(
     spark: SparkSession,
     source: str,

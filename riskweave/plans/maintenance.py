@@ -14,7 +14,12 @@ from riskweave.operators.applications import distinct_cutoffs
 from riskweave.operators.events import both_sides, feed_events, history_events
 from riskweave.operators.feed import feed_status, history_extent, nest, unseen_events
 from riskweave.operators.links import edge_changes, link_edges, top_mobiles
-from riskweave.operators.signatures import read_signature, with_signature, witnesses
+from riskweave.operators.signatures import (
+    look_up_signature,
+    read_signature,
+    with_signature,
+    witnesses,
+)
 from riskweave.operators.skew import keep_keys
 from riskweave.plans.common import applications_of, cutoffs_of, edges_of, events_of, side_by_side
 from riskweave.sources.inputs import Inputs
@@ -65,8 +70,8 @@ def _created_once(table: Table, rows: DataFrame) -> Table:
     return table
 
 
-def _affected(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The applications that the feed can change, and their IDs' events with the feed merged in.
+def _affected(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The applications that the feed can change, and their IDs' held and newly arrived events.
 
     An ID is affected only if the feed has an event of it dated at or before one of its cutoffs.
     """
@@ -74,9 +79,11 @@ def _affected(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     earliest = arrived.groupBy(F.col("entity").alias("id")).agg(F.min("epoch").alias("earliest"))
     latest = applications_of(inputs).groupBy("id").agg(to_epoch(F.max("cutoff")).alias("latest"))
     ids = materialize(earliest.join(latest, "id").where("earliest <= latest").select("id"))
-    held = materialize(keep_keys(events_of(inputs, "id"), "entity", ids))
-    merged = held.unionByName(unseen_events(keep_keys(arrived, "entity", ids), held))
-    return keep_keys(applications_of(inputs), "id", ids), merged
+    return (
+        keep_keys(applications_of(inputs), "id", ids),
+        keep_keys(events_of(inputs, "id"), "entity", ids),
+        keep_keys(arrived, "entity", ids),
+    )
 
 
 @contextmanager
@@ -103,7 +110,8 @@ def refresh_link_graph(inputs: Inputs, target: Target) -> DataFrame:
     saved.create_once(lambda: edges_of(inputs))
 
     def find_changes() -> DataFrame:
-        applications, events = _affected(inputs)
+        applications, held, arrived = _affected(inputs)
+        events = held.unionByName(materialize(unseen_events(arrived, held)))
         new = link_edges(applications, top_mobiles(distinct_cutoffs(applications), events))
         return edge_changes(keep_keys(saved.read(), "id", applications.select("id")), new)
 
@@ -125,9 +133,11 @@ def refresh_signatures(inputs: Inputs, target: Target) -> DataFrame:
     saved.create_once(lambda: with_signature(cutoffs_of(inputs), "id", events_of(inputs, "id")))
 
     def find_changes() -> DataFrame:
-        applications, events = _affected(inputs)
+        applications, held, arrived = _affected(inputs)
+        # An event that is already held needn't be looked for: debouncing drops the second copy.
+        known = witnesses(held.unionByName(arrived))
         return (
-            with_signature(distinct_cutoffs(applications), "id", events)
+            look_up_signature(distinct_cutoffs(applications), "id", known)
             .join(saved.read().withColumnRenamed("signature", "old_signature"), application, "left")
             .where("signature IS DISTINCT FROM old_signature")
         )

@@ -58,6 +58,8 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream with its declared schema."""
+        if not self.trusted and (table := self._table(name)).has_schema():
+            require_columns(table.name, table.read().schema, SCHEMAS[name])
         reader = self.spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -69,6 +69,14 @@ class Table(ABC):
     def set_mark(self, text: str) -> None:
         """Record that the table is complete, and in which state."""
 
+    def has_schema(self) -> bool:
+        """Whether the table exists and can be read; a landing folder may still be empty."""
+        try:
+            self.read()
+        except AnalysisException:
+            return False
+        return True
+
     def version(self) -> str:
         """A short text that changes whenever the content does."""
         rows = self.read()

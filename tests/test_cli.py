@@ -3,7 +3,7 @@ import inspect
 import pytest
 
 from riskweave.cli import BATCH_JOBS, build_parser, main
-from riskweave.queries import documents_sql, histories_sql
+from riskweave.queries import documents_sql, histories_sql, streams_sql
 from tests.support import assert_matches_sql, frame
 
 
@@ -28,6 +28,21 @@ def test_explaining_from_raw_text_files(odd_dir, raw_files, folder_target):
     assert main(["explain", *options, "--strict"]) == 2
 
 
+def test_loading_the_raw_norm_file(odd_dir, raw_files, folder_target):
+    assert main(["load-norms", *raw_files, "--target", folder_target.prefix]) == 0
+    saved = folder_target.table("token_norms").read()
+    assert_matches_sql(saved, documents_sql.LOAD_TOKEN_NORMS, odd_dir)
+
+
+def test_stream_from_and_to_catalog_tables(inputs, odd_dir, catalog_target, tmp_path):
+    catalog_target.save("feed", inputs["event_feed"].repartition(2))
+    source = ["--event-feed", catalog_target.table("feed").name, "--files-per-batch", "1"]
+    places = ["--folder", str(tmp_path), "--target", catalog_target.prefix]
+    assert main(["stream-signatures", *source, *places]) == 0
+    assert_matches_sql(catalog_target.table("signatures").read(), streams_sql.SIGNATURES, odd_dir)
+    assert {path.name for path in (tmp_path / "signatures").iterdir()} == {"batch-0", "batch-1"}
+
+
 def test_bad_input_is_refused_before_anything_is_written(spark, odd_dir, tmp_path, caplog):
     frame(spark, [], "mobile long").createOrReplaceTempView("mistyped")
     options = ["--data-dir", odd_dir, "--target", str(tmp_path / "out")]
@@ -52,5 +67,5 @@ def test_query_is_saved_and_shown(odd_dir, folder_target, capsys):
 
 def test_every_job_takes_the_options_offered_for_it():
     assert "offline-features" in build_parser().format_help()
-    for job, options in BATCH_JOBS.values():
-        inspect.signature(job).bind("inputs", "target", **dict.fromkeys(options))
+    for job in BATCH_JOBS.values():
+        inspect.signature(job.run).bind("inputs", "target", **dict.fromkeys(job.options))
