@@ -45,9 +45,10 @@ def to_epoch(timestamp: ColumnOrName) -> Column:
     return (as_column(timestamp) - F.expr(_ORIGIN)).cast("long")
 
 
-def to_exact_epoch(timestamp: ColumnOrName) -> Column:
-    """Epoch seconds of a zone-less timestamp, with their fraction."""
-    return (as_column(timestamp) - F.expr(_ORIGIN)).cast("decimal(20, 6)").cast("double")
+def to_next_epoch(timestamp: ColumnOrName) -> Column:
+    """The first whole epoch second at or after a zone-less timestamp."""
+    seconds = to_epoch(timestamp)
+    return seconds + (from_epoch(seconds) < as_column(timestamp)).cast("int")
 
 
 def from_epoch(epoch: ColumnOrName) -> Column:

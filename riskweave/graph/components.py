@@ -22,10 +22,9 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(ties: DataFrame) -> DataFrame:
-    """``vertex, root``: where two steps towards the earliest neighbour lead from each vertex."""
+    """``vertex, root``: where two steps to the earliest of itself and its neighbours lead."""
     step = (
-        ties.selectExpr("stack(2, a, b, b, a) AS (vertex, root)")
-        .where("(xxhash64(root), root AS name) < (xxhash64(vertex), vertex AS name)")
+        ties.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (vertex, root)")
         .groupBy("vertex")
         .agg(F.expr("min_by(root, (xxhash64(root), root)) AS root"))
     )
@@ -33,25 +32,22 @@ def _first_neighbours(ties: DataFrame) -> DataFrame:
 
 
 def _merges(tied: DataFrame) -> DataFrame:
-    """``vertex, root`` such that connected vertices share a root; one not listed is its own."""
+    """``vertex, root`` for every tied vertex, such that connected vertices share a root."""
     passes = []
     while True:
         ties = materialize(
             tied.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
         if ties.isEmpty():
-            return _compose(passes) if passes else ties.toDF("vertex", "root")
+            break
         passes.append(materialize(_first_neighbours(ties)))
         tied = _follow(_follow(ties, "a", passes[-1]), "b", passes[-1])
 
-
-def _compose(passes: list[DataFrame]) -> DataFrame:
-    """Each moved vertex's final root, worked out from the last and smallest pass backwards."""
-    later = passes[-1]
-    for merges in reversed(passes[:-1]):
-        unmoved = later.join(merges, "vertex", "left_anti")
-        later = materialize(_follow(merges, "root", later).unionByName(unmoved))
-    return later
+    # Going back from the last and smallest pass, each pass's table is joined just once.
+    roots = passes.pop() if passes else ties.toDF("vertex", "root")
+    for merges in reversed(passes):
+        roots = _follow(merges, "root", roots)
+    return roots
 
 
 def components(holdings: DataFrame, item: Sequence[str]) -> DataFrame:

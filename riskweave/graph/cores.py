@@ -48,11 +48,11 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     edges = edges.dropna(subset="mobile")
     bounded = materialize(shared_edges(edges).withColumnRenamed("holders", "bound"))
-    side, other_side, quiet_sides = "id", "mobile", 0
-    while quiet_sides < 2:
-        bounded = materialize(_tighten(bounded.where("bound > 1"), side))
-        quiet_sides = quiet_sides + 1 if bounded.where("lowered").isEmpty() else 1
-        side, other_side = other_side, side
+    # Tightening a side leaves that side settled, so all is done once the mobiles lower nothing.
+    while True:
+        bounded = materialize(_tighten(_tighten(bounded.where("bound > 1"), "id"), "mobile"))
+        if bounded.where("lowered").isEmpty():
+            break
 
     def vertices(side: str) -> DataFrame:
         entity = F.col(side).alias("entity")

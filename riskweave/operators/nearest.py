@@ -90,7 +90,7 @@ def _tiles(asking: DataFrame, filed: DataFrame, tile_rows: int):
         rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
         for name, rows in sides.items()
     )
-    grid = asking_parts.join(filed_parts, "cell")
+    grid = materialize(asking_parts.join(filed_parts, "cell"))
     tile = ["cell", *sides]
 
     def tiled(own: str, other: str):

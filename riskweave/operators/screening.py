@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import filled
-from riskweave.functions.times import to_epoch, to_exact_epoch, whole_days
+from riskweave.functions.times import to_epoch, to_next_epoch, whole_days
 from riskweave.operators.applications import is_usable
 from riskweave.operators.links import mentions, top_mobiles
 from riskweave.operators.signatures import with_signature
@@ -110,7 +110,7 @@ def neighbour_defaults(cutoffs: DataFrame, top_links: DataFrame, outcomes: DataF
     defaults = (
         outcomes.where(F.col("defaulted") & filled("id"))
         .groupBy("id")
-        .agg(F.ceil(to_exact_epoch(F.min("observed_at"))).alias("known_bad"))
+        .agg(to_next_epoch(F.min("observed_at")).alias("known_bad"))
     )
     links = materialize(
         split_join(top_links.select("id", "cutoff", "mobile"), defaults, ["id"], "left")

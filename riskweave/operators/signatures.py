@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from riskweave.functions.times import (
     LOOKBACK_DAYS,
     oldest_age,
-    to_exact_epoch,
+    to_epoch,
+    to_next_epoch,
     wall_clock_epoch,
 )
 from riskweave.operators.debounce import DEBOUNCE_SECONDS, debounce
@@ -104,14 +105,17 @@ def read_signature(rows: DataFrame, rules: SignatureRules = STANDARD_RULES) -> D
 
     An identifier is counted at its first witness inside the window.
     """
-    too_old = f"_at - {oldest_age(rules.lookback_days) + 1}"
-    first_inside = f"w.epoch < _at AND w.epoch > {too_old} AND (w.previous > {too_old}) IS NOT TRUE"
+    bounds = {
+        "_start": to_epoch("cutoff") - oldest_age(rules.lookback_days),
+        "_end": to_next_epoch("cutoff"),
+    }
+    first_inside = "w.epoch >= _start AND w.epoch < _end AND (w.previous >= _start) IS NOT TRUE"
     counts = (f"size(_kinds) - size(array_remove(_kinds, {n}))" for n in range(len(IDENTIFIERS)))
     return (
-        rows.withColumn("_at", to_exact_epoch("cutoff"))
+        rows.withColumns(bounds)
         .withColumn("_kinds", F.expr(f"filter(witnesses, w -> {first_inside}).kind"))
         .withColumn("signature", F.when(F.size("_kinds") > 0, digits(map(F.expr, counts))))
-        .drop("_at", "_kinds", "witnesses")
+        .drop(*bounds, "_kinds", "witnesses")
     )
 
 

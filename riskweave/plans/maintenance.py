@@ -200,5 +200,6 @@ def _snapshots(known: DataFrame, months: Iterable[date]) -> DataFrame:
     dated = known.withColumn("snapshot", each_month).withColumn(
         "cutoff", F.col("snapshot").cast("timestamp_ntz")
     )
-    signed = read_signature(dated).dropna(subset="signature")
-    return signed.select(F.col("entity").alias("id"), "snapshot", "signature")
+    # A plain filter on the signature would be pushed down and compute it over and over.
+    if_any = F.explode(F.array_compact(F.array("signature"))).alias("signature")
+    return read_signature(dated).select(F.col("entity").alias("id"), "snapshot", if_any)

@@ -13,8 +13,8 @@ from riskweave.sources.lines import read_dictionary_folder, read_norm_file
 from riskweave.sources.schemas import SCHEMAS, require_columns
 from riskweave.sources.tables import FolderTable, Table, open_table
 
-# A lone history file of such a size is one row group, which one task would have to parse alone.
-# Dealing its rows out to all cores first is quicker. Real tables are never reshuffled like this.
+# A lone history file of such a size is usually one row group, which one task would parse alone.
+# Dealing its rows out to all cores first is quicker. Larger inputs are left as they are split.
 LONE_FILE_BYTES = range(1 << 20, 128 << 20)
 
 

@@ -17,6 +17,7 @@ BATCHES_PER_SNAPSHOT = 32
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_UPLOAD_ONLY_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,7 @@ class StreamTarget:
         writer = writer.trigger(**trigger)
         with (
             setting(self.spark, _STATE_STORE, _ROCKSDB),
+            setting(self.spark, _UPLOAD_ONLY_CHANGES, "true"),
             setting(self.spark, SHUFFLE_SETTING, str(shuffle_partitions(self.spark))),
         ):
             return writer.start(checkpointLocation=f"{self.folder}/{name}_progress")
