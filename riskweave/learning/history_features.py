@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import ascii_lower
-from riskweave.operators.activity import window_counts
+from riskweave.operators.activity import applicant_activity, window_counts
 from riskweave.operators.applications import distinct_cutoffs
 from riskweave.operators.links import top_mobiles
-from riskweave.operators.signatures import COUNT_NAMES, digit_columns, with_signature
+from riskweave.operators.signatures import (
+    COUNT_NAMES,
+    debounced_witnesses,
+    digit_columns,
+    look_up_signature,
+    with_signature,
+)
 from riskweave.operators.skew import split_join
 from riskweave.sources.scratch import materialize
 
@@ -31,12 +37,10 @@ _LINKED = {
 HISTORY_FEATURES = (*SCORECARD_FEATURES, *_ACTIVITY, *_LINKED)
 
 
-def with_scorecard_features(rows: DataFrame, id_events: DataFrame) -> DataFrame:
-    """Add to each ``id, cutoff`` row its ``signature`` and the ``SCORECARD_FEATURES``."""
+def with_scorecard_features(signed: DataFrame) -> DataFrame:
+    """Add the ``SCORECARD_FEATURES`` to rows that have a ``signature``."""
     missing = F.col("signature").isNull().cast("int")
-    return with_signature(rows, "id", id_events).withColumns(
-        {**digit_columns(), "no_signature": missing}
-    )
+    return signed.withColumns({**digit_columns(), "no_signature": missing})
 
 
 def with_history_features(
@@ -57,12 +61,13 @@ def with_history_features(
             *(F.expr(aggregate).alias(name) for name, aggregate in features.items())
         )
 
-    activity = window_counts(cutoffs, id_events).withColumn("eventtype", ascii_lower("eventtype"))
+    activity = materialize(applicant_activity(cutoffs, id_events))
+    counts = window_counts(cutoffs, activity.withColumn("eventtype", ascii_lower("eventtype")))
     links = materialize(top_mobiles(cutoffs, id_events))
     signed_links = with_signature(links, "mobile", mobile_events).withColumns(digit_columns())
     summaries = (
-        with_scorecard_features(cutoffs, id_events)
-        .join(summarise(activity, _ACTIVITY), application, "left")
+        with_scorecard_features(look_up_signature(cutoffs, "id", debounced_witnesses(activity)))
+        .join(summarise(counts, _ACTIVITY), application, "left")
         .join(summarise(signed_links, _LINKED), application, "left")
     )
     logged = {name: F.expr(f"log1p(coalesce({name}, 0))") for name in HISTORY_FEATURES}

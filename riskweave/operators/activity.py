@@ -16,7 +16,7 @@ from riskweave.functions.times import (
 )
 from riskweave.operators.debounce import debounce
 from riskweave.operators.events import is_loan
-from riskweave.operators.signatures import DIGIT_CAP, with_signature
+from riskweave.operators.signatures import DIGIT_CAP, debounced_witnesses, look_up_signature
 from riskweave.operators.skew import keep_keys, split_join
 from riskweave.operators.timeline import (
     RANGE_JOIN_CUTOFFS,
@@ -42,16 +42,20 @@ def _window_starts() -> dict[str, Column]:
     }
 
 
+def applicant_activity(cutoffs: DataFrame, id_events: DataFrame) -> DataFrame:
+    """The debounced events of just the IDs that have a cutoff."""
+    return debounce(keep_keys(id_events, "entity", cutoffs.select("id")))
+
+
 def window_counts(
-    cutoffs: DataFrame, id_events: DataFrame, range_join_cutoffs: int = RANGE_JOIN_CUTOFFS
+    cutoffs: DataFrame, activity: DataFrame, range_join_cutoffs: int = RANGE_JOIN_CUTOFFS
 ) -> DataFrame:
     """Debounced events per distinct ``id, cutoff`` and event type, in each recent window.
 
     ``mon0`` is the cutoff's calendar month, ``monN`` the last N × 30 days and ``total`` the whole
     look-back, in which the oldest event is ``tenure_days`` old.
     """
-    own = keep_keys(id_events.where(filled("eventtype")), "entity", cutoffs.select("id"))
-    kept = debounce(own).select(F.col("entity").alias("id"), "epoch", "eventtype")
+    kept = activity.where(filled("eventtype")).selectExpr("entity AS id", "epoch", "eventtype")
     ordinary, busy = split_by_cutoff_count(cutoffs, "id", range_join_cutoffs)
     if busy is None:
         counts = _counts_by_range_join(ordinary, kept)
@@ -141,8 +145,9 @@ def token_documents(cutoffs: DataFrame, id_events: DataFrame) -> DataFrame:
     Each plainly named event type gives a ``<window>_<type>_<count>`` token per recent window, and
     ``<signature>_<type>_<count>`` for the whole look-back. Counts stop at 9.
     """
-    counts = window_counts(cutoffs, id_events.where(F.col("eventtype").rlike(r"\A[A-Za-z0-9]+\z")))
-    signed = with_signature(cutoffs, "id", id_events)
+    activity = materialize(applicant_activity(cutoffs, id_events))
+    counts = window_counts(cutoffs, activity.where(F.col("eventtype").rlike(r"\A[A-Za-z0-9]+\z")))
+    signed = look_up_signature(cutoffs, "id", debounced_witnesses(activity))
 
     def token(window: str) -> Column:
         prefix = "signature" if window == "total" else f"'{window}'"

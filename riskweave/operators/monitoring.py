@@ -14,6 +14,8 @@ from riskweave.sources.scratch import materialize
 
 DRIFT_BANDS = 10
 
+_DATED_KEY = ("doc_id", "month")
+
 
 def _with_month(documents: DataFrame) -> DataFrame:
     return documents.withColumn("month", document_month("sentence"))
@@ -21,14 +23,14 @@ def _with_month(documents: DataFrame) -> DataFrame:
 
 def monthly_risks(documents: DataFrame, model: TokenModel) -> DataFrame:
     """Each document's ``month`` and ``risk``."""
-    return model.risk(_with_month(documents), ["doc_id", "month"])
+    return model.risk(_with_month(documents), _DATED_KEY)
 
 
 def reason_frequencies(documents: DataFrame, explainer: Explainer) -> DataFrame:
     """Per month, how many documents get each reason, and how many get it first."""
     dated = _with_month(documents)
     given = (
-        explainer.reason_lists(dated)
+        explainer.reason_lists(dated, _DATED_KEY)
         .select("month", F.posexplode("reasons").alias("slot", "reason"))
         .groupBy("month", "reason")
         .agg(F.count("*").alias("documents"), F.expr("count_if(slot = 0) AS first_slot"))
@@ -63,7 +65,7 @@ def token_coverage(
     )
     short = F.count_if(F.size("reasons") < explainer.slots)
     months = (
-        explainer.reason_lists(dated)
+        explainer.reason_lists(dated, _DATED_KEY)
         .groupBy("month")
         .agg(F.count("*").alias("documents"), short.alias("short_documents"))
     )

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.dictionaries import event_labels, labels_of
 from riskweave.operators.skew import split_join
-from riskweave.operators.tokens import DOCUMENT_KEY, TOP_TOKENS, top_tokens
+from riskweave.operators.tokens import (
+    DOCUMENT_KEY,
+    TOP_TOKENS,
+    term_frequencies,
+    token_weights,
+    top_tokens,
+)
 from riskweave.sources.lines import PARTNER_FILE, TIME_WINDOW_FILE
 
 REASON_SLOTS = 4
@@ -131,14 +137,18 @@ class Explainer:
     candidates: int = TOP_TOKENS
     slots: int = REASON_SLOTS
 
+    def _decoded(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+        weights = token_weights(term_frequencies(documents, keys, keep_empty=True), self.norms)
+        best = top_tokens(weights, self.rank_by, keys, self.candidates)
+        return decode(best, self.dictionary_lines, self.wording)
+
     def distinct_reasons(
         self, documents: DataFrame, keys: Sequence[str] = DOCUMENT_KEY
     ) -> DataFrame:
         """One row per document and ``reason``, with the ``rank`` of its best token."""
-        best = top_tokens(documents, self.norms, self.rank_by, keys, self.candidates)
         # Filtering after the aggregation keeps Spark from decoding every token twice.
         return (
-            decode(best, self.dictionary_lines, self.wording)
+            self._decoded(documents, keys)
             .groupBy(*keys, "reason")
             .agg(F.expr("min(rank) FILTER (WHERE reason != '') AS rank"))
             .where(F.col("rank").isNotNull())
@@ -147,13 +157,8 @@ class Explainer:
     def reason_lists(self, documents: DataFrame, keys: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
         """Every document with the array of its main ``reasons``, best first; it may be empty."""
         in_order = F.sort_array(F.collect_list(F.struct("rank", "reason")))["reason"]
-        found = (
-            self.distinct_reasons(documents, keys)
-            .groupBy(*keys)
-            .agg(F.slice(in_order, 1, self.slots).alias("reasons"))
-        )
-        joined = documents.drop("sentence").join(found, list(keys), "left")
-        return joined.withColumn("reasons", F.coalesce("reasons", F.array()))
+        main = F.slice(F.array_distinct(F.array_remove(in_order, "")), 1, self.slots)
+        return self._decoded(documents, keys).groupBy(*keys).agg(main.alias("reasons"))
 
     def explain(self, documents: DataFrame, keys: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
         """Every document with ``reasons`` as a fixed number of slots joined by ``|``."""

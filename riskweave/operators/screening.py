@@ -69,10 +69,9 @@ def declared_mobile_check(
 def repeat_application_changes(cutoffs: DataFrame, id_events: DataFrame) -> DataFrame:
     """Links kept, gained and lost, and both signatures, between an ID's consecutive cutoffs."""
     returning = materialize(keep_keys(cutoffs, "id", crowded_keys(cutoffs, ["id"], 1).select("id")))
-    events = keep_keys(id_events, "entity", returning.select("id"))
     application = ["id", "cutoff"]
     linked = (
-        top_mobiles(returning, events)
+        top_mobiles(returning, id_events)
         .groupBy(*application)
         .agg(F.collect_list("mobile").alias("links"))
     )

@@ -60,14 +60,18 @@ def digit_columns(signature: str = "signature") -> dict[str, Column]:
 
 
 def witnesses(events: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:
-    """Reduce each entity's history to one short list from which any of its signatures follows.
+    """Reduce each entity's history to one short list from which any of its signatures follows."""
+    return debounced_witnesses(debounce(events, rules.debounce_seconds), rules)
+
+
+def debounced_witnesses(kept: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:
+    """``witnesses`` of events that are already debounced.
 
     Time is cut into blocks as long as the look-back, so every look-back window is the end of one
     block and the start of the next. As digits stop at nine, only the nine identifiers of a kind
     that appear first in a block, and the nine that are seen last, can make a difference. That
     leaves fewer than a hundred ``witnesses`` per block, even of a billion events.
     """
-    kept = debounce(events, rules.debounce_seconds)
     if rules.zone != "UTC":
         kept = kept.withColumn("epoch", wall_clock_epoch("epoch", rules.zone))
     # An event without any identifier is kept as a kind of its own, since it makes ``00000``.
@@ -135,12 +139,11 @@ def with_signature(
     return look_up_signature(rows, key, witnesses(needed, rules), rules)
 
 
-def with_fingerprint(applications: DataFrame, side: str, events: DataFrame) -> DataFrame:
-    """Add the ``signature`` of each application's ID or mobile, and its fingerprint.
+def with_fingerprint(signed: DataFrame, side: str) -> DataFrame:
+    """Add ``id_hash`` or ``mob_hash`` to rows that have that side's ``signature``.
 
-    The fingerprint, ``id_hash`` or ``mob_hash``, is ``<key>_<yyyy-MM-dd HH:mm:ss>_<signature>``,
-    or the text ``null`` if there is no signature.
+    It is ``<key>_<yyyy-MM-dd HH:mm:ss>_<signature>``, or the text ``null`` without a signature.
     """
     text = F.concat_ws("_", side, F.col("cutoff").cast("string"), "signature")
     fingerprint = F.when(F.col("signature").isNotNull(), text).otherwise(NO_FINGERPRINT)
-    return with_signature(applications, side, events).withColumn(HASH_COLUMNS[side], fingerprint)
+    return signed.withColumn(HASH_COLUMNS[side], fingerprint)

@@ -18,15 +18,19 @@ DOCUMENT_KEY = ("doc_id",)
 TOP_TOKENS = 20
 
 
-def term_frequencies(documents: DataFrame, keys: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
+def term_frequencies(
+    documents: DataFrame, keys: Sequence[str] = DOCUMENT_KEY, keep_empty: bool = False
+) -> DataFrame:
     """One row per document and distinct ``token``, with its number of occurrences as ``tf``.
 
-    Sentences are shuffled whole, which is far smaller than their exploded tokens, and all later
-    per-document steps reuse that partitioning.
+    With ``keep_empty``, a document without tokens keeps a row with a null one. Sentences are
+    shuffled whole, which is far smaller than their exploded tokens, and all later per-document
+    steps reuse that partitioning.
     """
+    explode = F.explode_outer if keep_empty else F.explode
     return (
         documents.repartition(shuffle_partitions(documents.sparkSession), *keys)
-        .select(*keys, F.explode(feature_tokens("sentence")).alias("token"))
+        .select(*keys, explode(feature_tokens("sentence")).alias("token"))
         .groupBy(*keys, "token")
         .agg(F.count("*").alias("tf"))
     )
@@ -38,12 +42,10 @@ def with_norms(tokens: DataFrame, norms: DataFrame) -> DataFrame:
     return split_join(tokens, rounded, ["token"], "left").fillna({"norm": 0.0})
 
 
-def token_weights(
-    documents: DataFrame, norms: DataFrame, keys: Sequence[str] = DOCUMENT_KEY
-) -> DataFrame:
-    """``tf``, ``norm`` and ``weight`` = norm × √tf for each document and distinct token."""
+def token_weights(frequencies: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add ``norm`` and ``weight`` = norm × √tf to term frequencies."""
     weight = F.round(F.col("norm") * F.sqrt("tf"), NORM_PLACES)
-    return with_norms(term_frequencies(documents, keys), norms).withColumn("weight", weight)
+    return with_norms(frequencies, norms).withColumn("weight", weight)
 
 
 def rank_tokens(
@@ -55,12 +57,10 @@ def rank_tokens(
 
 
 def top_tokens(
-    documents: DataFrame,
-    norms: DataFrame,
+    weights: DataFrame,
     by: str = "norm",
     keys: Sequence[str] = DOCUMENT_KEY,
     limit: int = TOP_TOKENS,
 ) -> DataFrame:
     """The ``limit`` best ranked tokens of each document."""
-    ranked = rank_tokens(token_weights(documents, norms, keys), by, keys)
-    return ranked.where(F.col("rank") <= limit)
+    return rank_tokens(weights, by, keys).where(F.col("rank") <= limit)

@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 from riskweave.operators.events import history_events
 from riskweave.operators.links import cohort_histories, link_edges, with_declared
 from riskweave.operators.neighbourhoods import OTHER_SIDE, roll_up
-from riskweave.operators.signatures import HASH_COLUMNS, with_fingerprint
-from riskweave.operators.skew import split_join
-from riskweave.plans.common import applications_of, preview_lines, side_by_side, top_links_of
+from riskweave.operators.signatures import (
+    HASH_COLUMNS,
+    look_up_signature,
+    with_fingerprint,
+    witnesses,
+)
+from riskweave.operators.skew import keep_keys, split_join
+from riskweave.plans.common import (
+    applications_of,
+    events_of,
+    preview_lines,
+    side_by_side,
+    top_links_of,
+)
 from riskweave.sources.inputs import Inputs
-from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
 from riskweave.sources.tables import CatalogTable, ResumingTarget, Target, open_table
 
@@ -42,16 +52,9 @@ class LinkGraph:
     edges: DataFrame
     histories: dict[str, DataFrame]
 
-    @classmethod
-    def around(cls, edges: DataFrame, inputs: Inputs) -> "LinkGraph":
-        """The graph of the given edges, without saving its histories."""
-        whole = {side: inputs[f"{side}_histories"] for side in SIDE_KEYS}
-        cut = {side: cohort_histories(rows, edges, side) for side, rows in whole.items()}
-        return cls(edges, cut)
-
-    def fingerprints(self, applications: DataFrame, side: str) -> DataFrame:
-        """Every application with the signature and fingerprint of its ID or declared mobile."""
-        return with_fingerprint(applications, side, history_events(self.histories[side], side))
+    def events(self, side: str) -> DataFrame:
+        """The valid events of the graph's IDs or mobiles."""
+        return history_events(self.histories[side], side)
 
 
 @dataclass(frozen=True)
@@ -93,15 +96,36 @@ def extract_link_graph(
     return LinkGraph(edges, side_by_side(inputs.spark, save_histories))
 
 
-def build_neighbourhoods(inputs: Inputs, target: Target, graph: LinkGraph) -> Neighbourhoods:
-    """Save every application's two fingerprints, and the fingerprints next to each vertex."""
-    applications = applications_of(inputs)
+def declared_events(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
+    """The events of those IDs or mobiles of the graph that some application names.
+
+    They give the same fingerprints as a saved graph's events, for less work.
+    """
+    keys = applications_of(inputs).select(side)
+    if side == "mobile":
+        keys = keys.distinct().join(edges.select(side).distinct(), side, "left_semi")
+    return keep_keys(events_of(inputs, side), "entity", keys)
+
+
+def fingerprints_of(inputs: Inputs, side: str, events: DataFrame) -> DataFrame:
+    """Every application with the signature and fingerprint that the events give its key."""
+    signed = look_up_signature(applications_of(inputs), side, witnesses(events))
+    return with_fingerprint(signed, side)
+
+
+def build_neighbourhoods(
+    inputs: Inputs, target: Target, edges: DataFrame, events: Callable[[str], DataFrame]
+) -> Neighbourhoods:
+    """Save every application's two fingerprints, and the fingerprints next to each vertex.
+
+    ``events`` gives each side's events within the graph.
+    """
 
     def save_fingerprints(side: str) -> DataFrame:
         columns = (side, "apply_dt", HASH_COLUMNS[side])
         return target.build(
             FINGERPRINT_TABLES[side],
-            lambda: graph.fingerprints(applications, side).select(*columns),
+            lambda: fingerprints_of(inputs, side, events(side)).select(*columns),
         )
 
     fingerprints = side_by_side(inputs.spark, save_fingerprints)
@@ -110,7 +134,7 @@ def build_neighbourhoods(inputs: Inputs, target: Target, graph: LinkGraph) -> Ne
         neighbours = fingerprints[OTHER_SIDE[side]]
         return target.build(
             ROLL_UP_TABLES[side],
-            lambda: roll_up(graph.edges, neighbours, side).toDF(side, ROLL_UP_COLUMNS[side]),
+            lambda: roll_up(edges, neighbours, side).toDF(side, ROLL_UP_COLUMNS[side]),
         )
 
     return Neighbourhoods(fingerprints, side_by_side(inputs.spark, save_roll_up))
@@ -127,7 +151,7 @@ def run_offline_features(
     stamp = f"{inputs.stamp(*FEATURE_INPUTS)} {lookback_days} {include_declared}"
     target = ResumingTarget.of(target, FEATURE_TABLES, stamp)
     graph = extract_link_graph(inputs, target, lookback_days, include_declared)
-    neighbourhoods = build_neighbourhoods(inputs, target, graph)
+    neighbourhoods = build_neighbourhoods(inputs, target, graph.edges, graph.events)
 
     rows = applications_of(inputs).drop("cutoff")
     for side, fingerprints in neighbourhoods.fingerprints.items():

@@ -62,7 +62,7 @@ def with_applicant(documents: DataFrame) -> DataFrame:
 
 def assess(documents: DataFrame, model: TokenModel, explainer: Explainer) -> DataFrame:
     """``doc_id, id, doc_date, risk, reasons`` for every document."""
-    explained = explainer.explain(with_applicant(documents))
+    explained = explainer.explain(with_applicant(documents), ["doc_id", "id", "doc_date"])
     return explained.join(model.risk(documents), "doc_id").select(
         "doc_id", "id", "doc_date", "risk", "reasons"
     )

@@ -20,6 +20,7 @@ from riskweave.learning.token_classifier import train_token_model
 from riskweave.learning.token_vectors import learn_vectors
 from riskweave.operators.evaluation import dated_loans, separation
 from riskweave.operators.scoring import TokenModel, document_vectors
+from riskweave.operators.signatures import with_signature
 from riskweave.plans.common import cutoffs_of, events_of, model_of
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.scratch import materialize
@@ -69,9 +70,8 @@ def train_signature_scorecard(
     inputs: Inputs, target: Target, first_test_day: str = FIRST_TEST_DAY
 ) -> DataFrame:
     """Fit and save a scorecard on the signature's digits, and return it applied to every loan."""
-    loans = materialize(
-        with_scorecard_features(_split_loans(inputs, first_test_day), events_of(inputs, "id"))
-    )
+    signed = with_signature(_split_loans(inputs, first_test_day), "id", events_of(inputs, "id"))
+    loans = materialize(with_scorecard_features(signed))
     # People read a scorecard's coefficients, so it is fitted to the last digit that they might.
     model = LinearModel.fit(
         loans.where(_TRAINING), SCORECARD_FEATURES, COEFFICIENT_PENALTY, tolerance=1e-13

@@ -22,6 +22,10 @@ def _norms(inputs: Inputs) -> DataFrame:
     return dictionaries.token_norms(inputs["norm_lines"])
 
 
+def _weights(inputs: Inputs) -> DataFrame:
+    return tokens.token_weights(tokens.term_frequencies(inputs["token_documents"]), _norms(inputs))
+
+
 def _decoded(inputs: Inputs, wording: reasons.Wording) -> DataFrame:
     decoded = reasons.decode(_vocabulary(inputs), inputs["dictionary_lines"], wording)
     return decoded.select("token", "reason", "documents")
@@ -72,14 +76,12 @@ def attach_token_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens with their counts, norms, weights and ranks."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    return tokens.rank_tokens(tokens.token_weights(inputs["token_documents"], _norms(inputs)))
+    return tokens.rank_tokens(_weights(Inputs.in_folder(spark, data_dir)))
 
 
 def top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 tokens of each document from which its reasons are picked."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    return tokens.top_tokens(inputs["token_documents"], _norms(inputs))
+    return tokens.top_tokens(_weights(Inputs.in_folder(spark, data_dir)))
 
 
 def attach_token_labels(spark: SparkSession, data_dir: str) -> DataFrame:

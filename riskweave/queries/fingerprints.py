@@ -1,8 +1,11 @@
 """Queries on signatures, fingerprints, neighbourhoods and activity counts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.operators import activity, neighbourhoods, screening
+from riskweave.operators import neighbourhoods, screening
+from riskweave.operators.activity import applicant_activity, window_counts
 from riskweave.operators.applications import distinct_cutoffs
 from riskweave.operators.events import both_sides
 from riskweave.operators.neighbourhoods import OTHER_SIDE
@@ -16,8 +19,9 @@ from riskweave.plans import maintenance
 from riskweave.plans.common import applications_of, cutoffs_of, edges_of, events_of, top_links_of
 from riskweave.plans.features import (
     ROLL_UP_COLUMNS,
-    LinkGraph,
     build_neighbourhoods,
+    declared_events,
+    fingerprints_of,
     run_offline_features,
 )
 from riskweave.sources.inputs import Inputs
@@ -25,33 +29,40 @@ from riskweave.sources.scratch import materialize
 from riskweave.sources.tables import Target
 
 
-def _graph(inputs: Inputs) -> LinkGraph:
-    return LinkGraph.around(materialize(edges_of(inputs)), inputs)
+def _edges(inputs: Inputs) -> DataFrame:
+    return materialize(edges_of(inputs))
+
 
+def _fingerprints(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
+    return fingerprints_of(inputs, side, declared_events(inputs, edges, side))
 
-def _labelled_edges(inputs: Inputs, graph: LinkGraph, side: str) -> DataFrame:
-    fingerprints = graph.fingerprints(applications_of(inputs), side)
-    return neighbourhoods.edge_fingerprints(graph.edges, fingerprints, side)
+
+def _labelled_edges(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
+    return neighbourhoods.edge_fingerprints(edges, _fingerprints(inputs, edges, side), side)
 
 
 def _roll_up(inputs: Inputs, side: str) -> DataFrame:
-    graph = _graph(inputs)
-    neighbours = graph.fingerprints(applications_of(inputs), OTHER_SIDE[side])
-    return neighbourhoods.roll_up(graph.edges, neighbours, side).toDF(side, ROLL_UP_COLUMNS[side])
+    edges = _edges(inputs)
+    neighbours = _fingerprints(inputs, edges, OTHER_SIDE[side])
+    return neighbourhoods.roll_up(edges, neighbours, side).toDF(side, ROLL_UP_COLUMNS[side])
+
+
+def _at_each_cutoff(inputs: Inputs, side: str) -> DataFrame:
+    cutoffs = distinct_cutoffs(applications_of(inputs), side)
+    return with_fingerprint(with_signature(cutoffs, side, events_of(inputs, side)), side)
 
 
 def id_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every application, the identifiers that its ID used in the two years before."""
     inputs = Inputs.in_folder(spark, data_dir)
-    signed = with_fingerprint(applications_of(inputs), "id", events_of(inputs, "id"))
-    return signed.select("id", "apply_dt", "signature", "id_hash")
+    signed = with_signature(applications_of(inputs), "id", events_of(inputs, "id"))
+    return with_fingerprint(signed, "id").select("id", "apply_dt", "signature", "id_hash")
 
 
 def mobile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for the declared mobile, provided that it is in the link graph."""
     inputs = Inputs.in_folder(spark, data_dir)
-    graph = LinkGraph.around(edges_of(inputs), inputs)
-    signed = graph.fingerprints(applications_of(inputs), "mobile")
+    signed = _fingerprints(inputs, top_links_of(inputs), "mobile")
     return signed.select("mobile", "apply_dt", "signature", "mob_hash")
 
 
@@ -74,13 +85,8 @@ def identifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every applying ID and declared mobile, linked or not, at its cutoffs."""
     inputs = Inputs.in_folder(spark, data_dir)
-
-    def fingerprints(side: str) -> DataFrame:
-        cutoffs = distinct_cutoffs(applications_of(inputs), side)
-        signed = with_fingerprint(cutoffs, side, events_of(inputs, side))
-        return signed.toDF("entity", "cutoff", "signature", "fingerprint")
-
-    return both_sides(fingerprints)
+    columns = ("entity", "cutoff", "signature", "fingerprint")
+    return both_sides(lambda side: _at_each_cutoff(inputs, side).toDF(*columns))
 
 
 def linked_mobile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,20 +99,20 @@ def linked_mobile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def edges_with_id_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge with every fingerprint of its ID."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return _labelled_edges(inputs, _graph(inputs), "id")
+    return _labelled_edges(inputs, _edges(inputs), "id")
 
 
 def edges_with_mobile_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge with every fingerprint of its mobile, or null if nobody declared it."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return _labelled_edges(inputs, _graph(inputs), "mobile")
+    return _labelled_edges(inputs, _edges(inputs), "mobile")
 
 
 def edge_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge with the fingerprints of both its ends, as flat rows."""
     inputs = Inputs.in_folder(spark, data_dir)
-    graph = _graph(inputs)
-    labelled = both_sides(lambda side: _labelled_edges(inputs, graph, side))
+    edges = _edges(inputs)
+    labelled = both_sides(lambda side: _labelled_edges(inputs, edges, side))
     return labelled.select("id", "mobile", "side", "fingerprint")
 
 
@@ -123,7 +129,9 @@ def mobiles_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all fingerprints and both roll-ups, and return the fingerprints next to each vertex."""
     inputs = Inputs.in_folder(spark, data_dir)
-    saved = build_neighbourhoods(inputs, Target.scratch(spark), _graph(inputs))
+    edges = _edges(inputs)
+    events = partial(declared_events, inputs, edges)
+    saved = build_neighbourhoods(inputs, Target.scratch(spark), edges, events)
     return both_sides(lambda side: saved.roll_ups[side].toDF("entity", "fingerprints"))
 
 
@@ -134,10 +142,7 @@ def neighbourhood_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = materialize(top_links_of(inputs))
 
     def known_by_then(side: str) -> DataFrame:
-        other = OTHER_SIDE[side]
-        neighbours = with_fingerprint(
-            distinct_cutoffs(applications, other), other, events_of(inputs, other)
-        )
+        neighbours = _at_each_cutoff(inputs, OTHER_SIDE[side])
         cutoffs = distinct_cutoffs(applications, side)
         lists = neighbourhoods.roll_up_as_of(cutoffs, linked, neighbours, side)
         return lists.withColumnRenamed(side, "entity")
@@ -159,7 +164,8 @@ def repeat_application_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's events by type this month and in recent months, and their tenure."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return activity.window_counts(cutoffs_of(inputs), events_of(inputs, "id"))
+    cutoffs = cutoffs_of(inputs)
+    return window_counts(cutoffs, applicant_activity(cutoffs, events_of(inputs, "id")))
 
 
 def fingerprint_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from riskweave.operators.activity import window_counts
 from riskweave.operators.applications import normalize
+from riskweave.operators.debounce import debounce
 from riskweave.operators.links import link_edges, mentions, rank_links
 from riskweave.plans.common import cutoffs_of, events_of
 from riskweave.queries import fingerprints_sql
@@ -73,7 +74,8 @@ def test_ids_with_many_cutoffs_get_the_same_links(spark, lookback_days):
 
 
 def test_ids_with_many_cutoffs_get_the_same_activity(inputs, odd_dir):
-    counts = window_counts(cutoffs_of(inputs), events_of(inputs, "id"), range_join_cutoffs=1)
+    activity = debounce(events_of(inputs, "id"))
+    counts = window_counts(cutoffs_of(inputs), activity, range_join_cutoffs=1)
     assert_matches_sql(counts, fingerprints_sql.ACTIVITY_WINDOW_COUNTS, odd_dir)
 
 

@@ -5,7 +5,7 @@ import pytest
 from riskweave.operators import dictionaries
 from riskweave.operators.reasons import EXTENDED_WORDING, Explainer, Wording, decode
 from riskweave.operators.scoring import TokenModel, bad_vectors
-from riskweave.operators.tokens import rank_tokens, token_weights
+from riskweave.operators.tokens import rank_tokens, term_frequencies, token_weights
 from tests.support import assert_same_rows, frame
 
 FILES = {
@@ -100,7 +100,7 @@ def test_wording_can_be_replaced(spark, dictionary_lines):
 
 def test_ranking_by_norm_and_by_weight(spark):
     weights = token_weights(
-        documents(spark, "a a a a b c null ;  ID1 2024-01-01,x y"),
+        term_frequencies(documents(spark, "a a a a b c null ;  ID1 2024-01-01,x y")),
         norms(spark, {"a": 0.5, "b": 0.75}),
     )
     expected = [("a", 4, 0.5, 1.0, 2), ("b", 1, 0.75, 0.75, 1), ("c", 1, 0.0, 0.0, 3)]

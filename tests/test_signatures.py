@@ -30,7 +30,8 @@ def test_fingerprint_counts_only_debounced_earlier_events(spark):
     ]
     day = moment(NEW_YEAR)
     rows = frame(spark, [("A", day), ("A", day), ("A", None), ("B", day), (None, day)], CUTOFFS)
-    hashes = with_fingerprint(rows, "id", id_events(spark, A=history)).select("id_hash")
+    signed = with_signature(rows, "id", id_events(spark, A=history))
+    hashes = with_fingerprint(signed, "id").select("id_hash")
     assert_same_rows(hashes, [("A_2024-01-01 00:00:00_21100",)] * 2 + [("null",)] * 3)
 
 
