@@ -30,6 +30,8 @@ class KeyedTable:
     def create_once(self, make: Callable[[], DataFrame]) -> None:
         """Fill the table with what ``make`` returns, unless it has been filled before."""
         if not self._table.mark():
+            if self._staging.mark():
+                self._staging.set_mark("")
             buckets = shuffle_partitions(self._table.spark)
             self._table.replace(self._with_bucket(make(), buckets).repartition(BUCKET), BUCKET)
             self._table.set_mark(str(buckets))

@@ -7,6 +7,7 @@ clears the mark first, so a half-written table never has one.
 
 import logging
 import re
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 DEFAULT_PREFIX = "base_table"
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 _MARK_PROPERTY = "riskweave.mark"
 
 
@@ -106,7 +108,7 @@ class FolderTable(Table):
         return self.read(rows.schema)
 
     def append(self, rows):
-        rows.write.parquet(self.name, mode="append")
+        rows.write.option(_WRITE_ATTEMPT, _fresh_attempt()).parquet(self.name, mode="append")
 
     def replace_partitions(self, rows, partition_by):
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -139,13 +141,22 @@ class CatalogTable(Table):
     def replace(self, rows, partition_by=None):
         while self._is_view():
             self._sql("DROP VIEW IDENTIFIER(:name)")
-        rows.write.saveAsTable(
-            self.name, "parquet", "overwrite", partition_by, **self._location_option()
-        )
+        # Declared before it is filled: the files of a killed write must belong to a table, or
+        # they would block the name.
+        columns = rows.schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({_plain(partition_by)})" if partition_by else ""
+        place = "LOCATION :location" if self.location else ""
+        self._sql("DROP TABLE IF EXISTS IDENTIFIER(:name)")
+        self._sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} {place}")
+        self.append(rows)
         return self.read(rows.schema)
 
     def append(self, rows):
-        rows.select(*self.read().columns).write.insertInto(self.name)
+        options = f"'{_WRITE_ATTEMPT}' = '{_fresh_attempt()}'"
+        self._sql(
+            f"INSERT INTO IDENTIFIER(:name) WITH ({options}) BY NAME SELECT * FROM {{rows}}",
+            rows=rows,
+        )
 
     def replace_partitions(self, rows, partition_by):
         with setting(self.spark, _OVERWRITE_MODE, "dynamic"):
@@ -183,11 +194,9 @@ class CatalogTable(Table):
             return False
         return catalog.getTable(self.name).tableType in ("VIEW", "TEMPORARY")
 
-    def _location_option(self) -> dict[str, str]:
-        return {"path": self.location} if self.location else {}
-
-    def _sql(self, statement: str) -> DataFrame:
-        return self.spark.sql(statement, args={"name": self.name})
+    def _sql(self, statement: str, **relations: DataFrame) -> DataFrame:
+        arguments = {"name": self.name, "location": self.location or ""}
+        return self.spark.sql(statement, arguments, **relations)
 
 
 def open_table(spark: SparkSession, name: str) -> Table:
@@ -251,6 +260,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def _fresh_attempt() -> int:
+    """A work folder of an append's own. In the usual one it would adopt a killed append's files."""
+    return 1 + secrets.randbelow(2**31 - 1)
+
+
 def _declared_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     rows = rows.select(*schema.names)
     zoned = (name for name, kind in rows.dtypes if kind == "timestamp")

@@ -14,9 +14,13 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # Inputs are tiny, so the optimising compiler would cost more than it saves.
+            "spark.driver.memory": "4g",
+            # Inputs are tiny, so many tasks, checksum files, large memory pages and the optimising
+            # compiler would all cost more than they save.
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -4,6 +4,7 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
 from riskweave.plans.features import publish_dates
 from riskweave.plans.scoring import export_norms
@@ -80,6 +81,27 @@ def test_replacing_a_table_clears_its_mark_and_changes_its_version(spark, target
     assert table.mark() == "" and table.version() != version
 
 
+def test_append_ignores_what_a_killed_append_left_behind(spark, target):
+    table = target.table("rows")
+    (uri,) = table.replace(spark.range(1, numPartitions=1)).inputFiles()
+    written = Path(urlparse(uri).path)
+    # A task that had committed when its job was killed leaves its file here.
+    leftovers = written.parent / "_temporary" / "0" / "task_2024_0001_m_000000"
+    leftovers.mkdir(parents=True)
+    (leftovers / "part-killed.parquet").write_bytes(written.read_bytes())
+    table.append(spark.range(5, 6))
+    assert_same_rows(table.read(), [(0,), (5,)])
+
+
+def test_table_can_be_replaced_after_a_killed_write(spark, catalog_target):
+    table = catalog_target.table("rows")
+    with pytest.raises(PySparkException, match="killed"):
+        table.replace(spark.range(1).where("assert_true(id > 0, 'killed') IS NULL"))
+    warehouse = Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path)
+    (warehouse / table.name.split(".")[-1] / "_temporary" / "0").mkdir(parents=True, exist_ok=True)
+    assert_same_rows(table.replace(spark.range(1)), [(0,)])
+
+
 def test_a_views_version_follows_its_rows(spark):
     versions = []
     for size in (2, 2, 3):
