@@ -7,6 +7,9 @@ from riskweave.graph.contagion import shared_edges
 from riskweave.operators.skew import split_join
 from riskweave.sources.scratch import materialize
 
+# An ID that shares more numbers than this, such as an agent, must divide its vote among them.
+FULL_VOTE_NUMBERS = 20
+
 
 def _winners(ballots: DataFrame, voter: str, weight: str) -> DataFrame:
     """Per voter, the ``label`` with the most ``votes``; ties go to the smaller label."""
@@ -23,22 +26,24 @@ def communities(edges: DataFrame, sweeps: int = 5, min_tie: float = 0.2) -> Data
 
     In a sweep, each mobile takes the label that its IDs support most, and then each ID takes the
     label that its mobiles support most. Updating one side at a time keeps labels from
-    oscillating. Support falls with the square root of the supporter's number of ties, and an ID
-    needs ``min_tie`` to join anyone. So a placeholder alone binds nobody, which is what breaks up
-    the giant component, while a ring that shares several numbers holds against a single bridge.
+    oscillating. A mobile with n IDs gives a support of 1 / √(n − 1), and an ID needs ``min_tie``
+    to join anyone. So a placeholder alone binds nobody, which is what breaks up the giant
+    component, while a ring that shares several numbers holds against a single bridge.
     """
     shared = shared_edges(edges)
     numbers = shared.groupBy("id").agg(F.count("*").alias("numbers"))
     ties = materialize(split_join(shared, numbers, ["id"]))
-    labels = ties.selectExpr("id", "id AS label").distinct()
+    labels = ties.selectExpr("id", "id AS label", "1D AS votes").distinct()
+    # An ID speaks with the support that its own label has, so loose members follow firm ones.
+    vote = f"votes / IF(numbers > {FULL_VOTE_NUMBERS}, numbers, 1)"
     for _ in range(sweeps):
-        mobile_labels = _winners(split_join(ties, labels, ["id"]), "mobile", "1 / sqrt(numbers)")
+        mobile_labels = _winners(split_join(ties, labels, ["id"]), "mobile", vote)
         ballots = split_join(ties, mobile_labels.drop("votes"), ["mobile"])
         label = F.when(F.col("votes") >= min_tie, F.col("label")).otherwise(F.col("id"))
         chosen = _winners(ballots, "id", "1 / sqrt(holders - 1)")
-        labels = materialize(chosen.select("id", label.alias("label")))
+        labels = materialize(chosen.select("id", label.alias("label"), "votes"))
 
-    members = edges.select("id").distinct().join(labels, "id", "left")
+    members = edges.select("id").distinct().join(labels.drop("votes"), "id", "left")
     members = members.withColumn("label", F.coalesce("label", "id"))
     sizes = members.groupBy("label").agg(F.min("id").alias("community"), F.count("*").alias("ids"))
     return split_join(members, sizes, ["label"]).drop("label")

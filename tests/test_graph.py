@@ -13,6 +13,9 @@ from tests.support import NEW_YEAR, assert_same_rows, event, frame, id_events
 
 SEEDS = {"i3", "i17", "i40", "chain0", "alone", "stranger"}
 
+# Three members and two phones, of which only the middle member has both.
+FAMILY = ("ax", "bx", "by", "cy")
+
 
 def ring(name: str, ids: int, mobiles: int) -> set[tuple[str, str]]:
     return {(f"{name}{i}", f"{name}-phone{m}") for i in range(ids) for m in range(mobiles)}
@@ -137,3 +140,12 @@ def test_communities_are_rings_rather_than_the_hub(spark):
     expected = [(f"{name}{i}", f"{name}0", n) for name, n in sizes.items() for i in range(n)]
     loners = ["alone", *(f"passer{n}" for n in range(40))]
     assert_same_rows(found, expected + [(key, key, 1) for key in loners])
+
+
+def test_an_agent_does_not_merge_the_families_it_serves(spark):
+    families = [f"f{n:02}" for n in range(30)]
+    edges = {(f"{f}{member}", f"{f}-{phone}") for f in families for member, phone in FAMILY}
+    edges |= {("agent", f"{family}-x") for family in families}
+    found = {row.id: row.community for row in communities(edge_frame(spark, edges)).collect()}
+    assert all(found[f"{f}a"] == found[f"{f}b"] == found[f"{f}c"] for f in families)
+    assert len(set(found.values())) == len(families)
