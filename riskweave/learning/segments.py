@@ -10,8 +10,8 @@ from riskweave.sources.scratch import materialize
 
 SEGMENTS = 8
 
-# The first way of seeding is the better one, but can end up short of centres on few vectors.
-_SEEDINGS = ("k-means||", *["random"] * 8)
+# A run can leave a centre without members; it is then repeated with another seed.
+ATTEMPTS = 8
 
 
 def assign_segments(vectors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -23,9 +23,15 @@ def assign_segments(vectors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return vectors.withColumn("segment", F.lit(0))
     features = array_to_vector("vector")
     k = min(segments, count)
-    for seed, seeding in enumerate(_SEEDINGS):
+    for seed in range(ATTEMPTS):
+        # Random distinct points always make k centres; the default seeding can fall short and fail.
         model = KMeans(
-            k=k, weightCol="count", predictionCol="segment", initMode=seeding, seed=seed, maxIter=30
+            k=k,
+            weightCol="count",
+            predictionCol="segment",
+            initMode="random",
+            seed=seed,
+            maxIter=30,
         ).fit(points.withColumn("features", features))
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
