@@ -31,8 +31,8 @@ def _first_neighbours(ties: DataFrame) -> DataFrame:
     return _follow(step, "root", step)
 
 
-def _merges(tied: DataFrame) -> DataFrame:
-    """``vertex, root`` for every tied vertex, such that connected vertices share a root."""
+def connected_roots(tied: DataFrame) -> DataFrame:
+    """``vertex, root`` for every vertex of the ``a, b`` ties; connected vertices share a root."""
     passes = []
     while True:
         ties = materialize(
@@ -65,7 +65,8 @@ def components(holdings: DataFrame, item: Sequence[str]) -> DataFrame:
         .groupBy("id")
         .agg(F.sum("items").alias("items"))
     )
-    members = materialize(_follow(ids.withColumn("root", F.col("id")), "root", _merges(tied)))
+    roots = connected_roots(tied)
+    members = materialize(_follow(ids.withColumn("root", F.col("id")), "root", roots))
     totals = members.groupBy("root").agg(
         F.min("id").alias("component"), F.count("*").alias("ids"), F.sum("items").alias("items")
     )
