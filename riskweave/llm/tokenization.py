@@ -1,6 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import codecs
+import json
 import os
 import string
 from collections.abc import Container, Iterator
@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
@@ -20,7 +21,6 @@ from riskweave.llm.corpus import Columns, doc_id, map_partitions, whole_text
 TOKENIZE_BYTES = 1 << 24
 
 _TEXTS_PER_CALL = 2048
-_WORDS_PER_TEXT = 64
 _STOPS = b" .,;:!?\n"
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
@@ -54,37 +54,50 @@ def _sure_cuts(data: bytes) -> np.ndarray:
     return cut
 
 
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if this is plain byte-level BPE with ids in the order of merges."""
+    described = json.loads(definition)
+    model, splitter = described["model"], described["pre_tokenizer"] or {}
+    if (
+        described["normalizer"]
+        or (model.get("type", "BPE"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(model.get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        or any(
+            added["lstrip"] or added["rstrip"] or set(_STOPS) & set(added["content"].encode())
+            for added in described["added_tokens"]
+        )
+    ):
+        return None
+    # In the vocabulary, printable bytes stand for themselves and the others follow in order.
+    alphabet = sorted(ByteLevel.alphabet())
+    in_order = sorted(range(256), key=lambda byte: chr(byte) not in alphabet)
+    to_bytes = dict(zip(map(ord, alphabet), in_order))
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    tokens = alphabet + merged
+    if [model["vocab"].get(token) for token in tokens] != list(range(len(tokens))):
+        return None
+    return {token.translate(to_bytes).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+
+
 class Encoder:
-    """A tokenizer's own ids, found faster for byte-level BPE.
+    """A tokenizer's own ids, found faster if it has ``merge_ranks``.
 
     Such a tokenizer never merges across words, so each distinct word of a batch is encoded only
-    once, and words of Latin letters go straight to the merges without being split again.
+    once. Words of Latin letters need no more splitting and go straight to a quicker merge loop.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         self._whole = Tokenizer.from_str(definition)
         self._whole.no_truncation()
         self._whole.no_padding()
-        self._merges = Tokenizer(self._whole.model)
-        self._merges.pre_tokenizer = WhitespaceSplit()
-        vocabulary = self._whole.get_vocab()
-        self._widths = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
-
-        # In the vocabulary, printable bytes stand for themselves and the others follow in order.
-        alphabet = sorted(ByteLevel.alphabet())
-        moved = [byte for byte in range(256) if chr(byte) not in alphabet]
-        symbols = dict(zip(moved, alphabet[-len(moved) :])) | {0: " "}
-        self._symbols = "".join(symbols.get(byte, chr(byte)) for byte in range(256))
-
-        splitter, added = self._whole.pre_tokenizer, self._whole.get_added_tokens_decoder().values()
-        self._by_word = (
-            self._whole.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and vocabulary.keys() >= set(alphabet)
-            and not any(t.lstrip or t.rstrip or set(_STOPS) & set(t.content.encode()) for t in added)
-        )
+        self._by_word = ranks is not None
+        if self._by_word:
+            self._widths = np.array([len(token) for token in ranks])
+            self._merges = tiktoken.Encoding(
+                "words", pat_str="[^\\n]+", mergeable_ranks=ranks, special_tokens={}
+            )
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each text, without special tokens around them."""
@@ -103,12 +116,8 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         latin = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
         others = _encode(self._whole, words.filter(~latin).to_pylist())
-        plain = words.filter(latin).cast(pa.large_binary())
-        lines = [
-            codecs.charmap_decode(b"\0".join(some), "strict", self._symbols)[0]
-            for some in batched(plain.to_pylist(), _WORDS_PER_TEXT)
-        ]
-        ids = _encode(self._merges, lines).values
+        plain = words.filter(latin)
+        ids = self._merges.encode_to_numpy("\n".join(plain.to_pylist()))
         word_ends = offsets_of(pc.binary_length(plain).to_numpy())
         merged = Lists(ids, np.searchsorted(offsets_of(self._widths[ids]), word_ends))
         places = np.where(latin, np.cumsum(latin), len(plain) + np.cumsum(~latin)) - 1
@@ -126,11 +135,12 @@ def token_pieces(
     null or repeated ``doc_id`` each get their own pieces, and no rows give no rows.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
+    ranks = merge_ranks(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(definition)
+        encoder = Encoder(definition, ranks)
         for batch in batches:
             tokens = encoder.encode(batch["text"])
             ids = np.insert(tokens.values, tokens.offsets[1:], end_id)
