@@ -51,8 +51,11 @@ def _winnow(batch: pa.RecordBatch, min_lines: int, min_words: int) -> Columns:
     data, starts = joined_bytes(texts, b"\n")
     words = np.diff(Words.of(texts).offsets)
     filled = words > 0
-    numbers = ranges(0, counts)[filled]
     lines = Lists.of_sizes(hash_slices(data, starts[:-1], starts[1:] - 1), counts).where(filled)
+    places, bounds = np.flatnonzero(filled), offsets_of(counts)
+    numbers = places - bounds[lines.rows]
+    next_filled = np.minimum(np.append(places[1:], len(filled)), bounds[lines.rows + 1])
+    through_blanks = numbers + next_filled - places - 1
 
     first, last = _windows(lines, words[filled], min_lines, min_words)
     picked, runs = first, lines.values[first]
@@ -62,7 +65,7 @@ def _winnow(batch: pa.RecordBatch, min_lines: int, min_words: int) -> Columns:
         runs = np.where(first + step <= last, mix(runs) + lines.values[line], runs)
 
     extensions = pa.StructArray.from_arrays(
-        [runs, numbers[first], numbers[last]], ["run", "first_line", "last_line"]
+        [runs, numbers[first], through_blanks[last]], ["run", "first_line", "last_line"]
     )
     positions, pickers = np.unique(picked, return_counts=True)
     grouped = Lists.of_sizes(extensions.take(np.argsort(picked)), pickers)
@@ -117,7 +120,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     A run counts if it has ``min_lines`` lines or ``min_words`` words. A line is removed exactly
     if it lies in such a run that also starts earlier, in a smaller ``doc_id`` or higher up in the
     same text. Lines are compared without their outer white space, by 64-bit hashes. Blank lines
-    are skipped in comparing, and go with a run that surrounds them.
+    are skipped in comparing, and go with the line that they follow.
 
     Null and empty texts, and rows without a ``doc_id``, stay as they are. Repeated rows are one
     document and get the same result; different texts under one id are ordered by their hashes.
