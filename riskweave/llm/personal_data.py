@@ -2,8 +2,8 @@
 
 Patterns propose candidate spans. Regex, gazetteer and context labelers vote on each one, or
 abstain. Expectation-maximisation estimates from their agreement how reliable each labeler is, and
-the resulting soft labels train a logistic classifier that also sees the span's shape (Ratner et
-al., "Data programming", 2016).
+the resulting soft labels train a logistic classifier of the span's shape, which speaks where the
+labelers are silent or divided (Ratner et al., "Data programming", 2016).
 
 Votes and shapes are discrete, so the whole corpus reduces to counts of a bounded number of
 combinations, and only those are collected. Spans never leave their document's row.
@@ -263,14 +263,17 @@ class SpanModel:
 
     @classmethod
     def fit(cls, evidence: np.ndarray, counts: np.ndarray) -> "SpanModel":
-        """Fit both models to the distinct rows of ``evidence``, which occur ``counts`` times."""
-        votes = evidence[:, : len(LABELERS)]
+        """Fit both models to the distinct rows of ``evidence``, which occur ``counts`` times.
+
+        The shapes are fitted without the votes, which would explain their own labels perfectly.
+        The final classifier adds the votes' log odds to those of the shapes.
+        """
+        votes, shapes = np.hsplit(evidence, [len(LABELERS)])
         accuracies = _estimated_accuracies(votes, counts)
         trust = np.log(accuracies / (1 - accuracies))
-        features = np.column_stack([evidence, np.ones(len(evidence))])
-        prior = np.pad(trust, (0, features.shape[1] - len(trust)))
-        *weights, bias = _logistic_fit(features, _sigmoid(votes @ trust), counts, prior)
-        return cls(accuracies, np.array(weights), float(bias))
+        features = np.column_stack([shapes, np.ones(len(shapes))])
+        *weights, bias = _logistic_fit(features, _sigmoid(votes @ trust), counts)
+        return cls(accuracies, np.concatenate([trust, weights]), float(bias))
 
     def probability(self, evidence: Column) -> Column:
         """The chance that a candidate with this evidence is personal data."""
@@ -295,15 +298,13 @@ def _estimated_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         accuracies = updated
 
 
-def _logistic_fit(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray
-) -> np.ndarray:
-    """Newton's method on the expected log loss, with a unit Gaussian prior around ``prior``."""
-    weights = prior
+def _logistic_fit(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Newton's method on the expected log loss, with a unit Gaussian prior on the weights."""
+    weights, prior = np.zeros(features.shape[1]), np.eye(features.shape[1])
     while True:
         chances = _sigmoid(features @ weights)
-        gradient = (counts * (chances - targets)) @ features + weights - prior
-        curvature = features.T * (counts * chances * (1 - chances)) @ features + np.eye(len(prior))
+        gradient = (counts * (chances - targets)) @ features + weights
+        curvature = features.T * (counts * chances * (1 - chances)) @ features + prior
         step = np.linalg.solve(curvature, gradient)
         weights = weights - step / max(1, np.abs(step).max())
         if np.abs(step).max() < _TOLERANCE:
