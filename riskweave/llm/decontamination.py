@@ -33,7 +33,8 @@ _SLOTS_PER_MINIMUM = 32
 _MAX_SLOTS = 1 << 24
 
 
-def _shingles(texts: pa.Array, width: int) -> Lists:
+def plain_shingles(texts: pa.Array, width: int) -> Lists:
+    """Each text's shingles in order, ignoring case and ASCII punctuation."""
     return shingles(Words.of(pc.utf8_lower(texts), ALPHANUMERIC).hashes(), width)
 
 
@@ -127,7 +128,7 @@ def _matches(
     shingled = materialize(
         map_batches(
             items.select(F.col("item_id").cast("long"), whole_text()).distinct(),
-            lambda batch: (batch["item_id"], _shingles(batch["text"], width).to_arrow()),
+            lambda batch: (batch["item_id"], plain_shingles(batch["text"], width).to_arrow()),
             "item_id long, shingles array<long>",
         ).where("size(shingles) > 0")
     )
@@ -140,7 +141,7 @@ def _matches(
         item_ids, sizes = shard["item_id"].combine_chunks(), index.sets.sizes
 
         def search(batch: pa.RecordBatch) -> Columns:
-            found = list(index.contained(_shingles(batch["text"], width)))
+            found = list(index.contained(plain_shingles(batch["text"], width)))
             rows, hits, shared = np.array(found, np.int64).reshape(-1, 3).T
             keys = batch.select(["doc_id", "version"]).take(rows)
             return *keys.columns, item_ids.take(hits), shared / sizes[hits]

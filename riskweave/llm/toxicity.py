@@ -73,21 +73,23 @@ def _terms(texts: pa.Array) -> tuple[Lists, Lists]:
     return words.hashes(), Lists(~words.hashes(STEM_BYTES).values, words.offsets)
 
 
-def _style_rates(texts: pa.Array) -> list[np.ndarray]:
+def _style_rates(texts: pa.Array) -> dict[str, np.ndarray]:
     """Per byte: capitals, ``!`` and ``?``, other punctuation, masked and stretched letters."""
     data, starts = joined_bytes(texts, b" ")
     codes = np.frombuffer(data, np.uint8)
     kinds = np.frombuffer(data.translate(_byte_classes()), np.uint8)
     letter, inner = (kinds == _UPPER) | (kinds == _LOWER), kinds[1:-1]
-    marks = [
-        inner == _UPPER,
-        inner == _SHOUT,
-        inner == _PUNCTUATION,
-        letter[:-2] & (inner == _MASK) & letter[2:],
-        letter[1:-1] & (codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:]),
-    ]
-    found = [np.diff(np.searchsorted(np.flatnonzero(mark), starts - 1)) for mark in marks]
-    return [count / np.diff(starts) for count in found]
+    marks = {
+        "capitals": inner == _UPPER,
+        "shouts": inner == _SHOUT,
+        "punctuation": inner == _PUNCTUATION,
+        "masked": letter[:-2] & (inner == _MASK) & letter[2:],
+        "stretched": letter[1:-1] & (codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:]),
+    }
+    return {
+        name: np.diff(np.searchsorted(np.flatnonzero(mark), starts - 1)) / np.diff(starts)
+        for name, mark in marks.items()
+    }
 
 
 class Lexicon(NamedTuple):
@@ -99,32 +101,39 @@ class Lexicon(NamedTuple):
     terms: pd.Index
     weights: np.ndarray
 
-    def features(self, texts: pa.Array, folds: np.ndarray) -> pa.ListArray:
-        """The feature vector of each text."""
+    def features(self, texts: pa.Array, folds: np.ndarray) -> dict[str, np.ndarray]:
+        """By name, each feature's value for every text."""
         words, stems = _terms(texts)
         rows, lengths = words.rows, np.maximum(words.sizes, 1)
-        insults, pronouns = (
-            np.isin(words.values, _terms(pa.array([listed]))[0].values)
-            for listed in (INSULTS, SECOND_PERSON)
-        )
-        counted, offensive, strongest = [insults, pronouns], insults.copy(), []
-        for terms in (words, stems):
+        counted = {
+            name: np.isin(words.values, _terms(pa.array([listed]))[0].values)
+            for name, listed in (("insults", INSULTS), ("pronouns", SECOND_PERSON))
+        }
+        found, offensive = _style_rates(texts) | {"length": lengths}, counted["insults"].copy()
+        for name, terms in (("words", words), ("stems", stems)):
             entries = self.terms.get_indexer(terms.values)
             hits = np.flatnonzero(entries >= 0)
             weights = self.weights[folds[rows[hits]], entries[hits]]
-            counted += [hits[weights >= tier] for tier in TIERS]
+            counted |= {f"{name}_from_{tier}": hits[weights >= tier] for tier in TIERS}
             offensive[hits[weights >= 0.5]] = True
-            found = Lists(weights, np.searchsorted(hits, words.offsets))
-            strongest += [found.reduce(weights, np.maximum), found.reduce(weights**4)]
+            listed = Lists(weights, np.searchsorted(hits, words.offsets))
+            found[f"surest_of_{name}"] = listed.reduce(weights, np.maximum)
+            found[f"weight_of_{name}"] = listed.reduce(weights**4)
 
+        # The gap between texts keeps one text's pronoun from reaching into the next.
         places = np.arange(len(rows)) + rows * NEARBY_WORDS
-        addressed, hostile = places[pronouns], np.flatnonzero(offensive)
+        addressed, hostile = places[counted["pronouns"]], np.flatnonzero(offensive)
         reach = np.searchsorted(addressed, places[hostile] + [[-NEARBY_WORDS], [NEARBY_WORDS + 1]])
-        counted.append(hostile[reach[1] > reach[0]])
+        counted["aimed"] = hostile[reach[1] > reach[0]]
+
+        for name, chosen in counted.items():
+            found[name] = np.bincount(rows[chosen], minlength=len(texts))
+            found[f"density_of_{name}"] = found[name] / lengths
+        return found
 
-        counts = [np.bincount(rows[chosen], minlength=len(texts)) for chosen in counted]
-        densities = [count / lengths for count in counts]
-        matrix = np.column_stack([*counts, *densities, *strongest, *_style_rates(texts), lengths])
+    def vectors(self, texts: pa.Array, folds: np.ndarray) -> pa.ListArray:
+        """The ``features`` as one list per text."""
+        matrix = np.column_stack(list(self.features(texts, folds).values()))
         return Lists.of_sizes(matrix.ravel(), np.full(len(texts), matrix.shape[1])).to_arrow()
 
 
@@ -234,7 +243,7 @@ def train_toxicity_model(
     lexicon = _learn_lexicon(_with_texts(docs, examples), round(rate, 12))
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        return *batch.columns[:-1], lexicon.features(batch["text"], batch["fold"].to_numpy())
+        return *batch.columns[:-1], lexicon.vectors(batch["text"], batch["fold"].to_numpy())
 
     sample = examples.orderBy(F.xxhash64("doc_id", "version")).limit(max_examples)
     described = materialize(
@@ -269,7 +278,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     lexicon = model.lexicon
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], lexicon.features(batch["text"], np.full(len(batch), FOLDS))
+        return batch["doc_id"], lexicon.vectors(batch["text"], np.full(len(batch), FOLDS))
 
     described = map_batches(
         docs.select(doc_id(), whole_text()), describe, "doc_id long, features array<double>"
