@@ -95,8 +95,8 @@ class Lists(NamedTuple):
 
     def to_binary(self) -> pa.Array:
         """The rows as a binary column, which Spark moves without looking at each value."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
+        buffers = map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, [None, *buffers])
 
 
 class Words(NamedTuple):

@@ -41,7 +41,7 @@ _SCORE_BYTES = 1 << 23
 
 
 class Lanes(NamedTuple):
-    """Sequences laid side by side, longest first, so that a time step is one slice of ``places``."""
+    """Sequences side by side, longest first, so that a time step is one slice of ``places``."""
 
     places: np.ndarray
     steps: list[slice]

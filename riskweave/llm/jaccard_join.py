@@ -238,7 +238,8 @@ def _tiles(postings: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
 def _overlaps(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many values each of the ``left`` rows shares with each other of the ``right`` rows."""
     order = np.argsort(sets.values)
-    holders = np.diff(np.flatnonzero(np.diff(sets.values[order])), prepend=-1, append=len(order) - 1)
+    changes = np.flatnonzero(np.diff(sets.values[order]))
+    holders = np.diff(changes, prepend=-1, append=len(order) - 1)
     rows, holders = sets.rows[order][np.repeat(holders > 1, holders)], holders[holders > 1]
     columns = np.repeat(np.arange(len(holders)), holders)
     shared = np.zeros((len(left), len(right)), np.int64)
@@ -276,7 +277,8 @@ def _verified(tiles: DataFrame, threshold: Fraction) -> DataFrame:
         union = sizes[seekers, None] + sizes[members] - shared
         linked = (shared * below >= union * above) & (seekers[:, None] < members)
         if linked.any():
-            blocks = Lists.from_arrow(pa.chunked_array(tile["sought"].chunks + tile["blocks"].chunks))
+            both_roles = pa.chunked_array(tile["sought"].chunks + tile["blocks"].chunks)
+            blocks = Lists.from_arrow(both_roles)
             earlier = blocks.where(blocks.values < block)
             linked &= _overlaps(earlier, seekers, members + len(tile)) == 0
 

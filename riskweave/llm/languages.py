@@ -86,8 +86,8 @@ def _grams(texts: pa.Array) -> tuple[Lists, np.ndarray]:
     before, own, after = data[:-3], data[1:-2], data[2:-1]
     beyond = np.where(after == SPACE, after, data[3:])
     grams = np.stack([before, own, after, beyond], axis=1).view("<u4").ravel()[own != SPACE]
-    buckets = grams * np.uint32(0x9E3779B1) >> 32 - BUCKET_BITS
-    return Lists.of_sizes(buckets.astype(np.intp), words.ends - words.starts), np.diff(words.offsets)
+    buckets = (grams * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS)).astype(np.intp)
+    return Lists.of_sizes(buckets, words.ends - words.starts), np.diff(words.offsets)
 
 
 def _fit_mixtures(evidence: _Evidence, allowed: np.ndarray) -> np.ndarray:

@@ -33,8 +33,8 @@ _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 _TOLERANCE = 1e-6
 
 # Common given names and surnames in English, German, French and Spanish.
-_NAMES = """Anna Carlos Carmen David Elizabeth Emma Hans James Jane Jean Jennifer John José Juan Julia
-    Laura Linda Maria Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas William
+_NAMES = """Anna Carlos Carmen David Elizabeth Emma Hans James Jane Jean Jennifer John José Juan
+    Julia Laura Linda Maria Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas William
     Brown Dubois Fischer García Johnson Jones López Martin Miller Müller Schmidt Smith Williams"""
 # Capitalised words that lead up to a name, and those that mark a place or an organisation.
 _LEAD_INS = "Ask Call Contact Dear Dr From Hello Hi Miss Mr Mrs Ms Prof The To"

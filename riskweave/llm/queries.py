@@ -41,7 +41,7 @@ def _span_summary(found: DataFrame, base: Column, kinds: list[str]) -> DataFrame
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, how many, and the fullest one's share."""
+    """For each document, whether it holds benchmark items, how many, and how fully."""
     docs = table(spark, sf_dir, "documents")
     return contamination_report(docs, find_leaks(docs, table(spark, sf_dir, "benchmark")))
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.arrays import Lists, Words, hash_slices, joined_bytes, mix, offsets_of, ranges
+from riskweave.llm.arrays import Lists, Words, hash_slices, joined_bytes, mix, offsets_of
 from riskweave.llm.corpus import (
     Columns,
     bound,

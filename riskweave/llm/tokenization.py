@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskweave.llm.arrays import SPACE, Lists, offsets_of, ranges
 from riskweave.llm.corpus import Columns, doc_id, map_partitions, whole_text
@@ -55,7 +55,7 @@ def _sure_cuts(data: bytes) -> np.ndarray:
 
 
 def merge_ranks(definition: str) -> dict[bytes, int] | None:
-    """Each token's bytes and id, if this is plain byte-level BPE with ids in the order of merges."""
+    """Each token's bytes and id, if this is plain byte-level BPE with ids in merge order."""
     described = json.loads(definition)
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     if (

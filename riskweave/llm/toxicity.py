@@ -180,7 +180,7 @@ def _with_texts(docs: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def _sureness(toxic: Column, clean: Column, rate: float) -> Column:
-    """Wilson's lower bound, at two deviations, on the toxic share; rescaled to start at ``rate``."""
+    """Wilson's lower bound, at two deviations, on the toxic share; 0 stands for ``rate``."""
     total = toxic + clean
     spread = F.sqrt(F.coalesce(F.try_divide(toxic * clean, total), F.lit(0)) + 1)
     return ((toxic + 2 - 2 * spread) / (total + 4) - rate) / (1 - rate)

@@ -48,7 +48,8 @@ def containments(text, items):
 def test_leaks_match_brute_force_with_the_items_in_shards(spark):
     docs, items = planted()
     expected = {(n, *found) for n, text in docs for found in containments(text, items).items()}
-    leaks = find_leaks(documents(spark, docs), frame(spark, items, ITEM_COLUMNS), shard_shingles=300)
+    benchmark = frame(spark, items, ITEM_COLUMNS)
+    leaks = find_leaks(documents(spark, docs), benchmark, shard_shingles=300)
     assert_same_rows(leaks, expected)
     assert (9004, 12, 1.0) in expected and any(share < 1 for *_, share in expected)
 

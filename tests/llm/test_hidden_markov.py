@@ -42,7 +42,8 @@ def test_forward_recursion_sums_over_all_paths():
 def test_probabilities_of_all_sequences_add_up_to_one():
     chain, unigram = random_chain()
     every = np.array(list(product(range(4), repeat=4)))
-    assert 10 ** chain.log10_lifts(as_lists(every)) @ unigram[every].prod(axis=1) == pytest.approx(1)
+    lifts = 10 ** chain.log10_lifts(as_lists(every))
+    assert lifts @ unigram[every].prod(axis=1) == pytest.approx(1)
 
 
 def test_expected_counts_weigh_all_paths():
@@ -73,8 +74,8 @@ def test_counts_are_exact_and_the_states_beat_them_on_held_out_texts(spark):
     for number, text in docs:
         seen = [counts[token] for token in [*words_of(text), None]]
         base_score = sum(math.log10((count + 0.1) / mass) for count in seen)
-        expected.append((number, len(seen), np.count_nonzero(seen), base_score))
-    assert_same_rows([row[:4] for row in found], [(*row[:2], int(row[2]), row[3]) for row in expected])
+        expected.append((number, len(seen), sum(map(bool, seen)), base_score))
+    assert_same_rows([row[:4] for row in found], expected)
     assert len(model.vocabulary.tokens) <= 400 < model.vocabulary.distinct == len(counts)
 
     gains = {row.doc_id: (row.score - row.base_score) / row.n_tokens for row in found}

@@ -56,7 +56,8 @@ def test_patterns_carry_a_tight_plan_of_bounded_size(scale):
 def test_documents_come_back_whole_from_their_sequences(spark):
     rng, tokenizer = random.Random(1), Tokenizer.from_file(default_tokenizer_file())
     texts = [prose(rng, rng.randrange(40)) for _ in range(150)] + [prose(rng, 9_000)]
-    docs = [*enumerate(texts + [" a" * size for size in (62, 63, 64, 127)] + ["tie"] * 90), *ODD_ROWS]
+    texts += [" a" * size for size in (62, 63, 64, 127)] + ["tie"] * 90
+    docs = [*enumerate(texts), *ODD_ROWS]
     packed = materialize(pack(token_pieces(documents(spark, docs), capacity=64), 64))
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, "<u4").tolist()

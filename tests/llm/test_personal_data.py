@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, physical_plan, written_plans
 
 PIECES = [
     *["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0142", "10.0.0.255", "1.2.3.256"],
-    *["a@b.c", "_", "@", ".", ".", "-", " ", " ", "+", "(", "0", "25", "0007", "x", "😀", "\x01", "٣"],
+    *["a@b.c", "25", "0007", *"_@..-  +(0x😀\x01٣"],
 ]
 
 

@@ -35,7 +35,11 @@ def digest(text):
 
 def test_span_summaries(spark, tmp_path):
     # The credentials and contact details are made up.
-    texts = {1: f"é {'0f' * 12} token=abcdef eyJx.eyJy.z", 2: "1.2.3.4 a@b.cd Dr Anna Smith", 3: None}
+    texts = {
+        1: f"é {'0f' * 12} token=abcdef eyJx.eyJy.z",
+        2: "1.2.3.4 a@b.cd Dr Anna Smith",
+        3: None,
+    }
     folder, nothing = write_tables(spark, tmp_path, texts), digest("")
     secrets, personal = "hex:2:26,assign:27:39", "email:8:14,ip:0:7"
     assert_same_rows(
