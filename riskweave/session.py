@@ -24,11 +24,17 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    On a single machine, shuffles are as wide as it has cores unless a setting says otherwise.
+    """
     builder = SparkSession.builder.appName("riskweave").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -51,11 +57,5 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The width for shuffles that adaptive execution mustn't or can't narrow.
-
-    It is the session's setting. On a single machine where nobody has set that, it is the number
-    of cores, since Spark's default of 200 would mostly be overhead.
-    """
-    if is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
-        return spark.sparkContext.defaultParallelism
+    """The session's shuffle width, for shuffles that adaptive execution mustn't narrow."""
     return int(spark.conf.get(SHUFFLE_SETTING))

@@ -4,14 +4,13 @@ A written table cuts lineage and outlives any executor. Unlike ``DataFrame.check
 columnar and has a true size, so later joins prune columns and broadcast only what is small.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from riskweave.session import is_single_machine
 from riskweave.sources.files import locate
@@ -19,21 +18,20 @@ from riskweave.sources.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="riskweave-")
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints; only local mode can do without one."""
+    """The folder that the session names for checkpoints.
+
+    Only local mode can do without one; it then uses a folder in the session's warehouse.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _single_machine_folder()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -66,4 +64,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, float | None]:
+    """``materialize``, and an aggregate of the rows that is taken while they are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, aggregate.alias("value")))
+    return table, observation.get["value"]
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        system, location = locate(table.sparkSession, _table_paths.pop(table))
+        system.delete(location, True)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from riskweave.functions.times import utc_wall_clock
 from riskweave.session import setting
-from riskweave.sources.files import read_note, write_note
+from riskweave.sources.files import child_names, read_note, write_note
 from riskweave.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,11 @@ DEFAULT_PREFIX = "base_table"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 _MARK_PROPERTY = "riskweave.mark"
+_TABLE_FILE = re.compile(r"part-|[_.]|\w+=")
+
+
+class TargetConflictError(ValueError):
+    """A job's target holds something that the job must neither overwrite nor build on."""
 
 
 @dataclass(frozen=True)
@@ -139,6 +144,9 @@ class CatalogTable(Table):
         return _declared_columns(reader.table(self.name), schema)
 
     def replace(self, rows, partition_by=None):
+        held = child_names(self.spark, self.location) if self.location else []
+        if not all(map(_TABLE_FILE.match, held)):
+            raise TargetConflictError(f"{self.location} holds other files than a table's")
         while self._is_view():
             self._sql("DROP VIEW IDENTIFIER(:name)")
         # Declared before it is filled: the files of a killed write must belong to a table, or
@@ -147,6 +155,9 @@ class CatalogTable(Table):
         layout = f"PARTITIONED BY ({_plain(partition_by)})" if partition_by else ""
         place = "LOCATION :location" if self.location else ""
         self._sql("DROP TABLE IF EXISTS IDENTIFIER(:name)")
+        if held:
+            # Dropping an external table leaves its files, and the new one would adopt them.
+            FolderTable(self.spark, self.location).replace(rows.limit(0), partition_by)
         self._sql(f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} {place}")
         self.append(rows)
         return self.read(rows.schema)

@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskweave.plans.features import publish_dates
 from riskweave.plans.scoring import export_norms
@@ -12,8 +13,14 @@ from riskweave.session import setting
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.lines import read_norm_file
-from riskweave.sources.scratch import materialize, scratch_scope, shared_folder
-from riskweave.sources.tables import open_table
+from riskweave.sources.scratch import (
+    discard,
+    materialize,
+    materialize_with,
+    scratch_scope,
+    shared_folder,
+)
+from riskweave.sources.tables import CatalogTable, TargetConflictError, open_table
 from tests.support import NEW_YEAR, assert_same_rows, frame, moment, stopped_at, write_inputs
 
 PAIRS = "key string, value string"
@@ -61,6 +68,24 @@ def test_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(session)
 
 
+def test_local_session_without_a_checkpoint_folder_uses_its_warehouse():
+    session = mock.Mock()
+    session.conf.get = {"spark.sql.warehouse.dir": "file:/data/warehouse/"}.get
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    assert shared_folder(session) == "file:/data/warehouse/scratch"
+
+
+def test_only_scratch_tables_can_be_discarded(spark):
+    table, total = materialize_with(spark.range(4, numPartitions=1), F.sum("id"))
+    path = Path(urlparse(table.inputFiles()[0]).path)
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(path)))
+    assert total == 6 and path.exists()
+    discard(table)
+    assert not path.exists()
+
+
 def test_zoned_input_times_are_read_as_utc(spark, target):
     instant = f"timestamp_millis({NEW_YEAR}500)"
     columns = ["id AS doc_id", "'A' AS id", "true AS defaulted", "0 AS extra"]
@@ -131,3 +156,18 @@ def test_publishing_replaces_whatever_had_the_name(spark, kind):
     published = publish_dates(spark, name, name)
     assert published.dtypes == spark.table(name).dtypes == [("uid", "string"), ("date", "string")]
     assert_same_rows(published, [("7", "2024-01-01")])
+
+
+def test_replacing_at_one_location_leaves_only_the_last_rows(spark, tmp_path):
+    table = CatalogTable(spark, f"external_{uuid.uuid4().hex}", str(tmp_path))
+    table.replace(spark.range(3).selectExpr("id", "id AS part"), "part")
+    for value in ("old", "new", "new"):
+        assert_same_rows(table.replace(frame(spark, [("a", value)], PAIRS)), [("a", value)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [("a", "new")])
+
+
+def test_a_location_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(TargetConflictError):
+        CatalogTable(spark, "refused", str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
