@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -114,6 +114,19 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """Gather the plans of all the Parquet tables that are written inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        return write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -4,7 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from riskweave.sources.scratch import materialize
+from tests.support import assert_matches_sql, physical_plan, written_plans
 
 AREAS = ("histories", "links", "fingerprints", "documents", "reports", "graphs", "streams")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -21,7 +22,14 @@ def statements():
 
 @pytest.mark.parametrize("query, statement", list(statements()))
 def test_query_matches_its_statement(spark, odd_dir, query, statement):
-    result = query(spark, odd_dir)
+    with written_plans() as plans:
+        result = query(spark, odd_dir)
     assert assert_matches_sql(result, statement, odd_dir) > 0
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    plans.append(physical_plan(result))
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
+
+
+def test_plan_check_sees_the_work_behind_a_saved_table(spark):
+    with written_plans() as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
