@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from riskweave.graph.contagion import shared_edges
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import discard, materialize, materialize_with
 
-# An ID that shares more numbers than this, such as an agent, must divide its vote among them.
-FULL_VOTE_NUMBERS = 20
+# An ID's vote fades smoothly as it shares more numbers, as agents do. At this many it is halved.
+HALF_VOTE_NUMBERS = 8
 
 
 def _winners(ballots: DataFrame, voter: str, weight: str) -> DataFrame:
@@ -21,27 +21,34 @@ def _winners(ballots: DataFrame, voter: str, weight: str) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, sweeps: int = 5, min_tie: float = 0.2) -> DataFrame:
+def communities(edges: DataFrame, min_tie: float = 0.2) -> DataFrame:
     """Each ID's ``community``, named by its smallest ID, and the community's number of ``ids``.
 
     In a sweep, each mobile takes the label that its IDs support most, and then each ID takes the
     label that its mobiles support most. Updating one side at a time keeps labels from
     oscillating. A mobile with n IDs gives a support of 1 / √(n − 1), and an ID needs ``min_tie``
     to join anyone. So a placeholder alone binds nobody, which is what breaks up the giant
-    component, while a ring that shares several numbers holds against a single bridge.
+    component, while a ring that shares several numbers holds against a single bridge. Sweeps go on
+    until one brings no new division of the IDs.
     """
     shared = shared_edges(edges)
     numbers = shared.groupBy("id").agg(F.count("*").alias("numbers"))
     ties = materialize(split_join(shared, numbers, ["id"]))
-    labels = ties.selectExpr("id", "id AS label", "1D AS votes").distinct()
+    labels = materialize(ties.selectExpr("id", "id AS label", "1D AS votes").distinct())
     # An ID speaks with the support that its own label has, so loose members follow firm ones.
-    vote = f"votes / IF(numbers > {FULL_VOTE_NUMBERS}, numbers, 1)"
-    for _ in range(sweeps):
+    vote = f"votes / (1 + pow(numbers / {HALF_VOTE_NUMBERS}, 2))"
+    digests = []
+    while len(digests) == len(set(digests)):
         mobile_labels = _winners(split_join(ties, labels, ["id"]), "mobile", vote)
         ballots = split_join(ties, mobile_labels.drop("votes"), ["mobile"])
         label = F.when(F.col("votes") >= min_tie, F.col("label")).otherwise(F.col("id"))
         chosen = _winners(ballots, "id", "1 / sqrt(holders - 1)")
-        labels = materialize(chosen.select("id", label.alias("label"), "votes"))
+        swept, digest = materialize_with(
+            chosen.select("id", label.alias("label"), "votes"), F.bit_xor(F.xxhash64("id", "label"))
+        )
+        discard(labels)
+        labels = swept
+        digests.append(digest)
 
     members = edges.select("id").distinct().join(labels.drop("votes"), "id", "left")
     members = members.withColumn("label", F.coalesce("label", "id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.sharing import PERSONAL_KINDS
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import discard, materialize, materialize_with
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -33,15 +33,18 @@ def _first_neighbours(ties: DataFrame) -> DataFrame:
 
 def connected_roots(tied: DataFrame) -> DataFrame:
     """``vertex, root`` for every vertex of the ``a, b`` ties; connected vertices share a root."""
+
+    def distinct(pairs: DataFrame) -> tuple[DataFrame, int]:
+        ordered = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        return materialize_with(ordered.distinct(), F.count("*"))
+
     passes = []
-    while True:
-        ties = materialize(
-            tied.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        if ties.isEmpty():
-            break
+    ties, remaining = distinct(tied)
+    while remaining:
         passes.append(materialize(_first_neighbours(ties)))
-        tied = _follow(_follow(ties, "a", passes[-1]), "b", passes[-1])
+        contracted, remaining = distinct(_follow(_follow(ties, "a", passes[-1]), "b", passes[-1]))
+        discard(ties)
+        ties = contracted
 
     # Going back from the last and smallest pass, each pass's table is joined just once.
     roots = passes.pop() if passes else ties.toDF("vertex", "root")

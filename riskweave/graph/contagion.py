@@ -1,19 +1,27 @@
 """How close each applicant is to known defaulters in the link graph."""
 
+import sys
+from collections import defaultdict
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.graph.components import connected_roots
 from riskweave.operators.skew import crowded_keys, split_join
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import discard, materialize, materialize_with
 
-# How many search levels, or spreading steps, may pile up in one plan before it is written out.
-LEVELS_PER_TABLE = 32
-STEPS_PER_TABLE = 5
+# Tasks get this module's functions with their closure, so executors needn't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Most IDs are reached within a few hops, and what is left then falls apart into small pieces.
+FIRST_SPLITTING_LEVEL = 4
+PIECE_EDGES = 200_000
 
-# Most IDs are reached within a few hops. Dropping their edges then makes the long tail cheap.
-FIRST_PRUNING_LEVEL = 4
+# How many spreading steps may pile up in one plan before it is written out.
+STEPS_PER_TABLE = 5
 
 
 def defaulters(outcomes: DataFrame) -> DataFrame:
@@ -30,34 +38,87 @@ def shared_edges(edges: DataFrame) -> DataFrame:
     return split_join(edges, shared.toDF("mobile", "holders"), ["mobile"])
 
 
-def hops_to_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def _offers(paths: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The mobiles of the frontier's IDs, each with the smallest seed that reaches it."""
+    mobiles = split_join(paths, frontier, ["id"]).groupBy("mobile")
+    return mobiles.agg(F.min("nearest").alias("nearest"))
+
+
+def _search_piece(piece: pa.Table) -> pa.Table:
+    """Go on with the search inside one piece, from its mobiles that have been offered a seed."""
+    holders, numbers, offers = defaultdict(list), defaultdict(list), set()
+    for edge in piece.to_pylist():
+        holders[edge["mobile"]].append(edge["id"])
+        numbers[edge["id"]].append(edge["mobile"])
+        if edge["nearest"] is not None:
+            offers.add((1, edge["nearest"], edge["mobile"]))
+    queue, reached = sorted(offers), []
+    for hops, nearest, mobile in queue:
+        for key in filter(numbers.__contains__, holders.pop(mobile, ())):
+            reached.append({"id": key, "further": hops, "nearest": nearest})
+            queue += [(hops + 1, nearest, other) for other in numbers.pop(key)]
+    return pa.Table.from_pylist(reached)
+
+
+def _split_off_pieces(
+    unreached: DataFrame, offers: DataFrame, piece_edges: int
+) -> tuple[DataFrame, DataFrame]:
+    """Search the small connected pieces to their ends; return that and the large pieces' edges.
+
+    Pieces without an offer can never be reached and are left out of both.
+    """
+    anchors = unreached.groupBy("mobile").agg(F.min("id").alias("b"))
+    ties = split_join(unreached, anchors, ["mobile"]).selectExpr("id AS a", "b")
+    rooted = split_join(unreached, connected_roots(ties).toDF("id", "root"), ["id"], "left")
+    pieces = materialize(
+        split_join(rooted, offers, ["mobile"], "left").withColumn("root", F.coalesce("root", "id"))
+    )
+    sizes = pieces.groupBy("root").agg(
+        F.count("*").alias("edges"), F.count("nearest").alias("offers")
+    )
+    entered = split_join(pieces, sizes.where("offers > 0"), ["root"])
+    small = entered.where(F.col("edges") <= piece_edges).groupBy("root")
+    return (
+        small.applyInArrow(_search_piece, "id string, further long, nearest string"),
+        entered.where(F.col("edges") > piece_edges).select("id", "mobile"),
+    )
+
+
+def hops_to_seeds(edges: DataFrame, seeds: DataFrame, piece_edges: int = PIECE_EDGES) -> DataFrame:
     """Per ID, the least number of ``hops`` to a seed ID and the smallest such seed, ``nearest``.
 
     This is one breadth-first search from all seeds at once. A mobile passes on only the smallest
     seed that reaches it, so a level costs the edges that it touches rather than pairs of IDs.
+    After 4, 8, 16, … levels, every connected piece of the unreached graph with at most
+    ``piece_edges`` edges is finished by a task of its own, so a long chain costs no more levels.
     """
     ids = edges.select("id").distinct()
     paths = materialize(shared_edges(edges).select("id", "mobile"))
-    frontier = materialize(
-        ids.join(seeds, "id", "left_semi").selectExpr("id", "0 AS hops", "id AS nearest")
-    )
-    reached, behind, hops = [frontier], frontier, 0
-    while not frontier.isEmpty():
+    first = ids.join(seeds, "id", "left_semi").selectExpr("id", "0 AS hops", "id AS nearest")
+    frontier, found = materialize_with(first, F.count("*"))
+    reached, behind, hops, splitting_level = [frontier], frontier, 0, FIRST_SPLITTING_LEVEL
+    while found:
+        offers = _offers(paths, frontier)
+        if hops == splitting_level:
+            offers, splitting_level = materialize(offers), 2 * hops
+            done = reduce(DataFrame.unionByName, reached)
+            unreached = materialize(split_join(paths, done, ["id"], "left_anti"))
+            discard(paths)
+            finished, large = _split_off_pieces(unreached, offers, piece_edges)
+            reached.append(finished.selectExpr("id", f"int({hops} + further) AS hops", "nearest"))
+            paths = materialize(large)
         hops += 1
-        mobiles = split_join(paths, frontier, ["id"]).groupBy("mobile")
-        offers = split_join(paths, mobiles.agg(F.min("nearest").alias("nearest")), ["mobile"])
         # Edges go both ways, so an ID that was reached before is in one of the last two levels.
-        new = materialize(
-            offers.select("id", F.lit(hops).alias("hops"), "nearest")
+        new, found = materialize_with(
+            split_join(paths, offers, ["mobile"])
+            .select("id", F.lit(hops).alias("hops"), "nearest")
             .unionByName(behind)
             .groupBy("id")
             .agg(F.min("hops").alias("hops"), F.min("nearest").alias("nearest"))
-            .where(F.col("hops") == hops)
+            .where(F.col("hops") == hops),
+            F.count("*"),
         )
         behind, frontier = frontier.unionByName(new), new
-        if hops % LEVELS_PER_TABLE == FIRST_PRUNING_LEVEL:
-            reached = [materialize(reduce(DataFrame.unionByName, reached))]
-            paths = materialize(split_join(paths, reached[0], ["id"], "left_anti"))
         reached.append(new)
     return ids.join(reduce(DataFrame.unionByName, reached), "id", "left")
 

@@ -2,19 +2,36 @@
 
 A vertex's core number is the h-index of its neighbours' core numbers. Starting from the degrees
 and applying that rule until nothing changes finds all of them at once (Montresor et al., 2013).
+The edges are written once. A pass rewrites only the vertices' bounds, and works them out only next
+to those that have just fallen.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.graph.components import connected_roots
 from riskweave.graph.contagion import shared_edges
 from riskweave.operators.events import both_sides
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import discard, materialize, materialize_with
+
+# A fall moves along a chain by one link a pass. Every so often it is followed to its end instead.
+PASSES_PER_CASCADE = 6
+
+
+def _vertex(side: str) -> Column:
+    return F.concat(F.lit(f"{side}:"), side)
 
 
-def _tighten(edges: DataFrame, side: str) -> DataFrame:
-    """Lower each edge's ``bound`` to the h-index of the bounds around its ``side`` end.
+def _with_far_bound(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
+    far = bounds.selectExpr("vertex AS neighbour", "bound AS far_bound")
+    return split_join(arcs, far, ["neighbour"])
+
+
+def _h_indices(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``vertex, limit``: the h-index of the bounds around each neighbour of a lowered vertex.
 
     A vertex sees only how many of its edges have each bound. Distinct bounds are fewer than the
     square root of twice the number of edges, however large the vertex is.
@@ -29,35 +46,65 @@ def _tighten(edges: DataFrame, side: str) -> DataFrame:
             )
         ).h
     """
-    limits = (
-        edges.groupBy(side, "bound")
+    lowered = bounds.where("lowered").select("vertex")
+    touched = split_join(arcs, lowered, ["vertex"]).selectExpr("neighbour AS vertex").distinct()
+    return (
+        _with_far_bound(split_join(arcs, touched, ["vertex"]), bounds)
+        .groupBy("vertex", F.col("far_bound").alias("bound"))
         .agg(F.count("*").alias("edges"))
-        .groupBy(side)
-        .agg(F.expr(h_index).alias("h"))
-    )
-    return split_join(edges, limits, [side]).selectExpr(
-        "id", "mobile", "least(bound, h) AS bound", "h < bound AS lowered"
+        .groupBy("vertex")
+        .agg(F.expr(h_index).alias("limit"))
     )
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``side, entity, degree, core`` for every vertex that has an edge.
+def _cascades(arcs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``vertex, limit`` for the vertices that one fall is sure to pull down after another.
 
-    Every edge carries an upper bound on the deepest core that contains it. An edge whose bound
-    falls to 1 can't support a deeper core and leaves the iteration.
+    A vertex is *tight* if it has no neighbour to spare for its bound. If it falls, so do its tight
+    neighbours of the same bound, and hence a whole connected group of them.
     """
+    support = F.count_if(F.col("far_bound") >= F.col("bound")).alias("support")
+    around = _with_far_bound(split_join(arcs, bounds.where("bound > 1"), ["vertex"]), bounds)
+    tight = materialize(around.groupBy("vertex", "bound").agg(support).where("support <= bound"))
+    ties = _with_far_bound(split_join(arcs, tight, ["vertex"]), tight).where("bound = far_bound")
+    groups = materialize(
+        tight.join(connected_roots(ties.selectExpr("vertex AS a", "neighbour AS b")), "vertex")
+    )
+    falling = groups.where("support < bound").select("root").distinct()
+    return split_join(groups, falling, ["root"]).selectExpr("vertex", "bound - 1 AS limit")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``side, entity, degree, core`` for every vertex that has an edge."""
     edges = edges.dropna(subset="mobile")
-    bounded = materialize(shared_edges(edges).withColumnRenamed("holders", "bound"))
-    # Tightening a side leaves that side settled, so all is done once the mobiles lower nothing.
-    while True:
-        bounded = materialize(_tighten(_tighten(bounded.where("bound > 1"), "id"), "mobile"))
-        if bounded.where("lowered").isEmpty():
+    arcs = materialize(
+        shared_edges(edges)
+        .select(_vertex("id").alias("a"), _vertex("mobile").alias("b"))
+        .selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
+    )
+    bounds = materialize(
+        arcs.groupBy("vertex").agg(F.count("*").alias("bound"), F.lit(True).alias("lowered"))
+    )
+    for number in count(1):
+        limits = _h_indices(arcs, bounds)
+        if number % PASSES_PER_CASCADE == 0:
+            limits = limits.union(_cascades(arcs, bounds))
+        tightened, lowered = materialize_with(
+            bounds.unionByName(limits, allowMissingColumns=True)
+            .groupBy("vertex")
+            .agg(F.min("bound").alias("bound"), F.min("limit").alias("limit"))
+            .selectExpr("vertex", "least(bound, limit) AS bound", "limit < bound AS lowered"),
+            F.count_if("lowered"),
+        )
+        discard(bounds)
+        bounds = tightened
+        if not lowered:
             break
 
     def vertices(side: str) -> DataFrame:
-        entity = F.col(side).alias("entity")
-        degrees = edges.groupBy(entity).agg(F.count("*").alias("degree"))
-        cores = bounded.groupBy(entity).agg(F.max("bound").cast("int").alias("core"))
-        return degrees.join(cores, "entity", "left").fillna({"core": 1})
+        degrees = edges.groupBy(side).agg(F.count("*").alias("degree"))
+        return degrees.join(bounds, _vertex(side) == F.col("vertex"), "left").selectExpr(
+            f"{side} AS entity", "degree", "int(coalesce(bound, 1)) AS core"
+        )
 
     return both_sides(vertices)

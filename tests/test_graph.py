@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from riskweave.graph import contagion
 from riskweave.graph.communities import communities
 from riskweave.graph.components import identity_clusters, link_components
 from riskweave.graph.contagion import hops_to_seeds, propagate
 from riskweave.graph.cores import core_numbers
-from tests.support import NEW_YEAR, assert_same_rows, event, frame, id_events
+from tests.support import NEW_YEAR, assert_same_rows, event, frame, id_events, written_plans
 
 SEEDS = {"i3", "i17", "i40", "chain0", "alone", "stranger"}
 
@@ -86,15 +87,27 @@ def test_identity_clusters_match_within_one_attribute(spark):
     assert_same_rows(identity_clusters(events), [(key, "B", 3) for key in "BCD"] + loners)
 
 
-def test_hops_to_the_nearest_seed(spark, seeds):
-    edges = sample_edges()
-    neighbours = neighbours_of(edges)
-    expected = []
-    for key in {key for key, _ in edges}:
-        reached = distances(neighbours, ("id", key))
-        options = [(reached["id", seed] // 2, seed) for seed in SEEDS if ("id", seed) in reached]
-        expected.append((key, *min(options, default=(None, None))))
-    assert_same_rows(hops_to_seeds(edge_frame(spark, edges), seeds), expected)
+def nearest_seeds(edges) -> list[tuple]:
+    neighbours, offers = neighbours_of(edges), defaultdict(list)
+    for seed in SEEDS.intersection(key for key, _ in edges):
+        for vertex, steps in distances(neighbours, ("id", seed)).items():
+            offers[vertex].append((steps // 2, seed))
+    return [(key, *min(offers["id", key], default=(None, None))) for key in dict(edges)]
+
+
+@pytest.mark.parametrize("piece_edges", [6, contagion.PIECE_EDGES])
+def test_hops_to_the_nearest_seed(spark, seeds, piece_edges):
+    # The chain has a seed at either end, and a tie in the middle.
+    edges = sample_edges() | chain(19) | {("chain19", "far"), ("i40", "far")}
+    found = hops_to_seeds(edge_frame(spark, edges), seeds, piece_edges)
+    assert_same_rows(found, nearest_seeds(edges))
+
+
+def test_hops_along_a_long_chain_take_few_passes(spark, seeds):
+    edges = sample_edges() | chain(1_000) | ring("dense", 30, 20) | {("chain1000", "dense-phone0")}
+    with written_plans() as plans:
+        assert_same_rows(hops_to_seeds(edge_frame(spark, edges), seeds), nearest_seeds(edges))
+    assert len(plans) < 40
 
 
 def test_propagation(spark, seeds):
@@ -117,8 +130,11 @@ def test_propagation(spark, seeds):
     assert_same_rows(propagate(edge_frame(spark, edges), seeds), expected)
 
 
-def test_core_numbers_match_peeling(spark):
-    edges = sample_edges()
+@pytest.mark.parametrize("length", [6, 1_000])
+def test_core_numbers_match_peeling(spark, length):
+    # The chain's first half lies between two rings, and its second half dangles.
+    ends = {("chain0", "r-phone0"), (f"chain{length // 2}", "dense-phone0")}
+    edges = sample_edges() | chain(length) | ring("dense", 30, 20) | ends
     left = {vertex: others for vertex, others in neighbours_of(edges).items() if others}
     degrees = {vertex: len(others) for vertex, others in left.items()}
     expected, core = [], 0
@@ -128,7 +144,9 @@ def test_core_numbers_match_peeling(spark):
         expected.append((*weakest, degrees[weakest], core))
         for other in left.pop(weakest):
             left[other].remove(weakest)
-    assert_same_rows(core_numbers(edge_frame(spark, edges)), expected)
+    with written_plans() as plans:
+        assert_same_rows(core_numbers(edge_frame(spark, edges)), expected)
+    assert len(plans) < 80
 
 
 def test_communities_are_rings_rather_than_the_hub(spark):
@@ -149,3 +167,11 @@ def test_an_agent_does_not_merge_the_families_it_serves(spark):
     found = {row.id: row.community for row in communities(edge_frame(spark, edges)).collect()}
     assert all(found[f"{f}a"] == found[f"{f}b"] == found[f"{f}c"] for f in families)
     assert len(set(found.values())) == len(families)
+
+
+def test_agents_with_twenty_and_twenty_one_numbers_behave_alike(spark):
+    families = {f"f{size}-{n:02}": f"agent{size}" for size in (20, 21) for n in range(size)}
+    edges = {(f"{f}{member}", f"{f}-{phone}") for f in families for member, phone in FAMILY}
+    edges |= {(agent, f"{family}-x") for family, agent in families.items()}
+    sizes = {row.id: row.ids for row in communities(edge_frame(spark, edges)).collect()}
+    assert sizes["agent20"] == sizes["agent21"] and set(sizes.values()) == {3, 4}
