@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by cosine, with an inverted file of cells.
 
-Candidates are filed under the nearest of some pivot vectors, and a document searches the cells
-of its few nearest pivots. Spark shuffles both to bounded tiles; NumPy multiplies each tile.
+Candidates are filed under the nearest of some k-means centres, and a document searches the cells of
+its nearest centres. How many it needs is measured on every run, against the exact answers for a
+sample of documents, so the share of true neighbours found doesn't fall as the data grows. Spark
+shuffles both sides to bounded tiles; NumPy multiplies each tile.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.vectors import DIMENSIONS, unit_vector
+from riskweave.functions.vectors import DIMENSIONS, mean_vector, unit_vector
 from riskweave.operators.skew import split_join, top_k
 from riskweave.session import shuffle_partitions
 from riskweave.sources.scratch import materialize
@@ -22,11 +25,15 @@ from riskweave.sources.scratch import materialize
 # Tasks get this module's functions with their closure, so executors needn't have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_CELL_ROWS = 128
-MAX_PIVOTS = 1 << 18  # 32 MiB of broadcast vectors
+log = logging.getLogger(__name__)
+
+MAX_CELLS = 1 << 20  # 128 MiB of broadcast centres, reached at 70 billion candidates
+FITTING_ROWS_PER_CELL = 64
+CALIBRATION_DOCUMENTS = 2_000
 TILE_ROWS = 20_000
 PRODUCT_ENTRIES = 1 << 22  # 32 MiB of similarities at a time
 
+_FIT_TOLERANCE = 0.005
 _MATCHES = "doc_id long, neighbour_id long, similarity double, defaulted boolean"
 
 
@@ -34,15 +41,14 @@ def nearest_loans(
     vectors: DataFrame,
     loans: DataFrame,
     count: int = 5,
-    probes: int = 12,
+    recall: float = 0.93,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For each ``doc_id, vector``, the ``count`` most similar other documents among ``loans``.
 
-    Every similarity is exact, but a true neighbour in a cell that wasn't probed is missed. There
-    are about √(candidates × probes) cells, which balances finding cells against searching them.
+    Every similarity is exact, and about ``recall`` of the true neighbours are found; the others lie
+    in cells that weren't probed.
     """
-    probes = max(probes, 2 * count)
     units = materialize(vectors.select("doc_id", unit_vector("vector").alias("vector")))
     units = units.where("array_min(vector) < 0 OR array_max(vector) > 0")
     # Copies of a vector are interchangeable, so enough of them to fill a result stand for all.
@@ -50,9 +56,12 @@ def nearest_loans(
         "spot", F.expr("transform(vector, x -> bigint(rint(x * 1e8)))")
     )
     candidates = materialize(top_k(labelled, ["spot"], ["doc_id"], count + 1).drop("spot"))
-    pivots = _pivots(candidates.where("rank = 1"), probes)
-    filed = materialize(_with_cells(candidates.drop("rank"), pivots, 1))
-    asking = materialize(_with_cells(units, pivots, probes))
+    centres = _fit_centres(candidates.where("rank = 1"))
+    filed = materialize(_with_cells(candidates.drop("rank"), centres, 1))
+    # No cell is empty, so that many cells always hold enough other documents.
+    probes = max(count + 1, _probes_needed(units, filed, centres, count, recall))
+    log.info("searching %d of %d cells for each document", probes, len(centres.value))
+    asking = materialize(_with_cells(units, centres, probes))
     asking, filed = _tiles(_per_cell(asking), _per_cell(filed), tile_rows)
     matches = asking.cogroup(filed).applyInArrow(
         lambda documents, stored: _search_tile(documents, stored, count), _MATCHES
@@ -60,19 +69,54 @@ def nearest_loans(
     return top_k(matches, ["doc_id"], [F.desc("similarity"), "neighbour_id"], count).drop("rank")
 
 
-def _pivots(distinct: DataFrame, probes: int) -> Broadcast:
-    """Pseudo-randomly chosen candidates, so that dense regions get proportionally more cells."""
+def _sample(rows: DataFrame, size: int, population: int) -> DataFrame:
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(population, 1))) < size)
+
+
+def _fit_centres(distinct: DataFrame) -> Broadcast:
+    """About 4√n centres by spherical k-means, each of them the nearest to some candidate."""
     rows = distinct.count()
-    cells = max(1, min(rows // MIN_CELL_ROWS, math.isqrt(rows * probes), MAX_PIVOTS))
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows, 1)))
-    chosen = distinct.where(lot < 2 * cells + 64).orderBy(lot, "doc_id").limit(cells)
-    return distinct.sparkSession.sparkContext.broadcast(_matrix(chosen.toArrow()))
+    cells = min(4 * math.isqrt(rows), MAX_CELLS)
+    sample = materialize(_sample(distinct, FITTING_ROWS_PER_CELL * cells, rows))
+    centres = _matrix(_sample(sample, cells, rows).toArrow().sort_by("doc_id"))
+    share, fit = distinct.sparkSession.sparkContext.broadcast, -1.0
+    while True:
+        members = _per_cell(_with_cells(sample, share(centres), 1)).groupBy("cell")
+        means = members.agg(mean_vector("vector").alias("vector"), F.count("*").alias("rows"))
+        means = means.toArrow().sort_by("cell")
+        lengths, sizes = np.linalg.norm(_matrix(means), axis=1), means["rows"].to_numpy()
+        previous, fit = fit, lengths @ sizes / max(sizes.sum(), 1)
+        if fit - previous < _FIT_TOLERANCE:
+            return share(centres[means["cell"].to_numpy()])
+        centres = _matrix(means) / np.maximum(lengths, 1e-300)[:, None]
+
+
+def _probes_needed(
+    units: DataFrame, filed: DataFrame, centres: Broadcast, count: int, recall: float
+) -> int:
+    """The number of nearest cells that hold ``recall`` of a sample's true neighbours."""
+    sample = units.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_DOCUMENTS).toArrow()
+    vectors, distinct = np.unique(_matrix(sample), axis=0, return_index=True)
+    sample = sample.take(distinct)
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _search_tile(sample, pa.table(batch), count, "cell").to_batches()
+
+    matches = _per_cell(filed).mapInArrow(search_all, f"{_MATCHES}, cell long")
+    exact = top_k(matches, ["doc_id"], [F.desc("similarity"), "neighbour_id"], count)
+    true_cells = dict(exact.groupBy("doc_id").agg(F.collect_list("cell")).collect())
+    places = [0]
+    for doc_id, vector in zip(sample["doc_id"].to_pylist(), vectors):
+        closeness = centres.value @ vector
+        places += [np.sum(closeness >= closeness[cell]) for cell in true_cells.get(doc_id, [])]
+    return int(np.quantile(places, recall, method="higher"))
 
 
-def _with_cells(rows: DataFrame, pivots: Broadcast, count: int) -> DataFrame:
+def _with_cells(rows: DataFrame, centres: Broadcast, count: int) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, _ = _most_similar(_matrix(pa.table(batch)), pivots.value, count)
+            cells, _ = _most_similar(_matrix(pa.table(batch)), centres.value, count)
             offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
             yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
@@ -125,16 +169,16 @@ def _most_similar(
     return places, products
 
 
-def _search_tile(documents: pa.Table, stored: pa.Table, count: int) -> pa.Table:
+def _search_tile(documents: pa.Table, stored: pa.Table, count: int, *carried: str) -> pa.Table:
     places, products = _most_similar(_matrix(documents), _matrix(stored), count + 1)
     own_ids = np.repeat(documents["doc_id"].to_numpy(), places.shape[1])
-    found = stored.select(["doc_id", "defaulted"]).take(places.ravel())
+    found = stored.select(["doc_id", "defaulted", *carried]).take(places.ravel())
     matches = pa.table(
         {
             "doc_id": own_ids,
             "neighbour_id": found["doc_id"],
             "similarity": products.ravel().clip(-1, 1),
-            "defaulted": found["defaulted"],
+            **{name: found[name] for name in ("defaulted", *carried)},
         }
     )
     return matches.filter(own_ids != found["doc_id"].to_numpy())

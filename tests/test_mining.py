@@ -103,6 +103,19 @@ def test_nearest_loans_find_most_true_neighbours(spark):
     assert np.mean(hits) > 0.9
 
 
+def test_nearest_loans_probe_more_cells_as_there_are_more(spark, caplog):
+    vectors = np.random.default_rng(1).normal(size=(40_000, 16))
+    with caplog.at_level("INFO", "riskweave.operators.nearest"):
+        rows = search(spark, vectors, range(len(vectors)))
+    probes, cells = next(r.args for r in caplog.records if r.name.endswith("nearest"))
+    assert cells > 500 and 12 < probes < cells / 10
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    fifth_best = np.partition(units[:500] @ units.T, -6)[:, -6]
+    hits = [row.similarity >= fifth_best[row.doc_id] - 1e-6 for row in rows if row.doc_id < 500]
+    assert len(hits) == 5 * 500 and np.mean(hits) > 0.9
+
+
 def test_nearest_loans_with_few_candidates_and_a_zero_vector(spark):
     vectors = np.vstack([np.eye(16)[:3] + 1, np.zeros(16)])
     rows = search(spark, vectors, [0, 1, 3])
