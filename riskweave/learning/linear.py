@@ -1,5 +1,6 @@
 """Logistic regression on named columns, and the time split that all models are trained on."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from riskweave.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 200
 FIRST_TEST_DAY = "2024-01-01"
 INTERCEPT = "intercept"
 
@@ -53,8 +57,10 @@ class LinearModel:
             regParam=2 * penalty,
             standardization=False,
             tol=tolerance,
-            maxIter=200,
+            maxIter=MAX_STEPS,
         ).fit(examples)
+        if fitted.summary.totalIterations >= MAX_STEPS:
+            log.warning("the regression hadn't converged after %d steps", MAX_STEPS)
         slopes = dict(zip(features, map(float, fitted.coefficients)))
         return cls({INTERCEPT: fitted.intercept, **slopes})
 

@@ -32,7 +32,8 @@ def train_token_model(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Learn ``token_vectors`` and ``class_weights`` from rows of ``doc_id, sentence, defaulted``.
 
     All vectors lie on one line. A vector's length is the size of its token's pull, so it can
-    serve as the token's norm.
+    serve as the token's norm. Every cosine between them is 1 or -1, so they can't find similar
+    loans or segments; ``token_vectors.learn_vectors`` makes vectors for that.
     """
     unit = DIMENSIONS**-0.5
     embedding = F.array_repeat(F.col("pull") * unit, DIMENSIONS).alias("embedding")

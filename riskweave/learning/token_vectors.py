@@ -6,6 +6,8 @@ and the vocabulary stays a table. Tokens also borrow from those with which they
 is what places rare tokens, and tokens never seen before.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +17,48 @@ from riskweave.functions.vectors import (
     DIMENSIONS,
     constant,
     dot,
+    length,
     mean_vector,
     unit_vector,
     weighted_mean,
 )
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import materialize, materialize_with
+
+log = logging.getLogger(__name__)
 
 # A token's parts count for as much as this many documents of its own.
 PART_WEIGHT = 100
 
 
-def learn_vectors(documents: DataFrame, passes: int = 3) -> DataFrame:
-    """``token, embedding, documents`` for every token in use; embeddings have length 1."""
+def learn_vectors(documents: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """``token, embedding, documents`` for every token in use; embeddings have length 1.
+
+    The better the vectors, the more a token's documents agree in their direction. That agreement
+    lies between 0 and 1, and passes go on until one raises it by less than ``tolerance``.
+    """
     token = F.explode(F.array_distinct(feature_tokens("sentence"))).alias("token")
     uses = materialize(documents.repartition("doc_id").select("doc_id", token))
     noise = f"transform(sequence(1, {DIMENSIONS}), axis -> hash(token, axis) / pow(2, 31))"
     vocabulary = uses.groupBy("token").agg(F.count("*").alias("documents"))
     vectors = vocabulary.selectExpr("token", f"{noise} AS embedding", "documents")
-    for _ in range(0 if uses.isEmpty() else passes):
+    if uses.isEmpty():
+        return vectors
+    previous, agreement = -1.0, 0.0
+    while agreement - previous >= tolerance:
+        previous = agreement
         places = (
             split_join(uses, vectors, ["token"])
             .groupBy("doc_id")
             .agg(mean_vector("embedding").alias("place"))
         )
-        own = materialize(
+        own, agreement = materialize_with(
             split_join(uses, places, ["doc_id"])
             .groupBy("token")
-            .agg(mean_vector("place").alias("embedding"), F.count("*").alias("documents"))
+            .agg(mean_vector("place").alias("embedding"), F.count("*").alias("documents")),
+            F.sum(length("embedding") * F.col("documents")) / F.sum("documents"),
         )
+        log.info("documents of a token agree by %.3f", agreement)
         # Without a common length, whole axes would end up describing a few odd documents.
         spread = _whiten(materialize(_lean_on_parts(own)))
         vectors = spread.withColumn("embedding", unit_vector("embedding"))
