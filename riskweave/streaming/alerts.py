@@ -1,5 +1,7 @@
 """Fraud alerts raised from the live event feed."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from riskweave.operators.events import is_loan
 from riskweave.operators.sharing import identifier_uses
 from riskweave.operators.skew import keep_keys
 from riskweave.plans.common import events_of
+from riskweave.session import shuffle_partitions
 from riskweave.sources.inputs import Inputs
+from riskweave.sources.lookup import LookupTable
 from riskweave.sources.scratch import materialize
 from riskweave.streaming.feed import live_id_events, once_each
 from riskweave.streaming.sinks import RunningJob, StreamTarget
@@ -26,16 +30,16 @@ def new_links(inputs: Inputs, target: StreamTarget) -> RunningJob:
     """Flag each mobile or device that a known ID uses although its history has never shown it.
 
     The histories are boiled down to their distinct identifiers once, when the job starts. Only
-    an identifier's earliest live use is looked up in them, not every event.
+    an identifier's earliest live use is looked up in them, and a batch reads just its IDs' share.
     """
     use = ["id", "kind", "identifier"]
-    past = materialize(
+    identifiers = LookupTable.save(
         events_of(inputs, "id")
         .unpivot("entity", list(TAKEOVER_KINDS), "kind", "identifier")
         .toDF(*use)
-        .distinct()
+        .distinct(),
+        "id",
     )
-    known_ids = materialize(past.select("id").distinct())
     earliest = (
         identifier_uses(live_id_events(inputs), TAKEOVER_KINDS, "entity", "epoch", "event_id")
         .withColumnRenamed("entity", "id")
@@ -47,9 +51,11 @@ def new_links(inputs: Inputs, target: StreamTarget) -> RunningJob:
 
     def flag(uses: DataFrame, batch_id: int) -> None:
         uses = materialize(uses)
+        past = identifiers.around(uses.select("id"))
         # Asked in this direction, a small batch is broadcast and the past is never shuffled.
         familiar = past.join(uses, use, "left_semi")
-        table.write(keep_keys(uses.join(familiar, use, "left_anti"), "id", known_ids), batch_id)
+        unfamiliar = uses.join(familiar, use, "left_anti")
+        table.write(keep_keys(unfamiliar, "id", past.select("id")), batch_id)
 
     return RunningJob([target.each_batch("new_links", earliest, flag)], table.read)
 
@@ -75,13 +81,15 @@ def borrowing_alerts(inputs: Inputs, target: StreamTarget, min_partners: int = 3
     return RunningJob([target.each_batch("borrowing_alerts", alerts, table.write)], table.read)
 
 
-def application_followups(inputs: Inputs, target: StreamTarget, salts: int = 4) -> RunningJob:
+def application_followups(inputs: Inputs, target: StreamTarget) -> RunningJob:
     """Match live applications with the applicant's loan requests in the following week.
 
     Either side may arrive first. The join is keyed by ID, week and salt: an event meets only the
-    applications of two weeks, and a busy ID's events are spread over ``salts`` state partitions
-    per week. ``salts`` must stay the same for as long as the job's progress is kept.
+    applications of two weeks, and a busy ID's events are spread over the salts. Each salt holds a
+    copy of the applications, so their number follows the square root of the state's width. It is
+    saved beside the job's progress.
     """
+    salts = target.remembered("followups_salts", math.isqrt(4 * shuffle_partitions(inputs.spark)))
     first_week = F.floor(F.col("at") / FOLLOW_UP_SECONDS)
     applications = (
         distinct_cutoffs(normalize(inputs.stream("applications")))

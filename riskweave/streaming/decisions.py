@@ -11,6 +11,7 @@ from riskweave.operators.skew import keep_keys, split_join
 from riskweave.plans.common import events_of, explainer_of, model_of
 from riskweave.plans.scoring import assess, with_applicant
 from riskweave.sources.inputs import Inputs
+from riskweave.sources.lookup import LookupTable
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
 from riskweave.streaming.sinks import RunningJob, StreamTarget
@@ -25,26 +26,28 @@ SCORE_COLUMNS = "id string, doc_id long, doc_date date, risk double, reasons str
 def application_features(inputs: Inputs, target: StreamTarget) -> RunningJob:
     """Give each new application its ranked links and the signatures of its ID and mobile.
 
-    The histories are reduced to mentions and witnesses once, when the job starts, so a batch only
-    looks its applicants up.
+    The histories are reduced to mentions and witnesses once, when the job starts, and a batch
+    reads only its own applicants' share of them.
     """
     application = ["id", "mobile", "cutoff"]
-    known = {side: materialize(witnesses(events_of(inputs, side))) for side in SIDE_KEYS}
-    mentioned = materialize(mentions(events_of(inputs, "id")))
+    known = {
+        side: LookupTable.save(witnesses(events_of(inputs, side)), "entity") for side in SIDE_KEYS
+    }
+    mentioned = LookupTable.save(mentions(events_of(inputs, "id")), "id")
     table = target.upsert_table("application_features", FEATURE_COLUMNS, application)
 
     def add_features(arrivals: DataFrame, batch_id: int) -> None:
         arrivals = materialize(arrivals)
         in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "link")))["link"]
         links = (
-            rank_links(distinct_cutoffs(arrivals), mentioned)
+            rank_links(distinct_cutoffs(arrivals), mentioned.around(arrivals.select("id")))
             .groupBy("id", "cutoff")
             .agg(in_rank_order.alias("links"))
         )
         rows = split_join(arrivals, links, ["id", "cutoff"], "left")
         for side, entities in known.items():
-            needed = keep_keys(entities, "entity", arrivals.select(side))
-            rows = look_up_signature(rows, side, needed)
+            keys = arrivals.select(side)
+            rows = look_up_signature(rows, side, keep_keys(entities.around(keys), "entity", keys))
             rows = rows.withColumnRenamed("signature", f"{side}_signature")
         table.write(rows.withColumn("links", F.coalesce("links", F.array())), batch_id)
 

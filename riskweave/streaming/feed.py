@@ -92,7 +92,7 @@ def top_links(inputs: Inputs, target: StreamTarget, limit: int = TOP_LINKS) -> R
 
     def rerank(risen: DataFrame, batch_id: int) -> None:
         risen = materialize(risen)
-        leaders = table.read(batch_id).join(risen.select("id").distinct(), "id", "left_semi")
+        leaders = table.read(batch_id, of=risen.select("id"))
         latest = (
             risen.unionByName(leaders.selectExpr("id", "mobile AS link", "mentions"))
             .groupBy("id", "link")

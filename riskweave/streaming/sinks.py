@@ -1,15 +1,18 @@
 """Exactly-once outputs for streams, on plain Parquet folders."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskweave.operators.skew import keep_keys
 from riskweave.session import SHUFFLE_SETTING, setting, shuffle_partitions
-from riskweave.sources.files import child_names
+from riskweave.sources.files import child_names, locate, read_note, write_note
+from riskweave.sources.lookup import BUCKET, LookupTable
 from riskweave.sources.scratch import scratch_scope
 from riskweave.sources.tables import FolderTable, no_rows
 
@@ -26,7 +29,8 @@ class UpsertTable:
 
     A batch writes only its own rows, to a folder of its own, so its cost doesn't grow with the
     table and a replayed batch just writes the same folder again. Every so often the current rows
-    are saved as a snapshot; readers start from the latest one, and older folders may be expired.
+    are saved as a snapshot, laid out for looking up keys, and readers start from the latest one.
+    Superseded folders are then removed, if this object wrote them.
     """
 
     spark: SparkSession
@@ -34,39 +38,72 @@ class UpsertTable:
     columns: str
     keys: Sequence[str]
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert the rows of one batch."""
-        self._save(f"batch-{batch_id}", rows, batch_id)
+        batch = self._new_part("batch", batch_id)
+        batch.replace(self._stamped(rows, batch_id))
+        batch.set_mark("complete")
         if (batch_id + 1) % self.batches_per_snapshot == 0:
-            self._save(f"snapshot-{batch_id}", self._current(batch_id + 1, batch_id), batch_id)
-
-    def read(self, before_batch: float = float("inf")) -> DataFrame:
-        """The current rows, or those that were current when a batch began."""
-        return self._current(before_batch, before_batch)
-
-    def _save(self, part: str, rows: DataFrame, batch_id: int) -> None:
-        table = FolderTable(self.spark, f"{self.folder}/{part}")
-        table.replace(rows.withColumn("batch_id", F.lit(batch_id)).to(self._schema()))
-        table.set_mark("complete")
-
-    def _current(self, before_batch: float, before_snapshot: float) -> DataFrame:
+            snapshot = self._new_part("snapshot", batch_id)
+            current = self._stamped(self._current(batch_id + 1, batch_id), batch_id)
+            snapshot.set_mark(str(LookupTable.save(current, self.keys[0], snapshot.name).buckets))
+            for path in self._written.intersection(self.superseded()):
+                system, location = locate(self.spark, path)
+                system.delete(location, True)
+                self._written.remove(path)
+
+    def read(self, before_batch: float = float("inf"), of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current when a batch began.
+
+        ``of`` is a one-column DataFrame of the values of the first key whose rows are wanted.
+        """
+        return self._current(before_batch, before_batch, of)
+
+    def superseded(self) -> list[str]:
+        """The folders that the last snapshot but one replaced; no reader or replay needs them."""
         names = child_names(self.spark, self.folder)
-
-        def newest_first(kind: str, after: int, before: float):
-            numbers = (int(name.split("-")[1]) for name in names if name.startswith(f"{kind}-"))
-            for number in sorted((n for n in numbers if after < n < before), reverse=True):
-                path = f"{self.folder}/{kind}-{number}"
-                if FolderTable(self.spark, path).mark():
-                    yield number, path
-
-        start, snapshot = next(newest_first("snapshot", -1, before_snapshot), (-1, None))
-        paths = [path for _, path in newest_first("batch", start, before_batch)]
-        paths += [snapshot] if snapshot else []
-        if not paths:
-            return no_rows(self.spark, self._schema()).drop("batch_id")
-        rows = self.spark.read.schema(self._schema()).parquet(*paths)
-        if len(paths) > 1:
+        latest = [*islice(self._complete(names, "snapshot", -1, float("inf")), 2)]
+        if len(latest) < 2:
+            return []
+        number, kept = latest[-1]
+        old = (f"{self.folder}/{name}" for name in names if int(name.split("-")[1]) <= number)
+        return [path for path in old if path != kept.name]
+
+    def _new_part(self, kind: str, batch_id: int) -> FolderTable:
+        table = FolderTable(self.spark, f"{self.folder}/{kind}-{batch_id}")
+        self._written.add(table.name)
+        return table
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(batch_id)).to(self._schema())
+
+    def _complete(
+        self, names: Sequence[str], kind: str, after: int, before: float
+    ) -> Iterator[tuple[int, FolderTable]]:
+        """The finished batches or snapshots between two numbers, newest first."""
+        numbers = (int(name.split("-")[1]) for name in names if name.startswith(f"{kind}-"))
+        for number in sorted((n for n in numbers if after < n < before), reverse=True):
+            if (table := FolderTable(self.spark, f"{self.folder}/{kind}-{number}")).mark():
+                yield number, table
+
+    def _current(
+        self, before_batch: float, before_snapshot: float, of: DataFrame | None = None
+    ) -> DataFrame:
+        names, schema = child_names(self.spark, self.folder), self._schema()
+        start, snapshot = next(self._complete(names, "snapshot", -1, before_snapshot), (-1, None))
+        paths = [table.name for _, table in self._complete(names, "batch", start, before_batch)]
+        reader = self.spark.read.schema(schema)
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        if snapshot:
+            saved = snapshot.read(self._schema().add(BUCKET, "integer"))
+            if of is not None:
+                saved = LookupTable(saved, self.keys[0], int(snapshot.mark())).around(of)
+            rows = rows.unionByName(saved.drop(BUCKET))
+        if of is not None:
+            rows = keep_keys(rows, self.keys[0], of)
+        if len(paths) + bool(snapshot) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
             rows = rows.withColumn("age", age).where("age = 1").drop("age")
         return rows.drop("batch_id")
@@ -91,6 +128,13 @@ class StreamTarget:
         """The target's upsert table of that name."""
         return UpsertTable(self.spark, f"{self.folder}/{name}", columns, keys)
 
+    def remembered(self, name: str, first_value: int) -> int:
+        """A number that a stream's state depends on, and that so keeps its first value for good."""
+        path = f"{self.folder}/{name}"
+        if not read_note(self.spark, path):
+            write_note(self.spark, path, str(first_value))
+        return int(read_note(self.spark, path))
+
     def each_batch(
         self, name: str, updates: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:

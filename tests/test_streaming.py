@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from riskweave.queries import streams_sql
 from riskweave.session import setting
 from riskweave.sources.inputs import Inputs, folder_locations
+from riskweave.sources.lookup import LookupTable
 from riskweave.sources.schemas import SCHEMAS
 from riskweave.sources.tables import FolderTable
 from riskweave.streaming import alerts, decisions, feed
@@ -72,4 +74,32 @@ def test_upserts_replace_whole_keys_and_readers_start_from_a_snapshot(spark, tmp
 
     assert_same_rows(table.read(), [("a", 3), ("b", 2), ("c", 1)])
     assert_same_rows(table.read(before_batch=1), batches[0])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-1", "batch-2"}
+    folders = re.findall(r"/((?:snapshot|batch)-\d+)/", " ".join(table.read().inputFiles()))
+    assert set(folders) == {"snapshot-1", "batch-2"}
+    wanted = frame(spark, [("a",), ("c",), ("a",)], "key string")
+    assert_same_rows(table.read(of=wanted), [("a", 3), ("c", 1)])
+
+
+def test_superseded_folders_are_removed_by_the_run_that_wrote_them(spark, tmp_path):
+    for batch_ids in (range(1), range(1, 6)):
+        table = UpsertTable(spark, str(tmp_path), "id long", ["id"], batches_per_snapshot=2)
+        for batch_id in batch_ids:
+            table.write(spark.range(batch_id, batch_id + 1), batch_id)
+    left = {path.name for path in tmp_path.iterdir()}
+    assert left == {"batch-0", "snapshot-3", "batch-4", "batch-5", "snapshot-5"}
+    assert table.superseded() == [f"{tmp_path}/batch-0"]
+    assert_same_rows(table.read(before_batch=5), spark.range(5))
+
+
+@pytest.mark.parametrize("keys", [1, 300])
+def test_a_batch_reads_only_the_partitions_of_its_keys(spark, tmp_path, keys):
+    table = LookupTable.save(spark.range(2_000), "id", str(tmp_path))
+    wanted = table.rows.where("bucket = 0").drop("bucket").take(keys)
+    # The other partitions' files are damaged on purpose, so reading one would fail.
+    for path in tmp_path.glob("bucket=[!0]/*.parquet"):
+        path.write_bytes(bytes(path.stat().st_size))
+    assert_same_rows(table.around(frame(spark, wanted, "id long")), wanted)
+
+
+def test_salts_outlive_a_change_of_the_shuffle_width(spark, tmp_path):
+    assert [StreamTarget(spark, str(tmp_path)).remembered("salts", n) for n in (3, 9)] == [3, 3]
