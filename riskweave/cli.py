@@ -13,14 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from riskweave.operators.dictionaries import BadNormLineError
-from riskweave.plans import features, maintenance, scoring, training
+from riskweave.plans import features, maintenance, reruns, scoring, training
 from riskweave.plans.common import PREVIEW_ROWS
 from riskweave.queries import documents, fingerprints, graphs, histories, links, models, reports
 from riskweave.session import build_session
 from riskweave.sources.inputs import Inputs, MissingInputError, folder_locations
 from riskweave.sources.schemas import SCHEMAS, SchemaError
 from riskweave.sources.scratch import scratch_scope
-from riskweave.sources.tables import DEFAULT_PREFIX, Target
+from riskweave.sources.tables import DEFAULT_PREFIX, Target, TargetConflictError
 from riskweave.streaming import alerts, decisions, feed
 from riskweave.streaming.sinks import StreamTarget
 
@@ -33,6 +33,7 @@ OPTIONS = {
     "extended": {"action": "store_true", "help": "also explain tenure and partner tokens"},
     "strict": {"action": "store_true", "help": "stop on a bad number in the norm file"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "redo just these days' months"},
+    "row_events": {"type": int, "help": "events per history row"},
     "first_test_day": {"help": "hold out the loans applied for from this day on"},
 }
 _GRAPH = ("lookback_days", "include_declared")
@@ -51,13 +52,16 @@ class BatchJob(NamedTuple):
 BATCH_JOBS = {
     "link-graph": BatchJob(features.extract_link_graph, _GRAPH),
     "offline-features": BatchJob(features.run_offline_features, _GRAPH, "features"),
+    "rerun-features": BatchJob(reruns.rerun_features, _GRAPH, "features"),
     "explain": BatchJob(scoring.explain_documents, _REASONS),
     "score-and-explain": BatchJob(scoring.score_and_explain, _REASONS),
     "build-documents": BatchJob(scoring.build_documents),
     "score-applications": BatchJob(scoring.score_applications, _REASONS),
     "load-norms": BatchJob(scoring.load_norms, ("strict",), "token_norms"),
+    "load-codes": BatchJob(scoring.load_codes),
     "export-norms": BatchJob(scoring.export_norms),
     "merge-feed": BatchJob(maintenance.merge_feed, result="merge_counts"),
+    "compact-histories": BatchJob(maintenance.compact_histories, ("row_events",), "history_rows"),
     "refresh-links": BatchJob(maintenance.refresh_link_graph),
     "refresh-signatures": BatchJob(maintenance.refresh_signatures),
     "backfill-signatures": BatchJob(maintenance.backfill_signatures, ("months",)),
@@ -187,7 +191,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (BadNormLineError, MissingInputError, SchemaError) as error:
+    except (BadNormLineError, MissingInputError, SchemaError, TargetConflictError) as error:
         log.error("%s", error)
         return 2
     return 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import ascii_lower, finite_number, strip_space
 from riskweave.functions.vectors import is_embedding, length
+from riskweave.operators.skew import with_position
 from riskweave.sources.lines import (
     EVENT_CODE_FILE,
     EVENT_LABEL_FILE,
@@ -78,6 +79,12 @@ def event_codes(dictionary_lines: DataFrame) -> DataFrame:
     return listed.select("line_no", strip_space("line").alias("code"))
 
 
+def numbered_codes(dictionary_lines: DataFrame) -> DataFrame:
+    """``position, code``: the event codes in the order of their lines, numbered from 1."""
+    placed = with_position(event_codes(dictionary_lines), ["line_no"])
+    return placed.selectExpr("position + 1 AS position", "code")
+
+
 def event_labels(dictionary_lines: DataFrame) -> DataFrame:
     """``code, label`` for each listed event code and its lower-case form, which is looked up."""
     translations = labels_of(dictionary_lines, EVENT_LABEL_FILE).withColumnRenamed("code", "lower")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.sentences import feature_tokens
 from riskweave.functions.times import month_text
 from riskweave.operators.scoring import TokenModel
 from riskweave.operators.signatures import with_signature
-from riskweave.operators.skew import with_position
+from riskweave.operators.skew import split_join, with_position
 from riskweave.sources.scratch import materialize
 
 SCORE_PLACES = 6
@@ -95,3 +96,42 @@ def signature_default_rates(outcomes: DataFrame, id_events: DataFrame) -> DataFr
         .withColumn("default_rate", F.expr("defaults / loans"))
         .withColumn("lift", F.try_divide("default_rate", F.lit(average)))
     )
+
+
+def information_values(documents: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per feature and bucket, the weight of evidence and the feature's information value.
+
+    A token's trailing number is its bucket and the rest its feature; without one the bucket is -1.
+    A settled loan counts in its greatest bucket of each feature, or in the null bucket. That one
+    is what remains of the totals, so loans are never paired with features that they lack.
+    """
+    loans = materialize(
+        documents.join(settled(outcomes), "doc_id").select("doc_id", "sentence", "defaulted")
+    )
+    all_loans, all_defaults = loans.selectExpr(_LOANS, _DEFAULTS).first()
+    suffix = r"_([0-9]{1,9})\z"
+    bucket = F.coalesce(F.regexp_extract("token", suffix, 1).try_cast("int"), F.lit(-1))
+    held = materialize(
+        loans.select("doc_id", "defaulted", F.explode(feature_tokens("sentence")).alias("token"))
+        .groupBy("doc_id", "defaulted", F.regexp_replace("token", suffix, "").alias("feature"))
+        .agg(F.max(bucket).alias("bucket"))
+        .groupBy("feature", "bucket")
+        .agg(F.expr(_LOANS), F.expr(_DEFAULTS))
+    )
+    lacking = held.groupBy("feature").agg(
+        (all_loans - F.sum("loans")).alias("loans"),
+        (all_defaults - F.sum("defaults")).alias("defaults"),
+    )
+    buckets = held.unionByName(lacking.where("loans > 0"), allowMissingColumns=True).withColumns(
+        {"bad": F.expr("defaults + 0.5D"), "good": F.expr("loans - defaults + 0.5D")}
+    )
+    # The shares sum to 1 on both sides, so the feature's overall odds drop out of this sum.
+    totals = buckets.groupBy("feature").agg(
+        F.expr("ln(sum(good) / sum(bad)) AS overall"),
+        F.expr(
+            "sum(good * ln(good / bad)) / sum(good) - sum(bad * ln(good / bad)) / sum(bad)"
+        ).alias("information_value"),
+    )
+    return split_join(buckets, totals, ["feature"]).selectExpr(
+        *held.columns, "ln(good / bad) - overall AS woe", "information_value"
+    )

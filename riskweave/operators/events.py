@@ -11,28 +11,52 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import ascii_lower, filled
 from riskweave.functions.times import event_epoch
+from riskweave.operators.skew import crowded_keys
+from riskweave.session import shuffle_partitions
 from riskweave.sources.schemas import EVENT_ATTRIBUTES, SIDE_KEYS
 
-# Feed events join a history after everything that it already holds.
-_AFTER_ALL_POSITIONS = 2**31 - 1
+# Feed events join a history after everything that it already holds. Merged ones say under this
+# map key which feed brought them, and that stands in for their list position.
+FEED_NUMBER_KEY = "riskweave.feed"
+FIRST_FEED_POSITION = 2**30
 
+# An entity with more history rows than this is too much for one task.
+TASK_HISTORY_ROWS = 4_096
 
-def flatten(histories: DataFrame, side: str) -> DataFrame:
-    """One row per list element; ``valid`` says whether it has an entity and a readable time."""
-    elements = histories.select(
-        F.col(side).alias("entity"), F.posexplode(f"{side}_value").alias("seq", "event")
-    )
+
+def flatten(histories: DataFrame, side: str, *carried: str) -> DataFrame:
+    """One row per list element; ``valid`` says whether it has an entity and a readable time.
+
+    The ``carried`` columns are passed on; ``event`` among them is the element itself.
+    """
+    elements = histories.select("*", F.posexplode(f"{side}_value").alias("seq", "event"))
     attributes = (f"event['{name}'] AS {name}" for name in EVENT_ATTRIBUTES)
-    timed = elements.selectExpr("entity", "seq", *attributes).withColumn(
-        "epoch", event_epoch("eventoccurtime")
-    )
+    feed_position = f"{FIRST_FEED_POSITION} + int(event['{FEED_NUMBER_KEY}'])"
+    timed = elements.selectExpr(
+        f"{side} AS entity", f"coalesce({feed_position}, seq) AS seq", *attributes, *carried
+    ).withColumn("epoch", event_epoch("eventoccurtime"))
     valid = filled("entity") & F.col("epoch").isNotNull()
-    return timed.select("entity", "seq", "epoch", valid.alias("valid"), *EVENT_ATTRIBUTES)
+    return timed.select("entity", "seq", "epoch", valid.alias("valid"), *EVENT_ATTRIBUTES, *carried)
 
 
-def history_events(histories: DataFrame, side: str) -> DataFrame:
+def history_events(histories: DataFrame, side: str, *carried: str) -> DataFrame:
     """The valid events of the ``id`` or the ``mobile`` history table."""
-    return flatten(histories, side).where("valid").drop("valid")
+    return flatten(histories, side, *carried).where("valid").drop("valid")
+
+
+def hot_entities(histories: DataFrame, side: str, task_rows: int = TASK_HISTORY_ROWS) -> DataFrame:
+    """The keys whose history must be spread over tasks; only the key column is read."""
+    return crowded_keys(histories, [side], task_rows).select(side)
+
+
+def gathered(histories: DataFrame, side: str, wanted: DataFrame) -> DataFrame:
+    """The history rows of the distinct ``wanted`` keys, joined to them, with a key's in one task.
+
+    Whatever is then grouped or ranked within an entity needs no further shuffle. Hot entities
+    must have been set apart.
+    """
+    width = shuffle_partitions(histories.sparkSession)
+    return histories.join(wanted, side).repartition(width, side)
 
 
 def timed_feed(feed: DataFrame) -> DataFrame:
@@ -40,14 +64,14 @@ def timed_feed(feed: DataFrame) -> DataFrame:
     return feed.withColumn("epoch", event_epoch("eventoccurtime")).dropna(subset="epoch")
 
 
-def feed_events(feed: DataFrame, side: str) -> DataFrame:
-    """The feed's valid events as they would stand in one side's histories."""
+def feed_events(feed: DataFrame, side: str, number: int) -> DataFrame:
+    """A numbered feed's valid events as they would stand in one side's histories."""
     return (
         timed_feed(feed)
         .where(filled(SIDE_KEYS[side]))
         .select(
             F.col(SIDE_KEYS[side]).alias("entity"),
-            F.lit(_AFTER_ALL_POSITIONS).alias("seq"),
+            F.lit(FIRST_FEED_POSITION + number).alias("seq"),
             "epoch",
             *EVENT_ATTRIBUTES,
         )

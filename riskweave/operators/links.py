@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from riskweave.functions.contacts import contact_numbers
 from riskweave.functions.text import filled, null_to_empty
 from riskweave.functions.times import oldest_age, to_epoch
-from riskweave.operators.skew import keep_keys, split_join, top_k
+from riskweave.operators.events import TASK_HISTORY_ROWS, gathered, history_events, hot_entities
+from riskweave.operators.skew import (
+    crowded_keys,
+    keep_keys,
+    saved_if_any,
+    set_apart,
+    split_join,
+    top_k,
+)
 from riskweave.operators.timeline import (
     RANGE_JOIN_CUTOFFS,
     next_cutoff,
@@ -87,14 +95,56 @@ def top_mobiles(
     return ranked.withColumnRenamed("link", "mobile")
 
 
+def history_links(
+    cutoffs: DataFrame,
+    id_histories: DataFrame,
+    attribute: str = "accountmobile",
+    lookback_days: int | None = None,
+    task_rows: int = TASK_HISTORY_ROWS,
+) -> DataFrame:
+    """``rank_links`` straight from the nested histories, with one shuffle for ordinary IDs.
+
+    Only applicants' events up to their last cutoff have their address books parsed. IDs with very
+    many history rows or cutoffs are left to ``rank_links``, which spreads their work.
+    """
+    busy = crowded_keys(cutoffs, ["id"], RANGE_JOIN_CUTOFFS).select("id")
+    hot = saved_if_any(hot_entities(id_histories, "id", task_rows).union(busy))
+    cutoffs, hot_cutoffs = set_apart(cutoffs, hot)
+    id_histories, hot_histories = set_apart(id_histories, hot)
+
+    asked = cutoffs.groupBy("id").agg(
+        F.collect_list(F.struct("cutoff", to_epoch("cutoff").alias("at"))).alias("cutoffs"),
+        to_epoch(F.max("cutoff")).alias("latest"),
+    )
+    counts = (
+        history_events(gathered(id_histories, "id", asked), "id", "cutoffs", "latest")
+        .where("epoch <= latest")
+        .withColumn("link", F.explode(mentioned_links(attribute)))
+        .select(F.col("entity").alias("id"), "epoch", "link", F.inline("cutoffs"))
+        .where(_counts_at_cutoff(lookback_days))
+        .groupBy("id", "cutoff", "link")
+        .agg(F.count("*").alias("mentions"))
+    )
+    ranked = strongest(counts, ["id", "cutoff"])
+    if hot is None:
+        return ranked
+    hot_mentions = materialize(mentions(history_events(hot_histories, "id"), attribute))
+    return ranked.unionByName(rank_links(hot_cutoffs, hot_mentions, lookback_days=lookback_days))
+
+
+def _counts_at_cutoff(lookback_days: int | None) -> Column:
+    """Whether a mention at ``epoch`` counts for the cutoff ``at``."""
+    age = F.expr("at - epoch")
+    return age >= 0 if lookback_days is None else age.between(0, oldest_age(lookback_days))
+
+
 def _counts_by_range_join(
     cutoffs: DataFrame, mention_rows: DataFrame, lookback_days: int | None
 ) -> DataFrame:
     """Every link's mention count at every cutoff."""
-    age = F.expr("at - epoch")
-    counts = age >= 0 if lookback_days is None else age.between(0, oldest_age(lookback_days))
+    timed = cutoffs.withColumn("at", to_epoch("cutoff"))
     return (
-        split_join(mention_rows, cutoffs.withColumn("at", to_epoch("cutoff")), ["id"], where=counts)
+        split_join(mention_rows, timed, ["id"], where=_counts_at_cutoff(lookback_days))
         .groupBy("id", "cutoff", "link")
         .agg(F.count("*").alias("mentions"))
     )

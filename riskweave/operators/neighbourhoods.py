@@ -1,7 +1,8 @@
 """Neighbourhoods: the fingerprints found at the other end of an ID's or a mobile's links.
 
 A complete list is as long as the neighbourhood, and a placeholder's neighbourhood is a good part
-of all applicants. ``edge_fingerprints`` holds the same facts as flat rows.
+of all applicants. So lists are built in ordered parts of bounded length, and ``whole_lists`` joins
+them only where one row per list is wanted.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import filled
 from riskweave.operators.applications import is_usable
 from riskweave.operators.signatures import HASH_COLUMNS
-from riskweave.operators.skew import split_join, tiled_join
+from riskweave.operators.skew import split_join, tiled_join, with_part
 from riskweave.sources.scratch import materialize
 
 OTHER_SIDE = {"id": "mobile", "mobile": "id"}
+PART_FINGERPRINTS = 100_000
 
 
 def edge_fingerprints(edges: DataFrame, fingerprints: DataFrame, side: str) -> DataFrame:
@@ -26,17 +28,41 @@ def edge_fingerprints(edges: DataFrame, fingerprints: DataFrame, side: str) -> D
     return tiled_join(edges, distinct, [side], "left")
 
 
-def roll_up(edges: DataFrame, neighbour_fingerprints: DataFrame, side: str) -> DataFrame:
-    """Per ID or mobile of the graph, the sorted distinct ``fingerprints`` of its neighbours."""
+def _in_parts(distinct: DataFrame, keys: list[str], part_size: int) -> DataFrame:
+    parts = with_part(distinct.select(*keys, "fingerprint"), keys, "fingerprint", part_size)
+    return parts.groupBy(*keys, "part").agg(
+        F.sort_array(F.collect_list("fingerprint")).alias("fingerprints")
+    )
+
+
+def roll_up(
+    edges: DataFrame,
+    neighbour_fingerprints: DataFrame,
+    side: str,
+    part_size: int = PART_FINGERPRINTS,
+) -> DataFrame:
+    """Per ID or mobile of the graph, the sorted distinct ``fingerprints`` of its neighbours.
+
+    A list goes on over rows with rising ``part`` numbers, each with at most ``part_size`` of them.
+    """
     own_edges = edges.dropna(subset=side)
     labelled = edge_fingerprints(own_edges, neighbour_fingerprints, OTHER_SIDE[side])
-    return labelled.groupBy(side).agg(
-        F.sort_array(F.collect_set("fingerprint")).alias("fingerprints")
-    )
+    return _in_parts(labelled.select(side, "fingerprint").distinct(), [side], part_size)
+
+
+def whole_lists(parts: DataFrame) -> DataFrame:
+    """Join each list's parts, which are already sorted and distinct, into a single row."""
+    in_order = F.sort_array(F.collect_list(F.struct("part", "fingerprints")))["fingerprints"]
+    keys = parts.drop("part", "fingerprints").columns
+    return parts.groupBy(*keys).agg(F.flatten(in_order).alias("fingerprints"))
 
 
 def roll_up_as_of(
-    cutoffs: DataFrame, top_links: DataFrame, neighbour_fingerprints: DataFrame, side: str
+    cutoffs: DataFrame,
+    top_links: DataFrame,
+    neighbour_fingerprints: DataFrame,
+    side: str,
+    part_size: int = PART_FINGERPRINTS,
 ) -> DataFrame:
     """``roll_up`` per cutoff, from only the links and applications dated at or before it.
 
@@ -60,6 +86,4 @@ def roll_up_as_of(
         .agg(F.min(F.greatest("linked_at", "made_at")).alias("entered_at"))
     )
     known = tiled_join(cutoffs, entries, [side], "left", F.expr("entered_at <= cutoff"))
-    return known.groupBy(side, "cutoff").agg(
-        F.sort_array(F.collect_list("fingerprint")).alias("fingerprints")
-    )
+    return _in_parts(known, [side, "cutoff"], part_size)

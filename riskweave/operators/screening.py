@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import filled
 from riskweave.functions.times import to_epoch, to_next_epoch, whole_days
 from riskweave.operators.applications import is_usable
-from riskweave.operators.links import mentions, top_mobiles
+from riskweave.operators.links import mentions, rank_links, top_mobiles
 from riskweave.operators.signatures import with_signature
 from riskweave.operators.skew import crowded_keys, keep_keys, split_join
 from riskweave.operators.timeline import totals_before
@@ -19,19 +19,19 @@ def _through_cutoff(rows: DataFrame) -> DataFrame:
 
 
 def declared_mobile_check(
-    applications: DataFrame, top_links: DataFrame, id_events: DataFrame, mobile_events: DataFrame
+    applications: DataFrame, id_events: DataFrame, mobile_events: DataFrame
 ) -> DataFrame:
     """Evidence that a declared mobile is, or isn't, the applicant's own.
 
     Per distinct ``id, mobile, cutoff``: the mobile's ``mentions`` and ``link_rank`` in the ID's
     history, the ``other_ids`` that have used it, and for how many days it has been known.
     """
-    declared = _through_cutoff(
-        applications.where(is_usable() & filled("mobile")).select("id", "mobile", "cutoff")
-    ).distinct()
     pair = ["id", "mobile"]
+    usable = applications.where(is_usable() & filled("mobile"))
+    declared = materialize(_through_cutoff(usable.select(*pair, "cutoff").distinct()))
+    mentioned = materialize(mentions(keep_keys(id_events, "entity", declared.select("id"))))
 
-    named = mentions(id_events).selectExpr("id", "link AS mobile", "epoch AS at", "1 AS mentions")
+    named = mentioned.selectExpr("id", "link AS mobile", "epoch AS at", "1 AS mentions")
     named = split_join(named, declared.select(*pair).distinct(), pair)
     counted = totals_before(declared, named, pair, {"mentions": F.sum}).drop("at")
 
@@ -50,7 +50,9 @@ def declared_mobile_check(
         declared, arrivals, ["mobile"], {"known_since": F.min, "users": F.sum}, repeated=True
     )
 
-    ranks = top_links.select(*pair, "cutoff", F.col("rank").alias("link_rank"))
+    ranks = rank_links(declared.select("id", "cutoff").distinct(), mentioned).selectExpr(
+        "id", "link AS mobile", "cutoff", "rank AS link_rank"
+    )
     return (
         split_join(used, first_uses, pair, "left")
         .join(counted, [*pair, "cutoff"])

@@ -18,8 +18,10 @@ from riskweave.functions.times import (
     wall_clock_epoch,
 )
 from riskweave.operators.debounce import DEBOUNCE_SECONDS, debounce
-from riskweave.operators.skew import keep_keys, split_join, top_k
+from riskweave.operators.events import TASK_HISTORY_ROWS, gathered, history_events, hot_entities
+from riskweave.operators.skew import keep_keys, saved_if_any, set_apart, split_join, top_k
 from riskweave.operators.timeline import sightings
+from riskweave.sources.scratch import materialize
 
 # The attributes that a signature counts, in the order of its digits.
 IDENTIFIERS = ("accountmobile", "idnumber", "deviceid", "accountemail", "qqnumber")
@@ -64,6 +66,27 @@ def witnesses(events: DataFrame, rules: SignatureRules = STANDARD_RULES) -> Data
     return debounced_witnesses(debounce(events, rules.debounce_seconds), rules)
 
 
+def history_witnesses(
+    histories: DataFrame,
+    side: str,
+    wanted: DataFrame,
+    rules: SignatureRules = STANDARD_RULES,
+    task_rows: int = TASK_HISTORY_ROWS,
+) -> DataFrame:
+    """``witnesses`` of the keys in the ``side`` column of ``wanted``, from the nested histories.
+
+    An ordinary entity's rows are shuffled once, and every later step finds them together. A hot
+    entity's events stay spread out and are reduced shuffle by shuffle.
+    """
+    keys = wanted.select(side).distinct()
+    ordinary, hot = set_apart(histories, saved_if_any(hot_entities(histories, side, task_rows)))
+    if hot is None:
+        return witnesses(history_events(gathered(ordinary, side, keys), side), rules)
+    keys = materialize(keys)
+    routes = gathered(ordinary, side, keys), keep_keys(hot, side, keys)
+    return DataFrame.union(*(witnesses(history_events(rows, side), rules) for rows in routes))
+
+
 def debounced_witnesses(kept: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:
     """``witnesses`` of events that are already debounced.
 

@@ -66,6 +66,18 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return sizes.where(F.col("key_rows") > limit)
 
 
+def saved_if_any(keys: DataFrame) -> DataFrame | None:
+    """Hot keys as a table, whose size joins can then see; ``None`` if there are none."""
+    return None if keys.isEmpty() else materialize(keys)
+
+
+def set_apart(rows: DataFrame, hot: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of the keys from ``saved_if_any``, if any."""
+    if hot is None:
+        return rows, None
+    return tuple(split_join(rows, hot, hot.columns, how) for how in ("left_anti", "left_semi"))
+
+
 def _chunk_count(chunk_rows: int) -> Column:
     return F.ceil(F.coalesce("key_rows", F.lit(1)) / chunk_rows)
 
@@ -132,3 +144,24 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         start += size
     shift = f"array({', '.join(f'{shift}L' for shift in shifts or [0])})[_range]"
     return ranges.select(*rows.columns, F.expr(f"_serial + {shift} AS position"))
+
+
+def with_part(rows: DataFrame, keys: Sequence[str], order: str, part_rows: int) -> DataFrame:
+    """Add the ``part`` that cuts each key's rows, in the order of one column, to that size.
+
+    It is the number of the key's rows with a smaller value, divided by ``part_rows``, so equal
+    values share a part. Only keys with more than one part are sorted, in parallel ranges.
+    """
+    rows = materialize(rows)
+    short, long = set_apart(rows, saved_if_any(crowded_keys(rows, keys, part_rows).select(*keys)))
+    short = short.withColumn("part", F.lit(0).cast("long"))
+    if long is None:
+        return short
+    value = [*keys, order]
+    placed = with_position(long.select(*value), value)
+    parts = split_join(
+        placed.groupBy(*value).agg(F.min("position").alias("position")),
+        placed.groupBy(*keys).agg(F.min("position").alias("start")),
+        keys,
+    ).select(*value, F.expr(f"(position - start) DIV {part_rows} AS part"))
+    return short.unionByName(split_join(long, parts, value))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import to_epoch
-from riskweave.operators.skew import crowded_keys, split_join
+from riskweave.operators.skew import crowded_keys, saved_if_any, split_join, tiled_join
 from riskweave.sources.scratch import materialize
 
 # Column name → ``F.sum``, ``F.min`` or ``F.max``: aggregates that can merge their own results.
@@ -116,8 +116,10 @@ def recent_values(
     """Pair each probe with the values that its key's events had shortly before its ``cutoff``.
 
     For each ``span``, a value is there if it occurred 1 to ``span`` seconds before the cutoff.
-    It comes once or twice, however many events had it.
+    It comes once or twice, however many events had it. A hot key's probes are few bytes but make
+    many pairs, so the join is tiled.
     """
+    probes = materialize(probes)
     span, at = F.col("span"), F.col("_at")
     each_span = F.explode(F.lit(list(spans)))
     seen = sightings(events.withColumn("span", each_span), [key, value, "span"], span)
@@ -127,7 +129,7 @@ def recent_values(
         .withColumn("block", F.explode(F.sequence(F.floor(at / span) - 1, F.floor(at / span))))
     )
     inside = F.col("first").between(at - span, at - 1) | F.col("last").between(at - span, at - 1)
-    matched = split_join(windows, seen, [key, "span", "block"], where=inside)
+    matched = tiled_join(windows, seen, [key, "span", "block"], where=inside)
     return matched.select(*probes.columns, "span", value)
 
 
@@ -139,10 +141,9 @@ def split_by_cutoff_count(
     The second part has each key's number of cutoffs as ``key_rows``. It is ``None`` if there is
     no busy key, which spares callers a second pass over the events.
     """
-    busy = crowded_keys(cutoffs, [key], limit)
-    if busy.isEmpty():
+    busy = saved_if_any(crowded_keys(cutoffs, [key], limit))
+    if busy is None:
         return cutoffs, None
-    busy = materialize(busy)
     return (
         split_join(cutoffs, busy, [key], "left_anti"),
         materialize(split_join(cutoffs, busy, [key])),

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from riskweave.operators.applications import distinct_cutoffs, normalize
 from riskweave.operators.dictionaries import token_norms
 from riskweave.operators.events import history_events
-from riskweave.operators.links import link_edges, top_mobiles
+from riskweave.operators.links import history_links, link_edges
 from riskweave.operators.reasons import STANDARD_WORDING, Explainer, Wording
 from riskweave.operators.scoring import TokenModel
+from riskweave.operators.signatures import (
+    STANDARD_RULES,
+    SignatureRules,
+    history_witnesses,
+    look_up_signature,
+)
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.tables import Target
@@ -42,7 +48,16 @@ def events_of(inputs: Inputs, side: str) -> DataFrame:
 
 def top_links_of(inputs: Inputs, lookback_days: int | None = None) -> DataFrame:
     """The strongest phone links of every application."""
-    return top_mobiles(cutoffs_of(inputs), events_of(inputs, "id"), lookback_days)
+    ranked = history_links(cutoffs_of(inputs), inputs["id_histories"], lookback_days=lookback_days)
+    return ranked.withColumnRenamed("link", "mobile")
+
+
+def signatures_of(
+    inputs: Inputs, rows: DataFrame, side: str, rules: SignatureRules = STANDARD_RULES
+) -> DataFrame:
+    """Add the ``signature`` that one side's histories give each row's key at its ``cutoff``."""
+    known = history_witnesses(inputs[f"{side}_histories"], side, rows, rules)
+    return look_up_signature(rows, side, known, rules)
 
 
 def edges_of(inputs: Inputs) -> DataFrame:
@@ -63,7 +78,7 @@ def explainer_of(
     return Explainer(norms, inputs["dictionary_lines"], rank_by, wording)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+def side_by_side[T](spark: SparkSession, work: Callable[[str], T]) -> dict[str, T]:
     """Do the ID side's and the mobile side's work at the same time, to keep all cores busy."""
     with ThreadPoolExecutor(len(SIDE_KEYS)) as pool:
         started = {

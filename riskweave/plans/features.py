@@ -7,23 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.events import history_events
 from riskweave.operators.links import cohort_histories, link_edges, with_declared
 from riskweave.operators.neighbourhoods import OTHER_SIDE, roll_up
 from riskweave.operators.signatures import (
     HASH_COLUMNS,
+    history_witnesses,
     look_up_signature,
     with_fingerprint,
-    witnesses,
-)
-from riskweave.operators.skew import keep_keys, split_join
-from riskweave.plans.common import (
-    applications_of,
-    events_of,
-    preview_lines,
-    side_by_side,
-    top_links_of,
 )
+from riskweave.operators.skew import split_join
+from riskweave.plans.common import applications_of, preview_lines, side_by_side, top_links_of
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.scratch import materialize
 from riskweave.sources.tables import CatalogTable, ResumingTarget, Target, open_table
@@ -52,14 +45,10 @@ class LinkGraph:
     edges: DataFrame
     histories: dict[str, DataFrame]
 
-    def events(self, side: str) -> DataFrame:
-        """The valid events of the graph's IDs or mobiles."""
-        return history_events(self.histories[side], side)
-
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """By side, the saved fingerprints and the saved lists of neighbouring fingerprints."""
+    """By side, the saved fingerprints and the lists of neighbouring ones, in ordered parts."""
 
     fingerprints: dict[str, DataFrame]
     roll_ups: dict[str, DataFrame]
@@ -96,37 +85,32 @@ def extract_link_graph(
     return LinkGraph(edges, side_by_side(inputs.spark, save_histories))
 
 
-def declared_events(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
-    """The events of those IDs or mobiles of the graph that some application names.
+def fingerprints_of(
+    inputs: Inputs, side: str, histories: DataFrame, edges: DataFrame | None = None
+) -> DataFrame:
+    """Every application with the signature and fingerprint that the histories give its key.
 
-    They give the same fingerprints as a saved graph's events, for less work.
+    Given the graph's ``edges``, whole histories give the same result as the graph's own.
     """
-    keys = applications_of(inputs).select(side)
-    if side == "mobile":
+    applications = applications_of(inputs)
+    keys = applications.select(side)
+    if edges is not None and side == "mobile":
         keys = keys.distinct().join(edges.select(side).distinct(), side, "left_semi")
-    return keep_keys(events_of(inputs, side), "entity", keys)
-
-
-def fingerprints_of(inputs: Inputs, side: str, events: DataFrame) -> DataFrame:
-    """Every application with the signature and fingerprint that the events give its key."""
-    signed = look_up_signature(applications_of(inputs), side, witnesses(events))
-    return with_fingerprint(signed, side)
+    known = history_witnesses(histories, side, keys)
+    return with_fingerprint(look_up_signature(applications, side, known), side)
 
 
 def build_neighbourhoods(
-    inputs: Inputs, target: Target, edges: DataFrame, events: Callable[[str], DataFrame]
+    inputs: Inputs, target: Target, edges: DataFrame, fingerprinted: Callable[[str], DataFrame]
 ) -> Neighbourhoods:
     """Save every application's two fingerprints, and the fingerprints next to each vertex.
 
-    ``events`` gives each side's events within the graph.
+    ``fingerprinted`` gives each side's ``fingerprints_of``.
     """
 
     def save_fingerprints(side: str) -> DataFrame:
         columns = (side, "apply_dt", HASH_COLUMNS[side])
-        return target.build(
-            FINGERPRINT_TABLES[side],
-            lambda: fingerprints_of(inputs, side, events(side)).select(*columns),
-        )
+        return target.build(FINGERPRINT_TABLES[side], lambda: fingerprinted(side).select(*columns))
 
     fingerprints = side_by_side(inputs.spark, save_fingerprints)
 
@@ -134,7 +118,7 @@ def build_neighbourhoods(
         neighbours = fingerprints[OTHER_SIDE[side]]
         return target.build(
             ROLL_UP_TABLES[side],
-            lambda: roll_up(edges, neighbours, side).toDF(side, ROLL_UP_COLUMNS[side]),
+            lambda: roll_up(edges, neighbours, side).toDF(side, "part", ROLL_UP_COLUMNS[side]),
         )
 
     return Neighbourhoods(fingerprints, side_by_side(inputs.spark, save_roll_up))
@@ -151,16 +135,19 @@ def run_offline_features(
     stamp = f"{inputs.stamp(*FEATURE_INPUTS)} {lookback_days} {include_declared}"
     target = ResumingTarget.of(target, FEATURE_TABLES, stamp)
     graph = extract_link_graph(inputs, target, lookback_days, include_declared)
-    neighbourhoods = build_neighbourhoods(inputs, target, graph.edges, graph.events)
 
+    def fingerprinted(side: str) -> DataFrame:
+        return fingerprints_of(inputs, side, graph.histories[side])
+
+    neighbourhoods = build_neighbourhoods(inputs, target, graph.edges, fingerprinted)
     rows = applications_of(inputs).drop("cutoff")
     for side, fingerprints in neighbourhoods.fingerprints.items():
         rows = split_join(rows, fingerprints.distinct(), [side, "apply_dt"], "left")
     links = graph.edges.groupBy("id").agg(F.count("mobile").alias("links"))
     rows = split_join(rows, links, ["id"], "left")
     for side, lists in neighbourhoods.roll_ups.items():
-        size = F.size(ROLL_UP_COLUMNS[side]).cast("long").alias(f"{side}_neighbours")
-        rows = split_join(rows, lists.select(side, size), [side], "left")
+        size = F.sum(F.size(ROLL_UP_COLUMNS[side])).alias(f"{side}_neighbours")
+        rows = split_join(rows, lists.groupBy(side).agg(size), [side], "left")
     return rows.fillna(0)
 
 

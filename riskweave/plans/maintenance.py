@@ -9,148 +9,252 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskweave.functions.text import filled
 from riskweave.functions.times import month_start, to_epoch
 from riskweave.operators.applications import distinct_cutoffs
+from riskweave.operators.compaction import compacted, invalid_events, row_extents
 from riskweave.operators.events import both_sides, feed_events, history_events
-from riskweave.operators.feed import feed_status, history_extent, nest, unseen_events
+from riskweave.operators.feed import (
+    EVENTS_PER_HISTORY_ROW,
+    feed_status,
+    history_extent,
+    nest,
+    unseen_events,
+)
 from riskweave.operators.links import edge_changes, link_edges, top_mobiles
-from riskweave.operators.signatures import (
-    look_up_signature,
-    read_signature,
-    with_signature,
-    witnesses,
+from riskweave.operators.signatures import look_up_signature, read_signature, witnesses
+from riskweave.operators.skew import keep_keys, split_join
+from riskweave.plans.common import (
+    applications_of,
+    cutoffs_of,
+    edges_of,
+    events_of,
+    side_by_side,
+    signatures_of,
 )
-from riskweave.operators.skew import keep_keys
-from riskweave.plans.common import applications_of, cutoffs_of, edges_of, events_of, side_by_side
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.keyed_table import KeyedTable
-from riskweave.sources.schemas import SCHEMAS
+from riskweave.sources.schemas import SCHEMAS, SIDE_KEYS
 from riskweave.sources.scratch import materialize
-from riskweave.sources.tables import Table, Target, no_rows
+from riskweave.sources.tables import ResumingTarget, Table, Target, TargetConflictError, no_rows
 
 SNAPSHOT_COLUMNS = "id string, snapshot date, signature string"
 
+# Feeds that a refresh keeps for itself are numbered after any that the histories have taken in.
+_FIRST_KEPT_FEED = 2**29
 
-def merge_feed(inputs: Inputs, target: Target) -> DataFrame:
-    """Add the feed's new events to saved copies of both history tables, and count them per key.
 
-    The copies are made on the first run. After that they are only appended to, and only with
-    events that they lack, so neither a repeated feed nor a stopped merge doubles anything.
+def merged_copies(inputs: Inputs, target: Target) -> dict[str, Table]:
+    """By side, the target's copies of the histories, which are made on first use.
+
+    A copy's mark names the histories that it was made from and counts the feeds merged since.
+    Other histories are refused: a new copy would lose those feeds, and the old one ignores them.
     """
     inputs.check("event_feed", "id_histories", "mobile_histories")
-    feed = inputs["event_feed"]
 
+    def copy_of(side: str) -> Table:
+        name = f"{side}_histories"
+        table, stamp = target.table(f"merged_{name}"), inputs.stamp(name)
+        if not table.mark():
+            table.replace(inputs[name])
+            table.set_mark(f"{stamp} 0")
+        elif table.mark().split()[0] != stamp:
+            raise TargetConflictError(f"{table.name} was copied from other {name}")
+        return table
+
+    return side_by_side(inputs.spark, copy_of)
+
+
+def append_feed(inputs: Inputs, target: Target, copies: dict[str, Table]) -> None:
+    """Append to the ``merged_copies`` the feed events that they lack, and quarantine bad ones.
+
+    Neither a repeated feed nor a stopped merge doubles anything.
+    """
+    feed = inputs["event_feed"]
     rejected = feed.withColumn("status", feed_status()).where("status != 'ok'").distinct()
-    quarantine = _created_once(target.table("feed_quarantine"), rejected.limit(0))
+    quarantine = _started(target.table("feed_quarantine"), rejected, "created")
     quarantine.append(rejected.join(quarantine.read(rejected.schema), "event_id", "left_anti"))
 
-    def merge_side(side: str) -> DataFrame:
-        name = f"{side}_histories"
-        table = _created_once(target.table(f"merged_{name}"), inputs[name])
-        held = table.read(SCHEMAS[name])
-        before = materialize(history_extent(held, side).selectExpr("entity", "events AS before"))
-        unseen = materialize(unseen_events(feed_events(feed, side), history_events(held, side)))
+    def append_side(side: str) -> None:
+        table = copies[side]
+        stamp, merged = table.mark().split()
+        held = history_events(table.read(SCHEMAS[f"{side}_histories"]), side)
+        unseen = materialize(unseen_events(feed_events(feed, side, int(merged)), held))
         table.append(nest(unseen, side))
-        return (
-            history_extent(table.read(SCHEMAS[name]), side)
-            .join(before, "entity", "left")
-            .fillna({"before": 0})
-            .selectExpr(
-                "entity", "before AS events_before", "events - before AS events_added", "last_epoch"
-            )
-        )
+        table.set_mark(f"{stamp} {int(merged) + 1}")
+
+    side_by_side(inputs.spark, append_side)
 
-    return both_sides(side_by_side(inputs.spark, merge_side).get)
 
+def merge_feed(inputs: Inputs, target: Target) -> DataFrame:
+    """Add the feed's new events to saved copies of both history tables, and count them per key."""
+    copies = merged_copies(inputs, target)
+
+    def extent(side: str) -> DataFrame:
+        return history_extent(copies[side].read(SCHEMAS[f"{side}_histories"]), side)
 
-def _created_once(table: Table, rows: DataFrame) -> Table:
+    key = ["side", "entity"]
+    before = materialize(both_sides(extent).selectExpr(*key, "events AS events_before"))
+    append_feed(inputs, target, copies)
+    return (
+        both_sides(extent)
+        .join(before, key, "left")
+        .fillna({"events_before": 0})
+        .selectExpr(*key, "events_before", "events - events_before AS events_added", "last_epoch")
+    )
+
+
+def _started(table: Table, like: DataFrame, mark: str) -> Table:
+    """The table, made empty and marked if it has no mark yet."""
     if not table.mark():
-        table.replace(rows)
-        table.set_mark("created")
+        table.replace(like.limit(0))
+        table.set_mark(mark)
     return table
 
 
-def _affected(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The applications that the feed can change, and their IDs' held and newly arrived events.
+def compact_histories(
+    inputs: Inputs, target: Target, row_events: int = EVENTS_PER_HISTORY_ROW
+) -> DataFrame:
+    """Save both histories as few time-ordered rows per key, with invalid events set aside.
 
-    An ID is affected only if the feed has an event of it dated at or before one of its cutoffs.
+    Links and fingerprints come out the same from the saved tables. The result describes each
+    saved row. Started again after a stop, the job keeps the tables that it had finished.
+    """
+    sources = {side: f"{side}_histories" for side in SIDE_KEYS}
+    tables = [*(f"compacted_{name}" for name in sources.values()), "history_quarantine"]
+    inputs.check(*sources.values())
+    if {target.table(name).name for name in tables} & set(inputs.locations.values()):
+        raise TargetConflictError("compacted histories can't replace their own inputs")
+    target = ResumingTarget.of(target, tables, f"{inputs.stamp(*sources.values())} {row_events}")
+
+    def save(side: str) -> DataFrame:
+        name = sources[side]
+        return target.build(f"compacted_{name}", lambda: compacted(inputs[name], side, row_events))
+
+    saved = side_by_side(inputs.spark, save)
+    invalid = both_sides(lambda side: invalid_events(inputs[sources[side]], side))
+    target.build("history_quarantine", lambda: invalid)
+    return both_sides(lambda side: row_extents(saved[side], side, row_events))
+
+
+class _Refresh:
+    """What one saved table was computed from, and so which IDs have to be computed again.
+
+    Every feed's events are kept, so that they go on counting. The *basis* lists the applications
+    of the last finished refresh with the number of kept events that could reach them, and is
+    marked with the histories' stamp. It has no mark while the table is changing. Without a basis
+    for the present histories, every ID counts as affected.
     """
-    arrived = feed_events(inputs["event_feed"], "id")
-    earliest = arrived.groupBy(F.col("entity").alias("id")).agg(F.min("epoch").alias("earliest"))
-    latest = applications_of(inputs).groupBy("id").agg(to_epoch(F.max("cutoff")).alias("latest"))
-    ids = materialize(earliest.join(latest, "id").where("earliest <= latest").select("id"))
-    return (
-        keep_keys(applications_of(inputs), "id", ids),
-        keep_keys(events_of(inputs, "id"), "entity", ids),
-        keep_keys(arrived, "entity", ids),
-    )
-
 
-@contextmanager
-def _applying(inputs: Inputs, log: Table, find: Callable[[], DataFrame]) -> Iterator[DataFrame]:
-    """Save the changes before they are applied, so that a restart reports the same ones."""
-    pending = f"pending {inputs.stamp('event_feed')}"
-    if log.mark() == pending:
-        changes = log.read()
-    else:
-        changes = log.replace(find())
-        log.set_mark(pending)
-    yield changes
-    log.set_mark("applied")
+    def __init__(self, inputs: Inputs, target: Target, name: str):
+        inputs.check("applications", "id_histories", "event_feed")
+        self._inputs, self._histories = inputs, inputs.stamp("id_histories")
+        self._log, self._basis, kept = (
+            target.table(f"{name}_{part}") for part in ("changes", "basis", "feed")
+        )
+        self._asked = applications_of(inputs).where(filled("id")).select("id", "cutoff").distinct()
+
+        number = int(kept.mark() or _FIRST_KEPT_FEED)
+        arrived = feed_events(inputs["event_feed"], "id", number)
+        _started(kept, arrived, str(number))
+        kept.append(materialize(unseen_events(arrived, kept.read(arrived.schema))))
+        kept.set_mark(str(number + 1))
+        self._kept = kept.read(arrived.schema)
+
+    def start(self, saved: KeyedTable, from_histories: Callable[[], DataFrame]) -> None:
+        """On the first run, fill the table from the histories alone."""
+        if saved.create_once(from_histories):
+            self._save_basis(self._asked.withColumn("events", F.lit(0).cast("long")))
+
+    @contextmanager
+    def applying(self, saved: KeyedTable, find: Callable[..., DataFrame]) -> Iterator[DataFrame]:
+        """Give the block the changes that ``find`` makes of the affected IDs' data.
+
+        It gets their applications, their events and their saved rows. The changes are saved
+        before they are applied, so that a restart reports the same ones.
+        """
+        basis = materialize(self._present_basis())
+        pending = f"pending {self._histories} {self._inputs.stamp('applications', 'event_feed')}"
+        if self._log.mark() != pending:
+            ids = materialize(self._affected(basis, saved))
+            held = keep_keys(self._inputs["id_histories"], "id", ids)
+            held = materialize(history_events(held, "id"))
+            added = materialize(unseen_events(keep_keys(self._kept, "entity", ids), held))
+            asked, old = (keep_keys(rows, "id", ids) for rows in (basis, saved.read()))
+            self._log.replace(find(asked.drop("events"), held.unionByName(added), old))
+            self._log.set_mark(pending)
+        if self._basis.mark():
+            self._basis.set_mark("")
+        yield self._log.read()
+        self._save_basis(basis)
+        self._log.set_mark("applied")
+
+    def _present_basis(self) -> DataFrame:
+        latest = self._asked.groupBy("id").agg(to_epoch(F.max("cutoff")).alias("latest"))
+        times = self._kept.selectExpr("entity AS id", "epoch")
+        reaching = split_join(times, latest, ["id"], where=F.expr("epoch <= latest"))
+        counts = reaching.groupBy("id").agg(F.count("*").alias("events"))
+        return split_join(self._asked, counts, ["id"], "left").fillna({"events": 0})
+
+    def _affected(self, basis: DataFrame, saved: KeyedTable) -> DataFrame:
+        if self._basis.mark() != self._histories:
+            return basis.select("id").union(saved.read().select("id")).distinct()
+        both = basis.unionByName(self._basis.read(basis.schema))
+        return both.groupBy(*basis.columns).count().where("count = 1").select("id").distinct()
+
+    def _save_basis(self, basis: DataFrame) -> None:
+        self._basis.replace(basis)
+        self._basis.set_mark(self._histories)
 
 
 def refresh_link_graph(inputs: Inputs, target: Target) -> DataFrame:
-    """Bring the saved edges up to date with the feed, and return those added or removed.
+    """Bring the saved edges up to date with the inputs, and return those added or removed.
 
-    The first run saves the edges of the histories alone. Only affected IDs are recomputed, so
-    the histories must include every earlier feed, and the applications must be the same.
+    The first run starts from the edges of the histories alone. Afterwards the table holds the
+    edges of the present applications over the histories and all feeds so far. Only IDs with new
+    events or other cutoffs are recomputed, unless the histories themselves have changed.
     """
-    inputs.check("applications", "id_histories", "event_feed")
+    refresh = _Refresh(inputs, target, "edge")
     saved = KeyedTable(target, "current_edges", "id string, mobile string", ["id", "mobile"])
-    saved.create_once(lambda: edges_of(inputs))
+    refresh.start(saved, lambda: edges_of(inputs))
 
-    def find_changes() -> DataFrame:
-        applications, held, arrived = _affected(inputs)
-        events = held.unionByName(materialize(unseen_events(arrived, held)))
+    def find_changes(applications: DataFrame, events: DataFrame, old: DataFrame) -> DataFrame:
         new = link_edges(applications, top_mobiles(distinct_cutoffs(applications), events))
-        return edge_changes(keep_keys(saved.read(), "id", applications.select("id")), new)
+        return edge_changes(old, new)
 
-    with _applying(inputs, target.table("edge_changes"), find_changes) as changes:
+    with refresh.applying(saved, find_changes) as changes:
         added, removed = changes.where("change = 'added'"), changes.where("change = 'removed'")
         saved.merge(added.drop("change"), removed)
     return changes
 
 
 def refresh_signatures(inputs: Inputs, target: Target) -> DataFrame:
-    """Upsert the saved ID signatures that the feed changes, and return all with their old values.
+    """Upsert the saved ID signatures that have changed, and return all with their old values.
 
-    The same conditions hold as for ``refresh_link_graph``.
+    The table follows its inputs as that of ``refresh_link_graph`` does: new applications enter,
+    with a null old value, and those that are gone leave.
     """
-    inputs.check("applications", "id_histories", "event_feed")
+    refresh = _Refresh(inputs, target, "signature")
     application = ["id", "cutoff"]
     columns = "id string, cutoff timestamp_ntz, signature string"
     saved = KeyedTable(target, "current_signatures", columns, application)
-    saved.create_once(lambda: with_signature(cutoffs_of(inputs), "id", events_of(inputs, "id")))
-
-    def find_changes() -> DataFrame:
-        applications, held, arrived = _affected(inputs)
-        # An event that is already held needn't be looked for: debouncing drops the second copy.
-        known = witnesses(held.unionByName(arrived))
-        return (
-            look_up_signature(distinct_cutoffs(applications), "id", known)
-            .join(saved.read().withColumnRenamed("signature", "old_signature"), application, "left")
-            .where("signature IS DISTINCT FROM old_signature")
-        )
+    refresh.start(saved, lambda: signatures_of(inputs, cutoffs_of(inputs), "id"))
+
+    def find_changes(applications: DataFrame, events: DataFrame, old: DataFrame) -> DataFrame:
+        new = look_up_signature(distinct_cutoffs(applications), "id", witnesses(events))
+        old = old.selectExpr(*application, "signature AS old_signature", "true AS was_asked")
+        both = new.withColumn("is_asked", F.lit(True)).join(old, application, "full")
+        return both.fillna(False).where("is_asked != was_asked OR NOT signature <=> old_signature")
 
-    with _applying(inputs, target.table("signature_changes"), find_changes) as changes:
-        saved.merge(changes.drop("old_signature"))
-    replaced = changes.selectExpr(*application, "old_signature", "true AS changed")
+    with refresh.applying(saved, find_changes) as changes:
+        current = changes.where("is_asked").select(*application, "signature")
+        saved.merge(current, changes.where("NOT is_asked"))
     return (
         saved.read()
-        .join(replaced, application, "left")
-        .fillna({"changed": False})
-        .withColumn("old_signature", F.expr("IF(changed, old_signature, signature)"))
-        .select(*application, "old_signature", "signature", "changed")
+        .join(changes.select(*application, "old_signature", "is_asked"), application, "left")
+        .withColumn("old_signature", F.expr("IF(is_asked, old_signature, signature)"))
+        .select(*application, "old_signature", "signature")
+        .withColumn("changed", F.expr("signature IS DISTINCT FROM old_signature"))
     )
 
 

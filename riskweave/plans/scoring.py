@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from riskweave.functions.sentences import applicant_id, document_date
 from riskweave.operators.activity import token_documents
 from riskweave.operators.applications import is_usable, validate
-from riskweave.operators.dictionaries import bad_norm_lines, norm_file_lines, token_norms
+from riskweave.operators.dictionaries import (
+    bad_norm_lines,
+    norm_file_lines,
+    numbered_codes,
+    token_norms,
+)
 from riskweave.operators.reasons import EXTENDED_WORDING, STANDARD_WORDING, Explainer
 from riskweave.operators.scoring import TokenModel, bad_vectors
 from riskweave.plans.common import applications_of, cutoffs_of, events_of, model_of, report
@@ -93,6 +98,11 @@ def score_applications(inputs: Inputs, target: Target, **options) -> DataFrame:
     )
 
 
+def load_codes(inputs: Inputs, target: Target) -> DataFrame:
+    """Save the event code file as a table of codes in the order of their lines."""
+    return target.save("event_codes", numbered_codes(inputs["dictionary_lines"]))
+
+
 def export_norms(inputs: Inputs, target: Target) -> DataFrame:
     """Write the model's token norms as a norm file, and return what reads back from it.
 

@@ -41,6 +41,11 @@ def load_label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionaries.labels(Inputs.in_folder(spark, data_dir)["dictionary_lines"])
 
 
+def load_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event code file as an ordered list, with blank and repeated codes kept."""
+    return scoring.load_codes(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
+
+
 def event_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable label for every listed event code and its lower-case form."""
     return dictionaries.event_labels(Inputs.in_folder(spark, data_dir)["dictionary_lines"])

@@ -1,11 +1,20 @@
 """What the queries in ``documents`` return, in DuckDB SQL."""
 
-from riskweave.queries.shared_sql import WITH_DOCUMENTS, WITH_HISTORIES, document_steps
+from riskweave.queries.shared_sql import (
+    STRIPPED_LINE,
+    WITH_DOCUMENTS,
+    WITH_HISTORIES,
+    document_steps,
+)
 
 LOAD_TOKEN_NORMS = f"{WITH_DOCUMENTS} SELECT * FROM norms"
 
 LOAD_LABEL_DICTIONARIES = f"{WITH_DOCUMENTS} SELECT * FROM dictionary"
 
+LOAD_CODES = f"""
+    SELECT row_number() OVER (ORDER BY line_no) AS "position", {STRIPPED_LINE} AS code
+    FROM dictionary_lines WHERE file_name = 'event.csv'"""
+
 EVENT_LABEL_TABLE = f"{WITH_DOCUMENTS} SELECT * FROM event_labels"
 
 EXPORT_TOKEN_NORMS = r"""

@@ -1,5 +1,6 @@
 """Queries on signatures, fingerprints, neighbourhoods and activity counts."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,41 @@ from riskweave.operators.activity import applicant_activity, window_counts
 from riskweave.operators.applications import distinct_cutoffs
 from riskweave.operators.events import both_sides
 from riskweave.operators.neighbourhoods import OTHER_SIDE
-from riskweave.operators.signatures import (
-    SignatureRules,
-    digit_columns,
-    with_fingerprint,
-    with_signature,
-)
+from riskweave.operators.signatures import SignatureRules, digit_columns, with_fingerprint
 from riskweave.plans import maintenance
-from riskweave.plans.common import applications_of, cutoffs_of, edges_of, events_of, top_links_of
+from riskweave.plans.common import (
+    applications_of,
+    cutoffs_of,
+    edges_of,
+    events_of,
+    signatures_of,
+    top_links_of,
+)
 from riskweave.plans.features import (
     ROLL_UP_COLUMNS,
     build_neighbourhoods,
-    declared_events,
     fingerprints_of,
     run_offline_features,
 )
+from riskweave.plans.reruns import Run, replay_runs
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.scratch import materialize
 from riskweave.sources.tables import Target
 
+# The year's end, a rolling year with the first quarter's feed, and then everything.
+QUARTERLY_RUNS = (
+    Run(cutoffs_before="2024-01-01", takes_feed=False),
+    Run(cutoffs_from="2023-04-01", cutoffs_before="2024-04-01", received_before="2024-04-01"),
+    Run(),
+)
+
 
 def _edges(inputs: Inputs) -> DataFrame:
     return materialize(edges_of(inputs))
 
 
 def _fingerprints(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
-    return fingerprints_of(inputs, side, declared_events(inputs, edges, side))
+    return fingerprints_of(inputs, side, inputs[f"{side}_histories"], edges)
 
 
 def _labelled_edges(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
@@ -44,18 +54,18 @@ def _labelled_edges(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
 def _roll_up(inputs: Inputs, side: str) -> DataFrame:
     edges = _edges(inputs)
     neighbours = _fingerprints(inputs, edges, OTHER_SIDE[side])
-    return neighbourhoods.roll_up(edges, neighbours, side).toDF(side, ROLL_UP_COLUMNS[side])
+    return neighbourhoods.roll_up(edges, neighbours, side).toDF(side, "part", ROLL_UP_COLUMNS[side])
 
 
 def _at_each_cutoff(inputs: Inputs, side: str) -> DataFrame:
     cutoffs = distinct_cutoffs(applications_of(inputs), side)
-    return with_fingerprint(with_signature(cutoffs, side, events_of(inputs, side)), side)
+    return with_fingerprint(signatures_of(inputs, cutoffs, side), side)
 
 
 def id_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every application, the identifiers that its ID used in the two years before."""
     inputs = Inputs.in_folder(spark, data_dir)
-    signed = with_signature(applications_of(inputs), "id", events_of(inputs, "id"))
+    signed = signatures_of(inputs, applications_of(inputs), "id")
     return with_fingerprint(signed, "id").select("id", "apply_dt", "signature", "id_hash")
 
 
@@ -71,14 +81,13 @@ def id_fingerprints_local_time(
 ) -> DataFrame:
     """Each applicant's signature when application dates are wall-clock times in ``zone``."""
     inputs = Inputs.in_folder(spark, data_dir)
-    rules = SignatureRules(zone=zone)
-    return with_signature(cutoffs_of(inputs), "id", events_of(inputs, "id"), rules)
+    return signatures_of(inputs, cutoffs_of(inputs), "id", SignatureRules(zone=zone))
 
 
 def identifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's five capped identifier counts as numbers."""
     inputs = Inputs.in_folder(spark, data_dir)
-    signed = with_signature(cutoffs_of(inputs), "id", events_of(inputs, "id"))
+    signed = signatures_of(inputs, cutoffs_of(inputs), "id")
     return signed.withColumns(digit_columns()).drop("signature")
 
 
@@ -93,7 +102,7 @@ def linked_mobile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signature of each of an applicant's strongest links, as of that application."""
     inputs = Inputs.in_folder(spark, data_dir)
     linked = materialize(top_links_of(inputs).select("id", "cutoff", "mobile"))
-    return with_signature(linked, "mobile", events_of(inputs, "mobile"))
+    return signatures_of(inputs, linked, "mobile")
 
 
 def edges_with_id_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +126,12 @@ def edge_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ids_per_mobile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per mobile of the link graph, the fingerprints of the IDs linked to it."""
+    """Per mobile of the link graph, the fingerprints of the IDs linked to it, in ordered parts."""
     return _roll_up(Inputs.in_folder(spark, data_dir), "mobile")
 
 
 def mobiles_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ID of the link graph, the fingerprints of the mobiles linked to it."""
+    """Per ID of the link graph, the fingerprints of the mobiles linked to it, in ordered parts."""
     return _roll_up(Inputs.in_folder(spark, data_dir), "id")
 
 
@@ -130,9 +139,10 @@ def neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all fingerprints and both roll-ups, and return the fingerprints next to each vertex."""
     inputs = Inputs.in_folder(spark, data_dir)
     edges = _edges(inputs)
-    events = partial(declared_events, inputs, edges)
-    saved = build_neighbourhoods(inputs, Target.scratch(spark), edges, events)
-    return both_sides(lambda side: saved.roll_ups[side].toDF("entity", "fingerprints"))
+    fingerprinted = partial(_fingerprints, inputs, edges)
+    saved = build_neighbourhoods(inputs, Target.scratch(spark), edges, fingerprinted)
+    parts = both_sides(lambda side: saved.roll_ups[side].toDF("entity", "part", "fingerprints"))
+    return neighbourhoods.whole_lists(parts)
 
 
 def neighbourhood_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +157,7 @@ def neighbourhood_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         lists = neighbourhoods.roll_up_as_of(cutoffs, linked, neighbours, side)
         return lists.withColumnRenamed(side, "entity")
 
-    return both_sides(known_by_then)
+    return neighbourhoods.whole_lists(both_sides(known_by_then))
 
 
 def offline_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +165,13 @@ def offline_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_offline_features(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
 
 
+def rerun_on_new_applications(
+    spark: SparkSession, data_dir: str, runs: Sequence[Run] = QUARTERLY_RUNS
+) -> DataFrame:
+    """Keep one set of feature tables current over successive runs, and return each run's rows."""
+    return replay_runs(Inputs.in_folder(spark, data_dir), Target.scratch(spark), runs)
+
+
 def repeat_application_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a returning applicant's links and signature changed since the previous application."""
     inputs = Inputs.in_folder(spark, data_dir)

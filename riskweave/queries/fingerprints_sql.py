@@ -1,6 +1,12 @@
 """What the queries in ``fingerprints`` return, in DuckDB SQL."""
 
-from riskweave.queries.shared_sql import WITH_HISTORIES, debounced, fingerprint, signatures
+from riskweave.queries.shared_sql import (
+    WITH_HISTORIES,
+    debounced,
+    fingerprint,
+    history_steps,
+    signatures,
+)
 
 ID_FINGERPRINTS = f"{WITH_HISTORIES} SELECT id, apply_dt, signature, id_hash FROM id_prints"
 
@@ -41,11 +47,14 @@ EDGES_WITH_MOBILE_FINGERPRINT = f"""{WITH_HISTORIES}
 
 EDGE_FINGERPRINTS = f"{WITH_HISTORIES} SELECT * FROM labelled_edges"
 
+# These two hold for lists that fit in one part.
 IDS_PER_MOBILE = f"""{WITH_HISTORIES}
-    SELECT entity AS mobile, fingerprints AS ids_hash FROM neighbourhoods WHERE side = 'mobile'"""
+    SELECT entity AS mobile, 0::BIGINT AS part, fingerprints AS ids_hash
+    FROM neighbourhoods WHERE side = 'mobile'"""
 
 MOBILES_PER_ID = f"""{WITH_HISTORIES}
-    SELECT entity AS id, fingerprints AS mobs_hash FROM neighbourhoods WHERE side = 'id'"""
+    SELECT entity AS id, 0::BIGINT AS part, fingerprints AS mobs_hash
+    FROM neighbourhoods WHERE side = 'id'"""
 
 NEIGHBOURHOOD_FEATURES = f"{WITH_HISTORIES} SELECT * FROM neighbourhoods"
 
@@ -68,7 +77,7 @@ NEIGHBOURHOOD_AS_OF = f"""{WITH_HISTORIES},
     FROM asked LEFT JOIN nearby USING (side, entity)
     WHERE entity != '' AND cutoff IS NOT NULL GROUP BY ALL"""
 
-OFFLINE_FEATURE_RUN = f"""{WITH_HISTORIES}
+_FEATURE_ROWS = """
     SELECT id, mobile, apply_dt, id_hash,
         coalesce((SELECT min(mob_hash) FROM mobile_prints AS m
             WHERE m.mobile = a.mobile AND m.cutoff = a.cutoff), 'null') AS mob_hash,
@@ -79,6 +88,27 @@ OFFLINE_FEATURE_RUN = f"""{WITH_HISTORIES}
             WHERE side = 'mobile' AND entity = a.mobile), 0) AS mobile_neighbours
     FROM id_prints AS a"""
 
+OFFLINE_FEATURE_RUN = WITH_HISTORIES + _FEATURE_ROWS
+
+
+def _run(number: int, chosen: str) -> str:
+    applications = f"(SELECT id AS value, mobile, apply_dt AS test_date FROM dated WHERE {chosen})"
+    merged = f"SELECT * EXCLUDE (run), (1 << 30) + run AS seq FROM arrivals WHERE run <= {number}"
+    return f"""
+    SELECT {number} AS run, * FROM (WITH {history_steps(applications, merged)} {_FEATURE_ROWS})"""
+
+
+RERUN_ON_NEW_APPLICATIONS = f"""
+    WITH dated AS ({WITH_HISTORIES} FROM apps),
+    arrivals AS ({WITH_HISTORIES}
+        SELECT * EXCLUDE (event_id, received_at), min(if(received_at < '2024-04-01', 2, 3)) AS run
+        FROM (FROM feed_events NATURAL JOIN (SELECT * EXCLUDE (seq) FROM added_events))
+        JOIN (SELECT event_id, received_at FROM feed) USING (event_id) GROUP BY ALL
+    )
+    {_run(1, "cutoff < '2024-01-01'")}
+    UNION ALL {_run(2, "cutoff >= '2023-04-01' AND cutoff < '2024-04-01'")}
+    UNION ALL {_run(3, "true")}"""
+
 REPEAT_APPLICATION_CHANGES = f"""{WITH_HISTORIES},
     states AS (
         SELECT id, cutoff, signature, list_distinct(list(mobile)) AS links

@@ -8,11 +8,11 @@ from riskweave.operators import debounce, feed, sharing
 from riskweave.operators.applications import validate
 from riskweave.operators.events import both_sides, flatten
 from riskweave.operators.timeline import count_by_age, next_cutoff
+from riskweave.plans import maintenance
 from riskweave.plans.common import applications_of, cutoffs_of, events_of
 from riskweave.plans.features import publish_dates
-from riskweave.plans.maintenance import merge_feed
 from riskweave.sources.inputs import Inputs, folder_locations
-from riskweave.sources.scratch import scratch_path
+from riskweave.sources.scratch import materialize, scratch_path
 from riskweave.sources.tables import Target
 
 PUBLISHED_TABLE = "riskweave_applicant_dates"
@@ -75,11 +75,11 @@ def join_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     event is repeated however often its ID applies.
     """
     inputs = Inputs.in_folder(spark, data_dir)
-    cutoffs = cutoffs_of(inputs)
+    cutoffs = materialize(cutoffs_of(inputs))
     events = events_of(inputs, "id").selectExpr(
         "entity AS id", "epoch", "accountmobile", "contact_mobile"
     )
-    attached = next_cutoff(events, cutoffs)
+    attached = materialize(next_cutoff(materialize(events), cutoffs))
     application = ["id", "cutoff"]
     idle = cutoffs.join(attached.select(*application).distinct(), application, "left_anti")
     return idle.unionByName(attached, allowMissingColumns=True)
@@ -105,7 +105,12 @@ def gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed_into_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into copies of both history tables, and count what each key gained."""
-    return merge_feed(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
+    return maintenance.merge_feed(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
+
+
+def compact_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite both histories as few time-ordered rows per key, and describe each saved row."""
+    return maintenance.compact_histories(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
 
 
 def reconcile_histories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,15 @@ MERGE_FEED_INTO_HISTORIES = f"""{WITH_HISTORIES}
         UNION ALL SELECT side, entity, 0, 1, epoch FROM added_events
     ) WHERE entity != '' GROUP BY ALL"""
 
+COMPACT_HISTORIES = f"""{WITH_HISTORIES}
+    SELECT side, entity, chunk, count(*) AS events, min(epoch) AS first_epoch,
+        max(epoch) AS last_epoch
+    FROM (
+        SELECT *,
+            (rank() OVER (PARTITION BY side, entity ORDER BY eventoccurtime) - 1) // 1000 AS chunk
+        FROM valid_events
+    ) GROUP BY ALL"""
+
 RECONCILE_HISTORIES = f"""{WITH_HISTORIES},
     by_id AS (SELECT id, accountmobile AS mobile, {ATTRIBUTES} FROM id_events),
     by_mobile AS (SELECT idnumber AS id, mobile, {ATTRIBUTES} FROM mobile_events)

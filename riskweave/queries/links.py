@@ -51,7 +51,7 @@ def top_links_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_device_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 devices and contacts that each applicant was most linked to when applying."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return links.rank_links(cutoffs_of(inputs), links.mentions(events_of(inputs, "id"), "deviceid"))
+    return links.history_links(cutoffs_of(inputs), inputs["id_histories"], "deviceid")
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +103,7 @@ def declared_mobile_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each declared mobile was linked to its applicant, and who else used it."""
     inputs = Inputs.in_folder(spark, data_dir)
     return screening.declared_mobile_check(
-        applications_of(inputs),
-        top_links_of(inputs),
-        events_of(inputs, "id"),
-        events_of(inputs, "mobile"),
+        applications_of(inputs), events_of(inputs, "id"), events_of(inputs, "mobile")
     )
 
 

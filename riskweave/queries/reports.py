@@ -57,6 +57,12 @@ def signature_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.signature_default_rates(inputs["loan_outcomes"], events_of(inputs, "id"))
 
 
+def feature_information_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature's buckets separate defaulted from repaid loans."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return evaluation.information_values(inputs["token_documents"], inputs["loan_outcomes"])
+
+
 def risky_token_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common sets of up to three tokens whose loans default at least twice as often as usual."""
     inputs = Inputs.in_folder(spark, data_dir)

@@ -71,3 +71,25 @@ SIGNATURE_DEFAULT_RATES = f"""{WITH_HISTORIES},
         count(*) FILTER (defaulted) AS "defaults", avg(defaulted::INT) AS default_rate,
         avg(defaulted::INT) / (SELECT nullif(avg(defaulted::INT), 0) FROM dated) AS lift
     FROM dated LEFT JOIN ({signatures("dated", "id")}) USING (id, cutoff) GROUP BY 1"""
+
+FEATURE_INFORMATION_VALUES = f"""{WITH_DOCUMENTS},
+    loans AS (FROM loan_outcomes SEMI JOIN docs USING (doc_id) WHERE defaulted IS NOT NULL),
+    held AS (
+        SELECT doc_id, regexp_replace(token, '_[0-9]{{1,9}}$', '') AS feature, max(
+            coalesce(try_cast(regexp_extract(token, '_([0-9]{{1,9}})$', 1) AS INT), -1)
+        ) AS bucket
+        FROM tokens SEMI JOIN loans USING (doc_id) GROUP BY ALL
+    ),
+    counted AS (
+        SELECT feature, bucket, count(*) AS loans, count(*) FILTER (defaulted) AS "defaults"
+        FROM (FROM loans, (SELECT DISTINCT feature FROM held))
+        LEFT JOIN held USING (doc_id, feature) GROUP BY ALL
+    ),
+    shares AS (
+        SELECT *, (defaults + 0.5) / sum(defaults + 0.5) OVER whole AS bad,
+            (loans - defaults + 0.5) / sum(loans - defaults + 0.5) OVER whole AS good
+        FROM counted WINDOW whole AS (PARTITION BY feature)
+    )
+    SELECT feature, bucket, loans, defaults, ln(good / bad) AS woe,
+        sum((good - bad) * ln(good / bad)) OVER (PARTITION BY feature) AS information_value
+    FROM shares"""

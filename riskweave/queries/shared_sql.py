@@ -83,13 +83,15 @@ def fingerprint(key: str) -> str:
     return f"coalesce({key} || strftime(cutoff, '_%Y-%m-%d %H:%M:%S_') || signature, 'null')"
 
 
-HISTORY_STEPS = rf"""
+def history_steps(applications: str = "applications", more_events: str = "") -> str:
+    """The steps from a relation of applications, and any further valid events, to all features."""
+    return rf"""
     apps AS (
         SELECT value AS id, mobile, test_date AS apply_dt,
             CASE WHEN test_date NOT LIKE '0000%' AND regexp_full_match(
                 test_date, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?'
             ) THEN try_cast(test_date AS TIMESTAMP) END AS cutoff
-        FROM applications
+        FROM {applications}
     ),
     cutoffs AS (SELECT DISTINCT id, cutoff FROM apps WHERE id != '' AND cutoff IS NOT NULL),
     histories AS (
@@ -107,6 +109,7 @@ HISTORY_STEPS = rf"""
     valid_events AS (
         SELECT side, entity, seq, epoch, {_BLANKED} FROM flat
         WHERE entity != '' AND epoch IS NOT NULL
+        {more_events and f"UNION ALL BY NAME {more_events}"}
     ),
     id_events AS (SELECT entity AS id, * FROM valid_events WHERE side = 'id'),
     mobile_events AS (SELECT entity AS mobile, * FROM valid_events WHERE side = 'mobile'),
@@ -289,5 +292,5 @@ def document_steps(documents: str = "token_documents", rank_by: str = "norm") ->
     )"""
 
 
-WITH_HISTORIES = f"WITH {HISTORY_STEPS}"
+WITH_HISTORIES = f"WITH {history_steps()}"
 WITH_DOCUMENTS = f"WITH {document_steps()}"

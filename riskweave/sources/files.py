@@ -31,12 +31,6 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of a single file; ``None`` for a folder or a pattern."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if there is no such folder."""
     system, location = locate(spark, folder)

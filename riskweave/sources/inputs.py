@@ -2,20 +2,15 @@
 
 import hashlib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave import __version__
-from riskweave.sources.files import file_size
 from riskweave.sources.lines import read_dictionary_folder, read_norm_file
 from riskweave.sources.schemas import SCHEMAS, require_columns
-from riskweave.sources.tables import FolderTable, Table, open_table
-
-# A lone history file of such a size is usually one row group, which one task would parse alone.
-# Dealing its rows out to all cores first is quicker. Larger inputs are left as they are split.
-LONE_FILE_BYTES = range(1 << 20, 128 << 20)
+from riskweave.sources.tables import Table, open_table
 
 
 class MissingInputError(LookupError):
@@ -45,6 +40,11 @@ class Inputs:
         """All inputs as ``<name>.parquet`` in one folder."""
         return cls(spark, folder_locations(folder), trusted=True)
 
+    def with_tables(self, **tables: Table) -> "Inputs":
+        """The same inputs, except that the named ones are read from the given tables."""
+        moved = {name: table.name for name, table in tables.items()}
+        return replace(self, locations={**self.locations, **moved})
+
     def __getitem__(self, name: str) -> DataFrame:
         """An input's declared columns."""
         if name not in self._opened:
@@ -79,15 +79,11 @@ class Inputs:
         try:
             if verify:
                 require_columns(table.name, table.read().schema, SCHEMAS[name])
-            rows = table.read(SCHEMAS[name])
+            return table.read(SCHEMAS[name])
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
                 raise
             raise MissingInputError(f"the input {name} isn't at {table.name}") from error
-        if name.endswith("_histories") and isinstance(table, FolderTable):
-            if (file_size(self.spark, table.name) or 0) in LONE_FILE_BYTES:
-                return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
 
     def _table(self, name: str) -> Table:
         if name not in self.locations:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskweave.session import shuffle_partitions
+from riskweave.sources.lookup import BUCKET, bucket_of
 from riskweave.sources.tables import Target
 
-BUCKET = "bucket"
-
 _READY = "ready"
 
 
@@ -27,14 +26,16 @@ class KeyedTable:
         self._schema = StructType.fromDDL(f"{columns}, {BUCKET} int")
         self._keys = list(keys)
 
-    def create_once(self, make: Callable[[], DataFrame]) -> None:
-        """Fill the table with what ``make`` returns, unless it has been filled before."""
-        if not self._table.mark():
-            if self._staging.mark():
-                self._staging.set_mark("")
-            buckets = shuffle_partitions(self._table.spark)
-            self._table.replace(self._with_bucket(make(), buckets).repartition(BUCKET), BUCKET)
-            self._table.set_mark(str(buckets))
+    def create_once(self, make: Callable[[], DataFrame]) -> bool:
+        """Fill the table with what ``make`` returns, unless it is filled; say whether this did."""
+        if self._table.mark():
+            return False
+        if self._staging.mark():
+            self._staging.set_mark("")
+        buckets = shuffle_partitions(self._table.spark)
+        self._table.replace(self._with_bucket(make(), buckets).repartition(BUCKET), BUCKET)
+        self._table.set_mark(str(buckets))
+        return True
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -71,5 +72,4 @@ class KeyedTable:
         self._staging.set_mark("")
 
     def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets))
-        return rows.withColumn(BUCKET, bucket.cast("int"))
+        return rows.withColumn(BUCKET, bucket_of(self._keys[0], buckets))

@@ -3,11 +3,16 @@
 from datetime import date
 from pathlib import Path
 
-from riskweave.plans import features, maintenance
+import pytest
+
+from riskweave.operators.debounce import debounce
+from riskweave.operators.events import flatten
+from riskweave.plans import features, maintenance, reruns
+from riskweave.plans.common import events_of
 from riskweave.queries import fingerprints_sql, histories_sql, links_sql
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SCHEMAS
-from riskweave.sources.tables import CatalogTable, FolderTable, ResumingTarget
+from riskweave.sources.tables import CatalogTable, FolderTable, ResumingTarget, TargetConflictError
 from tests.support import (
     NEW_YEAR,
     assert_matches_sql,
@@ -103,6 +108,87 @@ def test_late_event_suppresses_one_that_was_kept(spark, tmp_path, folder_target)
     assert_same_rows(refresh(), [("A", "01000", "01000", False), untouched])
 
 
+def feed_of(*events: dict) -> list[tuple]:
+    return [(n, None, *map(e.get, SCHEMAS["event_feed"].names[2:])) for n, e in enumerate(events)]
+
+
+@pytest.fixture
+def days(spark, tmp_path):
+    """The inputs of three runs on the same histories, and one folder with all they add up to."""
+
+    def use(key: str, mobile: str, age: int, **more) -> dict:
+        return event(NEW_YEAR - age, idnumber=key, accountmobile=mobile, **more)
+
+    held = [use("A", "1", 900), use("B", "2", 900), use("C", "3", 900), use("D", "4", -900)]
+    # The second feed repeats an action in the same second, and so loses to the first.
+    feeds = [[use("A", "5", 800, deviceid="d")], [use("A", "5", 800), use("A", "6", 700)], []]
+    first = [(key, "5", "2024-01-01") for key in "ACD"]
+    last = [first[0], first[2], ("B", "2", "2024-01-01"), ("D", "4", "2024-01-02")]
+
+    def folder(name: str, applications: list, events: list, feed: list) -> str:
+        return write_inputs(
+            tmp_path / name,
+            applications=applications,
+            id_histories=[(key, [e for e in events if e["idnumber"] == key]) for key in "ABCD"],
+            mobile_histories=[
+                (mobile, [e for e in events if e["accountmobile"] == mobile]) for mobile in "123456"
+            ],
+            event_feed=feed_of(*feed),
+        )
+
+    runs = []
+    for number, (applications, feed) in enumerate(zip([first, last, last], feeds)):
+        own = Inputs.in_folder(spark, folder(str(number), applications, held, feed))
+        sources = {n: f"{tmp_path}/0/{n}.parquet" for n in ("id_histories", "mobile_histories")}
+        runs.append(Inputs(spark, {**own.locations, **sources}))
+    return runs, folder("all", last, held + feeds[0] + feeds[1], [])
+
+
+def test_refreshes_over_several_days_equal_a_full_rebuild(days, folder_target):
+    (first, second, third), whole = days
+    for inputs in (first, second):
+        maintenance.refresh_signatures(inputs, folder_target)
+    signatures = folder_target.table("current_signatures").read().drop("bucket")
+    _, rebuilt = run_sql(fingerprints_sql.REFRESH_FINGERPRINTS, whole)
+    assert_same_rows(signatures, [row[:3] for row in rebuilt])
+
+    maintenance.refresh_link_graph(first, folder_target)
+    with stopped_at(FolderTable, "replace_partitions"):
+        maintenance.refresh_link_graph(second, folder_target)
+    maintenance.refresh_link_graph(third, folder_target)
+    edges = folder_target.table("current_edges").read().drop("bucket")
+    assert_matches_sql(edges, links_sql.LINK_EDGES, whole)
+
+
+def test_stopped_reruns_equal_a_full_rebuild(spark, days, folder_target):
+    (first, second, _), whole = days
+    with stopped_at(FolderTable, "set_mark", on_table("id_fingerprints")):
+        reruns.rerun_features(first, folder_target)
+    with stopped_at(FolderTable, "set_mark", on_table("merged_id_histories")):
+        reruns.rerun_features(second, folder_target)
+    result = reruns.rerun_features(second, folder_target)
+    assert_matches_sql(result, fingerprints_sql.OFFLINE_FEATURE_RUN, whole)
+
+    with pytest.raises(TargetConflictError, match="copied from other"):
+        maintenance.merge_feed(Inputs.in_folder(spark, whole), folder_target)
+
+
+def test_compaction_keeps_all_events_and_their_debouncing(inputs, odd_dir, folder_target):
+    rows = maintenance.compact_histories(inputs, folder_target, row_events=7).where("side = 'id'")
+    statement = histories_sql.COMPACT_HISTORIES.replace("// 1000", "// 7")
+    assert_matches_sql(rows, f"{statement} HAVING side = 'id'", odd_dir)
+
+    saved = inputs.with_tables(id_histories=folder_target.table("compacted_id_histories"))
+    assert_same_rows(debounce(events_of(saved, "id")), debounce(events_of(inputs, "id")))
+    before, after = (
+        flatten(own["id_histories"], "id", "event")["entity", "event"] for own in (inputs, saved)
+    )
+    set_aside = folder_target.table("history_quarantine").read().where("side = 'id'").drop("side")
+    assert_same_rows(after.union(set_aside), before)
+    with pytest.raises(TargetConflictError):
+        maintenance.compact_histories(saved, folder_target)
+
+
 def test_backfill_touches_only_unfinished_or_named_months(inputs, odd_dir, folder_target):
     def files():
         folder = Path(folder_target.table("signature_snapshots").name)

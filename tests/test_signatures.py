@@ -1,6 +1,6 @@
 import random
 
-from riskweave.operators.neighbourhoods import roll_up
+from riskweave.operators.neighbourhoods import roll_up, whole_lists
 from riskweave.operators.signatures import (
     IDENTIFIERS,
     SignatureRules,
@@ -99,5 +99,17 @@ def test_roll_ups_keep_the_text_null_and_empty_lists(spark):
     hashes = [("A", "hA"), ("A", "hA"), ("B", "null"), ("C", "hC")]
     ids = frame(spark, hashes, "id string, id_hash string")
     mobiles = frame(spark, [("1", "h1"), (None, "null")], "mobile string, mob_hash string")
-    assert_same_rows(roll_up(edges, ids, "mobile"), [("1", ["hA", "null"]), ("2", ["hA"])])
-    assert_same_rows(roll_up(edges, mobiles, "id"), [("A", ["h1"]), ("B", ["h1"]), ("C", [])])
+    assert_same_rows(roll_up(edges, ids, "mobile"), [("1", 0, ["hA", "null"]), ("2", 0, ["hA"])])
+    per_id = whole_lists(roll_up(edges, mobiles, "id"))
+    assert_same_rows(per_id, [("A", ["h1"]), ("B", ["h1"]), ("C", [])])
+
+
+def test_a_hubs_list_spans_ordered_parts_and_loses_nothing(spark):
+    prints = [(str(n), f"h{n % 450}") for n in range(500)]
+    pairs = [*((key, "hub") for key, _ in prints), ("7", "own")]
+    edges = frame(spark, pairs, "id string, mobile string")
+    parts = roll_up(edges, frame(spark, prints, "id string, id_hash string"), "mobile", 100)
+    whole = sorted({fingerprint for _, fingerprint in prints})
+    hub_parts = [("hub", n, whole[100 * n : 100 * n + 100]) for n in range(5)]
+    assert_same_rows(parts, [*hub_parts, ("own", 0, ["h7"])])
+    assert_same_rows(whole_lists(parts), [("hub", whole), ("own", ["h7"])])

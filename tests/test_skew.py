@@ -4,17 +4,29 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.operators.links import history_links
+from riskweave.operators.signatures import history_witnesses, witnesses
 from riskweave.operators.skew import (
     CHUNK,
     split_join,
     tiled_join,
     top_k,
     with_chunks,
+    with_part,
     with_position,
 )
 from riskweave.operators.timeline import recent_values, totals_before
+from riskweave.plans.common import cutoffs_of, events_of
+from riskweave.queries import histories, links, links_sql
 from riskweave.session import setting
-from tests.support import assert_same_rows, frame, moment, physical_plan
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    moment,
+    physical_plan,
+    written_plans,
+)
 
 
 @pytest.fixture
@@ -135,3 +147,34 @@ def test_recent_values_match_a_scan_of_the_window(spark):
         if other == key and 0 < at - epoch <= span
     }
     assert_same_rows(found.distinct(), expected)
+
+
+def test_parts_follow_the_order_and_keep_ties_together(spark, as_if_large):
+    rng = random.Random(2)
+    rows = [(rng.choice("aaaab"), rng.randrange(60)) for _ in range(300)] + [("c", 1), ("c", 2)]
+    expected = [(k, n, sum(k == j and m < n for j, m in rows) // 20) for k, n in rows]
+    assert_same_rows(with_part(frame(spark, rows, "key string, n int"), ["key"], "n", 20), expected)
+
+
+def test_hot_entities_take_another_route_to_the_same_rows(inputs, odd_dir):
+    nested = inputs["id_histories"]
+    known = history_witnesses(nested, "id", nested, task_rows=2)
+    assert_same_rows(known, witnesses(events_of(inputs, "id")))
+    ranked = history_links(cutoffs_of(inputs), nested, task_rows=2)
+    assert_matches_sql(ranked.withColumnRenamed("link", "mobile"), links_sql.TOP_LINKS, odd_dir)
+    assert "Union" in physical_plan(known) and "Union" in physical_plan(ranked)
+
+
+def test_ordinary_entities_are_shuffled_once(inputs, as_if_large):
+    nested = inputs["id_histories"]
+    plan = physical_plan(history_witnesses(nested, "id", nested))
+    # The other shuffle is that of the wanted keys.
+    assert plan.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("query", [histories.join_link_history, links.declared_mobile_check])
+def test_id_histories_are_scanned_once(spark, odd_dir, query):
+    with written_plans() as plans:
+        plans.append(physical_plan(query(spark, odd_dir)))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert sum("id_value" in line for line in scans) == 1
