@@ -60,16 +60,22 @@ def nest(events: DataFrame, side: str, row_events: int = EVENTS_PER_HISTORY_ROW)
     )
 
 
-def history_extent(histories: DataFrame, side: str) -> DataFrame:
-    """Per non-empty key, its number of list elements and its latest valid time."""
-    epochs = F.transform(f"{side}_value", lambda event: event_epoch(event["eventoccurtime"]))
+def history_growth(histories: DataFrame, side: str, feed_number: int) -> DataFrame:
+    """Per non-empty key, its list elements apart from and from one feed, and its latest time."""
+    elements = f"{side}_value"
+    epochs = F.transform(elements, lambda event: event_epoch(event["eventoccurtime"]))
+    added = F.filter(elements, lambda event: event[FEED_NUMBER_KEY] == str(feed_number))
     return (
         histories.where(filled(side))
         .groupBy(F.col(side).alias("entity"))
         .agg(
-            F.coalesce(F.sum(F.array_size(f"{side}_value")), F.lit(0)).alias("events"),
+            F.coalesce(F.sum(F.array_size(elements)), F.lit(0)).alias("events"),
+            F.coalesce(F.sum(F.array_size(added)), F.lit(0)).alias("added"),
             F.max(F.array_max(epochs)).alias("last_epoch"),
         )
+        .selectExpr(
+            "entity", "events - added AS events_before", "added AS events_added", "last_epoch"
+        )
     )
 
 

@@ -17,7 +17,7 @@ from riskweave.operators.events import both_sides, feed_events, history_events
 from riskweave.operators.feed import (
     EVENTS_PER_HISTORY_ROW,
     feed_status,
-    history_extent,
+    history_growth,
     nest,
     unseen_events,
 )
@@ -44,64 +44,51 @@ SNAPSHOT_COLUMNS = "id string, snapshot date, signature string"
 _FIRST_KEPT_FEED = 2**29
 
 
-def merged_copies(inputs: Inputs, target: Target) -> dict[str, Table]:
-    """By side, the target's copies of the histories, which are made on first use.
+def merge_histories(inputs: Inputs, target: Target) -> dict[str, Table]:
+    """Add the feed's new events to the target's copies of the histories, and return those by side.
 
-    A copy's mark names the histories that it was made from and counts the feeds merged since.
+    The copies are made on the first run. After that they are only appended to, and only with
+    events that they lack, so neither a repeated feed nor a stopped merge doubles anything.
+
+    A copy's mark names the histories that it was made from and the number of its latest feed.
     Other histories are refused: a new copy would lose those feeds, and the old one ignores them.
     """
     inputs.check("event_feed", "id_histories", "mobile_histories")
+    feed = inputs["event_feed"]
+
+    rejected = feed.withColumn("status", feed_status()).where("status != 'ok'").distinct()
+    quarantine = _started(target.table("feed_quarantine"), rejected, "created")
+    quarantine.append(rejected.join(quarantine.read(rejected.schema), "event_id", "left_anti"))
 
-    def copy_of(side: str) -> Table:
+    def merge_side(side: str) -> Table:
         name = f"{side}_histories"
-        table, stamp = target.table(f"merged_{name}"), inputs.stamp(name)
+        table, stamp = target.table(f"merged_{name}"), inputs.stamp(name, with_library=False)
         if not table.mark():
             table.replace(inputs[name])
             table.set_mark(f"{stamp} 0")
-        elif table.mark().split()[0] != stamp:
+        elif not table.mark().startswith(stamp):
             raise TargetConflictError(f"{table.name} was copied from other {name}")
+        number, held = _latest_feed(table) + 1, history_events(table.read(SCHEMAS[name]), side)
+        table.append(nest(materialize(unseen_events(feed_events(feed, side, number), held)), side))
+        table.set_mark(f"{stamp} {number}")
         return table
 
-    return side_by_side(inputs.spark, copy_of)
-
-
-def append_feed(inputs: Inputs, target: Target, copies: dict[str, Table]) -> None:
-    """Append to the ``merged_copies`` the feed events that they lack, and quarantine bad ones.
+    return side_by_side(inputs.spark, merge_side)
 
-    Neither a repeated feed nor a stopped merge doubles anything.
-    """
-    feed = inputs["event_feed"]
-    rejected = feed.withColumn("status", feed_status()).where("status != 'ok'").distinct()
-    quarantine = _started(target.table("feed_quarantine"), rejected, "created")
-    quarantine.append(rejected.join(quarantine.read(rejected.schema), "event_id", "left_anti"))
-
-    def append_side(side: str) -> None:
-        table = copies[side]
-        stamp, merged = table.mark().split()
-        held = history_events(table.read(SCHEMAS[f"{side}_histories"]), side)
-        unseen = materialize(unseen_events(feed_events(feed, side, int(merged)), held))
-        table.append(nest(unseen, side))
-        table.set_mark(f"{stamp} {int(merged) + 1}")
 
-    side_by_side(inputs.spark, append_side)
+def _latest_feed(merged: Table) -> int:
+    return int(merged.mark().split()[1])
 
 
 def merge_feed(inputs: Inputs, target: Target) -> DataFrame:
     """Add the feed's new events to saved copies of both history tables, and count them per key."""
-    copies = merged_copies(inputs, target)
+    merged = merge_histories(inputs, target)
 
-    def extent(side: str) -> DataFrame:
-        return history_extent(copies[side].read(SCHEMAS[f"{side}_histories"]), side)
+    def counts(side: str) -> DataFrame:
+        saved = merged[side].read(SCHEMAS[f"{side}_histories"])
+        return history_growth(saved, side, _latest_feed(merged[side]))
 
-    key = ["side", "entity"]
-    before = materialize(both_sides(extent).selectExpr(*key, "events AS events_before"))
-    append_feed(inputs, target, copies)
-    return (
-        both_sides(extent)
-        .join(before, key, "left")
-        .fillna({"events_before": 0})
-        .selectExpr(*key, "events_before", "events - events_before AS events_added", "last_epoch")
-    )
+    return both_sides(counts)
 
 
 def _started(table: Table, like: DataFrame, mark: str) -> Table:

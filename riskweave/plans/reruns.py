@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.times import parse_cutoff
 from riskweave.plans.features import run_offline_features
-from riskweave.plans.maintenance import append_feed, merged_copies
+from riskweave.plans.maintenance import merge_histories
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.scratch import scratch_scope
 from riskweave.sources.tables import Target
@@ -24,8 +24,7 @@ def rerun_features(
     and the feeds of all runs so far. A stopped or repeated run loses and doubles nothing.
     """
     inputs.check("applications")
-    copies = merged_copies(inputs, target)
-    append_feed(inputs, target, copies)
+    copies = merge_histories(inputs, target)
     merged = inputs.with_tables(id_histories=copies["id"], mobile_histories=copies["mobile"])
     return run_offline_features(merged, target, lookback_days, include_declared)
 

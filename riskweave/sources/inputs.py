@@ -65,9 +65,9 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._table(name).stream(reader, SCHEMAS[name])
 
-    def stamp(self, *names: str) -> str:
-        """A short text that changes when one of the inputs, or this library's version, does."""
-        versions = [__version__, *(self._table(name).version() for name in names)]
+    def stamp(self, *names: str, with_library: bool = True) -> str:
+        """A short text that changes when one of the inputs does, or by default this library."""
+        versions = [self._table(name).version() for name in names] + [__version__] * with_library
         return hashlib.sha256(" ".join(versions).encode()).hexdigest()[:16]
 
     def _open(self, name: str, verify: bool) -> DataFrame:
