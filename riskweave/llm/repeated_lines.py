@@ -106,7 +106,9 @@ def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     shortened = bound(F.split("doc.text", "\n"), remainder)
-    return with_findings(docs, materialize(_later_lines(docs, min_lines, min_words))).withColumns(
+    # The findings grow with the corpus, and their lists unpack to far more than their files' size.
+    findings = materialize(_later_lines(docs, min_lines, min_words)).hint("shuffle_hash")
+    return with_findings(docs, findings).withColumns(
         {
             "text": F.when(F.isnull("lines"), F.col("doc.text")).otherwise(shortened),
             "removed_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
