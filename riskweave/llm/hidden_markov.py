@@ -91,25 +91,30 @@ class Chain(NamedTuple):
         start, transitions, lifts = (part.astype(np.float32) for part in self)
         lanes = Lanes.of(sequences.offsets)
         symbols = sequences.values[lanes.places].astype(np.intp)
-        emitted = lifts.take(symbols, axis=0)
-        beliefs, scales = np.empty_like(emitted), np.empty(len(symbols), np.float32)
-        expected = np.broadcast_to(start, emitted[lanes.steps[0]].shape)
+        # Each step's arrays are [state, sequence], so that NumPy's inner loops are long.
+        beliefs = np.empty((len(start), len(symbols)), np.float32)
+        scales, emitted, expected = np.empty_like(beliefs[0]), [], start[:, None]
         for step in lanes.steps:
-            expected = expected[: step.stop - step.start]
-            np.einsum("ij,ij->i", expected, emitted[step], out=scales[step])
-            emitted[step] /= scales[step, None]
-            expected = np.multiply(expected, emitted[step], out=beliefs[step]) @ transitions
-
-        moves, backward = np.zeros(transitions.shape), np.ones_like(emitted[lanes.steps[0]])
-        for step, before in pairwise(reversed(lanes.steps)):
-            running = step.stop - step.start
-            ahead = emitted[step] * backward[:running]
-            moves += beliefs[before][:running].T @ ahead
-            beliefs[before][:running] *= np.matmul(ahead, transitions.T, out=backward[:running])
-
-        emissions = [np.bincount(symbols, state, len(lifts)) for state in beliefs.T]
-        counts = [beliefs[lanes.steps[0]].sum(axis=0), moves * transitions, np.transpose(emissions)]
-        return np.vstack(counts), np.log(scales).sum(dtype=float)
+            lifted = lifts.take(symbols[step], axis=0).T.copy()
+            joint = lifted * expected[:, : step.stop - step.start]
+            scales[step] = inverse = 1 / joint.sum(axis=0)
+            emitted.append(lifted * inverse)
+            expected = transitions.T @ np.multiply(joint, inverse, out=beliefs[:, step])
+
+        moves, backward = np.zeros(transitions.shape), np.ones_like(emitted[0])
+        for before in reversed(lanes.steps[:-1]):
+            ahead = emitted.pop()
+            running = ahead.shape[1]
+            ahead *= backward[:, :running]
+            earlier = beliefs[:, before.start : before.start + running]
+            moves += earlier @ ahead.T
+            earlier *= np.matmul(transitions, ahead, out=backward[:, :running])
+
+        emissions = np.zeros(lifts.T.shape, np.float32)
+        for sums, state in zip(emissions, beliefs):
+            np.add.at(sums, symbols, state)
+        counts = [beliefs[:, lanes.steps[0]].sum(axis=1), moves * transitions, emissions.T]
+        return np.vstack(counts), -np.log(scales).sum(dtype=float)
 
 
 class Vocabulary(NamedTuple):
