@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.vectors import DIMENSIONS, mean_vector, unit_vector
-from riskweave.operators.skew import split_join, top_k
+from riskweave.operators.skew import hash_sample, split_join, top_k
 from riskweave.session import shuffle_partitions
 from riskweave.sources.scratch import materialize
 
@@ -69,16 +69,13 @@ def nearest_loans(
     return top_k(matches, ["doc_id"], [F.desc("similarity"), "neighbour_id"], count).drop("rank")
 
 
-def _sample(rows: DataFrame, size: int, population: int) -> DataFrame:
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(population, 1))) < size)
-
-
 def _fit_centres(distinct: DataFrame) -> Broadcast:
     """About 4√n centres by spherical k-means, each of them the nearest to some candidate."""
     rows = distinct.count()
     cells = min(4 * math.isqrt(rows), MAX_CELLS)
-    sample = materialize(_sample(distinct, FITTING_ROWS_PER_CELL * cells, rows))
-    centres = _matrix(_sample(sample, cells, rows).toArrow().sort_by("doc_id"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(rows, 1)))
+    sample = materialize(distinct.where(lot < FITTING_ROWS_PER_CELL * cells))
+    centres = _matrix(hash_sample(sample, cells, "vector").toArrow())
     share, fit = distinct.sparkSession.sparkContext.broadcast, -1.0
     while True:
         members = _per_cell(_with_cells(sample, share(centres), 1)).groupBy("cell")
@@ -95,7 +92,7 @@ def _probes_needed(
     units: DataFrame, filed: DataFrame, centres: Broadcast, count: int, recall: float
 ) -> int:
     """The number of nearest cells that hold ``recall`` of a sample's true neighbours."""
-    sample = units.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_DOCUMENTS).toArrow()
+    sample = hash_sample(units, CALIBRATION_DOCUMENTS, "doc_id", "vector").toArrow()
     vectors, distinct = np.unique(_matrix(sample), axis=0, return_index=True)
     sample = sample.take(distinct)
 

@@ -127,6 +127,15 @@ def top_k(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def hash_sample(table: DataFrame, size: int, *columns: ColumnOrName) -> DataFrame:
+    """Up to ``size`` rows of a saved table, picked by a hash of the columns.
+
+    Nearly all rows are filtered out first, so the tasks don't each send on ``size`` of their own.
+    """
+    lot = F.pmod(F.xxhash64(*columns), F.lit(max(table.count(), 1)))
+    return table.where(lot < 2 * size + 64).orderBy(lot, *columns).limit(size)
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's ``position``, from 0, in a total order, without sorting in one task.
 
