@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.arrays import Lists, Words, offsets_of, ranges
 from riskweave.llm.corpus import Columns, doc_id, map_batches, map_partitions, whole_text
-from riskweave.operators.skew import split_join
+from riskweave.operators.skew import hash_sample, split_join
 from riskweave.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -197,9 +197,10 @@ def _stretches(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _first_chain(stretches: DataFrame, unigram: np.ndarray, states: int) -> Chain:
     """States that tend to persist, each leaning towards the symbols of one training stretch."""
-    seeds = stretches.orderBy(F.desc(F.length("symbols")), F.xxhash64("symbols")).take(16 * states)
+    sample = hash_sample(stretches, 4 * states, "symbols").collect()
+    seeds = sorted(dict.fromkeys(bytes(row[0]) for row in sample), key=len, reverse=True)
     lifts = np.ones((len(unigram), states))
-    for state, seed in zip(range(states), dict.fromkeys(bytes(row[0]) for row in seeds)):
+    for state, seed in enumerate(seeds[:states]):
         seen = np.bincount(np.frombuffer(seed, np.uint16), minlength=len(unigram))
         lifts[:, state] = (1 + seen / seen.sum() / unigram) / 2
     transitions = _STICKINESS * np.eye(states) + (1 - _STICKINESS) / states

@@ -22,15 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.arrays import ALPHANUMERIC, Lists, Words, joined_bytes, shingles
-from riskweave.llm.corpus import (
-    Columns,
-    doc_id,
-    lookup_table,
-    map_batches,
-    version,
-    whole_text,
-)
-from riskweave.operators.skew import split_join
+from riskweave.llm.corpus import Columns, doc_id, lookup_table, map_batches, whole_text
+from riskweave.operators.skew import hash_sample, split_join
 from riskweave.sources.scratch import materialize
 
 FOLDS = 5
@@ -148,7 +141,7 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, version, toxic, fold, weight`` of the labelled rows.
+    """``toxic, fold, weight, text`` of the labelled rows.
 
     Copies and most near copies have the same smallest shingle. Such a family shares a fold and a
     total weight of 1, so that a much-copied text can't make its own words look toxic.
@@ -156,27 +149,16 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def find_family(batch: pa.RecordBatch) -> Columns:
         runs = shingles(Words.of(batch["text"]).hashes(), 5)
-        return *batch.columns[:-1], runs.reduce(runs.values, np.minimum)
+        return *batch.columns, runs.reduce(runs.values, np.minimum)
 
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(doc_id())
     verdicts = lookup_table(known.agg(F.max("toxic").cast("int").alias("toxic")))
-    labelled = docs.select(doc_id(), version(), whole_text()).join(verdicts, "doc_id")
-    members = materialize(
-        map_batches(
-            labelled.select("doc_id", "version", "toxic", "text"),
-            find_family,
-            "doc_id long, version long, toxic int, family long",
-        )
-    )
+    labelled = docs.select(doc_id(), whole_text()).join(verdicts, "doc_id").select("toxic", "text")
+    members = materialize(map_batches(labelled, find_family, "toxic int, text string, family long"))
     sizes = members.groupBy("family", "toxic").agg((1 / F.count("*")).alias("weight"))
-    weighted = split_join(members.distinct(), sizes, ["family", "toxic"])
-    return materialize(weighted.withColumn("fold", F.pmod("family", F.lit(FOLDS))).drop("family"))
-
-
-def _with_texts(docs: DataFrame, examples: DataFrame) -> DataFrame:
-    texts = docs.select(doc_id(), version(), whole_text())
-    joined = texts.join(lookup_table(examples), ["doc_id", "version"])
-    return joined.select("toxic", "fold", "weight", "text")
+    return split_join(members, lookup_table(sizes), ["family", "toxic"]).select(
+        "toxic", F.pmod("family", F.lit(FOLDS)).alias("fold"), "weight", "text"
+    )
 
 
 def _sureness(toxic: Column, clean: Column, rate: float) -> Column:
@@ -240,21 +222,16 @@ def train_toxicity_model(
     rate = examples.agg(F.expr("sum(toxic * weight) / sum(weight)")).first()[0] or 0.0
     if not 0 < rate < 1:
         return ToxicityModel(rate)
-    lexicon = _learn_lexicon(_with_texts(docs, examples), round(rate, 12))
+    lexicon = _learn_lexicon(examples, round(rate, 12))
 
     def describe(batch: pa.RecordBatch) -> Columns:
         return *batch.columns[:-1], lexicon.vectors(batch["text"], batch["fold"].to_numpy())
 
-    sample = examples.orderBy(F.xxhash64("doc_id", "version")).limit(max_examples)
-    described = materialize(
-        map_batches(
-            _with_texts(docs, sample),
-            describe,
-            "label int, fold long, weight double, features array<double>",
-        )
-    )
+    columns = "label int, fold long, weight double, features array<double>"
+    described = materialize(map_batches(examples, describe, columns))
+    sample = materialize(hash_sample(described, max_examples, "features", "label"))
     described = (
-        described.repartition(-(-described.count() // _EXAMPLES_PER_TASK), "features")
+        sample.repartition(-(-sample.count() // _EXAMPLES_PER_TASK), "features")
         .sortWithinPartitions("features", "label")
         .withColumn("features", array_to_vector(F.col("features")))
     )

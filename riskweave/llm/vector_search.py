@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.arrays import Lists, ranges
-from riskweave.operators.skew import top_k
+from riskweave.operators.skew import hash_sample, top_k
 from riskweave.session import shuffle_partitions
 from riskweave.sources.scratch import materialize
 
@@ -128,7 +128,7 @@ def highest_inner_products(
     ).first()
     if not queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()
+    sample = hash_sample(usable, PIVOT_SAMPLE, "vec_id").toArrow()
     chosen = _spread_pivots(_matrix(sample["vector"], width), pivots)
 
     @F.arrow_udf("array<double>")
