@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from riskweave.queries import streams_sql
 from riskweave.session import setting
 from riskweave.sources.inputs import Inputs, folder_locations
-from riskweave.sources.lookup import LookupTable
+from riskweave.sources.lookup import LISTED_KEYS, LookupTable
 from riskweave.sources.schemas import SCHEMAS
 from riskweave.sources.tables import FolderTable
 from riskweave.streaming import alerts, decisions, feed
@@ -94,11 +94,12 @@ def test_superseded_folders_are_removed_by_the_run_that_wrote_them(spark, tmp_pa
 @pytest.mark.parametrize("keys", [1, 300])
 def test_a_batch_reads_only_the_partitions_of_its_keys(spark, tmp_path, keys):
     table = LookupTable.save(spark.range(2_000), "id", str(tmp_path))
-    wanted = table.rows.where("bucket = 0").drop("bucket").take(keys)
+    bucket = table.rows.where("bucket = 0").drop("bucket").collect()
     # The other partitions' files are damaged on purpose, so reading one would fail.
     for path in tmp_path.glob("bucket=[!0]/*.parquet"):
         path.write_bytes(bytes(path.stat().st_size))
-    assert_same_rows(table.around(frame(spark, wanted, "id long")), wanted)
+    found = table.around(frame(spark, bucket[:keys], "id long"))
+    assert_same_rows(found, bucket if keys > LISTED_KEYS else bucket[:keys])
 
 
 def test_salts_outlive_a_change_of_the_shuffle_width(spark, tmp_path):
