@@ -6,12 +6,15 @@ what becomes of null, empty and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.llm.decontamination import decontaminate
 from riskweave.llm.jaccard_join import drop_near_duplicates
 from riskweave.llm.languages import keep_identified, train_language_model
-from riskweave.llm.queries import packing_manifest, table
+from riskweave.llm.packing import pack
+from riskweave.llm.queries import table
 from riskweave.llm.repeated_lines import deduplicate_lines
+from riskweave.llm.tokenization import token_pieces
 from riskweave.sources.scratch import scratch_path, scratch_scope
 
 
@@ -36,8 +39,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 2,048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and give each piece its place in a sequence of 2,048 tokens.
+
+    ``packing.assemble_sequences`` joins the pieces' ``ids`` into one row per sequence.
+    """
+    packed = pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

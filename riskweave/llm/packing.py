@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.llm.corpus import lookup_table
 from riskweave.operators.skew import with_position
 from riskweave.sources.scratch import materialize
 
@@ -134,26 +135,29 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     get a place of their own. Other columns are passed on, except earlier ones of those two names.
     No rows give no rows. A length that is null or outside 1 to ``capacity`` is refused.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    saved = materialize(whole.withColumn("serial", F.monotonically_increasing_id()))
+    order = ["length", "doc_id", "piece", "serial"]
+    sizes = saved.select("row.length", "row.doc_id", "row.piece", "serial")
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(usable).count().collect())
+    histogram = dict(sizes.groupBy(usable).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     patterned, residual = plan_layouts(histogram, capacity)
     slots = pieces.sparkSession.createDataFrame(_slots(patterned + residual))
 
-    order = ["length", "row.doc_id", "row.piece"]
-    ranked = with_position(pieces.select("length", F.struct("*").alias("row")), order)
-    return (
-        ranked.join(F.broadcast(slots), "length")
+    places = (
+        with_position(sizes, order)
+        .join(F.broadcast(slots), "length")
         .withColumn("number", F.col("position") - F.col("first_position"))
         .where("number >= 0 AND number < pieces")
         .selectExpr(
-            "row.*",
+            "serial",
             "first_sequence + number div per_sequence AS sequence_id",
             "offset + number % per_sequence * length AS offset",
         )
     )
+    return saved.join(lookup_table(places), "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -70,17 +70,12 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similarity_classes(table(spark, sf_dir, "documents"), width=3, threshold=0.9)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, and its checksum."""
-    pieces = token_pieces(docs)
+    pieces = token_pieces(table(spark, sf_dir, "documents"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
-    return packing_manifest(table(spark, sf_dir, "documents"))
-
-
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     kinds = [kind.name for kind in KINDS if kind.certain]
