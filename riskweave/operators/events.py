@@ -31,7 +31,7 @@ def flatten(histories: DataFrame, side: str, *carried: str) -> DataFrame:
     """
     elements = histories.select("*", F.posexplode(f"{side}_value").alias("seq", "event"))
     attributes = (f"event['{name}'] AS {name}" for name in EVENT_ATTRIBUTES)
-    feed_position = f"{FIRST_FEED_POSITION} + int(event['{FEED_NUMBER_KEY}'])"
+    feed_position = f"try_add({FIRST_FEED_POSITION}, try_cast(event['{FEED_NUMBER_KEY}'] AS int))"
     timed = elements.selectExpr(
         f"{side} AS entity", f"coalesce({feed_position}, seq) AS seq", *attributes, *carried
     ).withColumn("epoch", event_epoch("eventoccurtime"))
