@@ -231,7 +231,7 @@ def train_toxicity_model(
     described = materialize(map_batches(examples, describe, columns))
     sample = materialize(hash_sample(described, max_examples, "features", "label"))
     described = (
-        sample.repartition(-(-sample.count() // _EXAMPLES_PER_TASK), "features")
+        sample.repartition(-(-sample.count() // _EXAMPLES_PER_TASK))
         .sortWithinPartitions("features", "label")
         .withColumn("features", array_to_vector(F.col("features")))
     )
