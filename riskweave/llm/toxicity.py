@@ -152,8 +152,8 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return *batch.columns, runs.reduce(runs.values, np.minimum)
 
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(doc_id())
-    verdicts = lookup_table(known.agg(F.max("toxic").cast("int").alias("toxic")))
-    labelled = docs.select(doc_id(), whole_text()).join(verdicts, "doc_id").select("toxic", "text")
+    marks = lookup_table(known.agg(F.max("toxic").cast("int").alias("toxic")))
+    labelled = docs.select(doc_id(), whole_text()).join(marks, "doc_id").select("toxic", "text")
     members = materialize(map_batches(labelled, find_family, "toxic int, text string, family long"))
     sizes = members.groupBy("family", "toxic").agg((1 / F.count("*")).alias("weight"))
     return split_join(members, lookup_table(sizes), ["family", "toxic"]).select(
