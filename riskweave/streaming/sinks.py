@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,13 +95,15 @@ class UpsertTable:
         names, schema = child_names(self.spark, self.folder), self._schema()
         start, snapshot = next(self._complete(names, "snapshot", -1, before_snapshot), (-1, None))
         paths = [table.name for _, table in self._complete(names, "batch", start, before_batch)]
-        reader = self.spark.read.schema(schema)
-        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        parts = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
         if snapshot:
             saved = snapshot.read(self._schema().add(BUCKET, "integer"))
             if of is not None:
                 saved = LookupTable(saved, self.keys[0], int(snapshot.mark())).around(of)
-            rows = rows.unionByName(saved.drop(BUCKET))
+            parts.append(saved.drop(BUCKET))
+        if not parts:
+            return no_rows(self.spark, schema).drop("batch_id")
+        rows = reduce(DataFrame.unionByName, parts)
         if of is not None:
             rows = keep_keys(rows, self.keys[0], of)
         if len(paths) + bool(snapshot) > 1:
