@@ -58,6 +58,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for made in work(resized(batches)):
             yield pa.record_batch(list(made), schema=arrow_schema)
+        # Workers outlive their tasks, and would otherwise sit on their largest task's memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
