@@ -17,7 +17,6 @@ from riskweave.functions.vectors import (
     DIMENSIONS,
     constant,
     dot,
-    length,
     mean_vector,
     unit_vector,
     weighted_mean,
@@ -30,38 +29,44 @@ log = logging.getLogger(__name__)
 # A token's parts count for as much as this many documents of its own.
 PART_WEIGHT = 100
 
+_LEAST_RISE = 0.005
 
-def learn_vectors(documents: DataFrame, tolerance: float = 0.01) -> DataFrame:
+
+def learn_vectors(documents: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """``token, embedding, documents`` for every token in use; embeddings have length 1.
 
-    The better the vectors, the more a token's documents agree in their direction. That agreement
-    lies between 0 and 1, and passes go on until one raises it by less than ``tolerance``.
+    A pass's *steadiness* is the mean cosine between the vectors before and after it, over all uses.
+    Passes go on until that is within ``tolerance`` of 1, or no longer rises.
     """
     token = F.explode(F.array_distinct(feature_tokens("sentence"))).alias("token")
     uses = materialize(documents.repartition("doc_id").select("doc_id", token))
     noise = f"transform(sequence(1, {DIMENSIONS}), axis -> hash(token, axis) / pow(2, 31))"
     vocabulary = uses.groupBy("token").agg(F.count("*").alias("documents"))
-    vectors = vocabulary.selectExpr("token", f"{noise} AS embedding", "documents")
+    vectors = vocabulary.select("token", unit_vector(F.expr(noise)).alias("embedding"), "documents")
     if uses.isEmpty():
         return vectors
-    previous, agreement = -1.0, 0.0
-    while agreement - previous >= tolerance:
-        previous = agreement
+    previous, steadiness = -2.0, -1.0
+    while previous + _LEAST_RISE < steadiness < 1 - tolerance:
+        previous = steadiness
         places = (
             split_join(uses, vectors, ["token"])
             .groupBy("doc_id")
             .agg(mean_vector("embedding").alias("place"))
         )
-        own, agreement = materialize_with(
+        own = materialize(
             split_join(uses, places, ["doc_id"])
             .groupBy("token")
-            .agg(mean_vector("place").alias("embedding"), F.count("*").alias("documents")),
-            F.sum(length("embedding") * F.col("documents")) / F.sum("documents"),
+            .agg(mean_vector("place").alias("embedding"), F.count("*").alias("documents"))
         )
-        log.info("documents of a token agree by %.3f", agreement)
         # Without a common length, whole axes would end up describing a few odd documents.
         spread = _whiten(materialize(_lean_on_parts(own)))
-        vectors = spread.withColumn("embedding", unit_vector("embedding"))
+        before = vectors.selectExpr("token", "embedding AS before")
+        moved, steadiness = materialize_with(
+            spread.withColumn("embedding", unit_vector("embedding")).join(before, "token"),
+            F.sum(dot("embedding", "before") * F.col("documents")) / F.sum("documents"),
+        )
+        vectors = moved.drop("before")
+        log.info("steadiness of the token vectors: %.3f", steadiness)
     return vectors
 
 
