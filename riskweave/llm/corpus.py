@@ -35,6 +35,13 @@ def version() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("version")
 
 
+def slices(batch: pa.RecordBatch, size: int = BATCH_BYTES) -> list[pa.RecordBatch]:
+    """Cut a batch, without copying, wherever its last column has filled another ``size`` bytes."""
+    filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy()) // size
+    cuts = np.flatnonzero(np.diff(filled, prepend=-1, append=-1))
+    return [batch[start:end] for start, end in pairwise(cuts)]
+
+
 def map_partitions(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -49,14 +56,8 @@ def map_partitions(
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
-    def resized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy()) // batch_bytes
-            cuts = np.flatnonzero(np.diff(filled, prepend=-1, append=-1))
-            yield from (batch[start:end] for start, end in pairwise(cuts))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in work(resized(batches)):
+        for made in work(part for batch in batches for part in slices(batch, batch_bytes)):
             yield pa.record_batch(list(made), schema=arrow_schema)
         # Workers outlive their tasks, and would otherwise sit on their largest task's memory.
         pa.default_memory_pool().release_unused()

@@ -3,7 +3,7 @@
 import json
 import os
 import string
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -16,11 +16,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from riskweave.llm.arrays import SPACE, Lists, offsets_of, ranges
-from riskweave.llm.corpus import Columns, doc_id, map_partitions, whole_text
+from riskweave.llm.corpus import Columns, doc_id, map_partitions, slices, whole_text
 
 TOKENIZE_BYTES = 1 << 24
 
 _TEXTS_PER_CALL = 2048
+_WORDS_PER_CALL = 1 << 15
 _STOPS = b" .,;:!?\n"
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
@@ -54,6 +55,21 @@ def _sure_cuts(data: bytes) -> np.ndarray:
     return cut
 
 
+def _distinct_words(batches: Sequence[pa.Array]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+    """The words of all texts under one dictionary, and for each batch where its texts begin."""
+    words, firsts, seen = [], [], 0
+    for texts in batches:
+        data = b"".join(texts.cast(pa.large_binary()).to_pylist())
+        text_starts, cut = offsets_of(pc.binary_length(texts).to_numpy()), _sure_cuts(data)
+        cut[text_starts] = True
+        cuts = np.flatnonzero(cut)
+        buffers = pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)
+        words.append(pa.StringArray.from_buffers(len(cuts) - 1, *buffers))
+        firsts.append(seen + np.searchsorted(cuts, text_starts))
+        seen += len(cuts) - 1
+    return pa.chunked_array(words, pa.string()).dictionary_encode().combine_chunks(), firsts
+
+
 def merge_ranks(definition: str) -> dict[bytes, int] | None:
     """Each token's bytes and id, if this is plain byte-level BPE with ids in merge order."""
     described = json.loads(definition)
@@ -84,7 +100,7 @@ def merge_ranks(definition: str) -> dict[bytes, int] | None:
 class Encoder:
     """A tokenizer's own ids, found faster if it has ``merge_ranks``.
 
-    Such a tokenizer never merges across words, so each distinct word of a batch is encoded only
+    Such a tokenizer never merges across words, so each distinct word of a call is encoded only
     once. Words of Latin letters need no more splitting and go straight to a quicker merge loop.
     """
 
@@ -101,17 +117,22 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each text, without special tokens around them."""
+        return next(self.encode_batches([texts]))
+
+    def encode_batches(self, batches: Sequence[pa.Array]) -> Iterator[Lists]:
+        """``encode`` for each batch in turn. They share their words, but no working arrays."""
         if not self._by_word:
-            return _encode(self._whole, texts.to_pylist())
-        data = b"".join(texts.cast(pa.large_binary()).to_pylist())
-        text_starts, cut = offsets_of(pc.binary_length(texts).to_numpy()), _sure_cuts(data)
-        cut[text_starts] = True
-        cuts = np.flatnonzero(cut)
-        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
-        return Lists(ids.values.to_numpy(), offsets.astype(np.int64))
+            yield from (_encode(self._whole, texts.to_pylist()) for texts in batches)
+            return
+        words, firsts = _distinct_words(batches)
+        starts = range(0, len(words.dictionary) or 1, _WORDS_PER_CALL)
+        word_ids = pa.concat_arrays(
+            [self._encode_words(words.dictionary.slice(at, _WORDS_PER_CALL)) for at in starts]
+        )
+        for first in firsts:
+            ids = word_ids.take(words.indices[first[0] : first[-1]])
+            offsets = ids.offsets.to_numpy()[first - first[0]]
+            yield Lists(ids.values.to_numpy(), offsets.astype(np.int64))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         latin = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
@@ -124,6 +145,15 @@ class Encoder:
         return pa.concat_arrays([merged.to_arrow(), others.to_arrow()]).take(places)
 
 
+def _pieces(doc_ids: pa.Array, tokens: Lists, capacity: int, end_id: int) -> Columns:
+    ids = np.insert(tokens.values, tokens.offsets[1:], end_id)
+    full, rest = np.divmod(tokens.sizes, capacity)
+    row, piece = np.repeat(np.arange(len(doc_ids)), full + 1), ranges(0, full + 1)
+    length = np.where(piece == 0, rest[row] + 1, capacity)
+    start = rest[row] + 1 + piece * capacity - length
+    return doc_ids.take(row), piece, start, length, Lists.of_sizes(ids, length).to_binary()
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
@@ -142,14 +172,10 @@ def token_pieces(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition, ranks)
         for batch in batches:
-            tokens = encoder.encode(batch["text"])
-            ids = np.insert(tokens.values, tokens.offsets[1:], end_id)
-            full, rest = np.divmod(tokens.sizes, capacity)
-            row, piece = np.repeat(np.arange(len(batch)), full + 1), ranges(0, full + 1)
-            length = np.where(piece == 0, rest[row] + 1, capacity)
-            start = rest[row] + 1 + piece * capacity - length
-            packed = Lists.of_sizes(ids, length).to_binary()
-            yield batch["doc_id"].take(row), piece, start, length, packed
+            parts = slices(batch)
+            encoded = encoder.encode_batches([part["text"] for part in parts])
+            for part, tokens in zip(parts, encoded, strict=True):
+                yield _pieces(part["doc_id"], tokens, capacity, end_id)
 
     columns = "doc_id long, piece int, start long, length long, ids binary"
     return map_partitions(docs.select(doc_id(), whole_text()), cut, columns, TOKENIZE_BYTES)

@@ -29,6 +29,20 @@ def test_encoder_gives_the_tokenizers_own_ids(name):
     assert (ranks is not None) == name.startswith("byte")
 
 
+@pytest.mark.parametrize("sizes", [[[0]], [[0], [5, 0], [], [0, 0], [90_000, 3], [7]]])
+def test_batches_that_share_their_words_keep_their_own_ids(sizes):
+    tokenizer, rng = Tokenizer.from_file(default_tokenizer_file()), random.Random(2)
+    batches = [
+        [" ".join(f"ka{rng.randrange(50_000)}" for _ in range(size)) for size in batch]
+        for batch in sizes
+    ]
+    encoder = Encoder(tokenizer.to_str(), merge_ranks(tokenizer.to_str()))
+    found = encoder.encode_batches([pa.array(texts, pa.string()) for texts in batches])
+    for texts, ids in zip(batches, found, strict=True):
+        expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert ids.to_arrow().to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_least_squares_solution_is_optimal():
     rng = np.random.default_rng(0)
     matrix, target = rng.random((30, 80)), 5 * rng.random(30)
