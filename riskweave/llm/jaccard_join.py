@@ -11,9 +11,14 @@ differ there by one shingle (Deng, Li, Wen and Feng, PVLDB 2015). The steps:
    to look up its neighbourhood too. Common segments are avoided that way.
 5. Lookups are gathered by the smallest document under their signature, and each such block is
    verified in tiles of bounded size. A tile returns a row per set, never its pairs.
+
+Counting the links in a family of near copies takes every comparison between them. The classes
+alone don't: a first, linear pass connects most of a crowded block, and pairs that it has connected
+need no verifying. All other pairs are verified as usual, so the classes are the same.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,13 +31,15 @@ from pyspark.sql import functions as F
 from riskweave.graph.components import connected_roots
 from riskweave.llm.arrays import Lists, Words, mix, offsets_of, ranges, shingles
 from riskweave.llm.corpus import Columns, doc_id, map_batches, only, version, whole_text
-from riskweave.operators.skew import split_join
+from riskweave.operators.skew import saved_if_any, split_join
 from riskweave.session import shuffle_partitions
 from riskweave.sources.scratch import materialize
 
 TILE_SETS = 512
 SHINGLES_PER_SET = 1024
+CROWDED_ROWS = 2
 
+_GRID = ["block", "part"]
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -204,37 +211,68 @@ def _lookups(postings: DataFrame) -> DataFrame:
     return materialize(chosen.select("doc_id", "block", "signature", "deleted"))
 
 
-def _tiles(postings: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
-    """Every set in the tiles of its blocks. A tile pairs some seeking sets with some members."""
+def _memberships(postings: DataFrame) -> DataFrame:
+    """``doc_id, sought, blocks``: the blocks in which a set seeks, and all that it is in."""
     lookups, lists = _lookups(postings), ["signature", "deleted"]
     found = split_join(postings, lookups.select(*lists).distinct(), lists)
-    members = materialize(
+    return materialize(
         lookups.selectExpr("doc_id", "block", "block AS sought")
         .unionByName(found.select("doc_id", "block"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_set("sought").alias("sought"), F.collect_set("block").alias("blocks"))
     )
-    seats = sets.join(members, "doc_id").select("*", F.explode("blocks").alias("block"))
-    seeks = F.array_contains("sought", F.col("block"))
+
+
+def _seats(members: DataFrame, tile_sets: int) -> DataFrame:
+    """A narrow row for each set in each of its blocks, with the ``load`` that it puts on a tile.
+
+    Within a ``part`` of a block, each set that ``seeks`` is to meet each that is ``offered``.
+    """
     load = F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1)) / tile_sets
-    shapes = seats.groupBy("block").agg(
-        F.ceil(F.sum(F.when(seeks, load))).alias("rows"), F.ceil(F.sum(load)).alias("columns")
-    )
-    return (
-        split_join(seats, shapes, ["block"])
-        .withColumn("own_row", F.when(seeks, F.expr("pmod(xxhash64(doc_id), rows)")))
-        .withColumn("own_column", F.expr("pmod(xxhash64(doc_id), columns)"))
-        .withColumn("met", F.expr("IF(own_row IS NULL, array(), sequence(0, columns - 1))"))
-        .selectExpr(
-            "* EXCEPT (rows, columns, met)",
-            """inline(array_union(
-                transform(sequence(0, rows - 1), r -> (r AS tile_row, own_column AS tile_column)),
-                transform(met, c -> (own_row AS tile_row, c AS tile_column))
-            ))""",
+    return materialize(
+        members.withColumn("block", F.explode("blocks")).select(
+            "doc_id",
+            "block",
+            F.lit(0).alias("part"),
+            load.alias("load"),
+            F.array_contains("sought", F.col("block")).alias("seeks"),
+            F.lit(True).alias("offered"),
         )
     )
 
 
+def _grids(seats: DataFrame) -> DataFrame:
+    """How many ``rows`` and ``columns`` of tiles each part needs, if anything meets in it."""
+    rows = F.expr("ceil(sum(load) FILTER (WHERE seeks)) AS rows")
+    columns = F.expr("ceil(sum(load) FILTER (WHERE offered)) AS columns")
+    return seats.groupBy(*_GRID).agg(rows, columns).dropna()
+
+
+def _tiles(seats: DataFrame, members: DataFrame) -> DataFrame:
+    """Each seeking set in a row of its part's tiles, and each offered set in a column of them."""
+    placed = split_join(seats, _grids(seats), _GRID).selectExpr(
+        "doc_id",
+        *_GRID,
+        "IF(seeks, pmod(xxhash64(doc_id), rows), NULL) AS own_row",
+        "IF(offered, pmod(xxhash64(doc_id), columns), NULL) AS own_column",
+        "IF(offered, int(rows), 0) AS rows_met",
+        "IF(seeks, int(columns), 0) AS columns_met",
+    )
+    return members.join(placed, "doc_id").selectExpr(
+        "* EXCEPT (rows_met, columns_met)",
+        """inline(array_union(
+            transform(
+                array_repeat(own_column, rows_met),
+                (own, r) -> (bigint(r) AS tile_row, own AS tile_column)
+            ),
+            transform(
+                array_repeat(own_row, columns_met),
+                (own, c) -> (own AS tile_row, bigint(c) AS tile_column)
+            )
+        ))""",
+    )
+
+
 def _overlaps(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many values each of the ``left`` rows shares with each other of the ``right`` rows."""
     order = np.argsort(sets.values)
@@ -262,38 +300,96 @@ def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _verified(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _all_links(seats: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """``doc_id, root, links`` for each set that has links in a tile; a link counts in one tile."""
     above, below = threshold.as_integer_ratio()
 
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        block, tile_row, tile_column = (part.as_py() for part in key)
+        block, _, tile_row, tile_column = (field.as_py() for field in key)
         tile = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
         ids, sizes, copies = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies"))
         seekers = np.flatnonzero(tile["own_row"].to_numpy() == tile_row)
-        members = np.flatnonzero(tile["own_column"].to_numpy() == tile_column)
+        offered = np.flatnonzero(tile["own_column"].to_numpy() == tile_column)
 
-        shared = _overlaps(Lists.from_binary(tile["shingles"], np.int64), seekers, members)
-        union = sizes[seekers, None] + sizes[members] - shared
-        linked = (shared * below >= union * above) & (seekers[:, None] < members)
+        shared = _overlaps(Lists.from_binary(tile["shingles"], np.int64), seekers, offered)
+        union = sizes[seekers, None] + sizes[offered] - shared
+        linked = (shared * below >= union * above) & (seekers[:, None] < offered)
         if linked.any():
             both_roles = pa.chunked_array(tile["sought"].chunks + tile["blocks"].chunks)
             blocks = Lists.from_arrow(both_roles)
             earlier = blocks.where(blocks.values < block)
-            linked &= _overlaps(earlier, seekers, members + len(tile)) == 0
+            linked &= _overlaps(earlier, seekers, offered + len(tile)) == 0
 
-        left, right = (side[at] for side, at in zip((seekers, members), np.nonzero(linked)))
+        left, right = (side[at] for side, at in zip((seekers, offered), np.nonzero(linked)))
         links = np.zeros(len(tile), np.int64)
         np.add.at(links, np.concatenate([left, right]), copies[np.concatenate([right, left])])
         roots = ids[_local_roots(len(tile), left, right)]
         return pa.table({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
 
-    key = ["block", "tile_row", "tile_column"]
+    tiles, key = _tiles(seats, members), [*_GRID, "tile_row", "tile_column"]
     dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *key).groupBy(*key)
     return materialize(dealt.applyInArrow(verify, "doc_id long, root long, links long"))
 
 
-def _classified(docs: DataFrame, width: int, threshold: float, tile_sets: int) -> DataFrame:
+def _in_rings(seats: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each crowded block as a ring of parts that fit one tile; a set is in two adjacent ones."""
+    lengths = crowded.selectExpr("block", "3 * columns AS parts")
+    return (
+        split_join(seats, lengths, ["block"])
+        .withColumn("step", F.explode(F.lit([0, 1])))
+        .withColumn("part", F.expr("(pmod(xxhash64(block, doc_id), parts) + step) % parts"))
+        .withColumn("seeks", F.lit(True))
+        .select(*seats.columns)
+    )
+
+
+def _unsettled(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """Seats for all meetings except those inside each block's largest known class.
+
+    In part 0 the sets outside that class seek everyone; in part 1 those inside seek those outside.
+    """
+    known = materialize(seats.join(roots, "doc_id", "left"))
+    sizes = known.dropna(subset="root").groupBy("block", "root").count()
+    largest = sizes.groupBy("block").agg(F.expr("max_by(root, (count, root)) AS largest"))
+    return materialize(
+        split_join(known, largest, ["block"], "left")
+        .withColumn("inside", F.expr("(root = largest) IS TRUE"))
+        .selectExpr(
+            "doc_id",
+            "block",
+            "load",
+            """stack(2,
+                0, seeks AND NOT inside, true,
+                1, seeks AND inside, NOT inside
+            ) AS (part, seeks, offered)""",
+        )
+        .where("seeks OR offered")
+    )
+
+
+def _spanning_links(seats: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``doc_id, root`` rows that connect exactly the sets that ``_all_links`` connects."""
+    crowded = saved_if_any(_grids(seats).where(F.col("rows") > CROWDED_ROWS))
+    if crowded is None:
+        return _all_links(seats, members, threshold).drop("links")
+    roots = materialize(_roots(_all_links(_in_rings(seats, crowded), members, threshold)))
+    return roots.union(_all_links(_unsettled(seats, roots), members, threshold).drop("links"))
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    """``doc_id, root`` with one root for all sets that such rows connect, across tiles."""
+    roots = connected_roots(linked.selectExpr("doc_id AS a", "root AS b"))
+    return roots.selectExpr("vertex AS doc_id", "root")
+
+
+def _joined(
+    docs: DataFrame,
+    width: int,
+    threshold: float,
+    tile_sets: int,
+    find_links: Callable[[DataFrame, DataFrame, Fraction], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """The ``_documents`` with their ``component_id``, and what ``find_links`` returned."""
     scheme = Partitioning(width, threshold)
     documents = _documents(docs, scheme)
     representatives = documents.where("doc_id = representative")
@@ -306,19 +402,15 @@ def _classified(docs: DataFrame, width: int, threshold: float, tile_sets: int) -
         .dropDuplicates(["doc_id"])
         .join(representatives.select("doc_id", "n_shingles", "copies"), "doc_id")
     )
-    linked = _verified(_tiles(_postings(sets, scheme), sets, tile_sets), scheme.threshold)
+    members = sets.join(_memberships(_postings(sets, scheme)), "doc_id")
+    linked = find_links(_seats(members, tile_sets), members, scheme.threshold)
 
-    links = linked.groupBy(F.col("doc_id").alias("vertex")).agg(F.sum("links").alias("links"))
-    roots = connected_roots(linked.selectExpr("doc_id AS a", "root AS b"))
-    members = materialize(roots.join(links, "vertex").withColumnRenamed("vertex", "representative"))
-    smallest = members.groupBy("root").agg(F.min("representative").alias("smallest"))
-    classes = split_join(members, smallest, ["root"])
-    return split_join(documents, classes, ["representative"], "left").withColumns(
-        {
-            "component_id": F.coalesce("smallest", "representative", "doc_id"),
-            "n_links": F.expr("coalesce(links, 0) + coalesce(copies - 1, 0)"),
-        }
-    )
+    roots = materialize(_roots(linked).withColumnRenamed("doc_id", "representative"))
+    smallest = roots.groupBy("root").agg(F.min("representative").alias("smallest"))
+    named = split_join(roots, smallest, ["root"])
+    classes = split_join(documents, named, ["representative"], "left")
+    component = F.coalesce("smallest", "representative", "doc_id")
+    return classes.withColumn("component_id", component), linked
 
 
 def similarity_classes(
@@ -335,19 +427,24 @@ def similarity_classes(
     take no part. Rows that share one are a single document, with the largest of their sets. No
     rows give no rows.
     """
-    classes = _classified(docs, width, threshold, tile_sets)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    classes, linked = _joined(docs, width, threshold, tile_sets, _all_links)
+    links = linked.groupBy(F.col("doc_id").alias("representative")).agg(F.expr("sum(links) AS n"))
+    return split_join(classes, links, ["representative"], "left").selectExpr(
+        "doc_id", "n_shingles", "component_id", "ifnull(n, 0) + ifnull(copies - 1, 0) AS n_links"
+    )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_sets: int = TILE_SETS
+) -> DataFrame:
     """One row of ``docs`` for each of the ``similarity_classes``: that with the smallest id.
 
-    Rows without a ``doc_id`` all stay.
+    No links are counted, so the work on a close family of near copies follows its size and not
+    the square of it. Rows without a ``doc_id`` all stay.
     """
+    classes, _ = _joined(docs, width, threshold, tile_sets, _spanning_links)
     firsts = materialize(
-        _classified(docs, width, threshold, TILE_SETS)
-        .where("doc_id = component_id")
-        .select("doc_id", "version", "repeated")
+        classes.where("doc_id = component_id").select("doc_id", "version", "repeated")
     )
     once = only(docs, firsts.where("NOT repeated"))
     repeated = only(docs, firsts.where("repeated")).dropDuplicates(["doc_id"])

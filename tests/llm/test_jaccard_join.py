@@ -2,7 +2,9 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskweave.llm import jaccard_join
 from riskweave.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.llm.samples import (
     ODD_ROWS,
@@ -60,12 +62,31 @@ def test_classes_and_links_match_brute_force(spark, width, threshold, tile_sets)
     assert_same_rows(found, brute_force(docs, width, threshold))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("width, threshold, tile_sets", [(5, 0.8, 512), (3, 0.9, 2)])
+def test_one_row_of_each_class_stays(spark, width, threshold, tile_sets):
     docs = corpus()
-    firsts = {n for n, _, first, _ in brute_force(docs, 5, 0.8) if n == first}
+    firsts = {n for n, _, first, _ in brute_force(docs, width, threshold) if n == first}
     given = documents(spark, [*docs, (9004, None)])
     expected = {(n, text) for n, text in docs if n in firsts or n is None}
-    assert_same_rows(ids_and_texts(drop_near_duplicates(given), given), expected)
+    kept = drop_near_duplicates(given, width, threshold, tile_sets)
+    assert_same_rows(ids_and_texts(kept, given), expected)
+
+
+def test_a_close_family_is_dropped_without_comparing_all_its_pairs(spark, monkeypatch):
+    copies, original, compared = 1000, prose(random.Random(1), 100), []
+    make_tiles = jaccard_join._tiles
+
+    def counting_tiles(seats, members):
+        tiles = make_tiles(seats, members)
+        pairs = F.expr("count_if(own_row = tile_row) * count_if(own_column = tile_column) AS n")
+        per_tile = tiles.groupBy("block", "part", "tile_row", "tile_column").agg(pairs)
+        compared.extend(tile.n for tile in per_tile.collect())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
+    given = documents(spark, [(n, f"{original} {n}") for n in range(copies)])
+    assert_same_rows(drop_near_duplicates(given, tile_sets=16).select("doc_id"), [(0,)])
+    assert 0 < sum(compared) < 50 * copies
 
 
 def test_empty_table(spark):
