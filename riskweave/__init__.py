@@ -1,3 +1,3 @@
 """Credit-risk features, scores and reason codes as PySpark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from riskweave.operators.dictionaries import BadNormLineError
+from riskweave.operators.neighbourhoods import ListTooLargeError
 from riskweave.plans import features, maintenance, reruns, scoring, training
 from riskweave.plans.common import PREVIEW_ROWS
 from riskweave.queries import documents, fingerprints, graphs, histories, links, models, reports
@@ -26,6 +27,14 @@ from riskweave.streaming.sinks import StreamTarget
 
 log = logging.getLogger(__name__)
 
+REFUSALS = (
+    BadNormLineError,
+    ListTooLargeError,
+    MissingInputError,
+    SchemaError,
+    TargetConflictError,
+)
+
 OPTIONS = {
     "lookback_days": {"type": int, "help": "ignore links from events older than this"},
     "include_declared": {"action": "store_true", "help": "add declared mobiles to the edges"},
@@ -191,7 +200,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (BadNormLineError, MissingInputError, SchemaError, TargetConflictError) as error:
+    except REFUSALS as error:
         log.error("%s", error)
         return 2
     return 0

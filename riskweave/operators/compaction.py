@@ -19,10 +19,11 @@ def compacted(histories: DataFrame, side: str, row_events: int) -> DataFrame:
     in which debouncing would take them, so it keeps the same ones as before.
     """
     events = history_events(histories, side, "event").select(
-        "entity", "eventoccurtime", "seq", "event"
+        "entity", "eventoccurtime", "tie_order", "event"
     )
     details = (null_to_empty(F.col("event")[name]).alias(name) for name in DETAILS)
-    sortable = F.struct("eventoccurtime", "seq", *details, F.map_entries("event").alias("entries"))
+    entries = F.map_entries("event").alias("entries")
+    sortable = F.struct("eventoccurtime", "tie_order", *details, entries)
     in_order = F.sort_array(F.collect_list(sortable))["entries"]
     return (
         with_part(events, ["entity"], "eventoccurtime", row_events)

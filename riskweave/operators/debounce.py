@@ -75,7 +75,7 @@ def bursts(
 
 def debounce(events: DataFrame, gap_seconds: int = DEBOUNCE_SECONDS) -> DataFrame:
     """Keep the first event of every burst. Missing attributes come out as empty strings."""
-    kept = bursts(events, ["seq", *DETAILS], gap_seconds)
+    kept = bursts(events, ["tie_order", *DETAILS], gap_seconds)
     return kept.select("entity", "epoch", *ACTION_ATTRIBUTES, *DETAILS)
 
 

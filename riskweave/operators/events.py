@@ -1,7 +1,8 @@
 """Events as flat rows, from the nested history tables and from the live feed.
 
 Most operators take *events*: rows of ``entity`` (the ID or mobile whose history they are in),
-``seq`` (list position), ``epoch`` and the nine attributes.
+``seq`` (list position), ``epoch``, the nine attributes and ``tie_order``, which says which of two
+events with the same time came first.
 """
 
 from collections.abc import Callable
@@ -11,52 +12,38 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import ascii_lower, filled
 from riskweave.functions.times import event_epoch
-from riskweave.operators.skew import crowded_keys
-from riskweave.session import shuffle_partitions
 from riskweave.sources.schemas import EVENT_ATTRIBUTES, SIDE_KEYS
 
 # Feed events join a history after everything that it already holds. Merged ones say under this
-# map key which feed brought them, and that stands in for their list position.
+# map key which feed brought them. That is their tie order; any other event's is its list position.
 FEED_NUMBER_KEY = "riskweave.feed"
-FIRST_FEED_POSITION = 2**30
-
-# An entity with more history rows than this is too much for one task.
-TASK_HISTORY_ROWS = 4_096
+FIRST_FEED_ORDER = 2**30
 
 
 def flatten(histories: DataFrame, side: str, *carried: str) -> DataFrame:
     """One row per list element; ``valid`` says whether it has an entity and a readable time.
 
-    The ``carried`` columns are passed on; ``event`` among them is the element itself.
+    ``seq`` is always the element's position in its list. The ``carried`` columns are passed on.
+    Among them, ``event`` is the element itself and ``tie_order`` its place among equal times.
     """
-    elements = histories.select("*", F.posexplode(f"{side}_value").alias("seq", "event"))
+    feed_order = f"try_add({FIRST_FEED_ORDER}, try_cast(event['{FEED_NUMBER_KEY}'] AS int))"
     attributes = (f"event['{name}'] AS {name}" for name in EVENT_ATTRIBUTES)
-    feed_position = f"try_add({FIRST_FEED_POSITION}, try_cast(event['{FEED_NUMBER_KEY}'] AS int))"
-    timed = elements.selectExpr(
-        f"{side} AS entity", f"coalesce({feed_position}, seq) AS seq", *attributes, *carried
-    ).withColumn("epoch", event_epoch("eventoccurtime"))
+    passed_on = (
+        f"coalesce({feed_order}, seq) AS {name}" if name == "tie_order" else name
+        for name in carried
+    )
+    timed = (
+        histories.select("*", F.posexplode(f"{side}_value").alias("seq", "event"))
+        .selectExpr(f"{side} AS entity", "seq", *attributes, *passed_on)
+        .withColumn("epoch", event_epoch("eventoccurtime"))
+    )
     valid = filled("entity") & F.col("epoch").isNotNull()
     return timed.select("entity", "seq", "epoch", valid.alias("valid"), *EVENT_ATTRIBUTES, *carried)
 
 
 def history_events(histories: DataFrame, side: str, *carried: str) -> DataFrame:
     """The valid events of the ``id`` or the ``mobile`` history table."""
-    return flatten(histories, side, *carried).where("valid").drop("valid")
-
-
-def hot_entities(histories: DataFrame, side: str, task_rows: int = TASK_HISTORY_ROWS) -> DataFrame:
-    """The keys whose history must be spread over tasks; only the key column is read."""
-    return crowded_keys(histories, [side], task_rows).select(side)
-
-
-def gathered(histories: DataFrame, side: str, wanted: DataFrame) -> DataFrame:
-    """The history rows of the distinct ``wanted`` keys, joined to them, with a key's in one task.
-
-    Whatever is then grouped or ranked within an entity needs no further shuffle. Hot entities
-    must have been set apart.
-    """
-    width = shuffle_partitions(histories.sparkSession)
-    return histories.join(wanted, side).repartition(width, side)
+    return flatten(histories, side, "tie_order", *carried).where("valid").drop("valid")
 
 
 def timed_feed(feed: DataFrame) -> DataFrame:
@@ -65,15 +52,16 @@ def timed_feed(feed: DataFrame) -> DataFrame:
 
 
 def feed_events(feed: DataFrame, side: str, number: int) -> DataFrame:
-    """A numbered feed's valid events as they would stand in one side's histories."""
+    """A numbered feed's valid events for one side's histories; ``seq`` is null outside a list."""
     return (
         timed_feed(feed)
         .where(filled(SIDE_KEYS[side]))
         .select(
             F.col(SIDE_KEYS[side]).alias("entity"),
-            F.lit(FIRST_FEED_POSITION + number).alias("seq"),
+            F.lit(None).cast("int").alias("seq"),
             "epoch",
             *EVENT_ATTRIBUTES,
+            F.lit(FIRST_FEED_ORDER + number).alias("tie_order"),
         )
     )
 

@@ -10,7 +10,7 @@ from riskweave.functions.contacts import is_readable
 from riskweave.functions.text import filled, null_to_empty
 from riskweave.functions.times import DAY, event_epoch, month_text, to_epoch
 from riskweave.operators.dictionaries import labels_of
-from riskweave.operators.events import FEED_NUMBER_KEY, FIRST_FEED_POSITION
+from riskweave.operators.events import FEED_NUMBER_KEY, FIRST_FEED_ORDER
 from riskweave.operators.skew import CHUNK, split_join, with_chunks
 from riskweave.sources.lines import PARTNER_FILE
 from riskweave.sources.schemas import EVENT_ATTRIBUTES
@@ -47,7 +47,7 @@ def unseen_events(arrived: DataFrame, held: DataFrame) -> DataFrame:
 
 def nest(events: DataFrame, side: str, row_events: int = EVENTS_PER_HISTORY_ROW) -> DataFrame:
     """Distinct feed events as rows of a history table; a busy entity gets several rows."""
-    number = (F.col("seq") - FIRST_FEED_POSITION).cast("string")
+    number = (F.col("tie_order") - FIRST_FEED_ORDER).cast("string")
     attributes = F.map_from_arrays(
         F.lit([*EVENT_ATTRIBUTES, FEED_NUMBER_KEY]), F.array(*EVENT_ATTRIBUTES, number)
     )

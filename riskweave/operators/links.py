@@ -1,30 +1,41 @@
 """Link extraction: which phone numbers an ID was most tied to as of a cutoff."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.contacts import contact_numbers
 from riskweave.functions.text import filled, null_to_empty
 from riskweave.functions.times import oldest_age, to_epoch
-from riskweave.operators.events import TASK_HISTORY_ROWS, gathered, history_events, hot_entities
-from riskweave.operators.skew import (
-    crowded_keys,
-    keep_keys,
-    saved_if_any,
-    set_apart,
-    split_join,
-    top_k,
-)
+from riskweave.operators.events import history_events
+from riskweave.operators.skew import keep_keys, split_join, top_k
 from riskweave.operators.timeline import (
     RANGE_JOIN_CUTOFFS,
     next_cutoff,
     split_by_cutoff_count,
     totals_before,
 )
+from riskweave.operators.workload import (
+    GATHERED,
+    SPREAD,
+    TASK_EVENTS,
+    dealt_out,
+    gathered,
+    history_sizes,
+    plan_routes,
+)
 from riskweave.sources.scratch import materialize
 
 TOP_LINKS = 50
 
+# The route of heavy IDs that have too many cutoffs to hold each mention against each of them.
+TREE = "tree"
+# A contact's share of an address book: eleven digits, their quotes, a comma and a space.
+CONTACT_BYTES = 15
+# Holding this many mentions against a cutoff costs about as much as reading one event.
+PAIRS_PER_EVENT = 16
+
 
 def mentioned_links(attribute: str = "accountmobile") -> Column:
     """What an event mentions: its non-empty ``attribute`` and each distinct contact.
@@ -95,47 +106,113 @@ def top_mobiles(
     return ranked.withColumnRenamed("link", "mobile")
 
 
+def link_loads(cutoffs: DataFrame, sizes: DataFrame, task_events: int = TASK_EVENTS) -> DataFrame:
+    """``id, work, route, cutoffs, events``: what ranking each applicant's links in one task costs.
+
+    Every event is read once, and every mention is held against every cutoff. Mentions are
+    estimated from the ``history_sizes``. ``route`` is null unless only the tree will do.
+    """
+    mentions_or_one = f"greatest(events + history_rows + book_bytes DIV {CONTACT_BYTES}, 1)"
+    measures = ("cutoffs", "history_rows", "events", "book_bytes")
+    needs_tree = f"cutoffs > {RANGE_JOIN_CUTOFFS} AND work > {task_events}"
+    return (
+        cutoffs.selectExpr("id", "1 AS cutoffs")
+        .unionByName(sizes, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+        .where("cutoffs > 0")
+        .selectExpr("*", f"floor(events + {mentions_or_one} / {PAIRS_PER_EVENT} * cutoffs) AS work")
+        .selectExpr("id", "work", f"IF({needs_tree}, '{TREE}', NULL) AS route", "cutoffs", "events")
+    )
+
+
 def history_links(
     cutoffs: DataFrame,
     id_histories: DataFrame,
     attribute: str = "accountmobile",
     lookback_days: int | None = None,
-    task_rows: int = TASK_HISTORY_ROWS,
+    sizes: DataFrame | None = None,
+    task_events: int = TASK_EVENTS,
 ) -> DataFrame:
-    """``rank_links`` straight from the nested histories, with one shuffle for ordinary IDs.
+    """``rank_links`` straight from the nested histories, by the route that suits each ID's work.
 
-    Only applicants' events up to their last cutoff have their address books parsed. IDs with very
-    many history rows or cutoffs are left to ``rank_links``, which spreads their work.
+    Ordinary IDs are shuffled once. The events of a heavy ID are dealt out over all tasks before
+    their address books are parsed, however few rows held them. Its links are then counted for all
+    its cutoffs at once or, if those are many, in a tree. ``sizes`` are the table's saved
+    ``history_sizes``; without them it is measured first.
     """
-    busy = crowded_keys(cutoffs, ["id"], RANGE_JOIN_CUTOFFS).select("id")
-    hot = saved_if_any(hot_entities(id_histories, "id", task_rows).union(busy))
-    cutoffs, hot_cutoffs = set_apart(cutoffs, hot)
-    id_histories, hot_histories = set_apart(id_histories, hot)
-
-    asked = cutoffs.groupBy("id").agg(
-        F.collect_list(F.struct("cutoff", to_epoch("cutoff").alias("at"))).alias("cutoffs"),
-        to_epoch(F.max("cutoff")).alias("latest"),
+    sizes = history_sizes(id_histories, "id") if sizes is None else sizes
+    routes = plan_routes(link_loads(cutoffs, sizes, task_events), task_events)
+
+    def asked(route: str) -> DataFrame:
+        listed = F.sort_array(F.collect_list(F.struct("cutoff", to_epoch("cutoff").alias("at"))))
+        return routes.select(cutoffs, route).groupBy("id").agg(listed.alias("cutoffs"))
+
+    def dealt_events(route: str) -> DataFrame:
+        return dealt_out(history_events(routes.select(id_histories, route), "id"))
+
+    ordinary = gathered(routes.select(id_histories, GATHERED), "id", asked(GATHERED))
+    events = history_events(ordinary, "id", "cutoffs")
+    counts = [_counts_by_pairing(events, attribute, lookback_days)]
+    if SPREAD in routes.in_use:
+        events, most = dealt_events(SPREAD), routes.peaks["cutoffs"]
+        counts.append(_counts_by_link(events, asked(SPREAD), most, attribute, lookback_days))
+    if TREE in routes.in_use:
+        _, busy = split_by_cutoff_count(routes.select(cutoffs, TREE), "id")
+        mentioned = materialize(mentions(dealt_events(TREE), attribute))
+        counts.append(_contenders(busy, mentioned, TOP_LINKS, lookback_days))
+    return reduce(DataFrame.unionByName, (strongest(own, ["id", "cutoff"]) for own in counts))
+
+
+def _counts_at_cutoff(lookback_days: int | None, at: str = "at") -> Column:
+    """Whether a mention at ``epoch`` counts for the cutoff ``at``."""
+    age = F.expr(f"{at} - epoch")
+    return age >= 0 if lookback_days is None else age.between(0, oldest_age(lookback_days))
+
+
+def _asked_mentions(events: DataFrame, attribute: str) -> DataFrame:
+    """``id, epoch, link, cutoffs``; no address book after an ID's last cutoff is parsed."""
+    return events.where("epoch <= element_at(cutoffs, -1).at").select(
+        F.col("entity").alias("id"),
+        "epoch",
+        F.explode(mentioned_links(attribute)).alias("link"),
+        "cutoffs",
     )
-    counts = (
-        history_events(gathered(id_histories, "id", asked), "id", "cutoffs", "latest")
-        .where("epoch <= latest")
-        .withColumn("link", F.explode(mentioned_links(attribute)))
-        .select(F.col("entity").alias("id"), "epoch", "link", F.inline("cutoffs"))
+
+
+def _counts_by_pairing(events: DataFrame, attribute: str, lookback_days: int | None) -> DataFrame:
+    """Every link's mention count at each of the ``cutoffs`` that its events carry."""
+    return (
+        _asked_mentions(events, attribute)
+        .select("id", "epoch", "link", F.inline("cutoffs"))
         .where(_counts_at_cutoff(lookback_days))
         .groupBy("id", "cutoff", "link")
         .agg(F.count("*").alias("mentions"))
     )
-    ranked = strongest(counts, ["id", "cutoff"])
-    if hot is None:
-        return ranked
-    hot_mentions = materialize(mentions(history_events(hot_histories, "id"), attribute))
-    return ranked.unionByName(rank_links(hot_cutoffs, hot_mentions, lookback_days=lookback_days))
 
 
-def _counts_at_cutoff(lookback_days: int | None) -> Column:
-    """Whether a mention at ``epoch`` counts for the cutoff ``at``."""
-    age = F.expr("at - epoch")
-    return age >= 0 if lookback_days is None else age.between(0, oldest_age(lookback_days))
+def _counts_by_link(
+    events: DataFrame, asked: DataFrame, most: int, attribute: str, lookback_days: int | None
+) -> DataFrame:
+    """Exact counts for all links that can be among the strongest, at up to ``most`` cutoffs an ID.
+
+    A link is shuffled as one row with a count for every cutoff. Links whose counts all agree rank
+    by their text at every cutoff, so only the first few of them are paired with the cutoffs.
+    """
+    few_per_task = F.broadcast(asked)
+    seen = (_counts_at_cutoff(lookback_days, f"get(cutoffs, {n}).at") for n in range(most))
+    profiles = (
+        _asked_mentions(events.join(few_per_task, F.expr("entity = id")), attribute)
+        .groupBy("id", "link")
+        .agg(F.array(*map(F.count_if, seen)).alias("profile"))
+    )
+    return (
+        top_k(profiles, ["id", "profile"], ["link"], TOP_LINKS)
+        .join(few_per_task, "id")
+        .selectExpr("*", "inline(arrays_zip(cutoffs.cutoff, profile)) AS (cutoff, mentions)")
+        .where("mentions > 0")
+        .select("id", "cutoff", "link", "mentions")
+    )
 
 
 def _counts_by_range_join(
@@ -281,9 +358,7 @@ def cohort_histories(histories: DataFrame, edges: DataFrame, side: str) -> DataF
     return keep_keys(histories, side, edges.select(side))
 
 
-def cohort_sizes(histories: DataFrame, edges: DataFrame, side: str) -> DataFrame:
-    """How many history rows and list elements each ID or mobile of the graph has."""
-    sizes = histories.groupBy(F.col(side).alias("entity")).agg(
-        F.count("*").alias("history_rows"), F.sum(F.array_size(f"{side}_value")).alias("events")
-    )
-    return cohort_keys(edges, side).join(sizes, "entity", "left").fillna(0)
+def cohort_sizes(sizes: DataFrame, edges: DataFrame, side: str) -> DataFrame:
+    """How many history rows and list elements ``history_sizes`` give each key of the graph."""
+    counted = sizes.select(F.col(side).alias("entity"), "history_rows", "events")
+    return cohort_keys(edges, side).join(counted, "entity", "left").fillna(0)

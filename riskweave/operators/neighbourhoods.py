@@ -2,21 +2,32 @@
 
 A complete list is as long as the neighbourhood, and a placeholder's neighbourhood is a good part
 of all applicants. So lists are built in ordered parts of bounded length, and ``whole_lists`` joins
-them only where one row per list is wanted.
+them only where one row per list is wanted, after checking that each fits a row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import filled
 from riskweave.operators.applications import is_usable
 from riskweave.operators.signatures import HASH_COLUMNS
-from riskweave.operators.skew import split_join, tiled_join, with_part
+from riskweave.operators.skew import saved_if_any, set_apart, split_join, tiled_join, with_part
 from riskweave.sources.scratch import materialize
 
 OTHER_SIDE = {"id": "mobile", "mobile": "id"}
 PART_FINGERPRINTS = 100_000
 
+# Spark holds a row in one Java array; a little of that is left for the row's other columns.
+MAX_LIST_BYTES = 2**31 - 2**20
+
+_NAMED_LISTS = 3
+
+
+class ListTooLargeError(ValueError):
+    """A neighbourhood can't be one row. It is complete in the saved parts that the text names."""
+
 
 def edge_fingerprints(edges: DataFrame, fingerprints: DataFrame, side: str) -> DataFrame:
     """Each edge with every distinct ``fingerprint`` of its ``side`` end, or null if it has none."""
@@ -50,11 +61,47 @@ def roll_up(
     return _in_parts(labelled.select(side, "fingerprint").distinct(), [side], part_size)
 
 
-def whole_lists(parts: DataFrame) -> DataFrame:
-    """Join each list's parts, which are already sorted and distinct, into a single row."""
-    in_order = F.sort_array(F.collect_list(F.struct("part", "fingerprints")))["fingerprints"]
+def list_sizes(parts: DataFrame) -> DataFrame:
+    """Each list's numbers of ``parts`` and ``fingerprints``, and the ``list_bytes`` of it whole.
+
+    In a row, a list has eight bytes for its length, and a null flag, an eight-byte address and
+    its text for each entry. The flags and each text are padded to whole eight-byte words.
+    """
+    words = "aggregate(fingerprints, 0L, (total, text) -> total + (octet_length(text) + 15) DIV 8)"
+    count = "sum(size(fingerprints))"
+    return parts.groupBy(*parts.drop("part", "fingerprints").columns).agg(
+        F.count("*").alias("parts"),
+        F.expr(count).alias("fingerprints"),
+        F.expr(f"8 * (1 + ({count} + 63) DIV 64 + sum({words}))").alias("list_bytes"),
+    )
+
+
+def whole_lists(
+    parts: DataFrame, saved_in: Sequence[str], max_bytes: int = MAX_LIST_BYTES
+) -> DataFrame:
+    """Join each list's parts, which are already sorted and distinct, into a single row.
+
+    ``parts`` are read from the tables ``saved_in``. A list of one part is a row already, and isn't
+    moved. The others are measured first: if one is over ``max_bytes``, ``ListTooLargeError`` says
+    which, and where to read it in parts. No list is ever shortened.
+    """
     keys = parts.drop("part", "fingerprints").columns
-    return parts.groupBy(*keys).agg(F.flatten(in_order).alias("fingerprints"))
+    single, several = set_apart(parts, saved_if_any(parts.where("part = 1").select(*keys)))
+    if several is None:
+        return single.drop("part")
+
+    too_large = list_sizes(several).where(F.col("list_bytes") > max_bytes)
+    if largest := too_large.orderBy(F.desc("list_bytes"), *keys).take(_NAMED_LISTS):
+        described = "; ".join(
+            ", ".join(f"{name} {value}" for name, value in row.asDict().items()) for row in largest
+        )
+        raise ListTooLargeError(
+            f"some lists need more than the {max_bytes} bytes that a row can take ({described}). "
+            f"Read them in the order of their part numbers from {' and '.join(saved_in)}"
+        )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "fingerprints")))["fingerprints"]
+    joined = several.groupBy(*keys).agg(F.flatten(in_order).alias("fingerprints"))
+    return single.drop("part").unionByName(joined)
 
 
 def roll_up_as_of(

@@ -18,9 +18,18 @@ from riskweave.functions.times import (
     wall_clock_epoch,
 )
 from riskweave.operators.debounce import DEBOUNCE_SECONDS, debounce
-from riskweave.operators.events import TASK_HISTORY_ROWS, gathered, history_events, hot_entities
-from riskweave.operators.skew import keep_keys, saved_if_any, set_apart, split_join, top_k
+from riskweave.operators.events import history_events
+from riskweave.operators.skew import keep_keys, split_join, top_k
 from riskweave.operators.timeline import sightings
+from riskweave.operators.workload import (
+    GATHERED,
+    SPREAD,
+    TASK_EVENTS,
+    dealt_out,
+    event_routes,
+    gathered,
+    history_sizes,
+)
 from riskweave.sources.scratch import materialize
 
 # The attributes that a signature counts, in the order of its digits.
@@ -71,20 +80,28 @@ def history_witnesses(
     side: str,
     wanted: DataFrame,
     rules: SignatureRules = STANDARD_RULES,
-    task_rows: int = TASK_HISTORY_ROWS,
+    sizes: DataFrame | None = None,
+    task_events: int = TASK_EVENTS,
 ) -> DataFrame:
     """``witnesses`` of the keys in the ``side`` column of ``wanted``, from the nested histories.
 
-    An ordinary entity's rows are shuffled once, and every later step finds them together. A hot
-    entity's events stay spread out and are reduced shuffle by shuffle.
+    An ordinary entity's rows are shuffled once, and every later step finds them together. The
+    events of an entity that has too many for that are reduced shuffle by shuffle, in all tasks.
+    ``sizes`` are the table's saved ``history_sizes``; without them it is measured first.
     """
-    keys = wanted.select(side).distinct()
-    ordinary, hot = set_apart(histories, saved_if_any(hot_entities(histories, side, task_rows)))
-    if hot is None:
-        return witnesses(history_events(gathered(ordinary, side, keys), side), rules)
+    sizes = history_sizes(histories, side) if sizes is None else sizes
+    routes, keys = event_routes(sizes, side, task_events), wanted.select(side).distinct()
+    if not routes.in_use:
+        return witnesses(history_events(gathered(histories, side, keys), side), rules)
+
     keys = materialize(keys)
-    routes = gathered(ordinary, side, keys), keep_keys(hot, side, keys)
-    return DataFrame.union(*(witnesses(history_events(rows, side), rules) for rows in routes))
+    ordinary = history_events(gathered(routes.select(histories, GATHERED), side, keys), side)
+    few_per_task = F.broadcast(routes.select(keys, SPREAD))
+    hot = history_events(histories.join(few_per_task, side, "left_semi"), side)
+    # Short rows already lie all over the table, and are best reduced where they are read.
+    if routes.peaks["longest_row"] > task_events:
+        hot = dealt_out(hot)
+    return witnesses(ordinary, rules).union(witnesses(hot, rules))
 
 
 def debounced_witnesses(kept: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:

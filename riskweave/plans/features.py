@@ -3,12 +3,16 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.operators.links import cohort_histories, link_edges, with_declared
-from riskweave.operators.neighbourhoods import OTHER_SIDE, roll_up
+from riskweave.functions.text import filled
+from riskweave.operators.applications import distinct_cutoffs
+from riskweave.operators.events import both_sides
+from riskweave.operators.links import cohort_histories, history_links, link_edges, with_declared
+from riskweave.operators.neighbourhoods import MAX_LIST_BYTES, OTHER_SIDE, roll_up, whole_lists
 from riskweave.operators.signatures import (
     HASH_COLUMNS,
     history_witnesses,
@@ -16,7 +20,8 @@ from riskweave.operators.signatures import (
     with_fingerprint,
 )
 from riskweave.operators.skew import split_join
-from riskweave.plans.common import applications_of, preview_lines, side_by_side, top_links_of
+from riskweave.operators.workload import history_sizes
+from riskweave.plans.common import applications_of, preview_lines, side_by_side
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.scratch import materialize
 from riskweave.sources.tables import CatalogTable, ResumingTarget, Target, open_table
@@ -27,85 +32,142 @@ FEATURE_INPUTS = ("applications", "id_histories", "mobile_histories")
 
 EDGE_TABLE = "edges"
 COHORT_TABLES = {"id": "cohort_id_histories", "mobile": "cohort_mobile_histories"}
+SIZE_TABLES = {"id": "id_history_sizes", "mobile": "mobile_history_sizes"}
 FINGERPRINT_TABLES = {"id": "id_fingerprints", "mobile": "mobile_fingerprints"}
 ROLL_UP_TABLES = {"id": "mobiles_per_id", "mobile": "ids_per_mobile"}
 ROLL_UP_COLUMNS = {"id": "mobs_hash", "mobile": "ids_hash"}
 FEATURE_TABLES = (
     EDGE_TABLE,
     *COHORT_TABLES.values(),
+    *SIZE_TABLES.values(),
     *FINGERPRINT_TABLES.values(),
     *ROLL_UP_TABLES.values(),
 )
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Rows of a history table, and the ``history_sizes`` by which each step routes their keys."""
+
+    histories: DataFrame
+    sizes: DataFrame
+
+    @classmethod
+    def whole(cls, inputs: Inputs, side: str) -> "Measured":
+        """An input table, whose sizes aren't saved."""
+        histories = inputs[f"{side}_histories"]
+        return cls(histories, history_sizes(histories, side))
+
+
 @dataclass(frozen=True)
 class LinkGraph:
-    """The ``id, mobile`` edges and, by side, the history rows of their ends."""
+    """The ``id, mobile`` edges and, by side, the saved histories of their ends."""
 
     edges: DataFrame
-    histories: dict[str, DataFrame]
+    cohorts: dict[str, Measured]
 
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """By side, the saved fingerprints and the lists of neighbouring ones, in ordered parts."""
+    """By side, the fingerprints and the lists of neighbouring ones that are saved in ``target``."""
 
+    target: Target
     fingerprints: dict[str, DataFrame]
     roll_ups: dict[str, DataFrame]
 
+    def parts(self) -> DataFrame:
+        """``side, entity, part, fingerprints``: all lists, in ordered parts."""
+        return both_sides(lambda side: self.roll_ups[side].toDF("entity", "part", "fingerprints"))
 
-def extract_link_graph(
-    inputs: Inputs, target: Target, lookback_days: int | None = None, include_declared: bool = False
-) -> LinkGraph:
-    """Save each applicant's strongest phone links, and both histories cut down to that graph.
+    def lists(self, max_bytes: int = MAX_LIST_BYTES) -> DataFrame:
+        """``side, entity, fingerprints``: a row per list, or ``ListTooLargeError``."""
+        saved_in = [self.target.table(name).name for name in ROLL_UP_TABLES.values()]
+        return whole_lists(self.parts(), saved_in, max_bytes)
+
+
+def _save_and_preview(target: Target, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    saved = target.build(name, make)
+    log.info("%s starts with:\n%s", target.table(name).name, "\n".join(preview_lines(saved)))
+    return saved
 
-    ``lookback_days`` ignores older events. ``include_declared`` adds each applicant's own mobile,
-    so that it is fingerprinted whether or not anyone's history mentions it.
-    """
-    inputs.check(*FEATURE_INPUTS)
 
+def _save_cohort(inputs: Inputs, target: Target, side: str, members: DataFrame) -> Measured:
+    """Save the history rows of the members' keys and their sizes. Only this reads the input."""
+    whole, members = inputs[f"{side}_histories"], members.where(filled(side))
+    histories = _save_and_preview(
+        target, COHORT_TABLES[side], lambda: cohort_histories(whole, members, side)
+    )
+    sizes = target.build(SIZE_TABLES[side], lambda: history_sizes(histories, side))
+    return Measured(histories, sizes)
+
+
+def _save_graph(
+    inputs: Inputs,
+    target: Target,
+    applicants: Measured,
+    lookback_days: int | None,
+    include_declared: bool,
+) -> LinkGraph:
     def make_edges() -> DataFrame:
         applications = applications_of(inputs)
-        found = link_edges(applications, top_links_of(inputs, lookback_days))
+        ranked = history_links(
+            distinct_cutoffs(applications),
+            applicants.histories,
+            lookback_days=lookback_days,
+            sizes=applicants.sizes,
+        )
+        found = link_edges(applications, ranked.withColumnRenamed("link", "mobile"))
         if include_declared:
             return with_declared(found, applications).select("id", "mobile")
         return found
 
-    def save(name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        saved = target.build(name, make)
-        log.info("%s starts with:\n%s", target.table(name).name, "\n".join(preview_lines(saved)))
-        return saved
+    edges = _save_and_preview(target, EDGE_TABLE, make_edges)
+    linked = _save_cohort(inputs, target, "mobile", edges)
+    return LinkGraph(edges, {"id": applicants, "mobile": linked})
 
-    edges = save(EDGE_TABLE, make_edges)
 
-    def save_histories(side: str) -> DataFrame:
-        whole = inputs[f"{side}_histories"]
-        return save(COHORT_TABLES[side], lambda: cohort_histories(whole, edges, side))
+def extract_link_graph(
+    inputs: Inputs, target: Target, lookback_days: int | None = None, include_declared: bool = False
+) -> LinkGraph:
+    """Save each applicant's strongest phone links, and both histories cut down to that graph.
+
+    Each history table is read once. Every applicant is in the graph, so their rows are cut out
+    first, and the links come from that extract. Beside each extract lie its keys' sizes, from which
+    this and later steps see which keys to spread over many tasks.
 
-    return LinkGraph(edges, side_by_side(inputs.spark, save_histories))
+    ``lookback_days`` ignores older events. ``include_declared`` adds each applicant's own mobile,
+    so that it is fingerprinted whether or not anyone's history mentions it.
+    """
+    inputs.check(*FEATURE_INPUTS)
+    applicants = _save_cohort(inputs, target, "id", applications_of(inputs))
+    return _save_graph(inputs, target, applicants, lookback_days, include_declared)
 
 
 def fingerprints_of(
-    inputs: Inputs, side: str, histories: DataFrame, edges: DataFrame | None = None
+    inputs: Inputs, side: str, measured: Measured, edges: DataFrame | None = None
 ) -> DataFrame:
     """Every application with the signature and fingerprint that the histories give its key.
 
-    Given the graph's ``edges``, whole histories give the same result as the graph's own.
+    Given the graph's ``edges``, whole mobile histories give the same result as the graph's own.
     """
     applications = applications_of(inputs)
     keys = applications.select(side)
     if edges is not None and side == "mobile":
         keys = keys.distinct().join(edges.select(side).distinct(), side, "left_semi")
-    known = history_witnesses(histories, side, keys)
+    known = history_witnesses(measured.histories, side, keys, sizes=measured.sizes)
     return with_fingerprint(look_up_signature(applications, side, known), side)
 
 
 def build_neighbourhoods(
-    inputs: Inputs, target: Target, edges: DataFrame, fingerprinted: Callable[[str], DataFrame]
+    inputs: Inputs,
+    target: Target,
+    find_edges: Callable[[], DataFrame],
+    fingerprinted: Callable[[str], DataFrame],
 ) -> Neighbourhoods:
     """Save every application's two fingerprints, and the fingerprints next to each vertex.
 
-    ``fingerprinted`` gives each side's ``fingerprints_of``.
+    ``fingerprinted`` gives each side's ``fingerprints_of``. The edges are asked for only after
+    that, so the IDs can be fingerprinted while the mobile side is still finding them.
     """
 
     def save_fingerprints(side: str) -> DataFrame:
@@ -113,6 +175,7 @@ def build_neighbourhoods(
         return target.build(FINGERPRINT_TABLES[side], lambda: fingerprinted(side).select(*columns))
 
     fingerprints = side_by_side(inputs.spark, save_fingerprints)
+    edges = find_edges()
 
     def save_roll_up(side: str) -> DataFrame:
         neighbours = fingerprints[OTHER_SIDE[side]]
@@ -121,29 +184,31 @@ def build_neighbourhoods(
             lambda: roll_up(edges, neighbours, side).toDF(side, "part", ROLL_UP_COLUMNS[side]),
         )
 
-    return Neighbourhoods(fingerprints, side_by_side(inputs.spark, save_roll_up))
+    return Neighbourhoods(target, fingerprints, side_by_side(inputs.spark, save_roll_up))
 
 
 def run_offline_features(
     inputs: Inputs, target: Target, lookback_days: int | None = None, include_declared: bool = False
 ) -> DataFrame:
-    """Save all seven feature tables and return one feature row per application row.
+    """Save the seven feature tables and both tables of sizes; return a row per application row.
 
     Started again after a stop, the job keeps the tables that it had finished, provided that its
     inputs and options are still the same.
     """
+    inputs.check(*FEATURE_INPUTS)
     stamp = f"{inputs.stamp(*FEATURE_INPUTS)} {lookback_days} {include_declared}"
     target = ResumingTarget.of(target, FEATURE_TABLES, stamp)
-    graph = extract_link_graph(inputs, target, lookback_days, include_declared)
+    applicants = _save_cohort(inputs, target, "id", applications_of(inputs))
+    graph = cache(lambda: _save_graph(inputs, target, applicants, lookback_days, include_declared))
 
     def fingerprinted(side: str) -> DataFrame:
-        return fingerprints_of(inputs, side, graph.histories[side])
+        return fingerprints_of(inputs, side, applicants if side == "id" else graph().cohorts[side])
 
-    neighbourhoods = build_neighbourhoods(inputs, target, graph.edges, fingerprinted)
+    neighbourhoods = build_neighbourhoods(inputs, target, lambda: graph().edges, fingerprinted)
     rows = applications_of(inputs).drop("cutoff")
     for side, fingerprints in neighbourhoods.fingerprints.items():
         rows = split_join(rows, fingerprints.distinct(), [side, "apply_dt"], "left")
-    links = graph.edges.groupBy("id").agg(F.count("mobile").alias("links"))
+    links = graph().edges.groupBy("id").agg(F.count("mobile").alias("links"))
     rows = split_join(rows, links, ["id"], "left")
     for side, lists in neighbourhoods.roll_ups.items():
         size = F.sum(F.size(ROLL_UP_COLUMNS[side])).alias(f"{side}_neighbours")

@@ -1,7 +1,7 @@
 """Queries on signatures, fingerprints, neighbourhoods and activity counts."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,8 @@ from riskweave.plans.common import (
 )
 from riskweave.plans.features import (
     ROLL_UP_COLUMNS,
+    Measured,
+    Neighbourhoods,
     build_neighbourhoods,
     fingerprints_of,
     run_offline_features,
@@ -43,8 +45,17 @@ def _edges(inputs: Inputs) -> DataFrame:
     return materialize(edges_of(inputs))
 
 
-def _fingerprints(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
-    return fingerprints_of(inputs, side, inputs[f"{side}_histories"], edges)
+def _fingerprints(inputs: Inputs, edges: DataFrame | None, side: str) -> DataFrame:
+    return fingerprints_of(inputs, side, Measured.whole(inputs, side), edges)
+
+
+def _saved_neighbourhoods(inputs: Inputs) -> Neighbourhoods:
+    edges = cache(lambda: _edges(inputs))
+
+    def fingerprinted(side: str) -> DataFrame:
+        return _fingerprints(inputs, edges() if side == "mobile" else None, side)
+
+    return build_neighbourhoods(inputs, Target.scratch(inputs.spark), edges, fingerprinted)
 
 
 def _labelled_edges(inputs: Inputs, edges: DataFrame, side: str) -> DataFrame:
@@ -136,13 +147,17 @@ def mobiles_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save all fingerprints and both roll-ups, and return the fingerprints next to each vertex."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    edges = _edges(inputs)
-    fingerprinted = partial(_fingerprints, inputs, edges)
-    saved = build_neighbourhoods(inputs, Target.scratch(spark), edges, fingerprinted)
-    parts = both_sides(lambda side: saved.roll_ups[side].toDF("entity", "part", "fingerprints"))
-    return neighbourhoods.whole_lists(parts)
+    """Save all fingerprints and both roll-ups, and return the fingerprints next to each vertex.
+
+    A list that is too large for one row raises ``ListTooLargeError``, which names its saved parts.
+    """
+    return _saved_neighbourhoods(Inputs.in_folder(spark, data_dir)).lists()
+
+
+def neighbourhood_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each vertex's list of fingerprints is, to see hubs near the limit of a row."""
+    parts = _saved_neighbourhoods(Inputs.in_folder(spark, data_dir)).parts()
+    return neighbourhoods.list_sizes(parts)
 
 
 def neighbourhood_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +172,8 @@ def neighbourhood_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         lists = neighbourhoods.roll_up_as_of(cutoffs, linked, neighbours, side)
         return lists.withColumnRenamed(side, "entity")
 
-    return neighbourhoods.whole_lists(both_sides(known_by_then))
+    table = Target.scratch(spark).table("neighbourhoods_as_of")
+    return neighbourhoods.whole_lists(table.replace(both_sides(known_by_then)), [table.name])
 
 
 def offline_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:

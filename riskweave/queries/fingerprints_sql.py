@@ -58,6 +58,15 @@ MOBILES_PER_ID = f"""{WITH_HISTORIES}
 
 NEIGHBOURHOOD_FEATURES = f"{WITH_HISTORIES} SELECT * FROM neighbourhoods"
 
+NEIGHBOURHOOD_SIZES = f"""{WITH_HISTORIES}
+    SELECT side, entity, greatest(ceil(n / 100000), 1)::BIGINT AS parts, n AS fingerprints,
+        8 * (1 + ceil(n / 64) + n + coalesce(text_words, 0))::BIGINT AS list_bytes
+    FROM (
+        SELECT side, entity, len(fingerprints) AS n,
+            list_sum([ceil(strlen(text) / 8) FOR text IN fingerprints]) AS text_words
+        FROM neighbourhoods
+    )"""
+
 NEIGHBOURHOOD_AS_OF = f"""{WITH_HISTORIES},
     asked AS (
         SELECT 'id' AS side, id AS entity, cutoff FROM apps

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import LOOKBACK_DAYS, from_epoch, oldest_age
-from riskweave.operators import debounce, feed, sharing
+from riskweave.operators import debounce, feed, sharing, workload
 from riskweave.operators.applications import validate
 from riskweave.operators.events import both_sides, flatten
 from riskweave.operators.timeline import count_by_age, next_cutoff
@@ -45,6 +45,18 @@ def flatten_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_sides(lambda side: flatten(inputs[f"{side}_histories"], side))
 
 
+def history_sizes(spark: SparkSession, data_dir: str, tasks: int = 200) -> DataFrame:
+    """How much history each key has, and its route when that many ``tasks`` fingerprint it."""
+    inputs = Inputs.in_folder(spark, data_dir)
+
+    def measured(side: str) -> DataFrame:
+        sizes = materialize(workload.history_sizes(inputs[f"{side}_histories"], side))
+        labelled = workload.event_routes(sizes, side, tasks=tasks).label(sizes)
+        return labelled.withColumnRenamed(side, "entity")
+
+    return both_sides(measured)
+
+
 def clean_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ID events whose time is readable, with that time as seconds and as a timestamp."""
     return events_of(Inputs.in_folder(spark, data_dir), "id").select(
@@ -98,6 +110,14 @@ def debounce_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_sides(lambda side: debounce.debounce(events_of(inputs, side)))
 
 
+def debounce_merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same once the feed is merged in; among equal times, held events precede added ones."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    copies = maintenance.merge_histories(inputs, Target.scratch(spark))
+    merged = inputs.with_tables(id_histories=copies["id"], mobile_histories=copies["mobile"])
+    return both_sides(lambda side: debounce.debounce(events_of(merged, side)))
+
+
 def gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """By event type, how long after an action its repeats come."""
     return debounce.gap_quantiles(events_of(Inputs.in_folder(spark, data_dir), "id"))

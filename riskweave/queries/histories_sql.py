@@ -7,6 +7,7 @@ from riskweave.queries.shared_sql import (
     READABLE,
     WITH_DOCUMENTS,
     WITH_HISTORIES,
+    debounced,
 )
 
 SCAN_APPLICATIONS = "SELECT value AS id, mobile, test_date AS apply_dt FROM applications"
@@ -28,6 +29,14 @@ FLATTEN_HISTORIES = f"""{WITH_HISTORIES}
         {ATTRIBUTES}
     FROM flat"""
 
+HISTORY_SIZES = f"""{WITH_HISTORIES}
+    SELECT *, if(
+        entity != '' AND events > 4096
+            AND events * 8 * 200 > sum(events) FILTER (entity != '') OVER (PARTITION BY side),
+        'spread', 'gathered'
+    ) AS route
+    FROM history_sizes"""
+
 CLEAN_EVENT_TIMES = f"""{WITH_HISTORIES}
     SELECT id, seq, eventoccurtime, epoch, make_timestamp(epoch * 1000000) AS event_time
     FROM id_events"""
@@ -57,6 +66,9 @@ ACTION_KEYS = f"""{WITH_HISTORIES}
 DEBOUNCE_EVENTS = f"""{WITH_HISTORIES}
     SELECT * EXCLUDE (seq, eventoccurtime, contact_mobile) FROM kept"""
 
+DEBOUNCE_MERGED_EVENTS = f"""{WITH_HISTORIES}
+    SELECT * EXCLUDE (seq, eventoccurtime, contact_mobile) FROM ({debounced("merged_events")})"""
+
 GAP_QUANTILES = f"""{WITH_HISTORIES}
     SELECT eventtype, unnest([50, 90, 99]) AS "percent", count(*) AS gaps,
         unnest(quantile_disc(gap, [0.5, 0.9, 0.99])) AS seconds

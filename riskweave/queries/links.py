@@ -6,6 +6,7 @@ from riskweave.functions.times import LOOKBACK_DAYS
 from riskweave.operators import links, overlaps, screening, sharing
 from riskweave.operators.activity import partner_borrowing
 from riskweave.operators.events import both_sides
+from riskweave.operators.workload import history_sizes, plan_routes
 from riskweave.plans import maintenance
 from riskweave.plans.common import (
     PREVIEW_ROWS,
@@ -54,6 +55,14 @@ def top_device_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.history_links(cutoffs_of(inputs), inputs["id_histories"], "deviceid")
 
 
+def link_routes(spark: SparkSession, data_dir: str, tasks: int = 200) -> DataFrame:
+    """What ranking each applicant's links costs, and its route in a job of that many ``tasks``."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    sizes = history_sizes(inputs["id_histories"], "id")
+    loads = materialize(links.link_loads(cutoffs_of(inputs), sizes))
+    return plan_routes(loads, tasks=tasks).label(loads.select("id", "cutoffs", "events", "work"))
+
+
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct edges between applicants and their strongest links; nothing is saved."""
     return edges_of(Inputs.in_folder(spark, data_dir))
@@ -96,7 +105,7 @@ def cohort_mobile_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the histories of the link graph's IDs and mobiles, and return how much each has."""
     graph = extract_link_graph(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
-    return both_sides(lambda side: links.cohort_sizes(graph.histories[side], graph.edges, side))
+    return both_sides(lambda side: links.cohort_sizes(graph.cohorts[side].sizes, graph.edges, side))
 
 
 def declared_mobile_check(spark: SparkSession, data_dir: str) -> DataFrame:

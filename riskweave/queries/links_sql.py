@@ -24,6 +24,21 @@ TOP_DEVICE_LINKS = f"""{WITH_HISTORIES}
     SELECT id, cutoff, mobile AS link, mentions, rank
     FROM ({ranked_links(mentions("valid_events", "deviceid"))})"""
 
+LINK_ROUTES = f"""{WITH_HISTORIES},
+    loads AS (
+        SELECT id, count(*) AS cutoffs, coalesce(min(s.events), 0) AS events,
+            greatest(min(s.events + history_rows + book_bytes // 15), 1) * count(*) // 16
+                + coalesce(min(s.events), 0) AS "work"
+        FROM cutoffs LEFT JOIN history_sizes AS s ON side = 'id' AND entity = id GROUP BY id
+    )
+    SELECT *, CASE
+        WHEN "work" <= 4096 THEN 'gathered'
+        WHEN cutoffs > 64 THEN 'tree'
+        WHEN "work" * 8 * 200 > sum("work") FILTER (cutoffs <= 64 OR "work" <= 4096) OVER ()
+            THEN 'spread'
+        ELSE 'gathered' END AS route
+    FROM loads"""
+
 LINK_EDGES = f"{WITH_HISTORIES} SELECT * FROM edges"
 
 LINK_GRAPH = LINK_EDGES

@@ -98,6 +98,14 @@ def history_steps(applications: str = "applications", more_events: str = "") ->
         SELECT 'id' AS side, id AS entity, id_value AS elements FROM id_histories
         UNION ALL SELECT 'mobile', mobile, mobile_value FROM mobile_histories
     ),
+    history_sizes AS (
+        SELECT side, entity, count(*) AS history_rows,
+            coalesce(sum(len(elements)), 0)::BIGINT AS events,
+            coalesce(max(len(elements)), 0) AS longest_row,
+            coalesce(sum(list_sum([strlen(e['contact_mobile']) FOR e IN elements])), 0)::BIGINT
+                AS book_bytes
+        FROM histories GROUP BY side, entity
+    ),
     flat AS (
         SELECT *, {EPOCH} AS epoch FROM (
             SELECT side, entity, seq::INT AS seq, {_FROM_MAP} FROM (

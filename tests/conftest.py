@@ -1,8 +1,9 @@
 import uuid
+from contextlib import ExitStack
 
 import pytest
 
-from riskweave.session import build_session
+from riskweave.session import build_session, setting
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.tables import Target
 from tests import odd_rows
@@ -33,6 +34,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Shrink Spark's size thresholds so that it plans small tables the way it plans huge ones."""
+    limits = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with ExitStack() as stack:
+        for key, value in limits.items():
+            stack.enter_context(setting(spark, key, value))
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_tables():
     return odd_rows.with_smallest_tables()

@@ -114,13 +114,22 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+class WrittenPlan(str):
+    """A plan as text, with the last names of the ``tables`` that it reads."""
+
+    tables: set[str]
+
+
 @contextmanager
 def written_plans():
     """Gather the plans of all the Parquet tables that are written inside the block."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, *args, **options):
-        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        plan = WrittenPlan(writer._df._jdf.queryExecution().sparkPlan().toString())
+        folders = (path.partition("/part-")[0] for path in writer._df.inputFiles())
+        plan.tables = set(map(os.path.basename, folders))
+        plans.append(plan)
         return write(writer, *args, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", recording):

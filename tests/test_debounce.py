@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskweave.operators.debounce import bursts, debounce
 from tests.support import DAY, NEW_YEAR, assert_same_rows, event, id_events
@@ -46,7 +45,7 @@ def test_debouncing_twice_removes_nothing_more(spark):
     rng = random.Random(0)
     history = [event(NEW_YEAR + rng.randrange(9 * DAY)) for _ in range(60)]
     once = debounce(id_events(spark, A=history))
-    again = once.withColumns({"seq": F.lit(0), "eventoccurtime": F.col("epoch").cast("string")})
+    again = once.selectExpr("*", "0 AS tie_order", "string(epoch) AS eventoccurtime")
     assert_same_rows(debounce(again), once)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskweave.operators.debounce import debounce
-from riskweave.operators.events import flatten
+from riskweave.operators.events import FIRST_FEED_ORDER, flatten
 from riskweave.plans import features, maintenance, reruns
 from riskweave.plans.common import events_of
 from riskweave.queries import fingerprints_sql, histories_sql, links_sql
@@ -78,6 +78,20 @@ def test_stopped_merge_loses_and_doubles_nothing(inputs, odd_dir, catalog_target
     assert catalog_target.table("merged_id_histories").read().schema == SCHEMAS["id_histories"]
 
 
+def test_merged_events_keep_their_list_positions(inputs, folder_target):
+    merged = maintenance.merge_histories(inputs, folder_target)["id"].read()
+    expected = [
+        (key, seq, (element or {}).get("eventoccurtime"))
+        for key, elements in merged.collect()
+        for seq, element in enumerate(elements or [])
+    ]
+    flat = flatten(merged, "id", "tie_order")
+    assert_same_rows(flat["entity", "seq", "eventoccurtime"], expected)
+    added = flat.where("tie_order != seq")
+    assert added.count() == len(expected) - flatten(inputs["id_histories"], "id").count() > 0
+    assert_same_rows(added.select("tie_order").distinct(), [(FIRST_FEED_ORDER + 1,)])
+
+
 def test_stopped_link_refresh_still_reports_its_changes(inputs, odd_dir, folder_target):
     with stopped_at(FolderTable, "set_mark", lambda _, text: text == "applied"):
         maintenance.refresh_link_graph(inputs, folder_target)

@@ -1,6 +1,8 @@
 import random
 
-from riskweave.operators.neighbourhoods import roll_up, whole_lists
+import pytest
+
+from riskweave.operators.neighbourhoods import ListTooLargeError, list_sizes, roll_up, whole_lists
 from riskweave.operators.signatures import (
     IDENTIFIERS,
     SignatureRules,
@@ -100,7 +102,7 @@ def test_roll_ups_keep_the_text_null_and_empty_lists(spark):
     ids = frame(spark, hashes, "id string, id_hash string")
     mobiles = frame(spark, [("1", "h1"), (None, "null")], "mobile string, mob_hash string")
     assert_same_rows(roll_up(edges, ids, "mobile"), [("1", 0, ["hA", "null"]), ("2", 0, ["hA"])])
-    per_id = whole_lists(roll_up(edges, mobiles, "id"))
+    per_id = whole_lists(roll_up(edges, mobiles, "id"), ["parts"])
     assert_same_rows(per_id, [("A", ["h1"]), ("B", ["h1"]), ("C", [])])
 
 
@@ -112,4 +114,24 @@ def test_a_hubs_list_spans_ordered_parts_and_loses_nothing(spark):
     whole = sorted({fingerprint for _, fingerprint in prints})
     hub_parts = [("hub", n, whole[100 * n : 100 * n + 100]) for n in range(5)]
     assert_same_rows(parts, [*hub_parts, ("own", 0, ["h7"])])
-    assert_same_rows(whole_lists(parts), [("hub", whole), ("own", ["h7"])])
+    assert_same_rows(whole_lists(parts, ["parts"]), [("hub", whole), ("own", ["h7"])])
+
+
+LIST_PARTS = "mobile string, part long, fingerprints array<string>"
+
+
+@pytest.mark.parametrize("texts", [[], ["", "12345678", "身份证号"], list(map(str, range(65)))])
+def test_list_bytes_are_those_that_spark_needs(spark, texts):
+    parts = frame(spark, [("1", 0, texts[:2]), ("1", 1, texts[2:])], LIST_PARTS)
+    joined = whole_lists(parts, ["parts"]).select("fingerprints")
+    (row,) = joined._jdf.queryExecution().executedPlan().executeCollect()
+    assert_same_rows(list_sizes(parts), [("1", 2, len(texts), row.getArray(0).getSizeInBytes())])
+
+
+def test_a_list_too_large_for_a_row_is_refused_and_never_cut(spark):
+    rows = [("hub", 1, ["c"]), ("hub", 0, ["a", "b"]), ("small", 0, ["a"]), ("small", 1, ["b"])]
+    parts = frame(spark, rows, LIST_PARTS)
+    lists = [("hub", ["a", "b", "c"]), ("small", ["a", "b"])]
+    assert_same_rows(whole_lists(parts, ["out/parts"], max_bytes=64), lists)
+    with pytest.raises(ListTooLargeError, match=r"\(mobile hub, .* 64\)\. .* from out/parts$"):
+        whole_lists(parts, ["out/parts"], max_bytes=63)

@@ -1,11 +1,8 @@
 import random
-from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.links import history_links
-from riskweave.operators.signatures import history_witnesses, witnesses
 from riskweave.operators.skew import (
     CHUNK,
     split_join,
@@ -16,33 +13,8 @@ from riskweave.operators.skew import (
     with_position,
 )
 from riskweave.operators.timeline import recent_values, totals_before
-from riskweave.plans.common import cutoffs_of, events_of
-from riskweave.queries import histories, links, links_sql
-from riskweave.session import setting
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    frame,
-    moment,
-    physical_plan,
-    written_plans,
-)
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Shrink Spark's size thresholds so that it plans small tables the way it plans huge ones."""
-    limits = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    }
-    with ExitStack() as stack:
-        for key, value in limits.items():
-            stack.enter_context(setting(spark, key, value))
-        yield
+from riskweave.queries import histories, links
+from tests.support import assert_same_rows, frame, moment, physical_plan, written_plans
 
 
 def hot_rows(spark, size=40_000):
@@ -156,22 +128,6 @@ def test_parts_follow_the_order_and_keep_ties_together(spark, as_if_large):
     assert_same_rows(with_part(frame(spark, rows, "key string, n int"), ["key"], "n", 20), expected)
 
 
-def test_hot_entities_take_another_route_to_the_same_rows(inputs, odd_dir):
-    nested = inputs["id_histories"]
-    known = history_witnesses(nested, "id", nested, task_rows=2)
-    assert_same_rows(known, witnesses(events_of(inputs, "id")))
-    ranked = history_links(cutoffs_of(inputs), nested, task_rows=2)
-    assert_matches_sql(ranked.withColumnRenamed("link", "mobile"), links_sql.TOP_LINKS, odd_dir)
-    assert "Union" in physical_plan(known) and "Union" in physical_plan(ranked)
-
-
-def test_ordinary_entities_are_shuffled_once(inputs, as_if_large):
-    nested = inputs["id_histories"]
-    plan = physical_plan(history_witnesses(nested, "id", nested))
-    # The other shuffle is that of the wanted keys.
-    assert plan.count("Exchange") == 2
-
-
 @pytest.mark.parametrize("query", [histories.join_link_history, links.declared_mobile_check])
 def test_id_histories_are_scanned_once(spark, odd_dir, query):
     with written_plans() as plans:
