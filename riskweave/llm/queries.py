@@ -15,6 +15,7 @@ from riskweave.llm.spans import count_of_kind, spans_text
 from riskweave.llm.tokenization import token_pieces
 from riskweave.llm.toxicity import score_toxicity, train_toxicity_model
 from riskweave.llm.vector_search import highest_inner_products, quantised
+from riskweave.llm.word_table import BytePairs, decode, encode
 
 TOXIC_FROM = 0.3
 
@@ -107,3 +108,13 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_toxicity_model(docs, table(spark, sf_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of the text they decode to."""
+    bpe = BytePairs.load()
+    encoded = encode(table(spark, sf_dir, "documents"), bpe).withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("packed", 256)}
+    )
+    kept = ["doc_id", "n_tokens", "ids_sha256"]
+    return decode(encoded, bpe, kept).select(*kept, F.sha2("text", 256).alias("decoded_sha256"))
