@@ -1,29 +1,30 @@
 """Byte-level BPE as joins: words with a table of their ids, and ids with a table of their pieces.
 
-Such a tokenizer never merges across words. So texts are split in Spark, every distinct word is
-encoded once, and its ids are joined back to each position that holds it. The commonest words, a
-bounded number, are broadcast, which also leaves no hot key for the join that fetches the others.
-Only those rare positions and the texts themselves are shuffled, never a row per word or token.
+Such a tokenizer never merges across words. So tasks split the texts, Spark finds the distinct
+words, each of those is encoded once, and its ids are joined back to every position that holds it.
+The commonest words, a bounded number, are broadcast, which also leaves no hot key for the shuffle
+join that fetches the others. Broadcast tables are joined to whole columns of words or ids at a
+time: as a Spark row each, those would cost several times the rest of the job.
 """
 
 import json
 import os
-from collections.abc import Callable, Iterator, Sequence
+import unicodedata
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from riskweave.llm.arrays import Lists, ranges
-from riskweave.llm.corpus import Columns, doc_id, map_partitions, version, whole_text
+from riskweave.llm.arrays import Lists, offsets_of
+from riskweave.llm.corpus import Columns, doc_id, map_batches, map_partitions, version, whole_text
 from riskweave.llm.tokenization import default_tokenizer_file
 from riskweave.operators.skew import split_join
 from riskweave.session import setting
@@ -32,19 +33,67 @@ from riskweave.sources.scratch import discard, materialize
 COMMON_WORDS = 1 << 20
 COMMON_WORD_BYTES = 32
 
-_SPACE = r"\p{IsWhite_Space}"
-# The byte-level pre-tokenizer's words: letters, contractions, numbers, other signs, white space.
-_WORD = (
-    rf" ?\p{{L}}++|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}++| ?[^{_SPACE}\p{{L}}\p{{N}}]++"
-    rf"|{_SPACE}+(?![^{_SPACE}])|{_SPACE}++"
-)
-# Longer stretches, which end where white space begins. A word always ends there too.
-_SPACED_WORDS = rf"{_SPACE}*+[^{_SPACE}]++|{_SPACE}++"
-
+_SPLIT_BYTES = 1 << 22
+_COUNT_BYTES = 1 << 23
 _ENCODE_BYTES = 1 << 16
-_BATCHES_AT_ONCE = 8
+_DECODE_IDS = 1 << 19
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_KINDS = _LETTER, _NUMBER, _SIGN, _APOSTROPHE, _SPACE, _UNKNOWN = range(6)
+
+
+def _kind(character: str) -> int:
+    category = unicodedata.category(character)
+    if category[0] == "Z" or character in "\t\n\v\f\r\x85":
+        return _SPACE
+    if category == "Cn":
+        return _UNKNOWN
+    return _APOSTROPHE if character == "'" else {"L": _LETTER, "N": _NUMBER}.get(category[0], _SIGN)
+
+
+def _always_cut(before: int, after: int) -> bool:
+    """Whether a word ends between these kinds of characters, whatever else the text holds.
+
+    White space stays with the word after it, and an apostrophe with a letter, as in ``'s``. A
+    character that is too new for Python to know may be of any kind to the tokenizer.
+    """
+    if _SPACE in (before, after):
+        return before != _SPACE
+    pair = {before, after}
+    joined = _UNKNOWN in pair or pair == {_SIGN, _APOSTROPHE}
+    return before != after and not joined and (before, after) != (_APOSTROPHE, _LETTER)
+
+
+_ASCII_KINDS = bytes(_kind(chr(byte)) for byte in range(128)).ljust(256, b"\0")
+_CUTS = bytes(_always_cut(before, after) for before in _KINDS for after in _KINDS).ljust(256, b"\0")
+
+
+def split_words(texts: pa.Array, added: Sequence[str]) -> pa.ListArray:
+    """Each text as words that the tokenizer encodes alone just as it does in their context.
+
+    They are runs of letters, of numbers or of signs. No ``added`` token is ever cut.
+    """
+    data = b"".join(texts.cast(pa.large_binary()).to_pylist())
+    codes = np.frombuffer(data, np.uint8)
+    kinds = np.frombuffer(bytearray(data).translate(_ASCII_KINDS), np.uint8)
+    wide = np.flatnonzero(codes >= 0x80)
+    points = np.frombuffer(codes[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    distinct = pa.array(points).dictionary_encode()
+    known = np.fromiter(map(_kind, map(chr, distinct.dictionary.to_pylist())), np.uint8)
+    kinds[wide] = known[distinct.indices.to_numpy()][np.cumsum(codes[wide] >= 0xC0) - 1]
+    for token in map(str.encode, added):
+        at = -1
+        while (at := data.find(token, at + 1)) >= 0:
+            kinds[at : at + len(token)] = _UNKNOWN
+
+    pairs = kinds[:-1] * len(_KINDS) + kinds[1:]
+    cut, text_starts = np.zeros(len(data) + 1, bool), offsets_of(pc.binary_length(texts).to_numpy())
+    cut[1:-1] = np.frombuffer(pairs.tobytes().translate(_CUTS), bool)
+    cut[text_starts] = True
+    cuts = np.flatnonzero(cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return Lists(words, np.searchsorted(cuts, text_starts.astype(np.int32))).to_arrow()
+
 
 @dataclass(frozen=True)
 class BytePairs:
@@ -78,19 +127,7 @@ class BytePairs:
         """The narrowest little-endian integers that hold every id."""
         return np.min_scalar_type(max(self.tokens)).newbyteorder("<")
 
-    def words(self, text: Column) -> Column:
-        """The text cut into words that the tokenizer encodes alone as it does in their context.
-
-        A text with an added token, or with a character that is too new for Java to tell its kind,
-        is cut only at white space. The tokenizer then divides those stretches itself.
-        """
-        unsure = text.rlike(r"\p{Cn}")
-        for token in self.added:
-            unsure |= text.contains(token)
-        coarse, fine = (F.regexp_extract_all(text, F.lit(how), 0) for how in (_SPACED_WORDS, _WORD))
-        return F.when(unsure, coarse).otherwise(fine)
-
-    def piece_table(self, spark: SparkSession) -> DataFrame:
+    def piece_table(self) -> pa.Table:
         """``id, piece``: the bytes that each id stands for; as large as the vocabulary."""
         # In a token, printable bytes stand for themselves and the others follow in order.
         alphabet = sorted(ByteLevel.alphabet())
@@ -99,13 +136,15 @@ class BytePairs:
             bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
             for token in self.tokens.values()
         ]
-        table = pa.table({"id": pa.array(self.tokens.keys(), pa.int32()), "piece": pieces})
-        return spark.createDataFrame(table)
+        return pa.table({"id": pa.array(self.tokens.keys(), pa.int32()), "piece": pieces})
 
 
 def word_table(docs: DataFrame, bpe: BytePairs) -> DataFrame:
     """``word, n, ids``: each distinct word, its count, and its ids as bytes of ``bpe.id_type``."""
-    definition, id_type = bpe.definition, bpe.id_type
+    definition, added, id_type = bpe.definition, bpe.added, bpe.id_type
+
+    def count_words(batch: pa.RecordBatch) -> Columns:
+        return split_words(batch["text"], added).values.value_counts().flatten()
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # Spark already runs one task per core.
@@ -118,8 +157,9 @@ def word_table(docs: DataFrame, bpe: BytePairs) -> DataFrame:
             ids = pa.array([one.ids for one in found], pa.list_(pa.from_numpy_dtype(id_type)))
             yield batch["word"], batch["n"], Lists.from_arrow(ids).to_binary()
 
-    words = docs.select(whole_text()).select(F.explode(bpe.words(F.col("text"))).alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n")).select("n", "word")
+    texts = docs.select(whole_text())
+    partial = map_batches(texts, count_words, "word string, n long", _COUNT_BYTES)
+    counts = partial.groupBy("word").agg(F.sum("n").alias("n")).select("n", "word")
     return map_partitions(counts, encode_words, "word string, n long, ids binary", _ENCODE_BYTES)
 
 
@@ -133,51 +173,48 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return short
 
 
-def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same exploded rows, in batches that each begin at ``position`` 0."""
-    held = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(held) >= _BATCHES_AT_ONCE and len(starts):
-            yield pa.concat_batches([*held, batch[: starts[-1]]])
-            held, batch = [], batch[starts[-1] :]
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _join_by_position(
-    lists: DataFrame,
-    table: DataFrame,
-    finish: Callable[[pa.StructArray, pa.ListArray], Columns],
-    schema: StructType,
-) -> DataFrame:
-    """Join each item of ``row, items`` to the bounded table ``item, part``, and list the parts.
+def _places(items: pa.Array, keys: pa.ChunkedArray) -> pa.Array:
+    """Each item's place among the distinct keys, or null. The smaller side is the one hashed."""
+    if len(keys) < len(items) // 4:
+        return pc.index_in(items, keys)
+    distinct = items.dictionary_encode()
+    owners = pc.index_in(keys, distinct.dictionary)
+    places = np.full(len(distinct.dictionary), -1, np.int32)
+    places[owners.drop_null().to_numpy()] = np.flatnonzero(owners.is_valid())
+    return pa.array(places, mask=places < 0).take(distinct.indices)
+
 
-    ``finish`` gets the rows and their lists, with null for an item that the table lacks. A
-    broadcast join leaves a list's items together and in order, so nothing is shuffled.
+def _joined(lists: pa.ListArray, table: pa.Table, others: pa.Array | bytes) -> pa.Array:
+    """Hash-join the lists' items to a table of keys and bytes, and string each list's together.
+
+    ``others`` stands in for the items that the table lacks, in the order of their positions.
     """
-    arrow_schema = to_arrow_schema(schema)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_lists(batches):
-            positions = batch["position"].to_numpy()
-            offsets = np.append(np.flatnonzero(positions == 0), len(batch))
-            if not np.array_equal(positions, ranges(0, np.diff(offsets))):
-                raise RuntimeError("the join has reordered the items of a list")
-            parts = pa.ListArray.from_arrays(offsets.astype(np.int32), batch["part"])
-            made = finish(batch["row"].take(offsets[:-1]), parts)
-            yield pa.record_batch(list(made), schema=arrow_schema)
-
-    # Only a list's first entry carries its row. An empty list has one entry without an item.
-    entries = "arrays_zip(items, array(row))"
+    keys, values = table.columns
+    parts = values.take(_places(lists.flatten(), keys)).combine_chunks()
+    if parts.null_count:
+        parts = pc.replace_with_mask(parts, parts.is_null(), others)
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    return pc.binary_join(Lists.of_sizes(parts, sizes).to_arrow(), b"")
+
+
+def _rare_ids(
+    texts: DataFrame, added: Sequence[str], common: pa.ChunkedArray, rest: DataFrame
+) -> DataFrame:
+    """``doc_id, version, rare``: by position, the ids that the ``rest`` has for uncommon words."""
+
+    def find(batch: pa.RecordBatch) -> Columns:
+        words = split_words(batch["text"], added)
+        firsts = words.offsets.to_numpy()
+        places = np.flatnonzero(_places(words.values, common).is_null())
+        rows = np.searchsorted(firsts, places, "right") - 1
+        keys = batch.select(["doc_id", "version"]).take(rows)
+        return *keys.columns, places - firsts[rows], words.values.take(places)
+
+    columns = "doc_id long, version long, position int, word string"
     return (
-        lists.selectExpr(f"posexplode({entries}) AS (position, entry)")
-        .select("position", "entry.*")
-        .toDF("position", "item", "row")
-        .join(F.broadcast(table.toDF("item", "part")), "item", "left")
-        .selectExpr("position", "row", "IF(item IS NULL, X'', part) AS part")
-        .mapInArrow(gather, schema)
+        split_join(map_batches(texts, find, columns, _SPLIT_BYTES), rest, ["word"])
+        .groupBy("doc_id", "version")
+        .agg(F.expr("sort_array(collect_set((position, ids))).ids AS rare"))
     )
 
 
@@ -193,35 +230,25 @@ def encode(docs: DataFrame, bpe: BytePairs, common_words: int = COMMON_WORDS) ->
     further columns are ignored, and no rows give no rows.
     """
     texts = docs.select(doc_id(), version(), whole_text())
-    words, row, id_type = bpe.words(F.col("text")), ["doc_id", "version"], bpe.id_type
+    added, id_type = bpe.added, bpe.id_type
 
     # Each step ends in a table, so Spark needn't keep its shuffle files beside the next one's.
     with setting(docs.sparkSession, _SHUFFLE_CLEANUP, "true"):
         table = materialize(word_table(docs, bpe))
         is_common = _is_common(table, common_words)
-        common = materialize(table.where(is_common).select("word", "ids"))
-        positions = texts.select(*row, F.posexplode(words).alias("position", "word"))
-        unusual = positions.join(F.broadcast(common.select("word")), "word", "left_anti")
-        rare = materialize(
-            split_join(unusual, table.where(~is_common).drop("n"), ["word"])
-            .groupBy(*row)
-            .agg(F.expr("sort_array(collect_set((position, ids))).ids AS rare"))
-        )
+        common = table.where(is_common).drop("n").toArrow().combine_chunks()
+        rest = table.where(~is_common).drop("n")
+        rare = materialize(_rare_ids(texts, added, common["word"], rest))
     discard(table)
 
-    def fill_in(rows: pa.StructArray, parts: pa.ListArray) -> Columns:
-        known = parts.values
-        filled = pc.replace_with_mask(known, known.is_null(), rows.field("rare").flatten())
-        joined = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, filled), b"")
-        ids = Lists.from_binary(joined, id_type)
-        ids = Lists(ids.values.astype("<i4"), ids.offsets)
-        return rows.field("doc_id"), ids.to_arrow(), ids.to_binary()
+    def join_ids(batch: pa.RecordBatch) -> Columns:
+        joined = _joined(split_words(batch["text"], added), common, batch["rare"].flatten())
+        narrow = Lists.from_binary(joined, id_type)
+        ids = Lists(narrow.values.astype("<i4"), narrow.offsets)
+        return batch["doc_id"], ids.to_arrow(), ids.to_binary()
 
-    lists = split_join(texts, rare, row, "left").select(
-        F.struct("doc_id", "rare").alias("row"), words.alias("items")
-    )
-    schema = StructType.fromDDL("doc_id long, ids array<int>, packed binary")
-    return _join_by_position(lists, common, fill_in, schema)
+    rows = split_join(texts, rare, ["doc_id", "version"], "left").select("doc_id", "rare", "text")
+    return map_batches(rows, join_ids, "doc_id long, ids array<int>, packed binary", _SPLIT_BYTES)
 
 
 def decode(encoded: DataFrame, bpe: BytePairs, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -231,14 +258,16 @@ def decode(encoded: DataFrame, bpe: BytePairs, keep: Sequence[str] = ("doc_id",)
     the empty text. Bytes that aren't UTF-8, as where a list was cut inside a character, become
     replacement characters. Repeated rows stay, other columns go, and no rows give no rows.
     """
+    pieces = bpe.piece_table()
 
-    def join_pieces(rows: pa.StructArray, parts: pa.ListArray) -> Columns:
-        pieces = pa.ListArray.from_arrays(parts.offsets, parts.values.fill_null(b""))
-        return rows, pc.binary_join(pieces, b"")
-
-    lists = encoded.select(
-        F.struct(*keep).alias("row"), F.coalesce("ids", F.array()).alias("items")
-    )
-    schema = lists.select("row").schema.toNullable().add("text", "binary")
-    joined = _join_by_position(lists, bpe.piece_table(encoded.sparkSession), join_pieces, schema)
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = batch["ids"].offsets.to_numpy()[1:] // _DECODE_IDS
+            for start, end in pairwise(np.flatnonzero(np.diff(filled, prepend=-1, append=-1))):
+                part = batch[start:end]
+                yield part.set_column(1, "text", _joined(part["ids"], pieces, b""))
+        pa.default_memory_pool().release_unused()
+
+    rows = encoded.select(F.struct(*keep).alias("row"), "ids")
+    joined = rows.mapInArrow(join_pieces, rows.selectExpr("row", "X'' AS text").schema)
     return joined.select("row.*", F.make_valid_utf8(F.col("text").cast("string")).alias("text"))

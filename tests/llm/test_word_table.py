@@ -4,17 +4,19 @@ import json
 import os
 import random
 import sys
+from itertools import accumulate, batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskweave.llm.tokenization import default_tokenizer_file
-from riskweave.llm.word_table import BytePairs, decode, encode, word_table
+from riskweave.llm.word_table import BytePairs, decode, encode, split_words, word_table
 from riskweave.session import setting
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\u180e'sé1٣½.<|>中😀\u0301\x00",
@@ -48,15 +50,19 @@ def test_ids_and_round_trip_whatever_is_broadcast(spark, bpe, tokenizer, common_
     assert_same_rows(found, expected)
 
 
-def test_every_cut_is_one_that_the_tokenizer_makes(spark, bpe, tokenizer):
-    signs = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
-    # Characters that Java doesn't know are cut at white space only, so the others are tried here.
-    known = frame(spark, zip(signs), "sign string").where(r"NOT sign RLIKE r'[\p{Cn}\p{Co}]'")
-    samples = known.selectExpr("concat('a', sign, '1', sign, '!', sign, ' b') AS sample")
-    texts = samples.groupBy(F.crc32("sample") % 500).agg(F.listagg("sample").alias("text"))
-    for text, words in texts.select("text", bpe.words(F.col("text"))).collect():
-        spans = tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        assert words == [text[start:end] for _, (start, end) in spans]
+def test_every_cut_is_one_that_the_tokenizer_makes(tokenizer):
+    points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
+    samples = (f"a{sign}1{sign}!{sign} b" for sign in map(chr, points))
+    texts = list(map("".join, batched(samples, 99)))
+    for text, words in zip(texts, split_words(pa.array(texts), ()).to_pylist(), strict=True):
+        ends = {end for _, (_, end) in tokenizer.pre_tokenizer.pre_tokenize_str(text)}
+        assert "".join(words) == text and ends.issuperset(accumulate(map(len, words)))
+
+
+def test_words_are_runs_of_one_kind(bpe):
+    found = split_words(pa.array(["It's  42%, 中文。x<|endoftext|>y z", ""]), bpe.added)
+    words = ["It", "'s", "  42", "%,", " 中文", "。", "x<|endoftext|>y", " z"]
+    assert found.to_pylist() == [words, []]
 
 
 def test_each_distinct_word_has_one_row(spark, bpe, tokenizer):
@@ -78,8 +84,7 @@ def test_any_ids_decode_as_the_tokenizer_has_it(spark, bpe, tokenizer):
     decoded = decode(documents(spark, rows, "doc_id long, ids array<long>"), bpe)
     texts = tokenizer.decode_batch(lists, skip_special_tokens=False)
     assert_same_rows(decoded, [*enumerate(texts), (None, ""), (-1, "a")])
-    plan = physical_plan(decoded)
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert "Exchange" not in physical_plan(decoded)
 
 
 def test_broken_utf8_and_no_rows(spark, bpe):
