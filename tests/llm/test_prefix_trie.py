@@ -56,7 +56,7 @@ def chats(seed: int) -> list[tuple]:
     ]
     rows += [(number, turn, "user", "same") for number in range(900, 1_020) for turn in range(2)]
     for number, length, parts_at in [(300, 60, 60), (301, 60, 60), (302, 75, 31), (303, 40, 0)]:
-        rows += [(number, n, "user", f"{n}" if n < parts_at else f"{number}") for n in range(length)]
+        rows += [(number, n, "user", str(n if n < parts_at else number)) for n in range(length)]
     rows += [(number, 0, "user", "long " * 40_000) for number in (400, 401)]
     return [*rows, *rows[:30], (None, 0, "user", "hi"), (500, 0, "ab", "c"), (501, 0, "a", "bc")]
 
@@ -89,13 +89,15 @@ def test_long_conversations_are_numbered_like_short_ones(spark):
 
 def test_hardly_any_unshared_prefix_is_left_to_shuffle(spark):
     turns = spark.range(20_000).selectExpr(
-        "id DIV 10 AS conv_id", "id AS turn", "'user' AS role", "string(IF(id % 10 < 2, 0, id)) AS text"
+        "id DIV 10 AS conv_id", "id AS turn", "'' AS role", "string(IF(id % 10 < 2, 0, id)) AS text"
     )
     screened = trie._screened(turns, trie.TASK_ROWS, MAX_COUNTERS)
     assert 4_000 <= screened.agg(F.sum(F.size("steps"))).first()[0] < 4_100
 
 
-@pytest.mark.parametrize("max_counters, least_proven", [(MAX_COUNTERS, 0.98), (400_000, 0.2), (1, 0)])
+@pytest.mark.parametrize(
+    "max_counters, least_proven", [(MAX_COUNTERS, 0.98), (400_000, 0.2), (1, 0)]
+)
 def test_sketch_never_calls_a_repeated_key_single(spark, max_counters, least_proven):
     keys = np.random.default_rng(0).integers(-150_000, 150_000, 100_000)
     table = frame(spark, zip(keys.tolist()), "key long").repartition(3)

@@ -61,7 +61,8 @@ def test_index_finds_each_pair_once_however_words_are_divided(vocabulary, width)
 @pytest.mark.parametrize("sizes", [(), (200, 30)], ids=["usual", "crowded"])
 def test_variants_match_all_pairs(spark, sizes):
     rng = random.Random(1)
-    words = {"".join(rng.choices("abcÿ😀", [9, 6, 2, 1, 1], k=rng.randint(1, 9))) for _ in range(900)}
+    letters, odds = "abcÿ😀", [9, 6, 2, 1, 1]
+    words = {"".join(rng.choices(letters, odds, k=rng.randint(1, 9))) for _ in range(900)}
     words |= {"z" * 700, "z" * 701, "z" * 350 + "y" + "z" * 350, "alone"}
     counts = {word: 2 ** rng.randrange(8) for word in sorted(words)}
     found = group_variants(frame(spark, counts.items(), COUNTS), 2, *sizes)
