@@ -58,8 +58,8 @@ LOADS = "key string, work long, route string"
 def skewed_tables(row_events: int) -> dict[str, list[tuple]]:
     """A third of all events on each placeholder, in rows of at most ``row_events``.
 
-    ``agent`` applies very often, ``broker`` has huge address books, and ``regular`` applies as often
-    as the agent but has next to no history.
+    ``agent`` applies very often, ``broker`` has huge address books, and ``regular`` applies as
+    often as the agent but has next to no history.
     """
     rng = random.Random(0)
 
@@ -222,8 +222,9 @@ def test_no_loads_need_no_route(spark):
 def test_offline_run_reads_each_history_once_and_reuses_its_sizes(
     spark, compacted_dir, folder_target
 ):
+    inputs = Inputs.in_folder(spark, compacted_dir)
     with written_plans() as plans:
-        result = features.run_offline_features(Inputs.in_folder(spark, compacted_dir), folder_target)
+        result = features.run_offline_features(inputs, folder_target)
     assert_matches_sql(result, fingerprints_sql.OFFLINE_FEATURE_RUN, compacted_dir)
     read = [name for plan in plans for name in plan.tables]
     assert read.count("id_histories.parquet") == read.count("mobile_histories.parquet") == 1
