@@ -1,6 +1,5 @@
 """Logistic regression on named columns, and the time split that all models are trained on."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,9 +11,9 @@ from pyspark.sql import functions as F
 
 from riskweave.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
+# MLlib insists on a step limit. This one is never reached, so only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
 
-MAX_STEPS = 200
 FIRST_TEST_DAY = "2024-01-01"
 INTERCEPT = "intercept"
 
@@ -57,10 +56,8 @@ class LinearModel:
             regParam=2 * penalty,
             standardization=False,
             tol=tolerance,
-            maxIter=MAX_STEPS,
+            maxIter=UNTIL_CONVERGED,
         ).fit(examples)
-        if fitted.summary.totalIterations >= MAX_STEPS:
-            log.warning("the regression hadn't converged after %d steps", MAX_STEPS)
         slopes = dict(zip(features, map(float, fitted.coefficients)))
         return cls({INTERCEPT: fitted.intercept, **slopes})
 

@@ -1,26 +1,25 @@
 """Behaviour segments: k-means on document vectors."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.vectors import distance, mean_vector
+from riskweave.learning.linear import UNTIL_CONVERGED
 from riskweave.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 SEGMENTS = 8
-MAX_STEPS = 30
 
 # A run can leave a centre without members; it is then repeated with another seed.
 ATTEMPTS = 8
 
 
 def assign_segments(vectors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add a ``segment`` number to each row's ``vector``. Copies of a vector are clustered once."""
+    """Add a ``segment`` number to each row's ``vector``, once the centres have stopped moving.
+
+    Copies of a vector are clustered once.
+    """
     vectors = materialize(vectors)
     points = materialize(vectors.groupBy("vector").count())
     count = points.count()
@@ -36,12 +35,10 @@ def assign_segments(vectors: DataFrame, segments: int = SEGMENTS) -> DataFrame:
             predictionCol="segment",
             initMode="random",
             seed=seed,
-            maxIter=MAX_STEPS,
+            maxIter=UNTIL_CONVERGED,
         ).fit(points.withColumn("features", features))
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
-    if model.summary.numIter >= MAX_STEPS:
-        log.warning("the segments' centres were still moving after %d steps", MAX_STEPS)
     return model.transform(vectors.withColumn("features", features)).drop("features")
 
 

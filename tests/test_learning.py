@@ -136,6 +136,15 @@ def test_segments_are_tight_and_centred_on_their_members(inputs, folder_target):
     assert np.sum(own**2) <= 0.8 * np.sum((points - points.mean(axis=0)) ** 2)
 
 
+def test_segments_settle_even_where_the_centres_only_creep(spark):
+    places = np.arange(1_500.0) ** 0.5
+    points = [(n, [place] * 16) for n, place in enumerate(places.tolist())]
+    members = assign_segments(frame(spark, points, "doc_id long, vector array<double>"))
+    segments = np.array([row.segment for row in members.orderBy("doc_id").collect()])
+    centres = np.bincount(segments, places) / np.bincount(segments)
+    assert (np.abs(places[:, None] - centres).argmin(axis=1) == segments).all()
+
+
 def test_eight_vectors_make_eight_segments_however_unequal(spark):
     points = [[10.0**-n] * 16 for n in range(8)] + [[1.0] * 16] * 500
     members = assign_segments(frame(spark, enumerate(points), "doc_id long, vector array<double>"))
