@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from riskweave.operators.dictionaries import BadNormLineError
 from riskweave.operators.neighbourhoods import ListTooLargeError
-from riskweave.plans import features, maintenance, reruns, scoring, training
+from riskweave.plans import features, maintenance, reruns, retention, scoring, training
 from riskweave.plans.common import PREVIEW_ROWS
 from riskweave.queries import documents, fingerprints, graphs, histories, links, models, reports
 from riskweave.session import build_session
@@ -44,6 +44,11 @@ OPTIONS = {
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "redo just these days' months"},
     "row_events": {"type": int, "help": "events per history row"},
     "first_test_day": {"help": "hold out the loans applied for from this day on"},
+    "retention_date": {
+        "type": date.fromisoformat,
+        "required": True,
+        "help": "erase those who had repaid before this day and haven't applied since",
+    },
 }
 _GRAPH = ("lookback_days", "include_declared")
 _REASONS = ("rank_by", "extended", "strict")
@@ -71,6 +76,7 @@ BATCH_JOBS = {
     "export-norms": BatchJob(scoring.export_norms),
     "merge-feed": BatchJob(maintenance.merge_feed, result="merge_counts"),
     "compact-histories": BatchJob(maintenance.compact_histories, ("row_events",), "history_rows"),
+    "purge-customers": BatchJob(retention.purge_customers, ("retention_date",), "purged_records"),
     "refresh-links": BatchJob(maintenance.refresh_link_graph),
     "refresh-signatures": BatchJob(maintenance.refresh_signatures),
     "backfill-signatures": BatchJob(maintenance.backfill_signatures, ("months",)),

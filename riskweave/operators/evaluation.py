@@ -1,16 +1,19 @@
 """How well scores and signatures predict the loans that defaulted. All figures are exact."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.sentences import feature_tokens
-from riskweave.functions.times import month_text
+from riskweave.functions.times import month_start, month_text
 from riskweave.operators.scoring import TokenModel
 from riskweave.operators.signatures import with_signature
 from riskweave.operators.skew import split_join, with_position
 from riskweave.sources.scratch import materialize
 
 SCORE_PLACES = 6
+RISK_BANDS = 10
 
 _LOANS = "count(*) AS loans"
 _DEFAULTS = "count_if(defaulted) AS defaults"
@@ -135,3 +138,38 @@ def information_values(documents: DataFrame, outcomes: DataFrame) -> DataFrame:
     return split_join(buckets, totals, ["feature"]).selectExpr(
         *held.columns, "ln(good / bad) - overall AS woe", "information_value"
     )
+
+
+def default_vintages(outcomes: DataFrame, risks: DataFrame, report_month: date) -> DataFrame:
+    """``vintage, band, age, loans, defaults, default_rate``, as known at the end of a month.
+
+    A loan's vintage is the month of its application, and its band the tenth in which its ``risk``
+    lies, or null without one. Open loans count too. For each ``age`` in calendar months up to the
+    report month, ``defaults`` counts those observed by then. Loans are first counted by the age at
+    which they default, so all later steps are bounded by the calendar.
+    """
+
+    def age_in(month: Column) -> Column:
+        return F.months_between(month_start(month), "month").cast("int")
+
+    band = F.least(F.floor(F.col("risk") * RISK_BANDS), F.lit(RISK_BANDS - 1)).cast("int")
+    oldest, observed = age_in(F.lit(report_month)), age_in(F.col("observed_at"))
+    defaulted_at = F.when(F.col("defaulted") & (observed <= oldest), F.greatest(observed, F.lit(0)))
+    counted = (
+        outcomes.withColumn("month", month_start("applied_at"))
+        .where(oldest >= 0)
+        .join(risks, "doc_id", "left")
+        .withColumns({"band": F.when(F.isnotnull("risk"), band), "age": defaulted_at})
+        .groupBy("month", "band", "age")
+        .count()
+    )
+    by_age = "map_from_entries(collect_list((age, count)) FILTER (WHERE age IS NOT NULL))"
+    so_far = Window.partitionBy("month", "band").orderBy("age")
+    return (
+        counted.groupBy("month", "band")
+        .agg(F.sum("count").alias("loans"), F.expr(by_age).alias("by_age"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), oldest)))
+        .withColumn("defaults", F.sum(F.expr("coalesce(by_age[age], 0)")).over(so_far))
+        .select(month_text("month").alias("vintage"), "band", "age", "loans", "defaults")
+        .withColumn("default_rate", F.expr("defaults / loans"))
+    )

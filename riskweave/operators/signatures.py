@@ -6,6 +6,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +19,9 @@ from riskweave.functions.times import (
     wall_clock_epoch,
 )
 from riskweave.operators.debounce import DEBOUNCE_SECONDS, debounce
-from riskweave.operators.events import history_events
 from riskweave.operators.skew import keep_keys, split_join, top_k
 from riskweave.operators.timeline import sightings
-from riskweave.operators.workload import (
-    GATHERED,
-    SPREAD,
-    TASK_EVENTS,
-    dealt_out,
-    event_routes,
-    gathered,
-    history_sizes,
-)
-from riskweave.sources.scratch import materialize
+from riskweave.operators.workload import TASK_EVENTS, reduce_by_route
 
 # The attributes that a signature counts, in the order of its digits.
 IDENTIFIERS = ("accountmobile", "idnumber", "deviceid", "accountemail", "qqnumber")
@@ -85,23 +76,10 @@ def history_witnesses(
 ) -> DataFrame:
     """``witnesses`` of the keys in the ``side`` column of ``wanted``, from the nested histories.
 
-    An ordinary entity's rows are shuffled once, and every later step finds them together. The
-    events of an entity that has too many for that are reduced shuffle by shuffle, in all tasks.
-    ``sizes`` are the table's saved ``history_sizes``; without them it is measured first.
+    Each key takes the route that suits its number of events; see ``reduce_by_route``.
     """
-    sizes = history_sizes(histories, side) if sizes is None else sizes
-    routes, keys = event_routes(sizes, side, task_events), wanted.select(side).distinct()
-    if not routes.in_use:
-        return witnesses(history_events(gathered(histories, side, keys), side), rules)
-
-    keys = materialize(keys)
-    ordinary = history_events(gathered(routes.select(histories, GATHERED), side, keys), side)
-    few_per_task = F.broadcast(routes.select(keys, SPREAD))
-    hot = history_events(histories.join(few_per_task, side, "left_semi"), side)
-    # Short rows already lie all over the table, and are best reduced where they are read.
-    if routes.peaks["longest_row"] > task_events:
-        hot = dealt_out(hot)
-    return witnesses(ordinary, rules).union(witnesses(hot, rules))
+    reduce = partial(witnesses, rules=rules)
+    return reduce_by_route(histories, side, wanted, reduce, sizes, task_events)
 
 
 def debounced_witnesses(kept: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import filled
+from riskweave.operators.events import history_events
 from riskweave.operators.skew import split_join
 from riskweave.session import shuffle_partitions
 from riskweave.sources.scratch import materialize
@@ -135,3 +136,33 @@ def gathered(histories: DataFrame, side: str, wanted: DataFrame) -> DataFrame:
 def dealt_out(events: DataFrame) -> DataFrame:
     """The events in equal shares over all tasks, even if they all came from one row."""
     return events.repartition(shuffle_partitions(events.sparkSession))
+
+
+def reduce_by_route(
+    histories: DataFrame,
+    side: str,
+    wanted: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    sizes: DataFrame | None = None,
+    task_events: int = TASK_EVENTS,
+) -> DataFrame:
+    """Apply ``reduce`` to the events of the keys in the ``side`` column of ``wanted``.
+
+    ``reduce`` must treat each entity on its own, in steps that combine before they shuffle. An
+    ordinary entity's rows are then shuffled once, and every step finds them together. The events
+    of an entity that has too many for that are reduced shuffle by shuffle, in all tasks. ``sizes``
+    are the table's saved ``history_sizes``; without them it is measured first.
+    """
+    sizes = history_sizes(histories, side) if sizes is None else sizes
+    routes, keys = event_routes(sizes, side, task_events), wanted.select(side).distinct()
+    if not routes.in_use:
+        return reduce(history_events(gathered(histories, side, keys), side))
+
+    keys = materialize(keys)
+    ordinary = history_events(gathered(routes.select(histories, GATHERED), side, keys), side)
+    few_per_task = F.broadcast(routes.select(keys, SPREAD))
+    hot = history_events(histories.join(few_per_task, side, "left_semi"), side)
+    # Short rows already lie all over the table, and are best reduced where they are read.
+    if routes.peaks["longest_row"] > task_events:
+        hot = dealt_out(hot)
+    return reduce(ordinary).union(reduce(hot))

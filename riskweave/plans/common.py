@@ -1,7 +1,7 @@
 """Steps that many jobs start or end with."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
@@ -78,14 +78,21 @@ def explainer_of(
     return Explainer(norms, inputs["dictionary_lines"], rank_by, wording)
 
 
-def side_by_side[T](spark: SparkSession, work: Callable[[str], T]) -> dict[str, T]:
-    """Do the ID side's and the mobile side's work at the same time, to keep all cores busy."""
-    with ThreadPoolExecutor(len(SIDE_KEYS)) as pool:
+def at_once[T](
+    spark: SparkSession, work: Callable[[str], T], names: Collection[str]
+) -> dict[str, T]:
+    """Do the work for each of a few names at the same time, to keep all cores busy."""
+    with ThreadPoolExecutor(len(names)) as pool:
         started = {
-            side: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), side)
-            for side in SIDE_KEYS
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name)
+            for name in names
         }
-    return {side: future.result() for side, future in started.items()}
+    return {name: future.result() for name, future in started.items()}
+
+
+def side_by_side[T](spark: SparkSession, work: Callable[[str], T]) -> dict[str, T]:
+    """Do the ID side's and the mobile side's work ``at_once``."""
+    return at_once(spark, work, SIDE_KEYS)
 
 
 def preview_lines(rows: DataFrame) -> list[str]:

@@ -110,7 +110,7 @@ def compact_histories(
     sources = {side: f"{side}_histories" for side in SIDE_KEYS}
     tables = [*(f"compacted_{name}" for name in sources.values()), "history_quarantine"]
     inputs.check(*sources.values())
-    if {target.table(name).name for name in tables} & set(inputs.locations.values()):
+    if any(inputs.reads(target.table(name)) for name in tables):
         raise TargetConflictError("compacted histories can't replace their own inputs")
     target = ResumingTarget.of(target, tables, f"{inputs.stamp(*sources.values())} {row_events}")
 

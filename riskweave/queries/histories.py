@@ -1,5 +1,7 @@
 """Queries that check, flatten, debounce and maintain applications and event histories."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from riskweave.operators.timeline import count_by_age, next_cutoff
 from riskweave.plans import maintenance
 from riskweave.plans.common import applications_of, cutoffs_of, events_of
 from riskweave.plans.features import publish_dates
+from riskweave.plans.retention import purge_customers
 from riskweave.sources.inputs import Inputs, folder_locations
 from riskweave.sources.scratch import materialize, scratch_path
 from riskweave.sources.tables import Target
@@ -133,6 +136,13 @@ def compact_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_histories(Inputs.in_folder(spark, data_dir), Target.scratch(spark))
 
 
+def purge_closed_customers(
+    spark: SparkSession, data_dir: str, retention_date: date = date(2023, 7, 1)
+) -> DataFrame:
+    """Save the personal tables without long-closed customers, and account for every record."""
+    return purge_customers(Inputs.in_folder(spark, data_dir), Target.scratch(spark), retention_date)
+
+
 def reconcile_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of ID and mobile about whose events the two history tables disagree."""
     inputs = Inputs.in_folder(spark, data_dir)

@@ -1,5 +1,7 @@
 """What the queries in ``histories`` return, in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from riskweave.queries.shared_sql import (
     ACTION,
     ATTRIBUTES,
@@ -95,6 +97,36 @@ COMPACT_HISTORIES = f"""{WITH_HISTORIES}
         FROM valid_events
     ) GROUP BY ALL"""
 
+
+def _customer(written: str) -> str:
+    return f"translate(trim({written}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
+PURGE_CLOSED_CUSTOMERS = f"""{WITH_HISTORIES},
+    due AS (
+        SELECT {_customer("id")} AS id FROM loan_outcomes GROUP BY 1
+        HAVING count(*) = count(*) FILTER (NOT defaulted AND observed_at < '2023-07-01')
+        EXCEPT SELECT {_customer("id")} FROM apps WHERE cutoff >= '2023-07-01'
+        EXCEPT VALUES (''), (NULL)
+    ),
+    claims(source, one, other) AS (
+        SELECT 'applications', value, NULL FROM applications
+        UNION ALL SELECT 'loan_outcomes', id, NULL FROM loan_outcomes
+        UNION ALL SELECT 'event_feed', idnumber, NULL FROM event_feed
+        UNION ALL SELECT 'token_documents', docs.id, loan_outcomes.id
+        FROM ({WITH_DOCUMENTS} FROM docs) AS docs LEFT JOIN loan_outcomes USING (doc_id)
+        UNION ALL SELECT side || '_histories', if(side = 'id', entity, NULL), idnumber FROM flat
+    )
+    SELECT source, id, sum(n)::BIGINT AS records FROM (
+        SELECT source, coalesce(a.id, b.id) AS id, 1 AS n FROM claims
+        LEFT JOIN due AS a ON a.id = {_customer("one")}
+        LEFT JOIN due AS b ON b.id = {_customer("other")}
+        UNION ALL SELECT unnest([
+            'applications', 'loan_outcomes', 'event_feed', 'token_documents', 'id_histories',
+            'mobile_histories'
+        ]), NULL, 0
+    ) GROUP BY ALL"""
+
 RECONCILE_HISTORIES = f"""{WITH_HISTORIES},
     by_id AS (SELECT id, accountmobile AS mobile, {ATTRIBUTES} FROM id_events),
     by_mobile AS (SELECT idnumber AS id, mobile, {ATTRIBUTES} FROM mobile_events)

@@ -1,10 +1,12 @@
 """Reports on how the model, the reasons and the signatures perform."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.operators import evaluation, monitoring
+from riskweave.operators import evaluation, monitoring, partners
 from riskweave.operators.itemsets import risky_combinations
-from riskweave.plans.common import events_of, explainer_of, model_of
+from riskweave.plans.common import cutoffs_of, events_of, explainer_of, model_of
 from riskweave.sources.inputs import Inputs
 
 
@@ -57,6 +59,21 @@ def signature_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.signature_default_rates(inputs["loan_outcomes"], events_of(inputs, "id"))
 
 
+def default_vintages(
+    spark: SparkSession, data_dir: str, report_month: date = date(2024, 6, 1)
+) -> DataFrame:
+    """How defaults build up with loan age, for each month's loans and each band of risk."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    risks = model_of(inputs).risk(inputs["token_documents"])
+    return evaluation.default_vintages(inputs["loan_outcomes"], risks, report_month)
+
+
+def partner_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each partner, how many applications would get another signature, or none, without it."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return partners.partner_contributions(cutoffs_of(inputs), inputs["id_histories"])
+
+
 def feature_information_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature's buckets separate defaulted from repaid loans."""
     inputs = Inputs.in_folder(spark, data_dir)

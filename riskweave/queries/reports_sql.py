@@ -1,6 +1,6 @@
 """What the queries in ``reports`` return, in DuckDB SQL."""
 
-from riskweave.queries.shared_sql import WITH_DOCUMENTS, WITH_HISTORIES, signatures
+from riskweave.queries.shared_sql import DIGITS, WITH_DOCUMENTS, WITH_HISTORIES, signatures
 
 REASON_FREQUENCIES = f"""{WITH_DOCUMENTS}
     SELECT month, reason, count(*) AS documents, count(*) FILTER (reason = picked[1]) AS first_slot,
@@ -72,6 +72,38 @@ SIGNATURE_DEFAULT_RATES = f"""{WITH_HISTORIES},
         avg(defaulted::INT) / (SELECT nullif(avg(defaulted::INT), 0) FROM dated) AS lift
     FROM dated LEFT JOIN ({signatures("dated", "id")}) USING (id, cutoff) GROUP BY 1"""
 
+DEFAULT_VINTAGES = f"""{WITH_DOCUMENTS},
+    aged AS (
+        SELECT *, unnest(range(date_diff('month', applied_at, DATE '2024-06-01') + 1))::INT AS age
+        FROM loan_outcomes LEFT JOIN risks USING (doc_id)
+    )
+    SELECT *, defaults / loans AS default_rate FROM (
+        SELECT strftime(applied_at, '%Y-%m') AS vintage,
+            if(risk IS NULL, NULL, least(floor(10 * risk), 9))::INT AS band, age, count(*) AS loans,
+            count(*) FILTER (
+                defaulted AND observed_at < date_trunc('month', applied_at) + to_months(age + 1)
+            ) AS "defaults"
+        FROM aged GROUP BY 1, 2, 3
+    )"""
+
+PARTNER_CONTRIBUTIONS = f"""{WITH_HISTORIES},
+    qualifying AS (
+        FROM cutoffs JOIN kept ON side = 'id' AND entity = id
+        WHERE epoch(cutoff) - epoch > 0 AND epoch(cutoff) - epoch < 721 * 86400
+    ),
+    present AS (
+        SELECT DISTINCT id, cutoff, partnercode AS leaving FROM qualifying WHERE partnercode != ''
+    ),
+    remaining AS (
+        SELECT id, cutoff, leaving, {DIGITS} AS rest FROM present JOIN qualifying USING (id, cutoff)
+        WHERE partnercode != leaving GROUP BY ALL
+    )
+    SELECT leaving AS partnercode, count(*) AS applications,
+        count(*) FILTER (rest IS DISTINCT FROM signature) AS changed,
+        count(*) FILTER (rest IS NULL) AS lost
+    FROM present JOIN id_signatures USING (id, cutoff)
+    LEFT JOIN remaining USING (id, cutoff, leaving) GROUP BY leaving"""
+
 FEATURE_INFORMATION_VALUES = f"""{WITH_DOCUMENTS},
     loans AS (FROM loan_outcomes SEMI JOIN docs USING (doc_id) WHERE defaulted IS NOT NULL),
     held AS (

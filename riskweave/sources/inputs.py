@@ -51,6 +51,15 @@ class Inputs:
             self._opened[name] = self._open(name, verify=not self.trusted)
         return self._opened[name]
 
+    def with_all_columns(self, name: str) -> DataFrame:
+        """An input as it is stored, for jobs that copy it."""
+        return self._table(name).read()
+
+    def reads(self, table: Table) -> bool:
+        """Whether the table is one of the inputs, however its name is spelt."""
+        given = (open_table(self.spark, location) for location in self.locations.values())
+        return table.full_name() in {own.full_name() for own in given}
+
     def check(self, *names: str) -> None:
         """Raise ``SchemaError`` on a missing or mistyped column, before anything is written."""
         for name in names:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from riskweave.functions.times import utc_wall_clock
 from riskweave.session import setting
-from riskweave.sources.files import child_names, read_note, write_note
+from riskweave.sources.files import child_names, locate, read_note, write_note
 from riskweave.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,10 @@ class Table(ABC):
     spark: SparkSession
     name: str
 
+    @abstractmethod
+    def full_name(self) -> str:
+        """The name with everything spelt out that it leaves to the session's defaults."""
+
     @abstractmethod
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows; only the columns of ``schema`` if one is given."""
@@ -96,6 +100,10 @@ class Table(ABC):
 class FolderTable(Table):
     """A Parquet file or a folder of them; needs no metastore."""
 
+    def full_name(self):
+        system, location = locate(self.spark, self.name)
+        return system.makeQualified(location).toString()
+
     def read(self, schema=None):
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.name)
@@ -105,10 +113,10 @@ class FolderTable(Table):
         parent, _, last = self.name.rstrip("/").rpartition("/")
         return reader.schema(schema).parquet(f"{parent}/{{{last}}}")
 
-    def replace(self, rows, partition_by=None):
+    def replace(self, rows, partition_by=None, **parquet_options):
         if self.mark():
             self.set_mark("")
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = rows.write.options(partitionOverwriteMode="static", **parquet_options)
         writer.parquet(self.name, mode="overwrite", partitionBy=partition_by)
         return self.read(rows.schema)
 
@@ -136,6 +144,11 @@ class CatalogTable(Table):
 
     location: str | None = None
 
+    def full_name(self):
+        catalog, parts = self.spark.catalog, self.name.replace("`", "").split(".")
+        defaults = [catalog.currentCatalog(), catalog.currentDatabase()]
+        return ".".join(defaults[: max(3 - len(parts), 0)] + parts).lower()
+
     def read(self, schema=None):
         rows = self.spark.table(self.name)
         return rows if schema is None else _declared_columns(rows, schema)
