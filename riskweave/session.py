@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+PUSHED_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 SETTINGS = {
     # Adaptive execution is what splits a hot key's share of a join between tasks.
@@ -16,6 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and multi-table jobs generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets a stream's batch skip pages for some 16,000 keys at a time rather than 1,280.
+    PUSHED_LIST_SETTING: "128",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,20 +1,26 @@
 """Tables laid out so that reading some keys costs what those keys hold, not the whole table.
 
-Rows are partitioned by a hash of their key and sorted by it. A reader opens only the partitions of
-the keys that it wants, and a short list of keys also skips row groups inside those.
+Every key hashes to an *address*, whose upper half is its partition. Rows are sorted by address and
+written in short pages. A reader lists the addresses that it wants, and Parquet's page index skips
+all other pages. As partitions cover separate ranges, a key selects pages only in its own.
 """
 
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.session import shuffle_partitions
+from riskweave.session import PUSHED_LIST_SETTING, shuffle_partitions
 from riskweave.sources.scratch import scratch_path
 from riskweave.sources.tables import FolderTable
 
 BUCKET = "bucket"
-LISTED_KEYS = 256
+ADDRESS = "key_address"
+PAGE_ROWS = 512
+
+# Spark hands Parquet a list value by value only up to a set length; a filter has this many lists.
+PUSHED_LISTS = 128
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -22,30 +28,48 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def _placed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    bucket = bucket_of(key, buckets)
+    address = F.shiftleft(bucket.cast("long"), 32) + F.shiftrightunsigned(F.xxhash64(key), 32)
+    return rows.withColumns({ADDRESS: address, BUCKET: bucket})
+
+
 @dataclass(frozen=True)
 class LookupTable:
-    """Saved ``rows`` with a ``BUCKET`` column for that many ``buckets`` of their ``key``."""
+    """Saved ``rows`` with the ``ADDRESS`` of their ``key`` and its ``BUCKET`` among ``buckets``."""
 
     rows: DataFrame
     key: str
     buckets: int
 
     @classmethod
-    def save(cls, rows: DataFrame, key: str, path: str | None = None) -> "LookupTable":
+    def save(
+        cls, rows: DataFrame, key: str, path: str | None = None, page_rows: int = PAGE_ROWS
+    ) -> "LookupTable":
         """Write the rows to a path or the scratch folder, with a bucket per shuffle partition."""
         spark = rows.sparkSession
         buckets = shuffle_partitions(spark)
         # Rebalancing, unlike repartitioning, lets several tasks write a hot key's bucket.
-        dealt = rows.withColumn(BUCKET, bucket_of(key, buckets)).hint("rebalance", BUCKET)
+        dealt = _placed(rows, key, buckets).hint("rebalance", BUCKET)
+        # A dictionary would have to be read whole for the sake of one page.
+        layout = {"parquet.page.row.count.limit": page_rows, "parquet.enable.dictionary": False}
         table = FolderTable(spark, path or scratch_path(spark))
-        return cls(table.replace(dealt.sortWithinPartitions(BUCKET, key), BUCKET), key, buckets)
+        saved = table.replace(dealt.sortWithinPartitions(BUCKET, ADDRESS), BUCKET, **layout)
+        return cls(saved, key, buckets)
 
     def around(self, wanted: DataFrame) -> DataFrame:
-        """All rows of the keys in the one-column ``wanted``, and maybe more of their buckets."""
-        keys = wanted.toDF(self.key).dropna().withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        rows, listed = self.rows, keys.distinct().take(LISTED_KEYS + 1)
-        if len(listed) <= LISTED_KEYS:
-            rows = rows.where(F.col(self.key).isin([row[self.key] for row in listed]))
+        """All rows of the keys in the one-column ``wanted``, and maybe more of their buckets.
+
+        Keys that are too many for one filter are read as whole buckets. So are rows that were saved
+        without an address.
+        """
+        list_length = max(int(self.rows.sparkSession.conf.get(PUSHED_LIST_SETTING)), 1)
+        keys = _placed(wanted.toDF(self.key).dropna(), self.key, self.buckets).drop(self.key)
+        rows, listed = self.rows, keys.distinct().take(PUSHED_LISTS * list_length + 1)
+        if len(listed) <= PUSHED_LISTS * list_length:
+            lists = batched((f"{address}L" for address, _ in sorted(listed)), list_length)
+            tests = (f"{ADDRESS} IN ({', '.join(some)})" for some in lists)
+            rows = rows.where(" OR ".join([f"{ADDRESS} IS NULL", *tests]))
         else:
             listed = keys.select(BUCKET).distinct().collect()
-        return rows.where(F.col(BUCKET).isin({row[BUCKET] for row in listed})).drop(BUCKET)
+        return rows.where(F.col(BUCKET).isin({row[BUCKET] for row in listed})).drop(BUCKET, ADDRESS)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from riskweave.operators.skew import keep_keys
 from riskweave.session import SHUFFLE_SETTING, setting, shuffle_partitions
 from riskweave.sources.files import child_names, locate, read_note, write_note
-from riskweave.sources.lookup import BUCKET, LookupTable
+from riskweave.sources.lookup import ADDRESS, BUCKET, LookupTable
 from riskweave.sources.scratch import scratch_scope
 from riskweave.sources.tables import FolderTable, no_rows
 
@@ -97,10 +97,10 @@ class UpsertTable:
         paths = [table.name for _, table in self._complete(names, "batch", start, before_batch)]
         parts = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
         if snapshot:
-            saved = snapshot.read(self._schema().add(BUCKET, "integer"))
+            saved = snapshot.read(self._schema().add(ADDRESS, "long").add(BUCKET, "integer"))
             if of is not None:
                 saved = LookupTable(saved, self.keys[0], int(snapshot.mark())).around(of)
-            parts.append(saved.drop(BUCKET))
+            parts.append(saved.drop(ADDRESS, BUCKET))
         if not parts:
             return no_rows(self.spark, schema).drop("batch_id")
         rows = reduce(DataFrame.unionByName, parts)

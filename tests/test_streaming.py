@@ -6,11 +6,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskweave.queries import streams_sql
-from riskweave.session import setting
+from riskweave.session import PUSHED_LIST_SETTING, setting
 from riskweave.sources.inputs import Inputs, folder_locations
-from riskweave.sources.lookup import LISTED_KEYS, LookupTable
+from riskweave.sources.lookup import ADDRESS, PUSHED_LISTS, LookupTable
 from riskweave.sources.schemas import SCHEMAS
 from riskweave.sources.tables import FolderTable
 from riskweave.streaming import alerts, decisions, feed
@@ -94,12 +95,37 @@ def test_superseded_folders_are_removed_by_the_run_that_wrote_them(spark, tmp_pa
 @pytest.mark.parametrize("keys", [1, 300])
 def test_a_batch_reads_only_the_partitions_of_its_keys(spark, tmp_path, keys):
     table = LookupTable.save(spark.range(2_000), "id", str(tmp_path))
-    bucket = table.rows.where("bucket = 0").drop("bucket").collect()
+    bucket = table.rows.where("bucket = 0").select("id").collect()
     # The other partitions' files are damaged on purpose, so reading one would fail.
     for path in tmp_path.glob("bucket=[!0]/*.parquet"):
         path.write_bytes(bytes(path.stat().st_size))
-    found = table.around(frame(spark, bucket[:keys], "id long"))
-    assert_same_rows(found, bucket if keys > LISTED_KEYS else bucket[:keys])
+    with setting(spark, PUSHED_LIST_SETTING, "2"):
+        found = table.around(frame(spark, bucket[:keys], "id long"))
+    assert_same_rows(found, bucket if keys > 2 * PUSHED_LISTS else bucket[:keys])
+
+
+@pytest.fixture(scope="module")
+def large_lookup_table(spark):
+    rows = spark.range(2_000_000).selectExpr("string(id DIV 2) AS key", "id AS value")
+    return LookupTable.save(rows, "key", page_rows=100)
+
+
+@pytest.mark.parametrize("list_length", ["10", "128"])
+def test_a_thousand_keys_read_a_small_share_of_every_bucket(spark, large_lookup_table, list_length):
+    numbers = range(0, 1_000_000, 1_000)
+    with setting(spark, PUSHED_LIST_SETTING, list_length):
+        found = large_lookup_table.around(frame(spark, [(str(n),) for n in numbers], "key string"))
+        assert_same_rows(found, [(str(n), 2 * n + odd) for n in numbers for odd in (0, 1)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2_000 <= scan.metrics().apply("numOutputRows").value() < 2_000_000 / 15
+
+
+def test_rows_saved_without_an_address_are_still_found(spark):
+    table = LookupTable.save(spark.range(50), "id")
+    unaddressed = table.rows.withColumn(ADDRESS, F.lit(None).cast("long"))
+    found = LookupTable(unaddressed, "id", table.buckets).around(spark.range(7, 8))
+    assert (7,) in found.collect()
+    assert table.around(spark.range(0)).isEmpty()
 
 
 def test_salts_outlive_a_change_of_the_shuffle_width(spark, tmp_path):
