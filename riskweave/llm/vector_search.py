@@ -3,33 +3,47 @@
 By the triangle inequality, two vectors are at least as far apart as their distances to any pivot
 differ. The greatest such difference and the two norms cap their inner product. Candidates are
 scored from the highest cap down, until no cap can reach the k-th best score (after Micó, Oncina
-and Vidal, 1994). Queries and candidates meet in blocks of bounded size, and neither is broadcast.
+and Vidal, 1994).
+
+A block holds vectors with the same nearest pivot and similar norms, so it has a useful cap as a
+whole. A query searches its own block first, and then visits only the blocks whose cap reaches the
+k-th score found there. Blocks are of bounded size, and nothing but the pivots is broadcast.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.text import is_finite
 from riskweave.llm.arrays import Lists, ranges
-from riskweave.operators.skew import hash_sample, top_k
+from riskweave.operators.skew import hash_sample, split_join, top_k, with_part
 from riskweave.session import shuffle_partitions
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import materialize, materialize_with
 
 PIVOT_SAMPLE = 2048
 
-# Below this squared norm, no inner product overflows a long.
-_MAX_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
+# Doubles hold every whole number below this, and none with a fraction above it.
+_EXACT_DOUBLES = 2.0**52
+_LONG = np.iinfo(np.int64)
+# Greater distances count as this one, which only weakens a bound and keeps its square finite.
+_FARTHEST = 1e150
 # Caps are widened by far more than floating-point rounding can have narrowed them.
 _SLACK = 1e-9
+_OUTLINES_PER_TILE = 256
+_LEADER_COLUMNS = "query_id long, vec_id long, score long, overflow long"
 
 
 def quantised(vector: Column, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` for each component; null for a null or non-finite one."""
-    return F.transform(
-        vector.cast("array<double>"),
-        lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * scale)),
-    )
+    """``floor(scale * x)`` for each component, as a double, since it needn't fit a long."""
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < _EXACT_DOUBLES, F.floor(x).cast("double")).otherwise(x)
+
+    return F.transform(vector.cast("array<double>"), lambda x: whole(x * scale))
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -39,8 +53,13 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+@np.errstate(over="ignore")
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(float), axis=-1)
+
+
 def _distances(vectors: np.ndarray, pivot: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors - pivot, axis=1)
+    return np.minimum(_norms(vectors - pivot.astype(float)), _FARTHEST)
 
 
 def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -52,52 +71,193 @@ def _spread_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return sample[chosen]
 
 
+class Outlines(NamedTuple):
+    """For single vectors or whole blocks: ``near`` and ``far[pivot, item]``, and the top norms."""
+
+    near: np.ndarray
+    far: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, near: np.ndarray, far: np.ndarray, norms: np.ndarray) -> "Outlines":
+        """From the least and the greatest distances by ``[item, pivot]``."""
+        return cls((near * (1 - _SLACK)).T.copy(), (far * (1 + _SLACK)).T.copy(), norms)
+
+    def caps(self, distances: np.ndarray, norm: float) -> np.ndarray:
+        """For each item, what its inner product with a vector of these measures can't exceed."""
+        own = distances[:, None]
+        gaps = np.maximum(self.near - own, own - self.far).max(axis=0, initial=0)
+        by_distance = ((self.norms**2 + norm**2) * (1 + _SLACK) - gaps**2) / 2
+        return np.fmin(by_distance, self.norms * norm * (1 + _SLACK))
+
+
 class PivotTable:
     """A block of candidates with ``distances[candidate, pivot]``."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self.ids, self.vectors, self.by_pivot = ids, vectors, distances.T.copy()
-        self.squares = np.square(vectors, dtype=float).sum(axis=1)
+        self.ids, self.vectors = ids, vectors
+        self.outlines = Outlines.of(distances, distances, _norms(vectors))
         self.scored = 0
 
     def best(
-        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int
+        self,
+        query_id: int,
+        query: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        needed: float = -np.inf,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the query's ``k`` best candidates other than itself."""
-        gaps = np.zeros(len(self.ids))
-        for own, theirs in zip(distances, self.by_pivot):
-            np.maximum(gaps, np.abs(theirs - own), out=gaps)
-        gaps = np.maximum(gaps - _SLACK * distances.max(), 0)
-        squares = self.squares + np.square(query, dtype=float).sum()
-        caps = (squares - gaps**2) / 2 + _SLACK * squares
-
-        waiting = np.argsort(-caps)
-        waiting = waiting[self.ids[waiting] != query_id]
+        """The ids and scores of the query's ``k`` best others; those below ``needed`` may lack."""
+        norm = _norms(query)
+        caps = self.outlines.caps(distances, norm)
+        waiting = np.flatnonzero((caps >= needed) & (self.ids != query_id))
+        waiting = waiting[np.argsort(-caps[waiting])]
         ids, scores, step = self.ids[:0], self.ids[:0], 4 * k
         while len(waiting):
             now, waiting = waiting[:step], waiting[step:]
-            self.scored += len(now)
             ids = np.concatenate([ids, self.ids[now]])
-            scores = np.concatenate([scores, self.vectors[now] @ query])
+            scores = np.concatenate([scores, self._scores(now, query, norm)])
             if len(scores) >= k:
-                needed = np.partition(scores, -k)[-k]
-                ids, scores = ids[scores >= needed], scores[scores >= needed]
-                waiting = waiting[caps[waiting] >= needed]
+                kth = np.partition(scores, -k)[-k]
+                ids, scores = ids[scores >= kth], scores[scores >= kth]
+                waiting = waiting[caps[waiting] >= float(kth)]
             step *= 2
         order = np.lexsort((ids, -scores))[:k]
         return ids[order], scores[order]
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray, norm: float) -> np.ndarray:
+        """Exact inner products. Any that a long can't hold is given as just beyond its range."""
+        self.scored += len(rows)
+        if self.outlines.norms[rows].max() * norm < _EXACT_DOUBLES:
+            return (self.vectors[rows] @ query).astype(np.int64)
+        unbounded = np.frompyfunc(int, 1, 1)
+        products = unbounded(self.vectors[rows]) @ unbounded(query)
+        return np.array([min(max(p, _LONG.min - 1), _LONG.max + 1) for p in products], object)
+
+
+def _cogrouped(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    columns: str,
+) -> DataFrame:
+    """Cogroup at full width: the groups are few bytes but much work, so no tasks may be merged."""
+    width = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(width, *keys).groupBy(*keys) for side in (left, right))
+    return left.cogroup(right).applyInArrow(work, columns)
+
+
+def _one_of(count: int | Column, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count))
+
+
+def _each_of(count: int | Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))
 
-def _in_tiles(rows: DataFrame, own: str, blocks: dict[str, int]) -> DataFrame:
-    """Put each row in one of its ``own`` side's blocks, and copy it to all of the other side's."""
-    numbers = {
-        side: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-        if side == own
-        else F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        for side, count in blocks.items()
-    }
-    tiled = rows.select("*", *(number.alias(side) for side, number in numbers.items()))
-    return tiled.repartition(shuffle_partitions(rows.sparkSession), *blocks)
+
+class _Search(NamedTuple):
+    """The steps of a search for ``k`` results with the given ``pivots[pivot, component]``."""
+
+    pivots: np.ndarray
+    k: int
+    block_rows: int
+
+    def blocks(self, vectors: DataFrame) -> DataFrame:
+        """``block, vec_id, vector, norm, distances``; even equal vectors fill blocks one by one."""
+        pivots = self.pivots
+
+        @F.arrow_udf("array<double>")
+        def pivot_distances(column: pa.Array) -> pa.Array:
+            matrix = _matrix(column, pivots.shape[1])
+            found = np.column_stack([_distances(matrix, pivot) for pivot in pivots])
+            return Lists.of_sizes(found.ravel(), np.full(len(found), len(pivots))).to_arrow()
+
+        square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+        measured = (
+            vectors.withColumns({"norm": F.sqrt(square), "distances": pivot_distances("vector")})
+            .withColumn("cell", F.expr("array_position(distances, array_min(distances)) - 1"))
+            .withColumn("place", F.struct("norm", "vec_id"))
+        )
+        return with_part(measured, ["cell"], "place", self.block_rows).selectExpr(
+            f"part * {len(pivots)} + cell AS block", "vec_id", "vector", "norm", "distances"
+        )
+
+    def leaders(self, visits: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+        """Each query's best candidates among those that have the ``keys`` of one of its visits."""
+        (count, width), k = self.pivots.shape, self.k
+
+        def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            distances = _matrix(rows["distances"], count)
+            return rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), distances
+
+        def search(asking: pa.Table, block: pa.Table) -> pa.Table:
+            found = [np.zeros((4, 0), np.int64)]
+            if len(asking) and len(block):
+                candidates = PivotTable(*unpack(block))
+                for *query, needed in zip(*unpack(asking), asking["needed"].to_numpy()):
+                    ids, scores = candidates.best(*query, k, needed)
+                    held = np.clip(scores, _LONG.min, _LONG.max)
+                    columns = [np.full(len(ids), query[0]), ids, held, scores - held]
+                    found.append(np.array(columns, np.int64))
+            return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "overflow"])
+
+        return _cogrouped(visits, offered, keys, search, _LEADER_COLUMNS)
+
+    def ranked(self, leaders: DataFrame) -> DataFrame:
+        """The ``k`` best of each query's leaders, with their ``rank``."""
+        return top_k(leaders, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], self.k)
+
+    def promising(self, queries: DataFrame, query_count: int, table: DataFrame) -> DataFrame:
+        """``vec_id, block`` for the other blocks whose cap reaches what a query has ``needed``."""
+        count = len(self.pivots)
+
+        def each_pivot(extreme: Callable[[Column], Column]) -> Column:
+            return F.array(*(extreme(F.col("distances")[pivot]) for pivot in range(count)))
+
+        def choose(asking: pa.Table, listed: pa.Table) -> pa.Table:
+            found = [np.zeros((2, 0), np.int64)]
+            if len(asking) and len(listed):
+                extremes = (_matrix(listed[name], count) for name in ("near", "far"))
+                outlines = Outlines.of(*extremes, listed["top_norm"].to_numpy())
+                blocks, places = listed["other"].to_numpy(), _matrix(asking["distances"], count)
+                own = (asking[name].to_numpy() for name in ("vec_id", "block", "norm", "needed"))
+                for vec_id, home, norm, needed, at in zip(*own, places):
+                    chosen = blocks[(outlines.caps(at, norm) >= needed) & (blocks != home)]
+                    found.append([np.full(len(chosen), vec_id), chosen])
+            return pa.table(list(np.hstack(found)), ["vec_id", "block"])
+
+        outlined = table.groupBy(F.col("block").alias("other")).agg(
+            each_pivot(F.min).alias("near"),
+            each_pivot(F.max).alias("far"),
+            F.max("norm").alias("top_norm"),
+        )
+        outlined, block_count = materialize_with(outlined, F.count("*"))
+        rows, columns = -(-query_count // self.block_rows), -(-block_count // _OUTLINES_PER_TILE)
+        asking = queries.withColumns({"row": _one_of(rows, "vec_id"), "column": _each_of(columns)})
+        listed = outlined.withColumns({"row": _each_of(rows), "column": _one_of(columns, "other")})
+        tile = ["row", "column"]
+        return _cogrouped(asking.drop("vector"), listed, tile, choose, "vec_id long, block long")
+
+    def run(self, vectors: DataFrame, is_query: Column, query_count: int) -> DataFrame:
+        """The ranked leaders from each query's own block and from all others that it must visit."""
+        table = materialize(self.blocks(vectors))
+        queries = materialize(table.where(is_query))
+        at_home = self.leaders(queries.withColumn("needed", F.lit(-np.inf)), table, ["block"])
+        at_home = materialize(at_home)
+        kth = F.expr(f"IF(count(*) = {self.k} AND min(overflow) >= 0, double(min(score)), NULL)")
+        bars = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth.alias("needed"))
+        queries = queries.join(bars, "vec_id", "left").fillna({"needed": -np.inf})
+
+        visits = materialize(self.promising(queries, query_count, table))
+        # A block that very many queries visit is copied, so that no task gets them all.
+        crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / self.block_rows).alias("copies"))
+        dealt = split_join(visits, crowds, ["block"]).select(
+            "vec_id", "block", _one_of(F.col("copies"), "vec_id").alias("copy")
+        )
+        asking = split_join(dealt, queries.drop("block"), ["vec_id"])
+        offered = split_join(table, crowds, ["block"]).withColumn("copy", _each_of(F.col("copies")))
+        return self.ranked(at_home.union(self.leaders(asking, offered, ["block", "copy"])))
 
 
 def highest_inner_products(
@@ -109,54 +269,29 @@ def highest_inner_products(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best other rows, ties to smaller ids.
 
-    ``vectors`` has ``vec_id`` and an integer array ``vector``; ``is_query`` is a condition on
-    ``vec_id``. The pivots come from ``PIVOT_SAMPLE`` rows and affect only the speed.
+    ``vectors`` has ``vec_id`` and a ``vector`` of whole numbers, as integers or doubles, of any
+    size. ``is_query`` is a condition on ``vec_id``. The pivots come from ``PIVOT_SAMPLE`` rows and
+    affect only the speed. Scores are exact; the job fails if one that it must return overflows.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared norm
-    doesn't fit a long. Of rows that share an id, the smallest vector counts. Shorter vectors
-    are padded with zeros. A query with fewer than ``k`` candidates gets them all.
+    A row takes no part if its id or its vector is null, or a component is null or not finite. Of
+    rows that share an id, the smallest vector counts. Shorter vectors are padded with zeros, and
+    other columns are ignored. A query with fewer than ``k`` candidates gets them all.
     """
-    spark = vectors.sparkSession
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = materialize(
-        vectors.where(F.col("vec_id").isNotNull() & (square < _MAX_SQUARED_NORM))
+    is_fractional = dict(vectors.dtypes)["vector"] in ("array<double>", "array<float>")
+    vector = F.col("vector").cast("array<double>" if is_fractional else "array<long>")
+    usable, (queries, width) = materialize_with(
+        vectors.where(F.isnotnull("vec_id") & F.forall(vector.cast("array<double>"), is_finite))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.col("vector").cast("array<long>")).alias("vector"))
+        .agg(F.min(vector).alias("vector")),
+        F.struct(F.count_if(is_query), F.max(F.size("vector"))),
     )
-    rows, queries, width = usable.agg(
-        F.count("*"), F.count_if(is_query), F.max(F.size("vector"))
-    ).first()
     if not queries:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        columns = "query_id long, rank int, vec_id long, score long"
+        return vectors.sparkSession.createDataFrame([], columns)
     sample = hash_sample(usable, PIVOT_SAMPLE, "vec_id").toArrow()
-    chosen = _spread_pivots(_matrix(sample["vector"], width), pivots)
-
-    @F.arrow_udf("array<double>")
-    def pivot_distances(column: pa.Array) -> pa.Array:
-        matrix = _matrix(column, width)
-        found = np.column_stack([_distances(matrix, pivot) for pivot in chosen])
-        return Lists.of_sizes(found.ravel(), np.full(len(found), len(chosen))).to_arrow()
-
-    def unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        distances = _matrix(block["distances"], len(chosen))
-        return block["vec_id"].to_numpy(), _matrix(block["vector"], width), distances
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        found = [np.zeros((3, 0), np.int64)]
-        if len(asking) and len(offered):
-            candidates = PivotTable(*unpack(offered))
-            for query_id, query, distances in zip(*unpack(asking)):
-                ids, scores = candidates.best(query_id, query, distances, k)
-                found.append([np.full(len(ids), query_id), ids, scores])
-        return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
-
-    table = materialize(usable.withColumn("distances", pivot_distances("vector")))
-    blocks = {"query_block": -(-queries // block_rows), "block": -(-rows // block_rows)}
-    leaders = (
-        _in_tiles(table.where(is_query), "query_block", blocks)
-        .groupBy(*blocks)
-        .cogroup(_in_tiles(table, "block", blocks).groupBy(*blocks))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    ranked = top_k(leaders, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    search = _Search(_spread_pivots(_matrix(sample["vector"], width), pivots), k, block_rows)
+
+    problem = F.format_string("the inner product of %d and %d overflows", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    ranked = search.run(usable, is_query, queries)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from riskweave.llm.vector_search import PivotTable, highest_inner_products, quantised
+from riskweave.llm.vector_search import PivotTable, _Search, highest_inner_products, quantised
 from tests.llm.samples import documents
 from tests.support import assert_same_rows
 
@@ -14,21 +16,48 @@ def search(spark, rows, **options):
     return highest_inner_products(vectors, F.col("vec_id") % 10 == 0, **options)
 
 
+def brute_force(vectors, every=10):
+    whole = {n: [math.floor(1024 * x) for x in vector] for n, vector in vectors.items()}
+    for query in (n for n in whole if n % every == 0):
+        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole}
+        best = sorted(whole.keys() - {query}, key=lambda n: (-scores[n], n))[:10]
+        yield from ((query, rank, n, scores[n]) for rank, n in enumerate(best, start=1))
+
+
 def test_top_scores_match_brute_force_across_blocks(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(400, 6)) * rng.choice([0.01, 1, 900], (400, 1))
     vectors[::3], vectors[10] = vectors[0], 0
     usable = dict(enumerate(vectors.tolist(), start=-20)) | {500: [1.5], 510: []}
-    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0], [1e30]]
+    usable |= {511: [3e6, 0.0], 512: [1e8, *[0.0] * 5, 1e30], 513: [-1e8, *[0.0] * 6, 1e200]}
+    unusable = [None, [1.0, None], [math.nan], [-math.inf, 1.0]]
     odd = [*zip(range(600, 700, 10), unusable), (None, [1.0]), (500, [1.5]), (500, [2.0])]
+    assert_same_rows(search(spark, [*usable.items(), *odd], block_rows=30), brute_force(usable))
 
-    whole = {n: [math.floor(1024 * x) for x in vector] for n, vector in usable.items()}
-    expected = []
-    for query in (n for n in whole if n % 10 == 0):
-        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole}
-        best = sorted(whole.keys() - {query}, key=lambda n: (-scores[n], n))[:10]
-        expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, start=1)]
-    assert_same_rows(search(spark, [*usable.items(), *odd], block_rows=30), expected)
+
+def test_only_a_returned_score_may_not_overflow(spark):
+    vectors = {n: [1.0, n / 8] for n in range(12)} | {12: [3e6, 0.0], 13: [-1e30, 0.0]}
+    found = search(spark, vectors.items()).collect()
+    assert_same_rows(found, brute_force(vectors))
+    assert (0, 1, 12, 3_145_728_000_000) in found
+    with pytest.raises(SparkRuntimeException, match="inner product of 0 and 1 overflows"):
+        search(spark, [(0, [1.0]), (1, [1e30])]).collect()
+
+
+def test_queries_skip_most_blocks_of_clustered_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    clustered = rng.normal(size=(24, 16)).repeat(40, axis=0) + rng.normal(0, 0.02, (960, 16))
+    vectors, visits, promising = dict(enumerate(clustered.tolist())), [], _Search.promising
+
+    def counting(*arguments):
+        chosen = promising(*arguments)
+        visits.append(chosen.count())
+        return chosen
+
+    monkeypatch.setattr(_Search, "promising", counting)
+    assert_same_rows(search(spark, vectors.items(), pivots=24, block_rows=20), brute_force(vectors))
+    queries, blocks = 96, 48
+    assert 0 < sum(visits) < 0.1 * queries * blocks
 
 
 def test_pivots_spare_most_candidates_of_clustered_vectors():
