@@ -7,6 +7,10 @@ tokens, and the rest are joined, which leaves no hot key in the join.
 
 Training is Baum-Welch. Every task sums the expected counts of its own texts, Spark adds those up,
 and the totals give the next parameters (Rabiner, Proceedings of the IEEE, 1989).
+
+A task steps through many sequences side by side. A long text takes part as several *stretches*.
+Their state-to-state matrices are chained first, which gives each stretch the forward and backward
+vectors of the whole text, so neither counts nor likelihoods depend on where the cuts fall.
 """
 
 import logging
@@ -41,19 +45,39 @@ _SCORE_BYTES = 1 << 23
 
 
 class Lanes(NamedTuple):
-    """Sequences side by side, longest first, so that a time step is one slice of ``places``."""
+    """Sequences side by side, so that a time step is one slice of ``places``.
+
+    ``order`` lists the sequences by lane, longest first, and ``lasts`` where each lane ends.
+    """
 
     places: np.ndarray
     steps: list[slice]
+    order: np.ndarray
+    lasts: np.ndarray
 
     @classmethod
     def of(cls, offsets: np.ndarray) -> "Lanes":
-        """The layout for the consecutive sequences that begin at ``offsets``."""
+        """The layout for the consecutive, non-empty sequences that begin at ``offsets``."""
         sizes = np.diff(offsets)
         running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-        starts = offsets[np.argsort(-sizes, kind="stable")]
-        places = starts[ranges(0, running)] + np.repeat(np.arange(len(running)), running)
-        return cls(places, [slice(*ends) for ends in pairwise(offsets_of(running).tolist())])
+        order, begins = np.argsort(-sizes, kind="stable"), offsets_of(running)
+        places = offsets[order][ranges(0, running)] + np.repeat(np.arange(len(running)), running)
+        steps = [slice(*ends) for ends in pairwise(begins.tolist())]
+        return cls(places, steps, order, begins[sizes[order] - 1] + np.arange(len(order)))
+
+
+class Stretches(NamedTuple):
+    """Sequences cut into ``lanes`` of bounded length, with what each lane needs from the others.
+
+    ``entering[state, lane]`` is the chance of a lane's first state given all earlier symbols.
+    ``ahead`` is in proportion to that of all later symbols given the state just after the lane.
+    """
+
+    lanes: Lanes
+    entering: np.ndarray
+    ahead: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
 
 
 class Chain(NamedTuple):
@@ -72,11 +96,53 @@ class Chain(NamedTuple):
         lifts = (emitted / unigram[:, None] + len(unigram)) / (emitted.sum(axis=0) + len(unigram))
         return cls(moves[0], moves[1:], lifts)
 
-    def log10_lifts(self, sequences: Lists) -> np.ndarray:
+    def _transfers(self, sequences: Lists) -> np.ndarray:
+        """``[sequence, first state, state after the last]``: weights of all paths, up to scale."""
+        lanes, states = Lanes.of(sequences.offsets), len(self.start)
+        symbols = sequences.values[lanes.places]
+        finished = np.empty((states, states, len(lanes.order)), self.lifts.dtype)
+        products = np.broadcast_to(np.eye(states, dtype=finished.dtype)[..., None], finished.shape)
+        for step in lanes.steps:
+            running = step.stop - step.start
+            finished[..., running : products.shape[2]] = products[..., running:]
+            products = products[..., :running]
+            lifted = self.lifts.take(symbols[step], axis=0).T.copy()
+            lifted /= products.sum(axis=(0, 1))
+            joint = (products * lifted[:, None]).reshape(states, -1)
+            products = (self.transitions.T @ joint).reshape(states, states, running)
+        finished[..., : products.shape[2]] = products
+        return finished.T[np.argsort(lanes.order)]
+
+    def _stretches(self, sequences: Lists, length: int) -> Stretches:
+        """Cut the sequences, and carry both recursions from stretch to stretch."""
+        counts = -(-sequences.sizes // length)
+        numbers, totals = ranges(0, counts), np.repeat(counts, counts)
+        starts = np.repeat(sequences.offsets[:-1], counts) + numbers * length
+        cut = Lists(sequences.values, np.append(starts, len(sequences.values)))
+        entering = np.tile(self.start, (len(starts), 1))
+        ahead = np.ones_like(entering)
+
+        def carry(vectors: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+            moved = np.einsum("ni,nij->nj", vectors, matrices)
+            return moved / moved.sum(axis=1, keepdims=True)
+
+        if len(linked := np.flatnonzero(totals > 1)):
+            transfers = self._transfers(cut.take(linked))
+            chains = Lanes.of(offsets_of(counts[counts > 1]))
+            later = [chains.places[step] for step in chains.steps[1:]]
+            for at in later:
+                entering[linked[at]] = carry(entering[linked[at - 1]], transfers[at - 1])
+            for at in reversed(later):
+                ahead[linked[at - 1]] = carry(ahead[linked[at]], transfers[at].swapaxes(1, 2))
+        lanes = Lanes.of(cut.offsets)
+        by_stretch = entering, ahead, numbers == 0, numbers == totals - 1
+        return Stretches(lanes, *(part[lanes.order].T for part in by_stretch))
+
+    def log10_lifts(self, sequences: Lists, stretch: int = STRETCH_TOKENS) -> np.ndarray:
         """Each whole sequence's log10 likelihood less its unigram one, by the forward recursion."""
-        lanes = Lanes.of(sequences.offsets)
+        lanes, entering, *_ = self._stretches(sequences, stretch)
         symbols, scales = sequences.values[lanes.places], np.empty(len(lanes.places))
-        ones, expected = np.ones(len(self.start)), self.start[None]
+        ones, expected = np.ones(len(self.start)), entering.T
         for step in lanes.steps:
             joint = self.lifts.take(symbols[step], axis=0)
             joint *= expected[: len(joint)]
@@ -86,14 +152,16 @@ class Chain(NamedTuple):
         logs[lanes.places] = np.log10(scales)
         return sequences.reduce(logs)
 
-    def expected_counts(self, sequences: Lists) -> tuple[np.ndarray, float]:
+    def expected_counts(
+        self, sequences: Lists, stretch: int = STRETCH_TOKENS
+    ) -> tuple[np.ndarray, float]:
         """The E-step: counts in the layout that ``from_counts`` reads, and the total log lift."""
-        start, transitions, lifts = (part.astype(np.float32) for part in self)
-        lanes = Lanes.of(sequences.offsets)
+        start, transitions, lifts = single = Chain(*(part.astype(np.float32) for part in self))
+        lanes, expected, beyond, is_first, is_last = single._stretches(sequences, stretch)
         symbols = sequences.values[lanes.places].astype(np.intp)
-        # Each step's arrays are [state, sequence], so that NumPy's inner loops are long.
+        # Each step's arrays are [state, lane], so that NumPy's inner loops are long.
         beliefs = np.empty((len(start), len(symbols)), np.float32)
-        scales, emitted, expected = np.empty_like(beliefs[0]), [], start[:, None]
+        scales, emitted = np.empty_like(beliefs[0]), []
         for step in lanes.steps:
             lifted = lifts.take(symbols[step], axis=0).T.copy()
             joint = lifted * expected[:, : step.stop - step.start]
@@ -101,7 +169,11 @@ class Chain(NamedTuple):
             emitted.append(lifted * inverse)
             expected = transitions.T @ np.multiply(joint, inverse, out=beliefs[:, step])
 
-        moves, backward = np.zeros(transitions.shape), np.ones_like(emitted[0])
+        closing, backward = beliefs[:, lanes.lasts], transitions @ beyond
+        evidence = (closing * backward).sum(axis=0)
+        backward /= evidence
+        beliefs[:, lanes.lasts] *= backward
+        moves = (closing[:, ~is_last] @ (beyond / evidence)[:, ~is_last].T).astype(float)
         for before in reversed(lanes.steps[:-1]):
             ahead = emitted.pop()
             running = ahead.shape[1]
@@ -113,8 +185,9 @@ class Chain(NamedTuple):
         emissions = np.zeros(lifts.T.shape, np.float32)
         for sums, state in zip(emissions, beliefs):
             np.add.at(sums, symbols, state)
-        counts = [beliefs[:, lanes.steps[0]].sum(axis=1), moves * transitions, emissions.T]
-        return np.vstack(counts), -np.log(scales).sum(dtype=float)
+        openings = beliefs[:, lanes.steps[0]][:, is_first].sum(axis=1)
+        counts = np.vstack([openings, moves * transitions, emissions.T])
+        return counts, -np.log(scales).sum(dtype=float)
 
 
 class Vocabulary(NamedTuple):
@@ -182,22 +255,20 @@ def _vocabulary(counts: DataFrame, symbols: int, held_tokens: int) -> Vocabulary
     return Vocabulary(tokens, seen, own, int(totals.sum()), int(sizes.sum()))
 
 
-def _stretches(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """All training tokens as symbols, in consecutive stretches of at most ``STRETCH_TOKENS``."""
+def _sequences(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each whole training text as symbols."""
 
     def encode(batch: pa.RecordBatch) -> Columns:
         tokens = tokens_of(batch["text"])
         symbols = vocabulary.symbols_of(vocabulary.tokens.get_indexer(tokens.values))
-        pieces = -(-tokens.sizes // STRETCH_TOKENS)
-        starts = np.repeat(tokens.offsets[:-1], pieces) + ranges(0, pieces) * STRETCH_TOKENS
-        return [Lists(symbols, np.append(starts, len(symbols))).to_binary()]
+        return [Lists(symbols, tokens.offsets).to_binary()]
 
     return materialize(map_batches(texts, encode, "symbols binary"))
 
 
-def _first_chain(stretches: DataFrame, unigram: np.ndarray, states: int) -> Chain:
-    """States that tend to persist, each leaning towards the symbols of one training stretch."""
-    sample = hash_sample(stretches, 4 * states, "symbols").collect()
+def _first_chain(sequences: DataFrame, unigram: np.ndarray, states: int) -> Chain:
+    """States that tend to persist, each leaning towards the symbols of one training text."""
+    sample = hash_sample(sequences, 4 * states, "symbols").collect()
     seeds = sorted(dict.fromkeys(bytes(row[0]) for row in sample), key=len, reverse=True)
     lifts = np.ones((len(unigram), states))
     for state, seed in enumerate(seeds[:states]):
@@ -207,8 +278,8 @@ def _first_chain(stretches: DataFrame, unigram: np.ndarray, states: int) -> Chai
     return Chain(np.full(states, 1 / states), transitions, lifts)
 
 
-def _expected_counts(stretches: DataFrame, chain: Chain) -> tuple[np.ndarray, float]:
-    """One E-step over all stretches. The log lift is summed along, as one more row of counts."""
+def _expected_counts(sequences: DataFrame, chain: Chain) -> tuple[np.ndarray, float]:
+    """One E-step over all sequences. The log lift is summed along, as one more row of counts."""
     names = [f"state_{state}" for state in range(len(chain.start))]
     shape = (len(names) + len(chain.lifts) + 2, len(names))
 
@@ -222,7 +293,7 @@ def _expected_counts(stretches: DataFrame, chain: Chain) -> tuple[np.ndarray, fl
         yield used, *sums[used].T
 
     columns = "line long, " + ", ".join(f"{name} double" for name in names)
-    totals = map_partitions(stretches, accumulate, columns).groupBy("line").sum(*names).toArrow()
+    totals = map_partitions(sequences, accumulate, columns).groupBy("line").sum(*names).toArrow()
     sums = np.zeros(shape)
     sums[totals["line"].to_numpy()] = np.column_stack(totals.columns[1:])
     return sums[:-1], sums[-1, 0]
@@ -237,19 +308,23 @@ def train_markov_model(
 ) -> MarkovModel:
     """Train on every token of every ``text``, until a pass gains under ``tolerance`` nats a token.
 
-    A null or empty text is just the end token, and repeated rows count each time. Without rows
-    the model gives every token the probability of the unseen. ``held_tokens`` bounds the counts
-    that are collected and sent to the tasks.
+    Every token has its own probability from all its counts. The commonest ``symbols`` tokens also
+    learn which states favour them; the others learn that as one group, as do tokens seen fewer than
+    five times. ``held_tokens`` bounds the counts that are collected and sent to the tasks.
+
+    A text of any length is one sequence. A null or empty text is just the end token, repeated rows
+    count each time, and other columns are ignored. Without rows the model gives every token the
+    probability of the unseen.
     """
     if symbols > min(MAX_SYMBOLS, held_tokens) or tolerance <= 0:
         raise ValueError("symbols must fit 16 bits and held_tokens, and tolerance must be positive")
     texts = docs.select(whole_text())
     counts = _token_counts(texts)
     vocabulary = _vocabulary(counts, symbols, held_tokens)
-    stretches, unigram = _stretches(texts, vocabulary), vocabulary.unigram()
-    chain, gains = _first_chain(stretches, unigram, states), []
+    sequences, unigram = _sequences(texts, vocabulary), vocabulary.unigram()
+    chain, gains = _first_chain(sequences, unigram, states), []
     while len(gains) < 2 or gains[-1] - gains[-2] >= tolerance:
-        expected, log_lift = _expected_counts(stretches, chain)
+        expected, log_lift = _expected_counts(sequences, chain)
         chain = Chain.from_counts(expected, unigram)
         gains.append(log_lift / max(vocabulary.total, 1))
         log.info("pass %d: %.4f nats a token above the unigram", len(gains), gains[-1])
@@ -261,8 +336,9 @@ def score_texts(docs: DataFrame, model: MarkovModel) -> DataFrame:
 
     ``score`` is the exact log10 probability of the text and its end under the model, and
     ``base_score`` that under the smoothed unigram. ``n_known`` counts tokens seen in training.
-    A null or empty text is just the end token. Rows with a null or repeated ``doc_id`` are scored
-    like any other, and no rows give no rows.
+    A null or empty text is just the end token, and a very long one costs about as much per token as
+    a short one. Rows with a null or repeated ``doc_id`` are scored like any other, further columns
+    are ignored, and no rows give no rows.
     """
     vocabulary, chain = model.vocabulary, model.chain
 

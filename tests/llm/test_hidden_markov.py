@@ -33,10 +33,11 @@ def path_weights(chain, symbols):
     }
 
 
-def test_forward_recursion_sums_over_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 512])
+def test_forward_recursion_sums_over_all_paths(stretch):
     chain, _ = random_chain()
     expected = [math.log10(sum(path_weights(chain, symbols).values())) for symbols in SEQUENCES]
-    assert chain.log10_lifts(as_lists(SEQUENCES)) == pytest.approx(expected, abs=1e-12)
+    assert chain.log10_lifts(as_lists(SEQUENCES), stretch) == pytest.approx(expected, abs=1e-12)
 
 
 def test_probabilities_of_all_sequences_add_up_to_one():
@@ -46,7 +47,8 @@ def test_probabilities_of_all_sequences_add_up_to_one():
     assert lifts @ unigram[every].prod(axis=1) == pytest.approx(1)
 
 
-def test_expected_counts_weigh_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 512])
+def test_expected_counts_weigh_all_paths(stretch):
     chain, _ = random_chain()
     expected = np.zeros((3 + 1 + 4, 3))
     for symbols in SEQUENCES:
@@ -54,7 +56,19 @@ def test_expected_counts_weigh_all_paths():
         for path, weight in weights.items():
             lines = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in symbols)]
             np.add.at(expected, (lines, path * 2), weight / sum(weights.values()))
-    assert chain.expected_counts(as_lists(SEQUENCES))[0] == pytest.approx(expected, abs=1e-5)
+    found, _ = chain.expected_counts(as_lists(SEQUENCES), stretch)
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_long_texts_give_the_same_counts_and_scores_as_if_uncut():
+    rng = np.random.default_rng(1)
+    # States that hardly ever change and are hard to tell apart remember far across every cut.
+    sticky = 0.999 * np.eye(3) + rng.dirichlet(np.ones(3), 3) / 1000
+    chain = Chain(np.array([0.8, 0.1, 0.1]), sticky, rng.uniform(0.97, 1.03, (4, 3)))
+    texts = as_lists([rng.integers(4, size=size) for size in (5_000, 7, 512, 513, 1_024, 2_100)])
+    assert chain.log10_lifts(texts) == pytest.approx(chain.log10_lifts(texts, 10**6), abs=1e-9)
+    for cut, whole in zip(chain.expected_counts(texts), chain.expected_counts(texts, 10**6)):
+        assert cut == pytest.approx(whole, rel=1e-3)
 
 
 def test_counts_are_exact_and_the_states_beat_them_on_held_out_texts(spark):
