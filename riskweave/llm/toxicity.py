@@ -22,12 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.arrays import ALPHANUMERIC, Lists, Words, joined_bytes, shingles
-from riskweave.llm.corpus import Columns, doc_id, lookup_table, map_batches, whole_text
+from riskweave.llm.corpus import Columns, doc_id, lookup_table, map_batches, version, whole_text
 from riskweave.operators.skew import hash_sample, split_join
 from riskweave.sources.scratch import materialize
 
 FOLDS = 5
-MAX_TERMS = 100_000
 STEM_BYTES = 6
 NEARBY_WORDS = 4
 TIERS = (0.15, 0.3, 0.45, 0.6, 0.75, 0.9)
@@ -42,6 +41,8 @@ _UNMASKED = ALPHANUMERIC.translate(bytes.maketrans(b"013457", b"oieast"))
 _UPPER, _LOWER, _MASK, _SHOUT, _PUNCTUATION = range(1, 6)
 _COUNT_BYTES = 1 << 22
 _EXAMPLES_PER_TASK = 20_000
+# With fewer examples of a label on either side, none are kept back for the calibration.
+_LEAST_PER_LABEL = 10
 # A little of the trees' own score keeps the order of texts on a flat step of the calibration.
 _TIE_BREAK = 0.01
 
@@ -140,11 +141,12 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``toxic, fold, weight, text`` of the labelled rows.
+def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """``toxic, fold, weight, text`` of at most ``limit`` distinct labelled texts, chosen by a hash.
 
     Copies and most near copies have the same smallest shingle. Such a family shares a fold and a
-    total weight of 1, so that a much-copied text can't make its own words look toxic.
+    total weight of 1, so that a much-copied text can't make its own words look toxic. Equal rows
+    are one example with all their weight, so they can't crowd others out of the sample either.
     """
 
     def find_family(batch: pa.RecordBatch) -> Columns:
@@ -154,11 +156,21 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(doc_id())
     marks = lookup_table(known.agg(F.max("toxic").cast("int").alias("toxic")))
     labelled = docs.select(doc_id(), whole_text()).join(marks, "doc_id").select("toxic", "text")
-    members = materialize(map_batches(labelled, find_family, "toxic int, text string, family long"))
-    sizes = members.groupBy("family", "toxic").agg((1 / F.count("*")).alias("weight"))
-    return split_join(members, lookup_table(sizes), ["family", "toxic"]).select(
-        "toxic", F.pmod("family", F.lit(FOLDS)).alias("fold"), "weight", "text"
+    members = materialize(
+        map_batches(labelled, find_family, "toxic int, text string, family long").select(
+            "*", version(), F.monotonically_increasing_id().alias("row")
+        )
     )
+    family = ["family", "toxic"]
+    distinct = members.groupBy(*family, "version").agg(
+        F.min("row").alias("row"), F.count("*").alias("copies")
+    )
+    sizes = members.groupBy(*family).agg(F.count("*").alias("members"))
+    weighted = materialize(split_join(distinct, sizes, family))
+    chosen = hash_sample(weighted, limit, "version", "toxic").selectExpr(
+        "row", f"pmod(family, {FOLDS}) AS fold", "copies / members AS weight"
+    )
+    return members.join(lookup_table(chosen), "row").select("toxic", "fold", "weight", "text")
 
 
 def _sureness(toxic: Column, clean: Column, rate: float) -> Column:
@@ -169,7 +181,7 @@ def _sureness(toxic: Column, clean: Column, rate: float) -> Column:
 
 
 def _learn_lexicon(examples: DataFrame, rate: float) -> Lexicon:
-    """Count every term's labelled documents by fold, and collect the ``MAX_TERMS`` surest."""
+    """Count every term's examples by fold, and collect all terms that reach the lowest tier."""
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -192,8 +204,6 @@ def _learn_lexicon(examples: DataFrame, rate: float) -> Lexicon:
         .agg(*(F.sum(cell).cast("float").alias(cell) for cell in cells))
         .select("term", F.array(*weights).alias("weights"))
         .where(F.array_max("weights") >= TIERS[0])
-        .orderBy(F.desc(F.array_max("weights")), "term")
-        .limit(MAX_TERMS)
         .toArrow()
     )
     matrix = Lists.from_arrow(chosen["weights"]).values.reshape(-1, FOLDS + 1)
@@ -213,12 +223,15 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
-    The lexicon is counted over all of them. The trees and the calibration are fitted to at most
-    ``max_examples``, chosen by a hash. Null ids and labels teach nothing, and of several labels
-    for one id the highest counts. If the labels are all alike, or there are none, the model gives
+    The lexicon, the trees and the calibration are fitted to at most ``max_examples`` distinct whole
+    texts, chosen by a hash. That is the only bound on the lexicon. If there are under ten of a
+    label to fit or to calibrate on, all examples serve for both, so scores are then overconfident.
+
+    Null ids and labels teach nothing, a null text counts as empty, and of several labels for one id
+    the highest counts. If the examples' labels are all alike, or there are none, the model gives
     every text that label, or 0.
     """
-    examples = _examples(docs, labels)
+    examples = _examples(docs, labels, max_examples)
     rate = examples.agg(F.expr("sum(toxic * weight) / sum(weight)")).first()[0] or 0.0
     if not 0 < rate < 1:
         return ToxicityModel(rate)
@@ -228,15 +241,15 @@ def train_toxicity_model(
         return *batch.columns[:-1], lexicon.vectors(batch["text"], batch["fold"].to_numpy())
 
     columns = "label int, fold long, weight double, features array<double>"
-    described = materialize(map_batches(examples, describe, columns))
-    sample = materialize(hash_sample(described, max_examples, "features", "label"))
+    sample = materialize(map_batches(examples, describe, columns))
+    sizes = [size for *_, size in sample.groupBy(F.col("fold") > 0, "label").count().collect()]
     described = (
-        sample.repartition(-(-sample.count() // _EXAMPLES_PER_TASK))
+        sample.repartition(-(-sum(sizes) // _EXAMPLES_PER_TASK))
         .sortWithinPartitions("features", "label")
         .withColumn("features", array_to_vector(F.col("features")))
     )
     fitting, calibrating = described.where("fold > 0"), described.where("fold = 0")
-    if described.select(F.col("fold") > 0, "label").distinct().count() < 4:
+    if len(sizes) < 4 or min(sizes) < _LEAST_PER_LABEL:
         fitting = calibrating = described
     boosting = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.2, maxBins=128, seed=0)
     trees = boosting.setWeightCol("weight").fit(fitting)
@@ -247,8 +260,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row: the chance that it is toxic, from its whole text alone.
 
-    A null text is scored as the empty one. Rows with a null or repeated ``doc_id`` are scored like
-    any other, and no rows give no rows.
+    A null text is scored as the empty one, and no text is too long. Rows with a null or repeated
+    ``doc_id`` are scored like any other, further columns are ignored, and no rows give no rows.
     """
     if model.trees is None:
         return docs.select(doc_id(), F.lit(model.rate).alias("score"))

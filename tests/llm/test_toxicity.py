@@ -1,13 +1,27 @@
 """The insults in these texts are made up for the tests."""
 
 import random
+import re
+import string
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import IsotonicRegression
 
-from riskweave.llm.toxicity import FOLDS, Lexicon, score_toxicity, train_toxicity_model
+from riskweave.llm import corpus
+from riskweave.llm.toxicity import (
+    FOLDS,
+    INSULTS,
+    SECOND_PERSON,
+    TIERS,
+    Lexicon,
+    _terms,
+    score_toxicity,
+    train_toxicity_model,
+)
+from riskweave.session import setting
 from tests.llm.samples import ODD_ROWS, documents, invented_words, prose
 from tests.support import assert_same_rows, frame
 
@@ -22,7 +36,86 @@ def labelled_texts(rng, count):
         yield " ".join(rng.sample(words, len(words))), int(toxic)
 
 
-def test_held_out_texts_are_scored_by_a_learned_lexicon(spark):
+def plain_isotonic_fit(rows):
+    """The fitted value at each score: the greatest, over starts, of the least mean over ends."""
+    scores, labels, weights = np.array(rows).T
+    points = np.unique(scores)
+
+    def mean(low, high):
+        inside = (scores >= low) & (scores <= high)
+        return np.average(labels[inside], weights=weights[inside])
+
+    return {
+        at: max(min(mean(low, high) for high in points[n:]) for low in points[: n + 1])
+        for n, at in enumerate(points.tolist())
+    }
+
+
+def plain_features(text, word_weights, stem_weights):
+    data = text.encode()
+    words = re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", text.lower())
+    words = [word.translate(str.maketrans("013457", "oieast")) for word in words]
+    plain_marks = re.escape("".join(set(string.punctuation) - set("*@$#!?")))
+    styles = {
+        "capitals": "[A-Z]",
+        "shouts": "[!?]",
+        "punctuation": f"[{plain_marks}]",
+        "masked": "(?<=[A-Za-z])[0-9*@$#](?=[A-Za-z])",
+        "stretched": r"([A-Za-z])(?=\1\1)",
+    }
+    found = {k: len(re.findall(v.encode(), data)) / (len(data) + 1) for k, v in styles.items()}
+    weights = {
+        "words": [word_weights.get(word, 0) for word in words],
+        "stems": [stem_weights.get(word.encode()[:6], 0) for word in words],
+    }
+    pronouns = [at for at, word in enumerate(words) if word in SECOND_PERSON.split()]
+    insults = {at for at, word in enumerate(words) if word in INSULTS.split()}
+    hostile = insults | {at for own in weights.values() for at, w in enumerate(own) if w >= 0.5}
+    aimed = sum(any(abs(at - you) <= 4 for you in pronouns) for at in hostile)
+    counts = {"insults": len(insults), "pronouns": len(pronouns), "aimed": aimed}
+    for name, own in weights.items():
+        counts |= {f"{name}_from_{tier}": sum(w >= tier for w in own) for tier in TIERS}
+        found[f"surest_of_{name}"] = max(own, default=0)
+        found[f"weight_of_{name}"] = sum(w**4 for w in own)
+    length = max(len(words), 1)
+    densities = {f"density_of_{name}": count / length for name, count in counts.items()}
+    return found | counts | densities | {"length": length}
+
+
+def test_features_match_a_plain_count():
+    rng = random.Random(0)
+    words, stems = {"grobnik": 0.9, "zwurst": 0.4, "ka": 0.2}, {b"grobni": 0.5, b"katoni": 0.8}
+    pieces = [*SLURS, *"You tú gr0bn1kov katonima ka sh*t loooser 1d10t ?! ,; é".split(), *" " * 12]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(300)]
+    hashes = [_terms(pa.array(list(words)))[0], _terms(pa.array(list(stems), pa.string()))[1]]
+    weights = np.tile([*words.values(), *stems.values()], (FOLDS + 1, 1))
+    lexicon = Lexicon(pd.Index(np.concatenate([own.values for own in hashes])), weights)
+    found = lexicon.features(pa.array(texts), np.full(len(texts), FOLDS))
+    for n, text in enumerate(texts):
+        own = {name: values[n] for name, values in found.items()}
+        assert own == pytest.approx(plain_features(text, words, stems))
+
+
+def test_many_copies_of_few_texts_are_told_apart_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    rng = random.Random(1)
+    texts = [prose(rng, 20) + " you grobnik" * (n % 2) for n in range(20)]
+    docs = documents(spark, [(n, texts[n % 20]) for n in range(4_000)])
+    labels = frame(spark, [(n, n % 2) for n in range(4_000)], LABEL_COLUMNS)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        model = train_toxicity_model(docs, labels, max_examples=20, rounds=2)
+    scores = score_toxicity(documents(spark, enumerate(texts)), model).collect()
+    assert all(abs(score - n % 2) < 0.1 for n, score in scores)
+
+
+def test_held_out_texts_are_scored_by_a_learned_lexicon(spark, monkeypatch):
+    calibrated_on, fit = [], IsotonicRegression.fit
+
+    def recording(isotonic, rows):
+        calibrated_on.extend(rows.select("raw", "label", "weight").collect())
+        return fit(isotonic, rows)
+
+    monkeypatch.setattr(IsotonicRegression, "fit", recording)
     rng = random.Random(0)
     training = list(labelled_texts(rng, 600))
     training += [("harmless words in a much copied text by an idiot", 1)] * 200
@@ -42,6 +135,8 @@ def test_held_out_texts_are_scored_by_a_learned_lexicon(spark):
     errors = [abs(by_id[n] - toxic) for n, (_, toxic) in enumerate(held_out)]
     assert np.mean(errors) < 0.03 and max(errors[-3:]) < 0.3
     assert by_id[9001] == by_id[9002] < 0.3
+    curve = plain_isotonic_fit(calibrated_on)
+    assert {raw: model.calibration.predict(raw) for raw in curve} == pytest.approx(curve)
 
 
 @pytest.mark.parametrize(
