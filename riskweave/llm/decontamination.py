@@ -6,13 +6,13 @@ upper size. Within a partition, containment implies a known Jaccard similarity w
 which fixes how many MinHash values that partition needs (after Zhu et al., "LSH Ensemble", 2016).
 An item that shares any value with a window is checked exactly against the whole document.
 
-The items are indexed in shards of bounded size that travel to the tasks; documents don't move.
+The items and their values stay tables, and the corpus is read once whatever their size. Only a
+Bloom filter of bounded size travels to the tasks, to keep nearly all windows out of the join.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +21,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.arrays import ALPHANUMERIC, Lists, Words, mix, offsets_of, ranges, shingles
-from riskweave.llm.corpus import Columns, doc_id, map_batches, version, whole_text, without
+from riskweave.llm.corpus import Columns, doc_id, map_partitions, version, whole_text, without
 from riskweave.operators.skew import split_join
 from riskweave.sources.scratch import materialize
 
-SHARD_SHINGLES = 1_000_000
 MISS_CHANCE = 1e-6
+# 32 MiB, which is ample for some 200,000 items. More only send more documents to the join.
+MAX_FILTER_BITS = 1 << 28
 
 _SMALLEST_BLOCK = 16
-_SLOTS_PER_MINIMUM = 32
-_MAX_SLOTS = 1 << 24
+_BITS_PER_KEY = 64
+_PROBES = 4
+_LOW_HALF = (1 << 32) - 1
 
 
-def plain_shingles(texts: pa.Array, width: int) -> Lists:
-    """Each text's shingles in order, ignoring case and ASCII punctuation."""
-    return shingles(Words.of(pc.utf8_lower(texts), ALPHANUMERIC).hashes(), width)
+class Matching(NamedTuple):
+    """When a document holds an item, as ``find_leaks`` describes it."""
+
+    width: int = 5
+    threshold: float = 0.8
+    min_words: int = 4
+
+
+STANDARD_MATCHING = Matching()
+
+
+class _KeyFilter(NamedTuple):
+    """A Bloom filter as 64-bit ``words``, of which there are a power of two."""
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame, count: int, max_bits: int) -> "_KeyFilter":
+        """The filter of a ``key`` column; only its own words are collected."""
+        size = max(1 << (min(_BITS_PER_KEY * count, max_bits) - 1).bit_length(), 64)
+        first, stride = F.shiftright("key", 32), F.col("key").bitwiseAND(_LOW_HALF)
+        slots = ((first + n * stride).bitwiseAND(size - 1) for n in range(_PROBES))
+        filled = (
+            keys.select(F.explode(F.array(*slots)).alias("slot"))
+            .groupBy(F.expr("slot DIV 64 AS word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
+            .toArrow()
+        )
+        words = np.zeros(size // 64, np.int64)
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words)
+
+    def passing(self, keys: np.ndarray) -> np.ndarray:
+        """The places of all keys that are in the filter, and of a few others."""
+        places = np.arange(len(keys))
+        for n in range(_PROBES):
+            slots = ((keys >> 32) + n * (keys & _LOW_HALF)) & 64 * len(self.words) - 1
+            hits = np.flatnonzero(self.words.take(slots >> 6) >> (slots & 63) & 1)
+            places, keys = places[hits], keys[hits]
+        return places
+
+
+def _plain_words(texts: pa.Array) -> Lists:
+    """Each text's words, ignoring case and ASCII punctuation."""
+    return Words.of(pc.utf8_lower(texts), ALPHANUMERIC).hashes()
 
 
 def _permuted(hashes: np.ndarray, number: int) -> np.ndarray:
@@ -43,152 +87,165 @@ def _permuted(hashes: np.ndarray, number: int) -> np.ndarray:
     return hashes * (mix(np.array([number])).astype(np.uint32) | 1)
 
 
-@dataclass(frozen=True)
-class _Partition:
-    """Items of at most ``block`` shingles: under each permutation, their sorted minima and rows."""
-
-    block: int
-    minima: list[np.ndarray]
-    items: list[np.ndarray]
-
-
-class ItemIndex:
-    """The MinHash values of benchmark items, partitioned by size, and their exact shingle sets."""
-
-    def __init__(self, items: Lists, threshold: float):
-        self.sets, self.threshold = items.distinct(), threshold
-        blocks = 1 << np.ceil(np.log2(np.maximum(items.sizes, _SMALLEST_BLOCK))).astype(int)
-        shared = threshold * self.sets.sizes
-        similarity = shared / (2 * blocks + self.sets.sizes - shared)
-        lengths = np.ceil(math.log(MISS_CHANCE) / np.log1p(-similarity)).astype(int)
-
-        self.permutations = lengths.max(initial=0)
-        self.partitions = [_Partition(int(block), [], []) for block in np.unique(blocks)]
-        slots = 1 << int(_SLOTS_PER_MINIMUM * lengths.sum()).bit_length()
-        self.occupied = np.zeros(min(slots, _MAX_SLOTS), bool)
-        for partition in self.partitions:
-            members = np.flatnonzero(blocks == partition.block)
-            for number in range(lengths[members].max()):
-                members = members[lengths[members] > number]
-                own = self.sets.take(members)
-                minima = own.reduce(_permuted(own.values.astype(np.uint32), number), np.minimum)
-                order = minima.argsort()
-                partition.minima.append(minima[order])
-                partition.items.append(members[order].astype(np.int32))
-                self.occupied[self._slots(minima)] = True
-
-    def contained(self, docs: Lists) -> Iterator[tuple[int, int, int]]:
-        """``document, item, shared shingles`` for the items that reach the threshold."""
-        rows, items = np.unique(np.hstack([np.zeros((2, 0), int), *self._candidates(docs)]), axis=1)
-        rows, firsts = np.unique(rows, return_index=True)
-        for row, suspects in zip(rows, np.split(items, firsts[1:])):
-            held = np.sort(docs.values[docs.offsets[row] : docs.offsets[row + 1]])
-            wanted = self.sets.take(suspects)
-            nearest = held.take(np.searchsorted(held, wanted.values), mode="clip")
-            shared = wanted.reduce(nearest == wanted.values)
-            for at in np.flatnonzero(shared / wanted.sizes >= self.threshold):
-                yield row, suspects[at], shared[at]
-
-    def _candidates(self, docs: Lists) -> Iterator[np.ndarray]:
-        """Pairs of document and item, wherever a window and the item have the same minimum."""
-        counts = -(-docs.sizes // _SMALLEST_BLOCK)
-        owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-        places = docs.offsets[owners] + numbers * _SMALLEST_BLOCK + np.c_[:_SMALLEST_BLOCK]
-        cells = docs.values.astype(np.uint32)[np.minimum(places, docs.offsets[owners + 1] - 1)]
-        last_cells = offsets_of(counts)[owners + 1] - 1
-
-        windows = []
-        for partition in self.partitions:
-            stride = partition.block // _SMALLEST_BLOCK
-            firsts = np.flatnonzero(numbers % stride == 0)
-            reach = min(2 * stride, counts.max(initial=1))
-            windows.append(np.minimum(firsts + np.c_[:reach], last_cells[firsts]))
-
-        for number in range(self.permutations):
-            cell_minima = _permuted(cells, number).min(axis=0)
-            for partition, window in zip(self.partitions, windows):
-                if number < len(partition.minima):
-                    minima = cell_minima.take(window).min(axis=0)
-                    hits = np.flatnonzero(self.occupied.take(self._slots(minima)))
-                    low = partition.minima[number].searchsorted(minima[hits])
-                    found = partition.minima[number].searchsorted(minima[hits], "right") - low
-                    if found.any():
-                        items = partition.items[number][ranges(low, found)]
-                        yield np.stack([np.repeat(owners[window[0, hits]], found), items])
-
-    def _slots(self, minima: np.ndarray) -> np.ndarray:
-        return minima & len(self.occupied) - 1
+def _keys(minima: np.ndarray, block: int, number: int) -> np.ndarray:
+    """MinHash values as keys that are equal only within a partition and a permutation."""
+    return mix(minima + np.int64((number << 6 | block.bit_length()) << 32))
+
+
+def _signed_items(items: DataFrame, matching: Matching) -> DataFrame:
+    """``item_id, width, block, wanted, keys``: each item's partition, shingles and MinHashes."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = _plain_words(batch["text"])
+            is_short = (words.sizes >= matching.min_words) & (words.sizes < matching.width)
+            widths = np.where(is_short, words.sizes, matching.width)
+            levels = np.ceil(np.log2(np.maximum(words.sizes - widths + 1, _SMALLEST_BLOCK)))
+            partitions = np.column_stack([widths, 1 << levels.astype(int)])
+            worded = np.flatnonzero(words.sizes)
+            for width, block in np.unique(partitions[worded], axis=0).tolist():
+                rows = worded[(partitions[worded] == (width, block)).all(axis=1)]
+                sets = shingles(words.take(rows), width).distinct()
+                keys = _signatures(sets, block, matching.threshold)
+                own = (np.full(len(rows), value) for value in (width, block))
+                yield batch["item_id"].take(rows), *own, sets.to_arrow(), keys.to_arrow()
+
+    distinct = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    columns = "item_id long, width long, block long, wanted array<long>, keys array<long>"
+    return map_partitions(distinct, sign, columns)
+
+
+def _signatures(sets: Lists, block: int, threshold: float) -> Lists:
+    """For sets of one partition, as many keys as make a miss rarer than ``MISS_CHANCE``."""
+    shared = threshold * sets.sizes
+    similarity = shared / (2 * block + sets.sizes - shared)
+    lengths = np.ceil(math.log(MISS_CHANCE) / np.log1p(-similarity)).astype(int)
+    keys = Lists.of_sizes(np.empty(lengths.sum(), np.int64), lengths)
+    for number in range(lengths.max()):
+        members = np.flatnonzero(lengths > number)
+        own = sets.take(members)
+        minima = own.reduce(_permuted(own.values.astype(np.uint32), number), np.minimum)
+        keys.values[keys.offsets[members] + number] = _keys(minima, block, number)
+    return keys
+
+
+def _window_keys(docs: Lists, permutations: Mapping[int, int], known: _KeyFilter) -> Lists:
+    """Each document's ``known`` keys, for blocks of each size under its number of permutations."""
+    counts = -(-docs.sizes // _SMALLEST_BLOCK)
+    owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+    places = docs.offsets[owners] + numbers * _SMALLEST_BLOCK + np.c_[:_SMALLEST_BLOCK]
+    cells = docs.values.astype(np.uint32)[np.minimum(places, docs.offsets[owners + 1] - 1)]
+    last_cells = offsets_of(counts)[owners + 1] - 1
+
+    windows, found = {}, []
+    for block in permutations:
+        stride = block // _SMALLEST_BLOCK
+        firsts = np.flatnonzero(numbers % stride == 0)
+        reach = min(2 * stride, counts.max(initial=1))
+        windows[block] = np.minimum(firsts + np.c_[:reach], last_cells[firsts])
+
+    for number in range(max(permutations.values())):
+        cell_minima = _permuted(cells, number).min(axis=0)
+        used = {block: windows[block] for block, count in permutations.items() if number < count}
+        minima = {block: cell_minima.take(window).min(axis=0) for block, window in used.items()}
+        keys = np.concatenate([_keys(own, block, number) for block, own in minima.items()])
+        hits = known.passing(keys)
+        first_cells = np.concatenate([window[0] for window in used.values()])
+        found.append([owners[first_cells[hits]], keys[hits]])
+    rows, keys = np.unique(np.hstack(found), axis=1)
+    return Lists.of_sizes(keys, np.bincount(rows, minlength=len(counts)))
+
+
+def _suspects(docs: DataFrame, signed: DataFrame, max_filter_bits: int) -> DataFrame:
+    """``doc_id, version, held, keys``: the shingles of each text that may have an item's key."""
+    sizes = F.size("keys")
+    partitions = signed.groupBy("width", "block").agg(F.max(sizes), F.sum(sizes)).collect()
+    by_width = {}
+    for width, block, permutations, _ in partitions:
+        by_width.setdefault(width, {})[block] = permutations
+    keys, count = signed.select(F.explode("keys").alias("key")), sum(n for *_, n in partitions)
+    known = _KeyFilter.of(keys, count, max_filter_bits)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = _plain_words(batch["text"])
+            for width, permutations in by_width.items():
+                runs = shingles(words, width)
+                found = _window_keys(runs, permutations, known)
+                rows = np.flatnonzero(found.sizes)
+                lists = runs.take(rows).distinct().to_arrow(), found.take(rows).to_arrow()
+                yield *batch.select(["doc_id", "version"]).take(rows).columns, *lists
+
+    columns = "doc_id long, version long, held array<long>, keys array<long>"
+    return map_partitions(docs.select(doc_id(), version(), whole_text()), search, columns)
 
 
 def _matches(
-    docs: DataFrame, items: DataFrame, width: int, threshold: float, shard_shingles: int
+    docs: DataFrame, items: DataFrame, matching: Matching, max_filter_bits: int = MAX_FILTER_BITS
 ) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    shingled = materialize(
-        map_batches(
-            items.select(F.col("item_id").cast("long"), whole_text()).distinct(),
-            lambda batch: (batch["item_id"], plain_shingles(batch["text"], width).to_arrow()),
-            "item_id long, shingles array<long>",
-        ).where("size(shingles) > 0")
+    """``doc_id, version, item_id, containment``, once or more for each item that a text holds."""
+    if not 0 < matching.threshold <= 1 or min(matching.width, matching.min_words) < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and lengths at least 1")
+    serial = F.monotonically_increasing_id()
+    signed = materialize(_signed_items(items, matching).withColumn("item", serial))
+    suspects = materialize(_suspects(docs, signed, max_filter_bits).withColumn("suspect", serial))
+
+    key = F.explode("keys").alias("key")
+    sharing = split_join(suspects.select("suspect", key), signed.select("item", key), ["key"])
+    pairs = sharing.select("suspect", "item").distinct()
+    sought = split_join(pairs, signed.select("item", "item_id", "wanted"), ["item"])
+    containment = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
+    # Both sides grow with the corpus, however small their files look.
+    return (
+        split_join(sought, suspects.hint("merge"), ["suspect"])
+        .select("doc_id", "version", "item_id", containment.alias("containment"))
+        .where(F.col("containment") >= matching.threshold)
     )
-    total = shingled.agg(F.sum(F.size("shingles") + _SMALLEST_BLOCK)).first()[0] or 1
-    shards = -(-total // shard_shingles)
-
-    def search_shard(number: int) -> DataFrame:
-        shard = shingled.where(F.pmod(F.xxhash64("*"), F.lit(shards)) == number).toArrow()
-        index = ItemIndex(Lists.from_arrow(shard["shingles"]), threshold)
-        item_ids, sizes = shard["item_id"].combine_chunks(), index.sets.sizes
-
-        def search(batch: pa.RecordBatch) -> Columns:
-            found = list(index.contained(plain_shingles(batch["text"], width)))
-            rows, hits, shared = np.array(found, np.int64).reshape(-1, 3).T
-            keys = batch.select(["doc_id", "version"]).take(rows)
-            return *keys.columns, item_ids.take(hits), shared / sizes[hits]
-
-        columns = "doc_id long, version long, item_id long, containment double"
-        return map_batches(docs.select(doc_id(), version(), whole_text()), search, columns)
-
-    return reduce(DataFrame.union, map(search_shard, range(shards)))
 
 
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
-    width: int = 5,
-    threshold: float = 0.8,
-    shard_shingles: int = SHARD_SHINGLES,
+    matching: Matching = STANDARD_MATCHING,
+    max_filter_bits: int = MAX_FILTER_BITS,
 ) -> DataFrame:
     """``doc_id, item_id, containment`` for each benchmark item that a document holds.
 
     Containment is the share of the item's distinct ``width``-word shingles that occur anywhere in
     the document, ignoring case and ASCII punctuation, and must reach ``threshold``. It is exact.
-    A passage no longer than the item is missed with a chance below ``MISS_CHANCE``. The corpus
-    is read once for every ``shard_shingles`` shingles of the benchmark.
-
-    A text of fewer than ``width`` words is one shingle, so such an item matches only a document
-    of just those words. Texts that are null or have no words match nothing. Each pair of ids
-    comes once, with its highest containment; null is an id like any other. An empty table on
-    either side gives no rows.
+    A passage no longer than the item is missed with a chance below ``MISS_CHANCE``. The filter's
+    size affects only the speed.
+
+    An item of fewer than ``width`` words is one shingle of its own length. Below ``min_words`` it
+    would occur by chance, so it matches only a document of just those words. Texts may be of any
+    length, and those that are null or have no words match nothing. Each pair of ids comes once,
+    with its highest containment; null is an id like any other. Further columns are ignored, and an
+    empty table on either side gives no rows.
     """
-    found = _matches(docs, items, width, threshold, shard_shingles)
+    found = _matches(docs, items, matching, max_filter_bits)
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
-def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """``doc_id, contaminated, n_items, containment`` for every row, from ``find_leaks``."""
-    totals = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"), F.max("containment").alias("containment")
+def contamination_report(
+    docs: DataFrame, items: DataFrame, matching: Matching = STANDARD_MATCHING
+) -> DataFrame:
+    """``doc_id, contaminated, n_items, containment`` for every row, as in ``find_leaks``.
+
+    A row is judged by its own text, even if its id is null or shared. Repeated rows each come out.
+    """
+    text = ["doc_id", "version"]
+    totals = _matches(docs, items, matching).groupBy(*text).agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.max("containment").alias("containment"),
     )
-    report = split_join(docs.select(doc_id()), totals, ["doc_id"], "left")
+    report = split_join(docs.select(doc_id(), version()), totals, text, "left")
     return report.fillna(0, ["n_items", "containment"]).selectExpr(
         "doc_id", "n_items > 0 AS contaminated", "n_items", "containment"
     )
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8
+    docs: DataFrame, items: DataFrame, matching: Matching = STANDARD_MATCHING
 ) -> DataFrame:
     """The rows of ``docs`` in whose own text ``find_leaks`` finds no item, whatever their ids."""
-    found = _matches(docs, items, width, threshold, SHARD_SHINGLES)
-    return without(docs, found.select("doc_id", "version").distinct())
+    return without(docs, _matches(docs, items, matching).select("doc_id", "version").distinct())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.decontamination import contamination_report, find_leaks
+from riskweave.llm.decontamination import contamination_report
 from riskweave.llm.hidden_markov import score_texts, train_markov_model
 from riskweave.llm.jaccard_join import similarity_classes
 from riskweave.llm.languages import identify_languages, train_language_model
@@ -44,7 +44,7 @@ def _span_summary(found: DataFrame, base: Column, kinds: list[str]) -> DataFrame
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, how many, and how fully."""
     docs = table(spark, sf_dir, "documents")
-    return contamination_report(docs, find_leaks(docs, table(spark, sf_dir, "benchmark")))
+    return contamination_report(docs, table(spark, sf_dir, "benchmark"))
 
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

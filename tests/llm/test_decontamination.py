@@ -1,14 +1,14 @@
 import random
 import re
 
-import pyarrow as pa
+import pytest
 
+from riskweave.llm import corpus
 from riskweave.llm.decontamination import (
-    ItemIndex,
+    MAX_FILTER_BITS,
     contamination_report,
     decontaminate,
     find_leaks,
-    plain_shingles,
 )
 from tests.llm.samples import ODD_ROWS, documents, ids_and_texts, prose, shingle_set
 from tests.support import assert_same_rows, frame
@@ -33,28 +33,44 @@ def planted():
             docs.append((100 + 10 * number + kind, f"{before} {passage} {prose(rng, number)}"))
     docs += [(200, f"{items[1][1]} {items[2][1]}"), (None, items[3][1]), (0, items[4][1])]
     odd_items = [items[1], (None, items[2][1]), (10, None), (11, ""), (12, "One!"), (13, "row")]
+    odd_items += [(14, "Who wrote Moby Dick?"), (15, "row comes twice")]
+    docs += [(201, "tell me who wrote moby dick, please"), (202, "who wrote about moby dick")]
     return docs + ODD_ROWS, items + odd_items
 
 
 def containments(text, items):
-    def shingles_of(some):
-        return shingle_set(re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", (some or "").lower()), 5)
-
-    held = shingles_of(text)
-    shares = {n: len(held & s) / len(s) for n, item in items if (s := shingles_of(item))}
+    def words(some):
+        return re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", (some or "").lower())
+
+    held, shares = {width: shingle_set(words(text), width) for width in (4, 5)}, {}
+    for n, item in items:
+        width = 4 if len(words(item)) == 4 else 5
+        if wanted := shingle_set(words(item), width):
+            shares[n] = len(held[width] & wanted) / len(wanted)
     return {n: share for n, share in shares.items() if share >= 0.8}
 
 
-def test_leaks_match_brute_force_with_the_items_in_shards(spark):
+@pytest.mark.parametrize("filter_bits", [64, MAX_FILTER_BITS])
+def test_leaks_match_brute_force_even_if_the_items_fill_the_filter(spark, filter_bits):
     docs, items = planted()
     expected = {(n, *found) for n, text in docs for found in containments(text, items).items()}
     benchmark = frame(spark, items, ITEM_COLUMNS)
-    leaks = find_leaks(documents(spark, docs), benchmark, shard_shingles=300)
+    leaks = find_leaks(documents(spark, docs), benchmark, max_filter_bits=filter_bits)
     assert_same_rows(leaks, expected)
-    assert (9004, 12, 1.0) in expected and any(share < 1 for *_, share in expected)
+    assert {(9004, 12, 1.0), (201, 14, 1.0)} < expected and any(s < 1 for *_, s in expected)
+
+
+def test_report_judges_each_row_by_its_own_text(spark):
+    docs, items = planted()
+    found = [(n, containments(text, items).values()) for n, text in docs]
+    expected = [(n, bool(shares), len(shares), max(shares, default=0.0)) for n, shares in found]
+    report = contamination_report(documents(spark, docs), frame(spark, items, ITEM_COLUMNS))
+    assert_same_rows(report, expected)
 
 
-def test_only_rows_with_a_leak_of_their_own_go(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
+def test_only_rows_with_a_leak_of_their_own_go(spark, as_if_large, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     docs, items = planted()
     given = documents(spark, docs)
     kept = decontaminate(given, frame(spark, items, ITEM_COLUMNS))
@@ -62,18 +78,17 @@ def test_only_rows_with_a_leak_of_their_own_go(spark):
     assert_same_rows(ids_and_texts(kept, given), clean)
 
 
-def test_a_passage_at_the_threshold_is_found_wherever_it_lies():
+def test_a_passage_at_the_threshold_is_found_wherever_it_lies(spark):
     rng = random.Random(1)
     item = prose(rng, 24)
     passage = " ".join(item.split()[:20])
-    index = ItemIndex(plain_shingles(pa.array([item]), 5), 0.8)
     texts = [f"{prose(rng, before)} {passage} x {prose(rng, 90)}" for before in range(400)]
-    found = list(index.contained(plain_shingles(pa.array(texts), 5)))
-    assert found == [(row, 0, 16) for row in range(400)]
+    found = find_leaks(documents(spark, enumerate(texts)), frame(spark, [(0, item)], ITEM_COLUMNS))
+    assert_same_rows(found, [(row, 0, 16 / 20) for row in range(400)])
 
 
 def test_empty_tables(spark):
     docs, none = documents(spark, ODD_ROWS), frame(spark, [], ITEM_COLUMNS)
-    report = contamination_report(docs, find_leaks(docs, none))
+    report = contamination_report(docs, none)
     assert_same_rows(report, [(n, False, 0, 0.0) for n, _ in ODD_ROWS])
     assert find_leaks(documents(spark, []), frame(spark, [(1, "a")], ITEM_COLUMNS)).isEmpty()
