@@ -2,8 +2,8 @@
 
 Patterns propose candidate spans. Regex, gazetteer and context labelers vote on each one, or
 abstain. Expectation-maximisation estimates from their agreement how reliable each labeler is, and
-the resulting soft labels train a logistic classifier of the span's shape, which speaks where the
-labelers are silent or divided (Ratner et al., "Data programming", 2016).
+the resulting soft labels train a logistic classifier of the span's shape and surroundings, which
+speaks where the labelers are silent or divided (Ratner et al., "Data programming", 2016).
 
 Votes and shapes are discrete, so the whole corpus reduces to counts of a bounded number of
 combinations, and only those are collected. Spans never leave their document's row.
@@ -25,9 +25,11 @@ LABELERS = ("validity", "layout", "boundary", "gazetteer", "context")
 
 _MARK = "\x01"
 _SUM_BLOCK = 128
+# Pronouns that tie what follows to a person, in English, German, French and Spanish.
+_PRONOUNS = "me|my|your|him|his|her|our|mein|meine|mon|votre|mi|su"
 _SHAPES = {
     "value": (r"\A.{0,9}\z", r".{18}", " ", r"(.)\1{3}"),
-    "before": (r"(\A|\n)\z", r"[:=] ?\z"),
+    "before": (r"(\A|\n)\z", r"[:=] ?\z", rf"(?iu)\b({_PRONOUNS})\b", r"[0-9]\W{1,3}\z"),
 }
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
 _TOLERANCE = 1e-6
@@ -106,7 +108,8 @@ KINDS = (
     Kind(
         "card",
         hint="[0-9]",
-        pattern=r"[0-9](?:[ -]?[0-9])++",
+        # Whole runs of digits, but none too short for a card: those would be every number.
+        pattern=r"[0-9](?:[ -]?[0-9]){12,}+",
         valid=_is_card,
         layout=r"[0-9]{15,16}|[0-9]{4}([ -])([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
         listed=r"\A(4|5[1-5]|2[2-7]|3[47]|6011|65).{11}",
@@ -202,9 +205,10 @@ def _labelled(kind: Kind, span: Column) -> Column:
         before.rlike(rf"(?iu){_any_of(cues)}\W*(\w+\W+){{0,{gap}}}\z")
         for cues, gap in ((kind.cues, 2), (_IMPERSONAL_CUES, 1))
     )
+    # Order and serial numbers often look just like personal ones, so there a good form abstains.
     votes = [
-        _vote(valid, ~valid),
-        _vote(_matching(kind.layout)(value), never),
+        _vote(valid & ~impersonal, ~valid),
+        _vote(_matching(kind.layout)(value) & ~impersonal, never),
         _vote(never, glued),
         _vote(value.rlike(kind.listed), value.rlike(kind.unlisted)),
         _vote(cued, impersonal),
@@ -329,8 +333,9 @@ def find_personal_data(
     A span is ``kind, start, end, certain, probability``, in code points. Valid e-mail addresses,
     IP addresses, card numbers and international phone numbers are ``certain`` and always reported.
     Other candidates are reported if the classifier gives them at least ``threshold``. Spans of one
-    kind never overlap. A null or empty text has no spans. Rows with a null or repeated ``doc_id``
-    are searched like any other, and no rows give no rows.
+    kind never overlap. A null or empty text has no spans, and no text is too long. Rows with a null
+    or repeated ``doc_id`` are searched like any other, further columns are ignored, and no rows
+    give no rows.
     """
     candidates = materialize(candidate_spans(docs, kinds))
     models = fit_span_models(candidates)

@@ -74,6 +74,50 @@ def test_classifier_adds_spans_by_their_context(spark):
     assert found == expected
 
 
+def test_added_spans_on_planted_cases(spark):
+    rng = random.Random(1)
+
+    def digits(layout):
+        return re.sub("#", lambda _: str(rng.randint(2, 7)), layout)
+
+    def name():
+        given = rng.choice(["Anna", "Peter", "Sophie", "Jorun", "Tavish"])
+        return f"{given} {rng.choice(['Miller', 'García', 'Okonde', 'Lindqvar'])}"
+
+    # For each kind: how to make a value, settings in which it is personal, and ones where it isn't.
+    cases = {
+        "local_phone": (
+            lambda: digits("###-###-####"),
+            ["call me on {}", "my phone: {}", "you can reach me at {}", "her cell is {}"],
+            ["part model {}", "see invoice {}", "sku {} in stock"],
+        ),
+        "national_id": (
+            lambda: digits("###-##-####"),
+            ["my ssn is {}", "his social security {}", "your number: {}"],
+            ["serial {}", "order {} shipped"],
+        ),
+        "name": (
+            name,
+            ["Dear {}, thanks", "signed {}", "my name is {}", "ask my friend {} today"],
+            ["at the {} Bank", "the {} University"],
+        ),
+    }
+    texts, planted = [], set()
+    for kind, (make, personal, other) in [*cases.items()] * 200:
+        value, setting = make(), rng.choice(personal + other)
+        if setting in personal:
+            planted.add((len(texts), kind, value))
+        texts.append(setting.format(value))
+    found = {
+        (n, span.kind, texts[n][span.start : span.end])
+        for n, spans in find_personal_data(documents(spark, enumerate(texts))).collect()
+        for span in spans
+    }
+    precision, recall = (len(found & planted) / len(spans) for spans in (found, planted))
+    print("PII", precision, recall)
+    assert precision >= 0.9 and recall >= 0.8
+
+
 def test_reliabilities_are_recovered_and_the_classifier_generalises():
     rng = np.random.default_rng(0)
     accuracies = [0.95, 0.85, 0.75, 0.65, 0.55]
