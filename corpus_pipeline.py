@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, with the operators of ``riskweave.llm``.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. The operators' docstrings say
-what becomes of null, empty and repeated rows.
+tables. All but the last return the columns that they were given, whatever those are called. Texts
+may be of any length, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +17,47 @@ from riskweave.llm.packing import pack
 from riskweave.llm.queries import table
 from riskweave.llm.repeated_lines import deduplicate_lines
 from riskweave.llm.tokenization import token_pieces
-from riskweave.sources.scratch import scratch_path, scratch_scope
+from riskweave.sources.inputs import Inputs
+from riskweave.sources.scratch import scratch_scope
+from riskweave.sources.tables import ResumingTarget, Target
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages in ``lang``; drop texts that have no letter or no main language."""
+    """Learn the languages in ``lang``; drop texts in which none of them has half of the words.
+
+    Null, empty and letterless texts go. Repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of three lines or fifty words that occurred before; drop emptied documents."""
+    """Cut out runs of three lines or fifty words that occurred before; drop emptied documents.
+
+    Null and empty texts, and rows without an id, stay as they are. Repeated rows are cut alike.
+    """
     return deduplicate_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class at a similarity of 0.8 on five-word shingles."""
+    """Keep the first document of each class at a similarity of 0.8 on five-word shingles.
+
+    Texts without words and rows without an id all stay. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold four fifths of an item of the ``benchmark`` table."""
+    """Drop the documents that hold four fifths of an item of the ``benchmark`` table.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece its place in a sequence of 2,048 tokens.
 
+    A null or empty text is just its end token, and repeated rows are each packed.
     ``packing.assemble_sequences`` joins the pieces' ``ids`` into one row per sequence.
     """
     packed = pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
@@ -56,17 +73,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, prefix: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table, and return the last one's result.
 
-    Each result is written as Parquet in the shared checkpoint folder and read back, so a lost
-    executor never repeats an earlier stage. A stage's own working tables go when it ends.
+    Each result is written as Parquet and read back, so a lost executor never repeats an earlier
+    stage. A stage's own working tables go when it ends.
+
+    The results lie in the shared checkpoint folder or, given a ``prefix``, at ``<prefix>_<stage>``.
+    A stopped run then goes on from its last finished stage, provided that the inputs are the same.
     """
+    target = Target.scratch(spark)
+    if prefix:
+        sources = {name: f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")}
+        stamp = Inputs(spark, sources).stamp(*sources)
+        target = ResumingTarget.of(Target(spark, prefix), [name for name, _ in STAGES], stamp)
     rows = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{scratch_path(spark)}/{name}"
         with scratch_scope(spark):
-            result = stage(spark, rows, sf_dir)
-            result.write.parquet(path)
-        rows = spark.read.schema(result.schema).parquet(path)
+            rows = target.build(name, partial(stage, spark, rows, sf_dir))
     return rows
