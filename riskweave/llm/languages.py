@@ -3,6 +3,9 @@
 Each word is taken to come from one language, with the likelihood of its byte 4-grams.
 Expectation-maximisation finds a document's language proportions, and a language is named only if
 it raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, TACL 2014).
+
+One more component, the *background*, finds all grams equally likely. It competes on the same terms,
+and takes the words of gibberish and of scripts that no learned language uses.
 """
 
 from collections import defaultdict
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.arrays import ALPHABETIC, SPACE, Lists, Words, offsets_of, ranges
@@ -35,7 +38,10 @@ _LETTER = r"\p{L}"
 # A letter lies in up to four grams, which would otherwise count its evidence that many times.
 _GRAM_WEIGHT = 0.5
 _POOLED_SHARE = 0.01
+_UNIFORM = -BUCKET_BITS * np.log(2)
 _TOLERANCE = 1e-3
+# A language that gets less than this even when all are free of charge can't pay its penalty.
+_LEAST_WORDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -45,17 +51,27 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
 
-    def proportions(self, texts: pa.Array, penalty: float) -> np.ndarray:
-        """``[language, text]``: each text's mixture; all zero for a text without letters."""
+    def evidence(self, texts: pa.Array) -> "_Evidence":
+        """How likely each word is in each language and, last, in the background."""
         grams, word_counts = _grams(texts)
-        shares = np.zeros((len(self.languages), len(texts)))
+        learned = [grams.reduce(row.take(grams.values)) for row in self.log_likelihoods]
+        logs = np.stack([*learned, grams.sizes * _UNIFORM], dtype=np.float32)
+        likelihoods = np.exp(np.maximum(_GRAM_WEIGHT * (logs - logs.max(axis=0)), -30))
+        return _Evidence(likelihoods, word_counts)
+
+    def proportions(self, texts: pa.Array, penalty: float) -> tuple[np.ndarray, pa.Array]:
+        """``[language, text]``, each text's mixture less its background, and its main language.
+
+        A text that is all background still gets the language that fits it least badly.
+        """
+        shares, leaders = np.zeros((len(self.languages), len(texts))), np.full(len(texts), -1)
         lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if self.languages and lettered.any():
-            logs = np.stack([grams.reduce(row.take(grams.values)) for row in self.log_likelihoods])
-            likelihoods = np.exp(np.maximum(_GRAM_WEIGHT * (logs - logs.max(axis=0)), -30))
-            evidence = _Evidence(likelihoods, word_counts).of(lettered)
-            shares[:, lettered] = _best_mixtures(evidence, penalty)
-        return shares
+            evidence = self.evidence(texts).of(lettered)
+            alone = evidence.totals(np.log(evidence.likelihoods))
+            shares[:, lettered] = found = _best_mixtures(evidence, alone, penalty)[:-1]
+            leaders[lettered] = np.where(found.any(axis=0), found, alone[:-1]).argmax(axis=0)
+        return shares, pa.array([UNDETERMINED, *self.languages]).take(leaders + 1)
 
 
 @dataclass(frozen=True)
@@ -104,23 +120,31 @@ def _fit_mixtures(evidence: _Evidence, allowed: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _best_mixtures(evidence: _Evidence, penalty: float) -> np.ndarray:
-    """Try ever more of each document's leading languages, and keep the best penalised fit."""
-    alone = evidence.totals(np.log(evidence.likelihoods))
+def _best_mixtures(evidence: _Evidence, alone: np.ndarray, penalty: float) -> np.ndarray:
+    """From each document's best language, add or drop one while that raises the penalised fit.
+
+    ``alone`` has each document's log-likelihood under each single language.
+    """
     best, best_value = np.eye(len(alone))[:, alone.argmax(axis=0)], alone.max(axis=0)
     price = penalty * np.log1p(evidence.sizes)
     unrestricted = _fit_mixtures(evidence, np.ones_like(alone))
     ceiling = evidence.log_likelihood(unrestricted)
-    places = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
-    for extra in range(1, len(alone)):
-        hopeful = np.flatnonzero(ceiling - extra * price > best_value)
-        if not len(hopeful):
-            break
-        own = evidence.of(hopeful)
-        shares = _fit_mixtures(own, places[:, hopeful] <= extra)
-        value = own.log_likelihood(shares) - extra * price[hopeful]
-        better = value > best_value[hopeful]
-        best[:, hopeful[better]], best_value[hopeful[better]] = shares[:, better], value[better]
+    plausible = unrestricted * evidence.sizes > _LEAST_WORDS
+    improved = np.ones(len(price), bool)
+    while improved.any():
+        unsettled, improved = improved, np.zeros_like(improved)
+        for language in range(len(alone)):
+            members = np.count_nonzero(best, axis=0)
+            may_join = plausible[language] & (ceiling - members * price > best_value)
+            tried = np.flatnonzero(unsettled & np.where(best[language] > 0, members > 2, may_join))
+            if len(tried):
+                own, allowed = evidence.of(tried), best[:, tried] > 0
+                allowed[language] ^= True
+                shares = _fit_mixtures(own, allowed)
+                value = own.log_likelihood(shares) - (allowed.sum(axis=0) - 1) * price[tried]
+                better = value > best_value[tried]
+                best[:, tried[better]], best_value[tried[better]] = shares[:, better], value[better]
+                improved[tried[better]] = True
     return best
 
 
@@ -162,7 +186,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
 def _identified(docs: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
     def infer(batch: pa.RecordBatch) -> Columns:
-        shares = model.proportions(batch["text"], penalty)
+        shares, leaders = model.proportions(batch["text"], penalty)
         languages, rows = np.nonzero(shares)
         order = np.lexsort((-shares[languages, rows], rows))
         parts = pa.StructArray.from_arrays(
@@ -170,16 +194,14 @@ def _identified(docs: DataFrame, model: LanguageModel, penalty: float) -> DataFr
             ["lang", "share"],
         )
         mixtures = Lists.of_sizes(parts.take(order), np.count_nonzero(shares, axis=0))
-        return batch["doc_id"], batch["version"], mixtures.to_arrow()
-
-    def leading(field: str, default: str | float) -> Column:
-        return F.coalesce(F.get("languages", 0)[field], F.lit(default))
+        scores = shares.max(axis=0, initial=0)
+        return batch["doc_id"], batch["version"], leaders, scores, mixtures.to_arrow()
 
-    return map_batches(
-        docs.select(doc_id(), version(), whole_text()),
-        infer,
-        "doc_id long, version long, languages array<struct<lang: string, share: double>>",
-    ).withColumns({"lang_pred": leading("lang", UNDETERMINED), "score": leading("share", 0.0)})
+    columns = (
+        "doc_id long, version long, lang_pred string, score double,"
+        " languages array<struct<lang: string, share: double>>"
+    )
+    return map_batches(docs.select(doc_id(), version(), whole_text()), infer, columns)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
@@ -187,9 +209,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
     ``languages`` lists the chosen languages with their shares of the words, largest first and
     ties by name; ``lang_pred`` and ``score`` repeat the first. Each further language must add
-    ``penalty * ln(1 + words)`` to the log-likelihood. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if the model knows no language. Rows with a null or
-    repeated ``doc_id`` are treated like any other, and no rows give no rows.
+    ``penalty * ln(1 + words)`` to the log-likelihood. Words that fit no learned language have no
+    share; if that is all of them, the list is empty, ``score`` is 0 and ``lang_pred`` the nearest.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. No text is too long. Rows with a null or repeated ``doc_id`` are treated like
+    any other, further columns are ignored, and no rows give no rows.
     """
     return _identified(docs, model, penalty).select("doc_id", "lang_pred", "score", "languages")
 
@@ -199,8 +224,9 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of ``docs`` in which one language has at least ``min_share`` of the words.
 
-    Texts that are null or have no letter go. A model that knows no language rejects only those.
-    Repeated rows stay or go together, and a null ``doc_id`` makes no difference.
+    Gibberish and unlearned scripts go, as do texts that are null or have no letter. A model that
+    knows no language rejects only the latter. Repeated rows stay or go together, a null ``doc_id``
+    makes no difference, and all columns stay as they are.
     """
     lettered = docs.where(F.col("text").rlike(_LETTER))
     if not model.languages:

@@ -1,5 +1,9 @@
 import random
+import string
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskweave.llm.languages import identify_languages, keep_identified, train_language_model
@@ -17,6 +21,7 @@ def has_letter(text):
 def model(spark):
     rng = random.Random(0)
     rows = [(n, prose(rng, 80, lang), lang) for lang in SYLLABLES for n in range(30)]
+    rows += [(n, text, "aa") for n, text in ODD_ROWS * 3]
     unusable = [(None, None, "aa"), (1, prose(rng, 50, "bb"), None), (2, "42", "digits")]
     return train_language_model(documents(spark, rows + unusable, LABELLED))
 
@@ -41,6 +46,51 @@ def test_mixtures_are_estimated_and_a_stray_word_is_not_a_language(spark, model)
         assert dict(row.languages) == pytest.approx(shares, abs=0.02)
 
 
+def best_of_all_subsets(likelihoods):
+    def fitted(subset):
+        own, shares = likelihoods[list(subset)], np.full(len(subset), 1 / len(subset))
+        for _ in range(300):
+            shares *= (own / (shares @ own)).mean(axis=1)
+        price = 2 * np.log1p(own.shape[1]) * len(subset)
+        return np.log(shares @ own).sum() - price, dict(zip(subset, shares))
+
+    components = range(len(likelihoods))
+    subsets = (subset for size in components for subset in combinations(components, size + 1))
+    return max(map(fitted, subsets), key=lambda fit: fit[0])[1]
+
+
+def gibberish(rng, count):
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(count))
+
+
+def test_chosen_languages_are_the_best_of_all_subsets(model):
+    rng, sizes = random.Random(4), [0, 0, 1, 2, 5, 20, 90]
+    parts = [[prose(rng, rng.choice(sizes), lang) for lang in SYLLABLES] for _ in range(60)]
+    texts = [" ".join([*own, gibberish(rng, rng.choice(sizes)), "ka"]) for own in parts]
+    shares, _ = model.proportions(pa.array(texts), 2.0)
+    for text, found in zip(texts, shares.T):
+        best = best_of_all_subsets(model.evidence(pa.array([text])).likelihoods.astype(float))
+        assert set(np.flatnonzero(found)) == best.keys() - {3}
+        assert found == pytest.approx([best.get(n, 0) for n in range(3)], abs=0.01)
+
+
+def test_gibberish_and_unlearned_scripts_score_low_and_go(spark, model):
+    rng = random.Random(5)
+    mostly_prose = f"{prose(rng, 80)} {gibberish(rng, 20)}"
+    texts = [mostly_prose, gibberish(rng, 40), "这是一段用中文写的文字。", "αυτό είναι ένα κείμενο"]
+    given = documents(spark, enumerate(texts))
+    found = identify_languages(given, model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([0.8, 0, 0, 0], abs=0.02)
+    assert all(row.lang_pred in model.languages for row in found)
+    assert_same_rows(ids_and_texts(keep_identified(given, model), given), [(0, mostly_prose)])
+
+
+def test_languages_that_fit_equally_go_by_name(spark):
+    twins = documents(spark, [(1, "kato nima", "zz"), (2, "kato nima", "yy")], LABELLED)
+    found = identify_languages(twins, train_language_model(twins))
+    assert_same_rows(found, [(n, "yy", 1.0, [("yy", 1.0)]) for n in (1, 2)])
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = identify_languages(documents(spark, ODD_ROWS), model)
     undetermined = found.selectExpr("doc_id", "lang_pred = 'und'", "score = 0")

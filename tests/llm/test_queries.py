@@ -12,7 +12,7 @@ import corpus_pipeline
 from riskweave.llm import queries
 from riskweave.llm.tokenization import default_tokenizer_file
 from tests.llm.samples import documents, prose
-from tests.support import assert_same_rows, data_dir, frame
+from tests.support import Stopped, assert_same_rows, data_dir, frame
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -78,6 +78,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         32: original,
         33: f"{original} ka",
         34: f"{prose(rng, 500)} {item}",
+        36: "这是一段用中文写的文字",
+        38: "xqzvw jhgfd plmbv wsxcq",
     }
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, kept | changed, [item]))
 
@@ -90,3 +92,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, {})).isEmpty()
+
+
+def test_a_stopped_pipeline_goes_on_from_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def dropping(number):
+        def stage(spark, docs, sf_dir):
+            calls.append(number)
+            if calls == [0, 1]:
+                raise Stopped
+            return docs.where(f"doc_id != {number}")
+
+        return f"stage_{number}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(number) for number in range(3)])
+    folder = write_tables(spark, tmp_path, dict.fromkeys(range(4), "text"))
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    assert_same_rows(corpus_pipeline.run(spark, folder, f"{tmp_path}/out").select("doc_id"), [(3,)])
+    assert calls == [0, 1, 1, 2]
