@@ -12,7 +12,7 @@ import os
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,9 +34,9 @@ COMMON_WORDS = 1 << 20
 COMMON_WORD_BYTES = 32
 
 _SPLIT_BYTES = 1 << 22
-_COUNT_BYTES = 1 << 23
 _ENCODE_BYTES = 1 << 16
 _DECODE_IDS = 1 << 19
+_CODEC = "zstd"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _KINDS = _LETTER, _NUMBER, _SIGN, _APOSTROPHE, _SPACE, _UNKNOWN = range(6)
@@ -152,13 +152,15 @@ def word_table(docs: DataFrame, bpe: BytePairs) -> DataFrame:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # No word comes twice, and each task's cache would stay behind in the reused worker.
+        tokenizer.model._resize_cache(0)
         for batch in batches:
             found = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
             ids = pa.array([one.ids for one in found], pa.list_(pa.from_numpy_dtype(id_type)))
             yield batch["word"], batch["n"], Lists.from_arrow(ids).to_binary()
 
     texts = docs.select(whole_text())
-    partial = map_batches(texts, count_words, "word string, n long", _COUNT_BYTES)
+    partial = map_batches(texts, count_words, "word string, n long", _SPLIT_BYTES)
     counts = partial.groupBy("word").agg(F.sum("n").alias("n")).select("n", "word")
     return map_partitions(counts, encode_words, "word string, n long, ids binary", _ENCODE_BYTES)
 
@@ -218,6 +220,29 @@ def _rare_ids(
     )
 
 
+def _parts(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever the ``sizes`` of its rows have filled another ``limit``."""
+    filled = np.cumsum(sizes.fill_null(0).to_numpy()) // limit
+    cuts = np.flatnonzero(np.diff(filled, prepend=-1, append=-1))
+    return (batch[start:end] for start, end in pairwise(cuts))
+
+
+def _compressed(texts: DataFrame) -> DataFrame:
+    """The texts at under half their ``size``, for a shuffle, whose own codec saves much less."""
+
+    def compress(batch: pa.RecordBatch) -> Columns:
+        codec, plain = pa.Codec(_CODEC), batch["text"].cast(pa.binary())
+        packed = [codec.compress(text, asbytes=True) for text in plain.to_pylist()]
+        return batch["doc_id"], batch["version"], pc.binary_length(plain), packed
+
+    return map_batches(texts, compress, "doc_id long, version long, size int, compressed binary")
+
+
+def _restored(batch: pa.RecordBatch) -> pa.Array:
+    codec, rows = pa.Codec(_CODEC), zip(batch["compressed"].to_pylist(), batch["size"].to_pylist())
+    return pa.array([codec.decompress(*row, asbytes=True) for row in rows], pa.binary())
+
+
 def encode(docs: DataFrame, bpe: BytePairs, common_words: int = COMMON_WORDS) -> DataFrame:
     """``doc_id, ids, packed`` for every row: its whole text's token ids, with none added.
 
@@ -241,14 +266,18 @@ def encode(docs: DataFrame, bpe: BytePairs, common_words: int = COMMON_WORDS) ->
         rare = materialize(_rare_ids(texts, added, common["word"], rest))
     discard(table)
 
-    def join_ids(batch: pa.RecordBatch) -> Columns:
-        joined = _joined(split_words(batch["text"], added), common, batch["rare"].flatten())
-        narrow = Lists.from_binary(joined, id_type)
-        ids = Lists(narrow.values.astype("<i4"), narrow.offsets)
-        return batch["doc_id"], ids.to_arrow(), ids.to_binary()
+    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in chain.from_iterable(_parts(own, own["size"], _SPLIT_BYTES) for own in batches):
+            joined = _joined(split_words(_restored(part), added), common, part["rare"].flatten())
+            narrow = Lists.from_binary(joined, id_type)
+            ids = Lists(narrow.values.astype("<i4"), narrow.offsets)
+            yield part["doc_id"], ids.to_arrow(), ids.to_binary()
 
-    rows = split_join(texts, rare, ["doc_id", "version"], "left").select("doc_id", "rare", "text")
-    return map_batches(rows, join_ids, "doc_id long, ids array<int>, packed binary", _SPLIT_BYTES)
+    # The rare ids grow with the corpus, and unpack to far more than their files' size.
+    rows = split_join(_compressed(texts), rare.hint("shuffle_hash"), ["doc_id", "version"], "left")
+    rows = rows.select("doc_id", "rare", "size", "compressed")
+    columns = "doc_id long, ids array<int>, packed binary"
+    return map_partitions(rows, join_ids, columns, _SPLIT_BYTES)
 
 
 def decode(encoded: DataFrame, bpe: BytePairs, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -262,9 +291,7 @@ def decode(encoded: DataFrame, bpe: BytePairs, keep: Sequence[str] = ("doc_id",)
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = batch["ids"].offsets.to_numpy()[1:] // _DECODE_IDS
-            for start, end in pairwise(np.flatnonzero(np.diff(filled, prepend=-1, append=-1))):
-                part = batch[start:end]
+            for part in _parts(batch, batch["ids"].value_lengths(), _DECODE_IDS):
                 yield part.set_column(1, "text", _joined(part["ids"], pieces, b""))
         pa.default_memory_pool().release_unused()
 
