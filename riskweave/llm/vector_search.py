@@ -53,9 +53,9 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-@np.errstate(over="ignore")
 def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors.astype(float), axis=-1)
+    with np.errstate(over="ignore"):
+        return np.linalg.norm(vectors.astype(float), axis=-1)
 
 
 def _distances(vectors: np.ndarray, pivot: np.ndarray) -> np.ndarray:
