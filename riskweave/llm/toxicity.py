@@ -41,8 +41,6 @@ _UNMASKED = ALPHANUMERIC.translate(bytes.maketrans(b"013457", b"oieast"))
 _UPPER, _LOWER, _MASK, _SHOUT, _PUNCTUATION = range(1, 6)
 _COUNT_BYTES = 1 << 22
 _EXAMPLES_PER_TASK = 20_000
-# With fewer examples of a label on either side, none are kept back for the calibration.
-_LEAST_PER_LABEL = 10
 # A little of the trees' own score keeps the order of texts on a flat step of the calibration.
 _TIE_BREAK = 0.01
 
@@ -142,11 +140,11 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``toxic, fold, weight, text`` of at most ``limit`` distinct labelled texts, chosen by a hash.
+    """``toxic, fold, weight, text`` of the labelled rows, or of ``limit`` of their texts.
 
     Copies and most near copies have the same smallest shingle. Such a family shares a fold and a
-    total weight of 1, so that a much-copied text can't make its own words look toxic. Equal rows
-    are one example with all their weight, so they can't crowd others out of the sample either.
+    total weight of 1, so that a much-copied text can't make its own words look toxic. Before any
+    sampling, equal rows become one with all their weight, so they can't crowd others out either.
     """
 
     def find_family(batch: pa.RecordBatch) -> Columns:
@@ -162,12 +160,14 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         )
     )
     family = ["family", "toxic"]
-    distinct = members.groupBy(*family, "version").agg(
-        F.min("row").alias("row"), F.count("*").alias("copies")
-    )
+    taken = members.select(*family, "row", F.lit(1).alias("copies"))
+    if members.count() > limit:
+        distinct = members.groupBy(*family, "version").agg(
+            F.min("row").alias("row"), F.count("*").alias("copies")
+        )
+        taken = hash_sample(materialize(distinct), limit, "version", "toxic")
     sizes = members.groupBy(*family).agg(F.count("*").alias("members"))
-    weighted = materialize(split_join(distinct, sizes, family))
-    chosen = hash_sample(weighted, limit, "version", "toxic").selectExpr(
+    chosen = split_join(taken, sizes, family).selectExpr(
         "row", f"pmod(family, {FOLDS}) AS fold", "copies / members AS weight"
     )
     return members.join(lookup_table(chosen), "row").select("toxic", "fold", "weight", "text")
@@ -223,9 +223,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
-    The lexicon, the trees and the calibration are fitted to at most ``max_examples`` distinct whole
-    texts, chosen by a hash. That is the only bound on the lexicon. If there are under ten of a
-    label to fit or to calibrate on, all examples serve for both, so scores are then overconfident.
+    The lexicon, the trees and the calibration are fitted to at most ``max_examples`` whole texts;
+    of more, distinct ones are chosen by a hash. That is the only bound on the lexicon. If the
+    examples to fit or those to calibrate on lack a label, all of them serve for both, and scores
+    are then overconfident.
 
     Null ids and labels teach nothing, a null text counts as empty, and of several labels for one id
     the highest counts. If the examples' labels are all alike, or there are none, the model gives
@@ -249,7 +250,7 @@ def train_toxicity_model(
         .withColumn("features", array_to_vector(F.col("features")))
     )
     fitting, calibrating = described.where("fold > 0"), described.where("fold = 0")
-    if len(sizes) < 4 or min(sizes) < _LEAST_PER_LABEL:
+    if len(sizes) < 4:
         fitting = calibrating = described
     boosting = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.2, maxBins=128, seed=0)
     trees = boosting.setWeightCol("weight").fit(fitting)
