@@ -1,17 +1,29 @@
 """The ready-made queries and the pipeline, on folders of tables."""
 
 import hashlib
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from riskweave.llm import queries
 from riskweave.llm.tokenization import default_tokenizer_file
-from tests.llm.samples import documents, prose
+from tests.llm import (
+    test_decontamination,
+    test_jaccard_join,
+    test_repeated_lines,
+    test_secret_scan,
+    test_vector_search,
+)
+from tests.llm.samples import documents, prose, words_of
 from tests.support import Stopped, assert_same_rows, data_dir, frame
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,6 +45,81 @@ def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def given_rows(name, *columns):
+    table = pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def plain_leaks(docs):
+    items = given_rows("benchmark", "item_id", "text")
+    for n, text in docs:
+        shares = test_decontamination.containments(text, items).values()
+        yield n, bool(shares), len(shares), max(shares, default=0.0)
+
+
+def plain_pieces(docs):
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+    for n, text in docs:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, end in enumerate(sorted(range(len(ids), 0, -2048))):
+            start = max(end - 2048, 0)
+            yield n, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())
+
+
+def plain_likelihoods(docs):
+    counts = Counter(t for n, text in docs if fold_of(n, 10) for t in [*words_of(text), None])
+    total = counts.total()
+    for n, text in docs:
+        seen = [counts[token] for token in [*words_of(text), None]]
+        base = sum(math.log10((c + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in seen)
+        yield n, not fold_of(n, 10), len(seen), sum(map(bool, seen)), total, base
+
+
+@pytest.mark.parametrize(
+    "query, plain",
+    [
+        (queries.benchmark_leaks, plain_leaks),
+        (queries.texts_without_repeats, lambda docs: test_repeated_lines.brute_force(docs, 3, 50)),
+        (queries.near_duplicate_classes, lambda docs: test_jaccard_join.brute_force(docs, 3, 0.9)),
+        (queries.packed_pieces, plain_pieces),
+        (queries.document_likelihoods, plain_likelihoods),
+    ],
+    ids=["leaks", "lines", "classes", "pieces", "likelihoods"],
+)
+def test_leading_columns_match_a_plain_version(spark, query, plain):
+    expected = list(plain(given_rows("documents", "doc_id", "text")))
+    found = query(spark, data_dir("sf0.001"))
+    assert_same_rows(found.select(found.columns[: len(expected[0])]), expected)
+
+
+def test_nearest_embeddings_match_a_plain_version(spark):
+    vectors = dict(given_rows("embeddings", "vec_id", "embedding"))
+    expected = test_vector_search.brute_force(vectors, every=100)
+    assert_same_rows(queries.nearest_embeddings(spark, data_dir("sf0.001")), expected)
+
+
+def test_base_secrets_match_a_plain_version(spark, tmp_path):
+    names = "password|passwd|secret|token|api_?key"
+    rules = {
+        "assign": (rf"""(?i)(?:{names})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    rng, expected = random.Random(2), []
+    texts = {n: "".join(rng.choices(test_secret_scan.PIECES, k=n % 30)) for n in range(600)}
+    for n, text in texts.items():
+        spans = sorted(
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            for order, (kind, (pattern, least)) in enumerate(rules.items())
+            for match in re.finditer(pattern, text, re.ASCII)
+            if len(match[1]) >= least
+        )
+        counts = Counter(order for _, order, _ in spans)
+        expected.append((n, *(counts[k] for k in range(3)), digest(",".join(s for *_, s in spans))))
+    found = queries.document_secrets(spark, write_tables(spark, tmp_path, texts))
+    assert_same_rows(found.drop("spans"), expected)
+
+
 def test_span_summaries(spark, tmp_path):
     # The credentials and contact details are made up.
     texts = {
@@ -60,9 +147,18 @@ def test_span_summaries(spark, tmp_path):
     ],
     ids=["languages", "toxicity"],
 )
-def test_held_out_accuracy(spark, query, table, guess, truth, accuracy):
+def test_held_out_accuracy_with_their_labels_spoilt(
+    spark, tmp_path, query, table, guess, truth, accuracy
+):
     folder = data_dir("sf0.01")
-    rows = query(spark, folder).join(queries.table(spark, folder, table), "doc_id").collect()
+    for name in ("documents", "labels"):
+        rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+        for row in rows:
+            if name == table and fold_of(row["doc_id"], 4) == 2:
+                # Wrong on purpose: a model that learned these would repeat them.
+                row[truth] = f"not {row[truth]}" if truth == "lang" else 1 - row[truth]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    rows = query(spark, str(tmp_path)).join(queries.table(spark, folder, table), "doc_id").collect()
     assert all(row.held_out == (fold_of(row.doc_id, 4) == 2) for row in rows)
     assert np.mean([row[guess] == row[truth] for row in rows if row.held_out]) >= accuracy
 
