@@ -2,19 +2,28 @@
 
 A *window* is a shortest run, from or up to some line, that is long enough to count. Winnowing
 picks the smallest line hash of each window as a fingerprint, so two copies of a run that counts
-are sure to share one (Schleimer, Wilkerson and Aiken, SIGMOD 2003). Positions are joined on their
-fingerprints. Each shared position is then extended both ways, to the windows that picked it, and
-compared with the first position that has the same extension. Overlapping extensions chain up to
-whole runs, so no pairs of positions are formed, however common a line is.
+are sure to share one (Schleimer, Wilkerson and Aiken, SIGMOD 2003). The steps:
+
+1. Each winnowed position is joined to the first position with its fingerprint.
+2. Their match grows both ways, comparing line hashes, up to the first difference or to the ends of
+   the windows that picked the position. The windows inside the match are later copies.
+3. A window that reaches past a difference may still repeat some other position. Positions that
+   differ from the first in the same way become a group of their own, and go through the steps again.
+
+All copies of a window stay in one group, and each pass adds a line to what a group has in common,
+so the search is exact after as many passes as a window has lines. Overlapping matches chain up to
+whole runs. A position meets one other per group, however common its line is.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.arrays import Lists, Words, hash_slices, joined_bytes, mix, offsets_of
+from riskweave.llm.arrays import Lists, Words, hash_slices, joined_bytes, offsets_of, ranges
 from riskweave.llm.corpus import (
     Columns,
     bound,
@@ -25,11 +34,11 @@ from riskweave.llm.corpus import (
     with_findings,
 )
 from riskweave.operators.skew import split_join
-from riskweave.sources.scratch import materialize
+from riskweave.sources.scratch import materialize, materialize_with
 
 _POSITION_COLUMNS = (
-    "doc_id long, version long, fingerprint long,"
-    " extensions array<struct<run: long, first_line: long, last_line: long>>"
+    "doc_id long, version long, line int, fingerprint long, above array<long>, below array<long>,"
+    " windows array<struct<up: int, down: int, first_line: int, last_line: int>>"
 )
 
 
@@ -45,7 +54,10 @@ def _windows(lines: Lists, words: np.ndarray, min_lines: int, min_words: int) ->
 
 
 def _winnow(batch: pa.RecordBatch, min_lines: int, min_words: int) -> Columns:
-    """A row for each line that some window picks, with the hashes of those windows."""
+    """A row for each line that some ``windows`` pick, with how far ``up`` and ``down`` they reach.
+
+    ``above`` and ``below`` are the hashes of the other lines in those windows, nearest first.
+    """
     split = pc.split_pattern(batch["text"], "\n")
     texts, counts = pc.ascii_trim_whitespace(split.flatten()), split.value_lengths().to_numpy()
     data, starts = joined_bytes(texts, b"\n")
@@ -58,19 +70,80 @@ def _winnow(batch: pa.RecordBatch, min_lines: int, min_words: int) -> Columns:
     through_blanks = numbers + next_filled - places - 1
 
     first, last = _windows(lines, words[filled], min_lines, min_words)
-    picked, runs = first, lines.values[first]
+    picked = first
     for step in range(1, (last - first).max(initial=0) + 1):
         line = np.minimum(first + step, last)
         picked = np.where(lines.values[line] <= lines.values[picked], line, picked)
-        runs = np.where(first + step <= last, mix(runs) + lines.values[line], runs)
 
-    extensions = pa.StructArray.from_arrays(
-        [runs, numbers[first], through_blanks[last]], ["run", "first_line", "last_line"]
-    )
+    order = np.argsort(picked)
+    first, picked, last = first[order], picked[order], last[order]
     positions, pickers = np.unique(picked, return_counts=True)
-    grouped = Lists.of_sizes(extensions.take(np.argsort(picked)), pickers)
-    keys = batch.select(["doc_id", "version"]).take(lines.rows[positions])
-    return *keys.columns, lines.values[positions], grouped.to_arrow()
+    fields = picked - first, last - picked, numbers[first], through_blanks[last]
+    windows = Lists.of_sizes(
+        pa.StructArray.from_arrays(fields, ["up", "down", "first_line", "last_line"]), pickers
+    )
+
+    def neighbours(reaches: np.ndarray, direction: int) -> pa.ListArray:
+        sizes = windows.reduce(reaches, np.maximum)
+        at = np.repeat(positions, sizes) + direction * ranges(1, sizes)
+        return Lists.of_sizes(lines.values[at], sizes).to_arrow()
+
+    return (
+        *batch.select(["doc_id", "version"]).take(lines.rows[positions]).columns,
+        numbers[positions],
+        lines.values[positions],
+        neighbours(picked - first, -1),
+        neighbours(last - picked, 1),
+        windows.to_arrow(),
+    )
+
+
+def _equal_lines(side: str) -> Column:
+    """How many lines on one side of a position equal the original's, before the first doesn't."""
+    equal = F.zip_with(side, f"original.{side}", lambda own, other: own.eqNullSafe(other))
+    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """All but the first position of each ``seed``, with how far they match that first one."""
+    place = F.struct("doc_id", "version", "line")
+    originals = (
+        seeds.groupBy("seed")
+        .agg(
+            F.min(F.struct(place.alias("place"), "above", "below")).alias("original"),
+            F.count("*").alias("positions"),
+        )
+        .where("positions > 1")
+        .drop("positions")
+    )
+    return (
+        split_join(seeds, originals, ["seed"], where=place > F.col("original.place"))
+        .withColumns({"equal_up": _equal_lines("above"), "equal_down": _equal_lines("below")})
+        .drop("seed", "original")
+    )
+
+
+def _longer_seeds(matches: DataFrame) -> DataFrame:
+    """Each position's seed grown over the line that ended its match, upwards and downwards.
+
+    A seed is kept only for the windows that hold all of it, and each window follows one seed.
+    """
+    return (
+        matches.selectExpr(
+            "* EXCEPT (seed_up, seed_down, windows, equal_up, equal_down)",
+            """stack(2,
+                equal_up + 1, seed_down, filter(windows, w -> w.up > equal_up),
+                seed_up, equal_down + 1,
+                filter(windows, w -> w.up <= equal_up AND w.down > equal_down)
+            ) AS (seed_up, seed_down, windows)""",
+        )
+        .where("size(windows) > 0")
+        .selectExpr(
+            "*",
+            "xxhash64(fingerprint, seed_up, slice(above, 1, seed_up), slice(below, 1, seed_down))"
+            " AS seed",
+        )
+    )
 
 
 def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
@@ -85,18 +158,24 @@ def _later_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         )
     )
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    extended = materialize(
-        split_join(positions, shared, ["fingerprint"]).select(
-            "doc_id", "version", "fingerprint", F.inline("extensions")
-        )
+    seeds = materialize(split_join(positions, shared, ["fingerprint"])).selectExpr(
+        "*", "fingerprint AS seed", "0 AS seed_up", "0 AS seed_down"
     )
-    place, match = F.struct("doc_id", "version", "first_line"), ["fingerprint", "run"]
-    originals = extended.groupBy(*match).agg(F.min(place).alias("original"))
+    unsettled = F.expr("count_if(equal_up < size(above) OR equal_down < size(below))")
+    passes = []
+    for _ in range(min(min_lines, min_words)):
+        matches, cut_short = materialize_with(_matches(seeds), unsettled)
+        passes.append(matches)
+        if not cut_short:
+            break
+        seeds = _longer_seeds(matches)
     return (
-        split_join(extended, originals, match, where=place > F.col("original"))
+        reduce(DataFrame.unionByName, passes)
+        .select("doc_id", "version", "equal_up", "equal_down", F.inline("windows"))
+        .where("up <= equal_up AND down <= equal_down")
         .select("doc_id", "version", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_set(F.col("line").cast("int")).alias("lines"))
+        .agg(F.collect_set("line").alias("lines"))
     )
 
 
@@ -126,7 +205,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
 
     Null and empty texts, and rows without a ``doc_id``, stay as they are. Repeated rows are one
     document and get the same result; different texts under one id are ordered by their hashes.
-    No rows give no rows.
+    Texts may be of any length, other columns are ignored, and no rows give no rows.
     """
     return _edited(docs, min_lines, min_words).select("doc_id", "text", "removed_lines")
 

@@ -1,9 +1,11 @@
 import random
 import string
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskweave.llm import repeated_lines
 from riskweave.llm.repeated_lines import deduplicate_lines, remove_repeated_runs
 from tests.llm.samples import ODD_ROWS, documents, ids_and_texts, prose, words_of
 from tests.support import assert_same_rows
@@ -38,6 +40,29 @@ def test_removal_matches_brute_force(spark, min_lines, min_words):
     assert_same_rows(found, brute_force(docs, min_lines, min_words))
 
 
+@pytest.mark.parametrize("min_lines", [2, 4, 6])
+def test_a_run_is_found_when_its_lines_first_occur_in_other_company(spark, min_lines):
+    orders = ["\n".join(lines) for lines in product(["yes", "no"], repeat=min_lines)]
+    docs = list(enumerate(orders + orders[::-1]))
+    found = remove_repeated_runs(documents(spark, docs), min_lines)
+    firsts = [(number, text, 0) for number, text in docs[: len(orders)]]
+    assert_same_rows(found, firsts + [(number, "", min_lines) for number, _ in docs[len(orders) :]])
+
+
+def test_a_common_line_is_not_matched_pair_by_pair(spark, monkeypatch):
+    match, compared = repeated_lines._matches, []
+
+    def counting_matches(seeds):
+        matches = match(seeds)
+        compared.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(repeated_lines, "_matches", counting_matches)
+    docs = [(n, f"from {n % 40}\nsent from my phone\nto {n % 25}") for n in range(3000)]
+    assert_same_rows(remove_repeated_runs(documents(spark, docs)), brute_force(docs, 3, 50))
+    assert 0 < sum(compared) <= 3 * len(docs)
+
+
 def test_filter_drops_emptied_rows_and_keeps_lengths_right(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
     docs = [(1, long), (2, f"new\n{long}\nend"), (3, "again\n" * 20_000), (None, long)]
