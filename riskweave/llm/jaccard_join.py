@@ -12,9 +12,10 @@ differ there by one shingle (Deng, Li, Wen and Feng, PVLDB 2015). The steps:
 5. Lookups are gathered by the smallest document under their signature, and each such block is
    verified in tiles of bounded size. A tile returns a row per set, never its pairs.
 
-Counting the links in a family of near copies takes every comparison between them. The classes
-alone don't: a first, linear pass connects most of a crowded block, and pairs that it has connected
-need no verifying. All other pairs are verified as usual, so the classes are the same.
+A large family of near copies isn't compared pair by pair. To count links, each set of a crowded
+block is compared with the block's consensus: those close enough to it are sure to link with each
+other, so their number is all that is needed. For the classes alone, a linear pass connects most of
+a crowded block. Either way all other pairs are verified as usual, so the result is exact.
 """
 
 import math
@@ -31,13 +32,14 @@ from pyspark.sql import functions as F
 from riskweave.graph.components import connected_roots
 from riskweave.llm.arrays import Lists, Words, mix, offsets_of, ranges, shingles
 from riskweave.llm.corpus import Columns, doc_id, map_batches, only, version, whole_text
-from riskweave.operators.skew import saved_if_any, split_join
+from riskweave.operators.skew import saved_if_any, split_join, top_k
 from riskweave.session import shuffle_partitions
 from riskweave.sources.scratch import materialize
 
 TILE_SETS = 512
 SHINGLES_PER_SET = 1024
 CROWDED_ROWS = 2
+CONSENSUS_SETS = 15
 
 _GRID = ["block", "part"]
 _COLUMNS_AT_ONCE = 4096
@@ -300,8 +302,13 @@ def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _all_links(seats: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``doc_id, root, links`` for each set that has links in a tile; a link counts in one tile."""
+def _all_links(
+    seats: DataFrame, members: DataFrame, threshold: Fraction, apart: str = "doc_id"
+) -> DataFrame:
+    """``doc_id, root, links`` for each set that has links in a tile; a link counts in one tile.
+
+    Only links between members that differ in the column ``apart`` are looked for.
+    """
     above, below = threshold.as_integer_ratio()
 
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
@@ -314,6 +321,8 @@ def _all_links(seats: DataFrame, members: DataFrame, threshold: Fraction) -> Dat
         shared = _overlaps(Lists.from_binary(tile["shingles"], np.int64), seekers, offered)
         union = sizes[seekers, None] + sizes[offered] - shared
         linked = (shared * below >= union * above) & (seekers[:, None] < offered)
+        groups = tile[apart].to_numpy()
+        linked &= groups[seekers, None] != groups[offered]
         if linked.any():
             both_roles = pa.chunked_array(tile["sought"].chunks + tile["blocks"].chunks)
             blocks = Lists.from_arrow(both_roles)
@@ -367,6 +376,64 @@ def _unsettled(seats: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def _consensus(key: tuple, voters: pa.Table) -> pa.Table:
+    """A block's ``centre``: the shingles that most of the given sets hold."""
+    held = Lists.from_binary(voters["shingles"], np.int64)
+    values, votes = np.unique(held.values, return_counts=True)
+    centre = values[2 * votes > len(voters)]
+    return pa.table({"block": [key[0].as_py()], "centre": [centre.tobytes()]})
+
+
+def _cliques(
+    seats: DataFrame, crowded: DataFrame, members: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """``doc_id, root, links`` for disjoint groups of sets in which all are sure to link.
+
+    Two sets that hold ``a`` and ``b`` of a centre's ``c`` shingles share at least ``a + b - c``.
+    A set joins if it brings its half of the overlap that a link needs. That holds for any centre,
+    so taking it from ``CONSENSUS_SETS`` of a block's sets can cost time but never a link.
+    """
+    above, below = threshold.as_integer_ratio()
+
+    def close_to_centre(batch: pa.RecordBatch) -> Columns:
+        both = Lists.from_binary(batch["both"], np.int64)
+        sizes = batch["n_shingles"].to_numpy()
+        shared, centre_sizes = both.sizes - both.distinct().sizes, both.sizes - sizes
+        close = (2 * shared - centre_sizes) * (above + below) >= 2 * sizes * above
+        return batch.select(["doc_id", "block", "copies"]).filter(close).columns
+
+    homes = materialize(
+        split_join(seats, crowded, _GRID)
+        .groupBy("doc_id")
+        .agg(F.expr("max_by(block, (columns, block)) AS block"))
+    )
+    centres = materialize(
+        top_k(homes, ["block"], [F.xxhash64("doc_id"), "doc_id"], CONSENSUS_SETS)
+        .join(members.select("doc_id", "shingles"), "doc_id")
+        .groupBy("block")
+        .applyInArrow(_consensus, "block long, centre binary")
+    )
+    beside_centres = split_join(members.join(homes, "doc_id"), centres, ["block"]).select(
+        "doc_id", "block", "copies", "n_shingles", F.concat("shingles", "centre").alias("both")
+    )
+    close = materialize(
+        map_batches(beside_centres, close_to_centre, "doc_id long, block long, copies long")
+    )
+    totals = close.groupBy("block").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("n"))
+    return split_join(close, totals, ["block"]).selectExpr("doc_id", "root", "n - copies AS links")
+
+
+def _counted_links(seats: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The classes and sums of ``links`` of ``_all_links``, without verifying inside a clique."""
+    crowded = saved_if_any(_grids(seats).where(F.col("rows") > CROWDED_ROWS))
+    if crowded is None:
+        return _all_links(seats, members, threshold)
+    cliques = materialize(_cliques(seats, crowded, members, threshold))
+    roots = cliques.drop("links")
+    marked = members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    return cliques.union(_all_links(_unsettled(seats, roots), marked, threshold, apart="root"))
+
+
 def _spanning_links(seats: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """``doc_id, root`` rows that connect exactly the sets that ``_all_links`` connects."""
     crowded = saved_if_any(_grids(seats).where(F.col("rows") > CROWDED_ROWS))
@@ -424,10 +491,10 @@ def similarity_classes(
     ``component_id`` is the smallest ``doc_id`` that it reaches through them, its own included.
 
     A text that is null or has no words has the empty set and no links. Rows without a ``doc_id``
-    take no part. Rows that share one are a single document, with the largest of their sets. No
-    rows give no rows.
+    take no part. Rows that share one are a single document, with the largest of their sets.
+    Texts may be of any length, other columns are ignored, and no rows give no rows.
     """
-    classes, linked = _joined(docs, width, threshold, tile_sets, _all_links)
+    classes, linked = _joined(docs, width, threshold, tile_sets, _counted_links)
     links = linked.groupBy(F.col("doc_id").alias("representative")).agg(F.expr("sum(links) AS n"))
     return split_join(classes, links, ["representative"], "left").selectExpr(
         "doc_id", "n_shingles", "component_id", "ifnull(n, 0) + ifnull(copies - 1, 0) AS n_links"
@@ -439,8 +506,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each of the ``similarity_classes``: that with the smallest id.
 
-    No links are counted, so the work on a close family of near copies follows its size and not
-    the square of it. Rows without a ``doc_id`` all stay.
+    No links are counted, so a family of near copies only has to be well connected for the work
+    to follow its size and not the square of it. Rows without a ``doc_id`` all stay.
     """
     classes, _ = _joined(docs, width, threshold, tile_sets, _spanning_links)
     firsts = materialize(

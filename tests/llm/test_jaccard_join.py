@@ -55,7 +55,7 @@ def brute_force(docs, width, threshold):
     return [(n, len(sets[n]), classes[n], len(links[n])) for n in sets]
 
 
-@pytest.mark.parametrize("width, threshold, tile_sets", [(3, 0.9, 8), (1, 0.6, 512)])
+@pytest.mark.parametrize("width, threshold, tile_sets", [(3, 0.9, 8), (1, 0.6, 512), (2, 0.7, 2)])
 def test_classes_and_links_match_brute_force(spark, width, threshold, tile_sets):
     docs = corpus()
     found = similarity_classes(documents(spark, docs), width, threshold, tile_sets)
@@ -72,9 +72,10 @@ def test_one_row_of_each_class_stays(spark, width, threshold, tile_sets):
     assert_same_rows(ids_and_texts(kept, given), expected)
 
 
-def test_a_close_family_is_dropped_without_comparing_all_its_pairs(spark, monkeypatch):
-    copies, original, compared = 1000, prose(random.Random(1), 100), []
-    make_tiles = jaccard_join._tiles
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of comparisons in each tile that the test goes on to make."""
+    compared, make_tiles = [], jaccard_join._tiles
 
     def counting_tiles(seats, members):
         tiles = make_tiles(seats, members)
@@ -84,6 +85,29 @@ def test_a_close_family_is_dropped_without_comparing_all_its_pairs(spark, monkey
         return tiles
 
     monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
+    return compared
+
+
+def test_a_close_family_has_its_links_counted_without_comparing_all_its_pairs(spark, compared):
+    copies, original = 8000, [f"w{n}" for n in range(130)]
+
+    def edited(name, *places):
+        return " ".join(f"{name}-{at}" if at in places else w for at, w in enumerate(original))
+
+    docs = [(n, edited(n, 5 + n % 120)) for n in range(copies)]
+    # The first stray links only with the copies that were edited next to one of its edits.
+    docs += [(-1, edited("near", 20, 80)), (-2, edited("far", 10, 30, 50, 70))]
+    sets = {n: shingle_set(words_of(text), 3) for n, text in docs}
+    near = {n for n in range(copies) if 10 * len(sets[n] & sets[-1]) >= 9 * len(sets[n] | sets[-1])}
+    assert 0 < len(near) < copies
+    expected = [(n, 128, -1, copies - 1 + (n in near)) for n in range(copies)]
+    found = similarity_classes(documents(spark, docs), 3, 0.9, tile_sets=64)
+    assert_same_rows(found, [*expected, (-1, 128, -1, len(near)), (-2, 128, -2, 0)])
+    assert 0 < sum(compared) < 50 * copies
+
+
+def test_a_close_family_is_dropped_without_comparing_all_its_pairs(spark, compared):
+    copies, original = 1000, prose(random.Random(1), 100)
     given = documents(spark, [(n, f"{original} {n}") for n in range(copies)])
     assert_same_rows(drop_near_duplicates(given, tile_sets=16).select("doc_id"), [(0,)])
     assert 0 < sum(compared) < 50 * copies
