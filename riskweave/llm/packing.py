@@ -127,6 +127,20 @@ def _slots(layouts: Sequence[Layout]) -> pa.Table:
     return pa.table(slots | {"first_position": np.cumsum(slots["pieces"]) - slots["pieces"]})
 
 
+def _slot_candidates(positioned: DataFrame, slots: pa.Table) -> DataFrame:
+    """Each piece with the slots that reach into its stretch of positions: about two on average.
+
+    There are no more stretches than slots, so the broadcast has at most twice the plan's rows.
+    """
+    width = int(slots["pieces"].to_numpy().sum()) // max(len(slots), 1) + 1
+    reached = f"sequence(first_position div {width}, (first_position + pieces - 1) div {width})"
+    table = positioned.sparkSession.createDataFrame(slots)
+    by_stretch = table.selectExpr("* EXCEPT (length)", f"explode({reached}) AS stretch")
+    return positioned.withColumn("stretch", F.expr(f"position div {width}")).join(
+        F.broadcast(by_stretch), "stretch"
+    )
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row of ``doc_id, piece, length`` a ``sequence_id`` and an ``offset`` there.
 
@@ -144,11 +158,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     patterned, residual = plan_layouts(histogram, capacity)
-    slots = pieces.sparkSession.createDataFrame(_slots(patterned + residual))
 
     places = (
-        with_position(sizes, order)
-        .join(F.broadcast(slots), "length")
+        _slot_candidates(with_position(sizes, order), _slots(patterned + residual))
         .withColumn("number", F.col("position") - F.col("first_position"))
         .where("number >= 0 AND number < pieces")
         .selectExpr(
@@ -161,7 +173,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, doc_ids, lengths, ids``: the packed pieces joined into training sequences."""
+    """``sequence_id, doc_ids, lengths, ids``: the packed pieces joined into training sequences.
+
+    It takes the rows of ``pack``. Null and repeated ``doc_id``s are listed like any other, other
+    columns are ignored, and no rows give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskweave.llm import packing
 from riskweave.llm.packing import assemble_sequences, non_negative_least_squares, pack, plan_layouts
 from riskweave.llm.tokenization import Encoder, default_tokenizer_file, merge_ranks, token_pieces
 from riskweave.sources.scratch import materialize
@@ -91,6 +93,28 @@ def test_documents_come_back_whole_from_their_sequences(spark):
     assert len(sequences) <= 1.02 * sum(map(len, sequences.values())) / 64
 
 
+def test_a_common_length_does_not_meet_all_of_its_slots(spark):
+    lengths = np.random.default_rng(0).lognormal(6.4, 1, 20_000).astype(int) % 2048 + 1
+    histogram = Counter(lengths.tolist() + [1] * 10_000)
+    patterned, residual = plan_layouts(histogram, 2048)
+    positioned = spark.range(histogram.total()).toDF("position")
+    met = packing._slot_candidates(positioned, packing._slots(patterned + residual))
+    assert met.count() < 2.2 * histogram.total()
+    inside = met.where("position BETWEEN first_position AND first_position + pieces - 1")
+    assert inside.count() == inside.select("position").distinct().count() == histogram.total()
+
+
+def test_other_columns_are_passed_on_whatever_their_names(spark):
+    names = "row serial position stretch number pieces first_position sequence_id offset".split()
+    rows = [(1, 0, 40), (1, 0, 40), (None, None, 24), (2, 0, 24)]
+    given = frame(spark, rows, LENGTH_COLUMNS).withColumns({name: F.lit(name) for name in names})
+    packed = pack(given, 64)
+    assert packed.columns == given.columns
+    offsets = {40: 0, 24: 40}
+    expected = [(*row, *names[:-2], offsets[row[2]]) for row in rows]
+    assert_same_rows(packed.drop("sequence_id"), expected)
+
+
 @pytest.mark.parametrize("length", [None, 0, 65])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 64"):
