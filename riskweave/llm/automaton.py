@@ -1,16 +1,16 @@
 """One minimal deterministic automaton for a list of regular expressions over bytes.
 
-Patterns may use literals, classes, ``.``, groups, ``|``, greedy repeats and the ``i`` flag.
+``patterns.structure`` says what the expressions may use.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from re import _parser as syntax
 from typing import NamedTuple
 
 import numpy as np
 
+from riskweave.llm.patterns import Choice, Part, Repeat, structure
+
 # UTF-8 never holds this byte, so it can separate texts. No pattern matches it.
 BOUNDARY = b"\xff"
 
@@ -18,8 +18,6 @@ MAX_PATTERNS = 63
 MAX_STATES = 50_000
 LANE_BYTES = 256
 
-_ALL_BYTES = frozenset(range(256)) - set(BOUNDARY)
-
 
 class Automaton(NamedTuple):
     """``moves[state, byte]`` is the next state, from state 0.
@@ -75,11 +73,10 @@ class _Network:
         self.skips: list[list[int]] = [[]]
         self.accepts: dict[int, int] = {}
         for number, pattern in enumerate(patterns):
-            tree = syntax.parse(pattern.encode())
-            if not tree.getwidth()[0]:
+            end = self._after(self._add(structure(pattern), self._after(0)))
+            if end in self.closure([0]):
                 raise ValueError(f"{pattern!r} matches the empty text")
-            end = self._sequence(tree, self._after(0), tree.state.flags)
-            self.accepts[self._after(end)] = 1 << number
+            self.accepts[end] = 1 << number
 
     def closure(self, states: Iterable[int]) -> frozenset[int]:
         """The states together with all that they lead to without reading a byte."""
@@ -98,47 +95,30 @@ class _Network:
             self.skips[source].append(state)
         return state
 
-    def _sequence(self, tree, state: int, flags: int) -> int:
-        for kind, argument in reversed(tree) if self.backwards else tree:
-            state = self._element(kind, argument, state, flags)
-        return state
-
-    def _element(self, kind, argument, state: int, flags: int) -> int:
-        if kind is syntax.SUBPATTERN:
-            _, added, removed, body = argument
-            return self._sequence(body, state, (flags | added) & ~removed)
-        if kind is syntax.BRANCH:
-            return self._after(*(self._sequence(body, state, flags) for body in argument[1]))
-        if kind is syntax.MAX_REPEAT:
-            least, most, body = argument
-            for _ in range(least):
-                state = self._sequence(body, state, flags)
-            if most is syntax.MAXREPEAT:
-                loop = self._after(state)
-                self.skips[self._sequence(body, loop, flags)].append(loop)
-                return self._after(loop)
-            for _ in range(most - least):
-                state = self._after(state, self._sequence(body, state, flags))
-            return state
+    def _add(self, part: Part, state: int) -> int:
+        """Attach a part's states to ``state``, and return the one in which it has matched."""
+        if isinstance(part, Choice):
+            return self._after(*(self._add_sequence(option, state) for option in part.options))
+        if isinstance(part, Repeat):
+            return self._add_repeat(part, state)
         target = self._after()
-        self.reads[state].append((_byte_set(kind, argument, flags), target))
+        self.reads[state].append((part.difference(BOUNDARY), target))
         return target
 
+    def _add_sequence(self, parts: list[Part], state: int) -> int:
+        for part in reversed(parts) if self.backwards else parts:
+            state = self._add(part, state)
+        return state
 
-def _byte_set(kind, argument, flags: int) -> frozenset[int]:
-    if kind is syntax.ANY:
-        return _ALL_BYTES if flags & re.DOTALL else _ALL_BYTES - set(b"\n")
-    if kind is syntax.NOT_LITERAL:
-        return _ALL_BYTES - _byte_set(syntax.LITERAL, argument, flags)
-    if kind is syntax.IN:
-        negated = argument[0][0] is syntax.NEGATE
-        listed = frozenset().union(*(_byte_set(*item, flags) for item in argument[negated:]))
-        return _ALL_BYTES - listed if negated else listed
-    if kind is not syntax.LITERAL and kind is not syntax.RANGE:
-        raise ValueError(f"patterns can't use {str(kind).lower()}")
-    low, high = argument if kind is syntax.RANGE else (argument, argument)
-    chosen = bytes(range(low, high + 1))
-    return _ALL_BYTES.intersection(chosen + chosen.swapcase() if flags & re.IGNORECASE else chosen)
+    def _add_repeat(self, repeat: Repeat, state: int) -> int:
+        state = self._add_sequence([repeat.body] * repeat.least, state)
+        if repeat.most is None:
+            loop = self._after(state)
+            self.skips[self._add(repeat.body, loop)].append(loop)
+            return self._after(loop)
+        for _ in range(repeat.most - repeat.least):
+            state = self._after(state, self._add(repeat.body, state))
+        return state
 
 
 def _determinised(network: _Network) -> Automaton:

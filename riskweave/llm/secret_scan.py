@@ -108,7 +108,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_RU
 
     Each rule takes its leftmost longest matches that don't overlap each other; spans of different
     rules may overlap. A null or empty text has no spans. Rows with a null or repeated ``doc_id``
-    are scanned like any other, and no rows give no rows.
+    are scanned like any other. Texts may be of any length, other columns are ignored, and no rows
+    give no rows.
     """
     scanner = Scanner(rules)
     return map_batches(

@@ -2,6 +2,8 @@
 
 import random
 import re
+from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -65,7 +67,26 @@ def test_automaton_is_minimal():
     assert len(anchored(["a+|aa+|aaa*"]).moves) == 3
 
 
-@pytest.mark.parametrize("pattern", ["a*", "^a", r"(a)\1", "a(?=b)", "a+?"])
+def random_pattern(rng, depth):
+    if not depth:
+        return rng.choice(r"a B . \. \d \W \n \x61 []a] [^]a] [\]-a] [(|)] \( { }".split())
+    shapes = "%s%s %s|%s (%s)*%s (?i:%s)+%s (?s-i:%s)?%s (?:%s){2}%s (%s){,2}%s (%s){1,}%s".split()
+    return rng.choice(shapes) % tuple(random_pattern(rng, rng.randrange(depth)) for _ in range(2))
+
+
+def test_random_patterns_mean_what_they_do_to_a_regex_engine():
+    rng = random.Random(2)
+    texts = [bytes(text) for size in (1, 2, 3) for text in product(b"aAbB1.]({}\n", repeat=size)]
+    for _ in range(150):
+        pattern = rng.choice(["%s", "(?i)%s", "(?s)(?P<key>%s)"]) % random_pattern(rng, 3)
+        (moves, accepts), engine = anchored([pattern]), re.compile(pattern.encode())
+        accepted = [text for text in texts if accepts[reduce(moves.item, text, 0)]]
+        assert accepted == list(filter(engine.fullmatch, texts)), pattern
+
+
+@pytest.mark.parametrize(
+    "pattern", r"a* a| ^a a$ \ba (a)\1 a(?=b) (?<!a)b a+? a{2}? a++ (?x)a (a [a".split()
+)
 def test_patterns_that_no_automaton_can_run_are_refused(pattern):
     with pytest.raises(ValueError):
         anchored([pattern])
