@@ -33,9 +33,10 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of three lines or fifty words that occurred before; drop emptied documents.
 
+    Shorter runs stay, so that the next stage can still tell near copies by the lines they share.
     Null and empty texts, and rows without an id, stay as they are. Repeated rows are cut alike.
     """
-    return deduplicate_lines(docs)
+    return deduplicate_lines(docs, min_lines=3, min_words=50)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
