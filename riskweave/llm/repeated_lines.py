@@ -8,7 +8,7 @@ are sure to share one (Schleimer, Wilkerson and Aiken, SIGMOD 2003). The steps:
 2. Their match grows both ways, comparing line hashes, up to the first difference or to the ends of
    the windows that picked the position. The windows inside the match are later copies.
 3. A window that reaches past a difference may still repeat some other position. Positions that
-   differ from the first in the same way become a group of their own, and go through the steps again.
+   differ from the first in the same way become a group of their own, and are matched again.
 
 All copies of a window stay in one group, and each pass adds a line to what a group has in common,
 so the search is exact after as many passes as a window has lines. Overlapping matches chain up to
@@ -36,6 +36,9 @@ from riskweave.llm.corpus import (
 from riskweave.operators.skew import split_join
 from riskweave.sources.scratch import materialize, materialize_with
 
+RUN_LINES = 3
+RUN_WORDS = 5
+
 _POSITION_COLUMNS = (
     "doc_id long, version long, line int, fingerprint long, above array<long>, below array<long>,"
     " windows array<struct<up: int, down: int, first_line: int, last_line: int>>"
@@ -195,13 +198,16 @@ def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     )
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = RUN_LINES, min_words: int = RUN_WORDS
+) -> DataFrame:
     """``doc_id, text, removed_lines`` for every row, without the later copies of repeated runs.
 
     A run counts if it has ``min_lines`` lines or ``min_words`` words. A line is removed exactly
     if it lies in such a run that also starts earlier, in a smaller ``doc_id`` or higher up in the
     same text. Lines are compared without their outer white space, by 64-bit hashes. Blank lines
-    are skipped in comparing, and go with the line that they follow.
+    are skipped in comparing, and go with the line that they follow. By default a repeated sentence
+    goes, while a heading or a short reply, which may recur by chance, stays.
 
     Null and empty texts, and rows without a ``doc_id``, stay as they are. Repeated rows are one
     document and get the same result; different texts under one id are ordered by their hashes.
@@ -210,7 +216,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     return _edited(docs, min_lines, min_words).select("doc_id", "text", "removed_lines")
 
 
-def deduplicate_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, min_lines: int = RUN_LINES, min_words: int = RUN_WORDS
+) -> DataFrame:
     """``docs`` with the texts of ``remove_repeated_runs``, and ``n_chars``, if any, to match.
 
     A row goes if the removal leaves it without a word. All other columns stay as they are.

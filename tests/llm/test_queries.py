@@ -79,7 +79,7 @@ def plain_likelihoods(docs):
     "query, plain",
     [
         (queries.benchmark_leaks, plain_leaks),
-        (queries.texts_without_repeats, lambda docs: test_repeated_lines.brute_force(docs, 3, 50)),
+        (queries.texts_without_repeats, lambda docs: test_repeated_lines.brute_force(docs, 3, 5)),
         (queries.near_duplicate_classes, lambda docs: test_jaccard_join.brute_force(docs, 3, 0.9)),
         (queries.packed_pieces, plain_pieces),
         (queries.document_likelihoods, plain_likelihoods),

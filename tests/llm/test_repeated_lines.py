@@ -44,7 +44,7 @@ def test_removal_matches_brute_force(spark, min_lines, min_words):
 def test_a_run_is_found_when_its_lines_first_occur_in_other_company(spark, min_lines):
     orders = ["\n".join(lines) for lines in product(["yes", "no"], repeat=min_lines)]
     docs = list(enumerate(orders + orders[::-1]))
-    found = remove_repeated_runs(documents(spark, docs), min_lines)
+    found = remove_repeated_runs(documents(spark, docs), min_lines, 50)
     firsts = [(number, text, 0) for number, text in docs[: len(orders)]]
     assert_same_rows(found, firsts + [(number, "", min_lines) for number, _ in docs[len(orders) :]])
 
@@ -59,10 +59,17 @@ def test_a_common_line_is_not_matched_pair_by_pair(spark, monkeypatch):
 
     monkeypatch.setattr(repeated_lines, "_matches", counting_matches)
     docs = [(n, f"from {n % 40}\nsent from my phone\nto {n % 25}") for n in range(3000)]
-    assert_same_rows(remove_repeated_runs(documents(spark, docs)), brute_force(docs, 3, 50))
+    assert_same_rows(remove_repeated_runs(documents(spark, docs), 3, 50), brute_force(docs, 3, 50))
     assert 0 < sum(compared) <= 3 * len(docs)
 
 
+def test_by_default_a_repeated_sentence_stays_once_and_a_heading_everywhere(spark):
+    notice = "This site uses cookies to work."
+    docs = [(n, f"Contents\npage {n}\n{notice}\nend {n}") for n in range(50)]
+    expected = [(*docs[0], 0), *((n, f"Contents\npage {n}\nend {n}", 1) for n in range(1, 50))]
+    assert_same_rows(remove_repeated_runs(documents(spark, docs)), expected)
+
+
 def test_filter_drops_emptied_rows_and_keeps_lengths_right(spark):
     long = "\n".join(f"line {n}" for n in range(30_000))
     docs = [(1, long), (2, f"new\n{long}\nend"), (3, "again\n" * 20_000), (None, long)]
