@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import filled
 from riskweave.functions.times import DAY, from_epoch, to_epoch
-from riskweave.operators.applications import distinct_cutoffs, normalize
+from riskweave.operators.applications import is_usable, normalize
 from riskweave.operators.events import is_loan
 from riskweave.operators.sharing import identifier_uses
 from riskweave.operators.skew import keep_keys
@@ -17,6 +17,7 @@ from riskweave.sources.inputs import Inputs
 from riskweave.sources.lookup import LookupTable
 from riskweave.sources.scratch import materialize
 from riskweave.streaming.feed import live_id_events, once_each
+from riskweave.streaming.repeats import without_repeats
 from riskweave.streaming.sinks import RunningJob, StreamTarget
 
 TAKEOVER_KINDS = ("accountmobile", "deviceid")
@@ -69,7 +70,7 @@ def borrowing_alerts(inputs: Inputs, target: StreamTarget, min_partners: int = 3
     loans = loans.selectExpr("entity AS id", "event_id", "epoch", "partnercode")
 
     requests = once_each(loans).select("id", each_period, "event_id")
-    first_requests = loans.select("id", each_period, "partnercode").dropDuplicates()
+    first_requests = without_repeats(loans.select("id", each_period, "partnercode"))
     period = ["id", "period_start"]
     alerts = (
         requests.unionByName(first_requests, allowMissingColumns=True)
@@ -91,13 +92,15 @@ def application_followups(inputs: Inputs, target: StreamTarget) -> RunningJob:
     """
     salts = target.remembered("followups_salts", math.isqrt(4 * shuffle_partitions(inputs.spark)))
     first_week = F.floor(F.col("at") / FOLLOW_UP_SECONDS)
+    usable = normalize(inputs.stream("applications")).where(is_usable())
     applications = (
-        distinct_cutoffs(normalize(inputs.stream("applications")))
+        without_repeats(usable.select("id", "cutoff"))
         .withColumn("at", to_epoch("cutoff"))
         .withColumn("week", F.explode(F.array(first_week, first_week + 1)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    loans = once_each(live_id_events(inputs).where(is_loan())).select(
+    requests = live_id_events(inputs).where(is_loan())
+    loans = once_each(requests.select("event_id", "entity", "epoch", "partnercode")).select(
         F.col("entity").alias("id"),
         F.floor(F.col("epoch") / FOLLOW_UP_SECONDS).alias("week"),
         F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt"),

@@ -14,6 +14,7 @@ from riskweave.sources.inputs import Inputs
 from riskweave.sources.lookup import LookupTable
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
+from riskweave.streaming.repeats import without_repeats
 from riskweave.streaming.sinks import RunningJob, StreamTarget
 
 FEATURE_COLUMNS = (
@@ -51,12 +52,11 @@ def application_features(inputs: Inputs, target: StreamTarget) -> RunningJob:
             rows = rows.withColumnRenamed("signature", f"{side}_signature")
         table.write(rows.withColumn("links", F.coalesce("links", F.array())), batch_id)
 
-    new_applications = (
+    new_applications = without_repeats(
         normalize(inputs.stream("applications"))
         .where(is_usable())
         .withColumn("mobile", empty_to_null("mobile"))
         .select(*application)
-        .dropDuplicates()
     )
     query = target.each_batch("application_features", new_applications, add_features)
     return RunningJob([query], table.read)

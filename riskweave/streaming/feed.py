@@ -14,6 +14,7 @@ from riskweave.operators.signatures import IDENTIFIERS, digits
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.schemas import SIDE_KEYS
 from riskweave.sources.scratch import materialize
+from riskweave.streaming.repeats import without_repeats
 from riskweave.streaming.sinks import RunningJob, StreamTarget
 
 # A theta sketch of this precision is exact for up to 2^4 distinct values.
@@ -28,7 +29,7 @@ def live_id_events(inputs: Inputs) -> DataFrame:
 
 def once_each(feed: DataFrame) -> DataFrame:
     """Drop redeliveries, which repeat an ``event_id``."""
-    return feed.dropDuplicates(["event_id"])
+    return without_repeats(feed, ["event_id"])
 
 
 def _typed(feed: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def debounce_events(inputs: Inputs, target: StreamTarget) -> RunningJob:
 
     A batch rewrites all bursts of each action that it touches, since a late event can join two.
     """
-    found = bursts(once_each(live_id_events(inputs)), ["event_id"]).select(
+    events = live_id_events(inputs).drop("received_at", "contact_mobile")
+    found = bursts(once_each(events), ["event_id"]).select(
         F.to_json(F.struct(*ACTION)).alias("action"),
         "event_id",
         F.col("entity").alias("id"),
@@ -82,8 +84,9 @@ def top_links(inputs: Inputs, target: StreamTarget, limit: int = TOP_LINKS) -> R
     State holds a count per ID and number. Counts only rise, so an ID's new leaders are among its
     old leaders and the numbers that this batch mentions; the others needn't be looked at.
     """
+    needed = ["event_id", "entity", "epoch", "accountmobile", "contact_mobile"]
     counts = (
-        mentions(once_each(live_id_events(inputs)))
+        mentions(once_each(live_id_events(inputs).select(*needed)))
         .groupBy("id", "link")
         .agg(F.count("*").alias("mentions"))
     )

@@ -15,8 +15,18 @@ from riskweave.sources.lookup import ADDRESS, PUSHED_LISTS, LookupTable
 from riskweave.sources.schemas import SCHEMAS
 from riskweave.sources.tables import FolderTable
 from riskweave.streaming import alerts, decisions, feed
+from riskweave.streaming.repeats import without_repeats
 from riskweave.streaming.sinks import StreamTarget, UpsertTable
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, stopped_at
+from tests.support import (
+    NEW_YEAR,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    moment,
+    stopped_at,
+    write_inputs,
+)
 
 STREAMED = ("event_feed", "applications", "token_documents")
 JOBS = {
@@ -30,6 +40,15 @@ JOBS = {
     decisions.application_features: streams_sql.APPLICATION_FEATURES,
     decisions.latest_scores: streams_sql.LATEST_SCORES,
 }
+# The other jobs only aggregate, which Spark does before the shuffle too.
+DEDUPLICATING_JOBS = [
+    feed.ingest_events,
+    feed.debounce_events,
+    feed.top_links,
+    alerts.borrowing_alerts,
+    alerts.application_followups,
+    decisions.application_features,
+]
 
 
 @pytest.fixture
@@ -63,6 +82,45 @@ def test_batch_that_fails_after_writing_is_replayed(deliver, odd_dir):
     assert_matches_sql(deliver(1, feed.top_links), streams_sql.TOP_LINKS, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(odd_tables, tmp_path_factory):
+    """The odd tables, with one made-up loan request and its application sent 30,000 times each."""
+    request = dict.fromkeys(SCHEMAS["event_feed"].names) | {
+        "event_id": -1,
+        "received_at": moment(NEW_YEAR + 60),
+        "eventoccurtime": str(NEW_YEAR + 60),
+        "partnercode": "lender",
+        "eventtype": "Loan",
+        "idnumber": "resent",
+        "accountmobile": "100",
+    }
+    floods = {"event_feed": [*request.values()], "applications": ["resent", "100", "2024-01-01"]}
+    flooded = {name: [*odd_tables[name], *[row] * 30_000] for name, row in floods.items()}
+    return write_inputs(tmp_path_factory.mktemp("flooded"), **odd_tables | flooded)
+
+
+@pytest.mark.parametrize("job", DEDUPLICATING_JOBS, ids=lambda job: job.__name__)
+def test_a_flood_of_copies_ends_before_the_shuffle(spark, flooded_dir, tmp_path, job):
+    running = job(Inputs.in_folder(spark, flooded_dir), StreamTarget(spark, str(tmp_path)))
+    assert_matches_sql(running.result(), JOBS[job], flooded_dir)
+    shuffled_copies = [
+        state.customMetrics["numDroppedDuplicateRows"]
+        for query in running.queries
+        for progress in query.recentProgress
+        for state in progress.stateOperators
+        if state.operatorName == "dedupe"
+    ]
+    assert shuffled_copies and max(shuffled_copies) < 300
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_repeats_go_across_batches_and_nulls_are_one_key(spark, keys):
+    distinct, columns = [(None, "none"), (0, None), (1, ""), (2, "")], "key long, text string"
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert_same_rows(without_repeats(frame(spark, distinct * 20, columns), keys), distinct)
+    assert without_repeats(frame(spark, [], columns), keys).isEmpty()
+
+
 def test_upserts_replace_whole_keys_and_readers_start_from_a_snapshot(spark, tmp_path):
     columns = "key string, value int"
     table = UpsertTable(spark, str(tmp_path), columns, ["key"], batches_per_snapshot=2)
