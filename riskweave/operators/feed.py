@@ -11,9 +11,11 @@ from riskweave.functions.text import filled, null_to_empty
 from riskweave.functions.times import DAY, event_epoch, month_text, to_epoch
 from riskweave.operators.dictionaries import labels_of
 from riskweave.operators.events import FEED_NUMBER_KEY, FIRST_FEED_ORDER
-from riskweave.operators.skew import CHUNK, split_join, with_chunks
+from riskweave.operators.sieves import sieve
+from riskweave.operators.skew import CHUNK, crowded_keys, with_chunks
 from riskweave.sources.lines import PARTNER_FILE
 from riskweave.sources.schemas import EVENT_ATTRIBUTES
+from riskweave.sources.scratch import materialize
 
 EVENTS_PER_HISTORY_ROW = 1_000
 LATE_AFTER_SECONDS = DAY
@@ -32,29 +34,45 @@ def feed_status() -> Column:
     )
 
 
-def unseen_events(arrived: DataFrame, held: DataFrame) -> DataFrame:
+def unseen_events(arrived: DataFrame, held: DataFrame, chunked: bool = False) -> DataFrame:
     """The ``arrived`` events, once each, that the same entity's ``held`` events don't include.
 
-    Only held events from the same entity and second can be equal, so the rest are dropped before
-    whole events are compared.
+    Only held events with the same entity and time can be equal, so nearly all the rest are sieved
+    out where they are read. Whole events are shuffled once, and compared within chunks of an
+    entity's events. If ``chunked``, they keep their ``CHUNK``, and ``nest`` needn't move them.
     """
-    moment = ["entity", "epoch"]
-    event = ["entity", *EVENT_ATTRIBUTES]
-    rivals = split_join(_comparable(held), arrived.select(*moment).distinct(), moment)
-    known = rivals.select(*event).distinct()
-    return _comparable(arrived).distinct().join(known, event, "left_anti")
+    compared = ["entity", *EVENT_ATTRIBUTES]
+    further = [name for name in arrived.columns if name not in compared]
+    rivals = materialize(sieve(held, arrived, ["entity", "eventoccurtime"]).select(*compared))
+    both = arrived.unionByName(rivals.withColumn("held", F.lit(True)), allowMissingColumns=True)
+    busy = materialize(crowded_keys(both, ["entity"], EVENTS_PER_HISTORY_ROW))
+    event, is_held = F.struct(*EVENT_ATTRIBUTES), F.col("held").isNotNull()
+    return (
+        with_chunks(_comparable(both), ["entity"], EVENTS_PER_HISTORY_ROW, busy, EVENT_ATTRIBUTES)
+        .groupBy("entity", CHUNK)
+        .agg(
+            F.collect_set(F.when(~is_held, F.struct(event.alias("event"), *further))).alias("new"),
+            F.collect_set(F.when(is_held, event)).alias("known"),
+        )
+        .selectExpr("entity", CHUNK, "inline(filter(new, n -> NOT array_contains(known, n.event)))")
+        .select("entity", "event.*", *further, *[CHUNK] * chunked)
+    )
 
 
 def nest(events: DataFrame, side: str, row_events: int = EVENTS_PER_HISTORY_ROW) -> DataFrame:
-    """Distinct feed events as rows of a history table; a busy entity gets several rows."""
+    """Distinct feed events as rows of a history table; a busy entity gets several rows.
+
+    Events that come with a ``CHUNK`` get a row per entity and chunk.
+    """
+    if CHUNK not in events.columns:
+        events = with_chunks(events, ["entity"], row_events)
     number = (F.col("tie_order") - FIRST_FEED_ORDER).cast("string")
     attributes = F.map_from_arrays(
         F.lit([*EVENT_ATTRIBUTES, FEED_NUMBER_KEY]), F.array(*EVENT_ATTRIBUTES, number)
     )
     present = F.map_filter(attributes, lambda _, value: filled(value))
     return (
-        with_chunks(events, ["entity"], row_events)
-        .groupBy(F.col("entity").alias(side), CHUNK)
+        events.groupBy(F.col("entity").alias(side), CHUNK)
         .agg(F.collect_list(present).alias(f"{side}_value"))
         .drop(CHUNK)
     )

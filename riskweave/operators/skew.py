@@ -82,11 +82,21 @@ def _chunk_count(chunk_rows: int) -> Column:
     return F.ceil(F.coalesce("key_rows", F.lit(1)) / chunk_rows)
 
 
-def with_chunks(rows: DataFrame, keys: Sequence[str], chunk_rows: int) -> DataFrame:
-    """Add a ``CHUNK`` number that cuts each key's distinct rows into parts of about that size."""
-    sized = split_join(rows, crowded_keys(rows, keys, chunk_rows), keys, "left")
-    chunk = F.pmod(F.xxhash64(*rows.columns), _chunk_count(chunk_rows))
-    return sized.withColumn(CHUNK, chunk).drop("key_rows")
+def with_chunks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    chunk_rows: int,
+    crowded: DataFrame | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add a ``CHUNK`` number that cuts each key's distinct rows into parts of about that size.
+
+    A key's rows share a chunk if they agree in the columns ``by``, by default all. Given the rows'
+    ``crowded_keys`` as a saved table, Spark sees how few they are and needn't shuffle the rows.
+    """
+    crowded = crowded_keys(rows, keys, chunk_rows) if crowded is None else crowded
+    chunk = F.pmod(F.xxhash64(*(by or rows.columns)), _chunk_count(chunk_rows))
+    return split_join(rows, crowded, keys, "left").withColumn(CHUNK, chunk).drop("key_rows")
 
 
 def tiled_join(

@@ -32,6 +32,7 @@ from riskweave.plans.common import (
     side_by_side,
     signatures_of,
 )
+from riskweave.session import compact_files
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.schemas import SCHEMAS, SIDE_KEYS
@@ -69,11 +70,12 @@ def merge_histories(inputs: Inputs, target: Target) -> dict[str, Table]:
         elif not table.mark().startswith(stamp):
             raise TargetConflictError(f"{table.name} was copied from other {name}")
         number, held = _latest_feed(table) + 1, history_events(table.read(SCHEMAS[name]), side)
-        table.append(nest(materialize(unseen_events(feed_events(feed, side, number), held)), side))
+        table.append(nest(unseen_events(feed_events(feed, side, number), held, chunked=True), side))
         table.set_mark(f"{stamp} {number}")
         return table
 
-    return side_by_side(inputs.spark, merge_side)
+    with compact_files(inputs.spark):
+        return side_by_side(inputs.spark, merge_side)
 
 
 def _latest_feed(merged: Table) -> int:

@@ -1,12 +1,13 @@
 """Spark session set-up."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 PUSHED_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 SETTINGS = {
     # Adaptive execution is what splits a hot key's share of a join between tasks.
@@ -54,6 +55,14 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet with Zstandard inside a ``with`` block, unless the session names a codec.
+
+    Identifiers are mostly digits, which Spark's default codec hardly shortens.
+    """
+    return setting(spark, CODEC_SETTING, spark.conf.get(CODEC_SETTING, None) or "zstd")
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in this process, and so see the same disk."""
     return spark.sparkContext.master.partition("[")[0] == "local"
