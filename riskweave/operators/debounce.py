@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import null_to_empty
 from riskweave.functions.times import DAY
+from riskweave.operators.workload import TASK_EVENTS, reduce_by_route
 
 DEBOUNCE_SECONDS = 5 * 60 * 60
 SHORTEST_DEBOUNCE_SECONDS = 30 * 60
@@ -18,6 +20,7 @@ ACTION = ("entity", *ACTION_ATTRIBUTES, "day")
 
 # Attributes that can differ within a burst; those of its first event survive.
 DETAILS = ("deviceid", "accountemail", "qqnumber")
+DEBOUNCED_ATTRIBUTES = (*ACTION_ATTRIBUTES, *DETAILS)
 
 
 def with_action(events: DataFrame) -> DataFrame:
@@ -26,6 +29,11 @@ def with_action(events: DataFrame) -> DataFrame:
     return events.withColumns({**blanks, "day": F.floor(F.col("epoch") / DAY)})
 
 
+def _check_gap(gap_seconds: int) -> None:
+    if gap_seconds < SHORTEST_DEBOUNCE_SECONDS:
+        raise ValueError(f"gap_seconds must be at least {SHORTEST_DEBOUNCE_SECONDS}")
+
+
 def bursts(
     events: DataFrame, tie_breakers: Sequence[str], gap_seconds: int = DEBOUNCE_SECONDS
 ) -> DataFrame:
@@ -40,8 +48,7 @@ def bursts(
     fixed state per action: it combines before the shuffle, whatever the number of repeats, and
     runs unchanged on a stream.
     """
-    if gap_seconds < SHORTEST_DEBOUNCE_SECONDS:
-        raise ValueError(f"gap_seconds must be at least {SHORTEST_DEBOUNCE_SECONDS}")
+    _check_gap(gap_seconds)
     slots = range(math.ceil(DAY / (gap_seconds + 1)))
     slotted = with_action(events).select(
         *ACTION,
@@ -73,10 +80,38 @@ def bursts(
     )
 
 
-def debounce(events: DataFrame, gap_seconds: int = DEBOUNCE_SECONDS) -> DataFrame:
-    """Keep the first event of every burst. Missing attributes come out as empty strings."""
-    kept = bursts(events, ["tie_order", *DETAILS], gap_seconds)
-    return kept.select("entity", "epoch", *ACTION_ATTRIBUTES, *DETAILS)
+def debounce(
+    events: DataFrame, gap_seconds: int = DEBOUNCE_SECONDS, gathered: bool = False
+) -> DataFrame:
+    """Keep the first event of every burst. Missing attributes come out as empty strings.
+
+    Say ``gathered`` if each entity's events are already in one task. There is then no shuffle to
+    combine them for, and one sort finds the same events.
+    """
+    tie_breakers = ["tie_order", *DETAILS]
+    if gathered:
+        _check_gap(gap_seconds)
+        in_order = Window.partitionBy(*ACTION).orderBy("epoch", "eventoccurtime", *tie_breakers)
+        gaps = with_action(events).withColumn("gap", F.col("epoch") - F.lag("epoch").over(in_order))
+        kept = gaps.where(f"gap IS NULL OR gap > {gap_seconds}")
+    else:
+        kept = bursts(events, tie_breakers, gap_seconds)
+    return kept.select("entity", "epoch", *DEBOUNCED_ATTRIBUTES)
+
+
+def debounce_histories(
+    histories: DataFrame, side: str, task_events: int = TASK_EVENTS
+) -> DataFrame:
+    """``debounce`` straight from the nested histories, by the route that suits each key."""
+    return reduce_by_route(
+        histories,
+        side,
+        None,
+        debounce,
+        task_events=task_events,
+        attributes=DEBOUNCED_ATTRIBUTES,
+        reduce_gathered=partial(debounce, gathered=True),
+    )
 
 
 def gap_quantiles(events: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

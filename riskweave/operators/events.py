@@ -5,7 +5,7 @@ Most operators take *events*: rows of ``entity`` (the ID or mobile whose history
 events with the same time came first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,14 @@ from riskweave.sources.schemas import EVENT_ATTRIBUTES, SIDE_KEYS
 FEED_NUMBER_KEY = "riskweave.feed"
 FIRST_FEED_ORDER = 2**30
 
+_BETWEEN_EVENTS = "\x1e"
+_BETWEEN_VALUES = "\x1f"
+
+
+def _tie_order(feed_number: str) -> str:
+    feed_order = f"try_add({FIRST_FEED_ORDER}, try_cast({feed_number} AS int))"
+    return f"coalesce({feed_order}, seq) AS tie_order"
+
 
 def flatten(histories: DataFrame, side: str, *carried: str) -> DataFrame:
     """One row per list element; ``valid`` says whether it has an entity and a readable time.
@@ -26,12 +34,9 @@ def flatten(histories: DataFrame, side: str, *carried: str) -> DataFrame:
     ``seq`` is always the element's position in its list. The ``carried`` columns are passed on.
     Among them, ``event`` is the element itself and ``tie_order`` its place among equal times.
     """
-    feed_order = f"try_add({FIRST_FEED_ORDER}, try_cast(event['{FEED_NUMBER_KEY}'] AS int))"
+    tie_order = _tie_order(f"event['{FEED_NUMBER_KEY}']")
     attributes = (f"event['{name}'] AS {name}" for name in EVENT_ATTRIBUTES)
-    passed_on = (
-        f"coalesce({feed_order}, seq) AS {name}" if name == "tie_order" else name
-        for name in carried
-    )
+    passed_on = (tie_order if name == "tie_order" else name for name in carried)
     timed = (
         histories.select("*", F.posexplode(f"{side}_value").alias("seq", "event"))
         .selectExpr(f"{side} AS entity", "seq", *attributes, *passed_on)
@@ -46,6 +51,52 @@ def history_events(histories: DataFrame, side: str, *carried: str) -> DataFrame:
     return flatten(histories, side, "tie_order", *carried).where("valid").drop("valid")
 
 
+def _packed_keys(attributes: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([FEED_NUMBER_KEY, "eventoccurtime", *attributes]))
+
+
+def pack(histories: DataFrame, side: str, attributes: Sequence[str]) -> DataFrame:
+    """History rows in a form that is cheap to shuffle: times and ``attributes`` as a single text.
+
+    A row whose values contain a separator, or aren't valid UTF-8, is ``hexed`` to keep them exact.
+    """
+    keys, elements, text = _packed_keys(attributes), f"{side}_value", F.col("packed")
+
+    def joined(spell: Callable[[Column], Column]) -> Column:
+        def values(event: Column) -> Column:
+            return F.array_join(F.array(*(spell(event[key]) for key in keys)), _BETWEEN_VALUES, "")
+
+        return F.array_join(F.transform(elements, values), _BETWEEN_EVENTS)
+
+    bare = F.replace(F.replace(text, F.lit(_BETWEEN_EVENTS)), F.lit(_BETWEEN_VALUES))
+    separators = F.length(text) - F.length(bare)
+    return (
+        histories.withColumn("packed", joined(lambda value: value))
+        .withColumn("hexed", (separators >= F.size(elements) * len(keys)) | ~F.is_valid_utf8(text))
+        .select(side, "hexed", F.when(~F.col("hexed"), text).otherwise(joined(F.hex)))
+        .toDF(side, "hexed", "packed")
+    )
+
+
+def unpack(packed: DataFrame, side: str, attributes: Sequence[str], *carried: str) -> DataFrame:
+    """``history_events`` of rows from ``pack``, with missing ``attributes`` as empty strings."""
+    values = {
+        key: f"IF(hexed, string(unhex(get(event, {n}))), get(event, {n}))"
+        for n, key in enumerate(_packed_keys(attributes))
+    }
+    tie_order = _tie_order(f"nullif({values.pop(FEED_NUMBER_KEY)}, '')")
+    named = (f"{value} AS {key}" for key, value in values.items())
+    lists = F.transform(F.split("packed", _BETWEEN_EVENTS), lambda e: F.split(e, _BETWEEN_VALUES))
+    return (
+        packed.withColumn("lists", lists)
+        # An inner explode would add a filter that splits the text again.
+        .select("*", F.posexplode_outer("lists").alias("seq", "event"))
+        .selectExpr(f"{side} AS entity", "seq", *named, tie_order, *carried)
+        .withColumn("epoch", event_epoch("eventoccurtime"))
+        .where(filled("entity") & F.col("epoch").isNotNull())
+    )
+
+
 def timed_feed(feed: DataFrame) -> DataFrame:
     """The feed rows that have a readable time, with that time as ``epoch``."""
     return feed.withColumn("epoch", event_epoch("eventoccurtime")).dropna(subset="epoch")

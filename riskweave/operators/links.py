@@ -151,8 +151,8 @@ def history_links(
     def dealt_events(route: str) -> DataFrame:
         return dealt_out(history_events(routes.select(id_histories, route), "id"))
 
-    ordinary = gathered(routes.select(id_histories, GATHERED), "id", asked(GATHERED))
-    events = history_events(ordinary, "id", "cutoffs")
+    ordinary = routes.select(id_histories, GATHERED)
+    events = gathered(ordinary, "id", asked(GATHERED), [attribute, "contact_mobile"])
     counts = [_counts_by_pairing(events, attribute, lookback_days)]
     if SPREAD in routes.in_use:
         events, most = dealt_events(SPREAD), routes.peaks["cutoffs"]

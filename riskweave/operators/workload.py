@@ -6,16 +6,17 @@ nothing about that, since one row can list millions of events, so keys are judge
 Every route gives the same rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import filled
-from riskweave.operators.events import history_events
+from riskweave.operators.events import history_events, pack, unpack
 from riskweave.operators.skew import split_join
 from riskweave.session import shuffle_partitions
+from riskweave.sources.schemas import EVENT_ATTRIBUTES
 from riskweave.sources.scratch import materialize
 
 GATHERED = "gathered"
@@ -124,13 +125,22 @@ def event_routes(
     return plan_routes(loads, task_events, tasks)
 
 
-def gathered(histories: DataFrame, side: str, wanted: DataFrame) -> DataFrame:
-    """The history rows of the distinct ``wanted`` keys, joined to them, with a key's in one task.
+def gathered(
+    histories: DataFrame,
+    side: str,
+    wanted: DataFrame | None,
+    attributes: Sequence[str] = EVENT_ATTRIBUTES,
+) -> DataFrame:
+    """The events of the distinct ``wanted`` keys, joined to them, with a key's in one task.
 
-    Whatever is then grouped or ranked within an entity needs no further shuffle.
+    Whatever is then grouped or ranked within an entity needs no further shuffle. Only times and
+    ``attributes`` are moved, and missing ones arrive as empty strings. ``None`` wants every key.
     """
+    rows, carried = pack(histories, side, attributes), []
+    if wanted is not None:
+        rows, carried = rows.join(wanted, side), wanted.drop(side).columns
     width = shuffle_partitions(histories.sparkSession)
-    return histories.join(wanted, side).repartition(width, side)
+    return unpack(rows.repartition(width, side), side, attributes, *carried)
 
 
 def dealt_out(events: DataFrame) -> DataFrame:
@@ -141,28 +151,35 @@ def dealt_out(events: DataFrame) -> DataFrame:
 def reduce_by_route(
     histories: DataFrame,
     side: str,
-    wanted: DataFrame,
+    wanted: DataFrame | None,
     reduce: Callable[[DataFrame], DataFrame],
     sizes: DataFrame | None = None,
     task_events: int = TASK_EVENTS,
+    attributes: Sequence[str] = EVENT_ATTRIBUTES,
+    reduce_gathered: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Apply ``reduce`` to the events of the keys in the ``side`` column of ``wanted``.
+    """Apply ``reduce`` to the events of the keys in the ``side`` column of ``wanted``, or of all.
 
     ``reduce`` must treat each entity on its own, in steps that combine before they shuffle. An
     ordinary entity's rows are then shuffled once, and every step finds them together. The events
     of an entity that has too many for that are reduced shuffle by shuffle, in all tasks. ``sizes``
     are the table's saved ``history_sizes``; without them it is measured first.
+
+    ``reduce`` may use only times and ``attributes``, and must take missing and empty ones alike.
+    ``reduce_gathered`` is a faster way to the same rows for events that are already together.
     """
+    reduce_gathered = reduce_gathered or reduce
     sizes = history_sizes(histories, side) if sizes is None else sizes
-    routes, keys = event_routes(sizes, side, task_events), wanted.select(side).distinct()
+    routes = event_routes(sizes, side, task_events)
+    keys = None if wanted is None else wanted.select(side).distinct()
     if not routes.in_use:
-        return reduce(history_events(gathered(histories, side, keys), side))
+        return reduce_gathered(gathered(histories, side, keys, attributes))
 
-    keys = materialize(keys)
-    ordinary = history_events(gathered(routes.select(histories, GATHERED), side, keys), side)
-    few_per_task = F.broadcast(routes.select(keys, SPREAD))
+    keys = None if keys is None else materialize(keys)
+    ordinary = gathered(routes.select(histories, GATHERED), side, keys, attributes)
+    few_per_task = F.broadcast(routes.keys(SPREAD) if keys is None else routes.select(keys, SPREAD))
     hot = history_events(histories.join(few_per_task, side, "left_semi"), side)
     # Short rows already lie all over the table, and are best reduced where they are read.
     if routes.peaks["longest_row"] > task_events:
         hot = dealt_out(hot)
-    return reduce(ordinary).union(reduce(hot))
+    return reduce_gathered(ordinary).union(reduce(hot))

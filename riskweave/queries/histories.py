@@ -110,7 +110,7 @@ def action_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def debounce_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both histories without the repeats of an action that follow within five hours."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return both_sides(lambda side: debounce.debounce(events_of(inputs, side)))
+    return both_sides(lambda side: debounce.debounce_histories(inputs[f"{side}_histories"], side))
 
 
 def debounce_merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def debounce_merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.in_folder(spark, data_dir)
     copies = maintenance.merge_histories(inputs, Target.scratch(spark))
     merged = inputs.with_tables(id_histories=copies["id"], mobile_histories=copies["mobile"])
-    return both_sides(lambda side: debounce.debounce(events_of(merged, side)))
+    return both_sides(lambda side: debounce.debounce_histories(merged[f"{side}_histories"], side))
 
 
 def gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
-from riskweave.operators.debounce import bursts, debounce
-from tests.support import DAY, NEW_YEAR, assert_same_rows, event, id_events
+from riskweave.operators.debounce import bursts, debounce, debounce_histories
+from riskweave.operators.events import FEED_NUMBER_KEY, history_events
+from riskweave.queries import histories
+from tests.support import DAY, NEW_YEAR, assert_same_rows, event, frame, id_events, physical_plan
 
 
 def test_clock_restarts_on_every_event_and_at_midnight(spark):
@@ -52,3 +54,28 @@ def test_debouncing_twice_removes_nothing_more(spark):
 def test_very_short_gap_is_refused(spark):
     with pytest.raises(ValueError, match="at least"):
         debounce(id_events(spark, A=[]), gap_seconds=60)
+
+
+@pytest.mark.parametrize("task_events", [2, 10**6])
+def test_nested_histories_are_debounced_alike_on_every_route(inputs, task_events):
+    nested = inputs["id_histories"]
+    kept = debounce_histories(nested, "id", task_events)
+    assert_same_rows(kept, debounce(history_events(nested, "id")))
+
+
+def test_any_bytes_and_feed_numbers_survive_the_shuffle(spark):
+    # Made-up devices, with control characters and deliberately invalid UTF-8.
+    devices = [b"a\x1fb", b"\x1e", b"\xff", b"\xc3", "é\n".encode(), b"", None, b"1f"]
+    added = f"map('eventoccurtime', '{NEW_YEAR}', 'deviceid', 'added', '{FEED_NUMBER_KEY}', '1')"
+    held = f"map('eventoccurtime', '{NEW_YEAR}', 'deviceid', string(device))"
+    nested = frame(spark, enumerate(devices), "n long, device binary").selectExpr(
+        "string(n) AS id", f"array({added}, NULL, {held}) AS id_value"
+    )
+    kept = debounce_histories(nested, "id").selectExpr("int(entity)", "lower(hex(deviceid))")
+    assert_same_rows(kept, [(n, (device or b"").hex()) for n, device in enumerate(devices)])
+
+
+def test_merged_histories_are_shuffled_as_rows_not_as_actions(spark, odd_dir):
+    plan = physical_plan(histories.debounce_merged_events(spark, odd_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and not any("eventtype" in line for line in shuffles)
