@@ -106,21 +106,28 @@ def tiled_join(
     how: str = "inner",
     where: Column | None = None,
     chunk_rows: int = 256,
+    left_is_saved: bool = False,
 ) -> DataFrame:
     """An inner or left join for keys that have many rows on both sides.
 
     Such a key can be small in bytes, and so look harmless to Spark, while its result is huge.
     Its left rows are cut into chunks, each with a copy of its right rows, and the chunks are
     dealt out over all tasks. Ordinary keys have one chunk and aren't copied.
+
+    Say ``left_is_saved`` if it is cheap to read twice. Its keys are then counted beforehand, which
+    spares each side a shuffle.
     """
+    crowded = crowded_keys(left, keys, chunk_rows)
+    if left_is_saved:
+        crowded = materialize(crowded)
     copies = (
-        split_join(right, crowded_keys(left, keys, chunk_rows), keys, "left")
+        split_join(right, crowded, keys, "left")
         .withColumn(CHUNK, F.explode(F.sequence(F.lit(0), _chunk_count(chunk_rows) - 1)))
         .drop("key_rows")
     )
     tile = [*keys, CHUNK]
     width = shuffle_partitions(left.sparkSession)
-    chunks = with_chunks(left, keys, chunk_rows).repartition(width, *tile)
+    chunks = with_chunks(left, keys, chunk_rows, crowded).repartition(width, *tile)
     joined = _join_on(chunks, copies, tile, "=", how, where).drop(CHUNK)
     return joined.select(*_own_columns(joined))
 

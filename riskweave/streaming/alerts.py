@@ -1,7 +1,5 @@
 """Fraud alerts raised from the live event feed."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +8,12 @@ from riskweave.functions.times import DAY, from_epoch, to_epoch
 from riskweave.operators.applications import is_usable, normalize
 from riskweave.operators.events import is_loan
 from riskweave.operators.sharing import identifier_uses
-from riskweave.operators.skew import keep_keys
+from riskweave.operators.skew import keep_keys, tiled_join
 from riskweave.plans.common import events_of
-from riskweave.session import shuffle_partitions
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.lookup import LookupTable
 from riskweave.sources.scratch import materialize
+from riskweave.sources.tables import TargetConflictError
 from riskweave.streaming.feed import live_id_events, once_each
 from riskweave.streaming.repeats import without_repeats
 from riskweave.streaming.sinks import RunningJob, StreamTarget
@@ -25,6 +23,9 @@ TAKEOVER_KINDS = ("accountmobile", "deviceid")
 PERIOD_SECONDS = DAY
 PERIOD_STEP_SECONDS = DAY // 4
 FOLLOW_UP_SECONDS = 7 * DAY
+FOLLOW_UP_COLUMNS = (
+    "id string, cutoff timestamp_ntz, event_id long, partnercode string, seconds_after long"
+)
 
 
 def new_links(inputs: Inputs, target: StreamTarget) -> RunningJob:
@@ -82,36 +83,52 @@ def borrowing_alerts(inputs: Inputs, target: StreamTarget, min_partners: int = 3
     return RunningJob([target.each_batch("borrowing_alerts", alerts, table.write)], table.read)
 
 
-def application_followups(inputs: Inputs, target: StreamTarget) -> RunningJob:
-    """Match live applications with the applicant's loan requests in the following week.
+def _followups(applied: DataFrame, requested: DataFrame) -> DataFrame:
+    """Match the applications among some arrivals with the loan requests among others.
 
-    Either side may arrive first. The join is keyed by ID, week and salt: an event meets only the
-    applications of two weeks, and a busy ID's events are spread over the salts. Each salt holds a
-    copy of the applications, so their number follows the square root of the state's width. It is
-    saved beside the job's progress.
+    A request meets only its ID's applications of two weeks, and a busy ID's week is tiled.
     """
-    salts = target.remembered("followups_salts", math.isqrt(4 * shuffle_partitions(inputs.spark)))
     first_week = F.floor(F.col("at") / FOLLOW_UP_SECONDS)
-    usable = normalize(inputs.stream("applications")).where(is_usable())
     applications = (
-        without_repeats(usable.select("id", "cutoff"))
-        .withColumn("at", to_epoch("cutoff"))
+        applied.dropna(subset="cutoff")
+        .select("id", "cutoff", to_epoch("cutoff").alias("at"))
         .withColumn("week", F.explode(F.array(first_week, first_week + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    requests = live_id_events(inputs).where(is_loan())
-    loans = once_each(requests.select("event_id", "entity", "epoch", "partnercode")).select(
-        F.col("entity").alias("id"),
-        F.floor(F.col("epoch") / FOLLOW_UP_SECONDS).alias("week"),
-        F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt"),
-        "event_id",
-        "partnercode",
-        "epoch",
+    loans = (
+        requested.dropna(subset="epoch")
+        .drop("cutoff")
+        .withColumn("week", F.floor(F.col("epoch") / FOLLOW_UP_SECONDS))
     )
-    matches = (
-        applications.join(loans, ["id", "week", "salt"])
-        .selectExpr("id", "cutoff", "event_id", "partnercode", "epoch - at AS seconds_after")
-        .where(F.col("seconds_after").between(1, FOLLOW_UP_SECONDS))
+    after = F.col("epoch") - F.col("at")
+    in_time = after.between(1, FOLLOW_UP_SECONDS)
+    matches = tiled_join(loans, applications, ["id", "week"], where=in_time, left_is_saved=True)
+    return matches.select("id", "cutoff", "event_id", "partnercode", after.alias("seconds_after"))
+
+
+def application_followups(inputs: Inputs, target: StreamTarget) -> RunningJob:
+    """Match live applications with the applicant's loan requests in the following week.
+
+    Either side may arrive first, so each application and request is saved, once. A batch is matched
+    with itself and with the earlier arrivals of its IDs, and a match is written by the batch that
+    brings its later half. The stream's own state only tells new rows from repeated ones.
+    """
+    if target.remembered("followups_salts", 0):
+        raise TargetConflictError(f"{target.folder} holds follow-ups in an older layout")
+    usable = normalize(inputs.stream("applications")).where(is_usable())
+    requests = live_id_events(inputs).where(is_loan())
+    arrivals = without_repeats(usable.select("id", "cutoff")).unionByName(
+        once_each(requests.selectExpr("event_id", "entity AS id", "epoch", "partnercode")),
+        allowMissingColumns=True,
     )
-    query = target.append("followups", matches)
-    return RunningJob([query], lambda: target.appended("followups", matches.schema))
+    keys = ["id", "cutoff", "event_id"]
+    arrived = target.upsert_table("followup_arrivals", arrivals.schema.toDDL(), keys)
+    table = target.upsert_table("followups", FOLLOW_UP_COLUMNS, keys)
+
+    def match(new: DataFrame, batch_id: int) -> None:
+        new = materialize(new)
+        earlier = materialize(arrived.read(before_batch=batch_id, of=new.select("id")))
+        of_new_applications = _followups(new, new.unionByName(earlier))
+        table.write(of_new_applications.union(_followups(earlier, new)), batch_id)
+        arrived.write(new, batch_id)
+
+    return RunningJob([target.each_batch("followups", arrivals, match)], table.read)

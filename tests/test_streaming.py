@@ -13,7 +13,7 @@ from riskweave.session import PUSHED_LIST_SETTING, setting
 from riskweave.sources.inputs import Inputs, folder_locations
 from riskweave.sources.lookup import ADDRESS, PUSHED_LISTS, LookupTable
 from riskweave.sources.schemas import SCHEMAS
-from riskweave.sources.tables import FolderTable
+from riskweave.sources.tables import FolderTable, TargetConflictError
 from riskweave.streaming import alerts, decisions, feed
 from riskweave.streaming.repeats import without_repeats
 from riskweave.streaming.sinks import StreamTarget, UpsertTable
@@ -188,3 +188,35 @@ def test_rows_saved_without_an_address_are_still_found(spark):
 
 def test_salts_outlive_a_change_of_the_shuffle_width(spark, tmp_path):
     assert [StreamTarget(spark, str(tmp_path)).remembered("salts", n) for n in (3, 9)] == [3, 3]
+
+
+def test_followups_remember_each_arrival_once(spark, tmp_path):
+    # Made-up applicants, each with one loan request a minute after applying.
+    keys, time = [str(n) for n in range(40)], str(NEW_YEAR + 60)
+    folder = write_inputs(
+        tmp_path / "in",
+        applications=[(key, None, "2024-01-01") for key in keys],
+        event_feed=[(int(key), None, time, "lender", "Loan", key, *[None] * 5) for key in keys],
+    )
+    target = StreamTarget(spark, str(tmp_path / "out"))
+    running = alerts.application_followups(Inputs.in_folder(spark, folder), target)
+    assert assert_matches_sql(running.result(), streams_sql.APPLICATION_FOLLOWUPS, folder) == 40
+    assert sum(state.numRowsTotal for state in running.queries[0].lastProgress.stateOperators) == 80
+
+
+def test_followups_survive_a_stop_between_their_two_tables(deliver, odd_dir):
+    def saves_arrivals(table, _) -> bool:
+        return "followup_arrivals" in table.name
+
+    job = alerts.application_followups
+    deliver(0, job)
+    with stopped_at(FolderTable, "set_mark", saves_arrivals, StreamingQueryException):
+        deliver(1, job)
+    assert_matches_sql(deliver(1, job), JOBS[job], odd_dir)
+
+
+def test_followups_refuse_the_state_of_a_salted_join(spark, inputs, tmp_path):
+    target = StreamTarget(spark, str(tmp_path))
+    target.remembered("followups_salts", 5)
+    with pytest.raises(TargetConflictError, match="older layout"):
+        alerts.application_followups(inputs, target)
