@@ -9,6 +9,7 @@ from riskweave.functions.contacts import contact_numbers
 from riskweave.functions.text import filled, null_to_empty
 from riskweave.functions.times import oldest_age, to_epoch
 from riskweave.operators.events import history_events
+from riskweave.operators.sieves import keep_stored_keys
 from riskweave.operators.skew import keep_keys, split_join, top_k
 from riskweave.operators.timeline import (
     RANGE_JOIN_CUTOFFS,
@@ -355,7 +356,7 @@ def cohort_keys(edges: DataFrame, side: str) -> DataFrame:
 
 def cohort_histories(histories: DataFrame, edges: DataFrame, side: str) -> DataFrame:
     """The history rows of the graph's IDs or mobiles, unchanged."""
-    return keep_keys(histories, side, edges.select(side))
+    return keep_stored_keys(histories, side, edges.select(side))
 
 
 def cohort_sizes(sizes: DataFrame, edges: DataFrame, side: str) -> DataFrame:

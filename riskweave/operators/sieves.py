@@ -7,9 +7,12 @@ of bounded size, which each reading task looks its rows up in.
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.skew import keep_keys
+
 BLOCK_WORDS = 16
 BLOCK_BITS = 64 * BLOCK_WORDS
 # 32 MB of bits.
@@ -44,3 +47,31 @@ def sieve(
         )
 
     return _marked(placed(rows), placed(wanted), ["_block"]).select(*rows.columns)
+
+
+def keep_stored_keys(
+    rows: DataFrame, key: str, wanted: DataFrame, max_blocks: int = MAX_BLOCKS
+) -> DataFrame:
+    """``keep_keys`` for a Parquet table with wide rows, none of which is shuffled.
+
+    The key column alone is joined, and sets one bit for each kept row's place in its file. Rows
+    that have no such place, or are too many for ``max_blocks``, are joined whole.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+        located = rows.select("*", place.file_path.alias("_file"), place.row_index.alias("_row"))
+    except AnalysisException:
+        return keep_keys(rows, key, wanted)
+    if rows.count() > max_blocks * BLOCK_BITS:
+        return keep_keys(rows, key, wanted)
+
+    def placed(numbered: DataFrame) -> DataFrame:
+        return numbered.selectExpr(
+            "*",
+            f"_row DIV {BLOCK_BITS} AS _block",
+            f"int(_row % {BLOCK_BITS} DIV 64) AS _word",
+            "shiftleft(1L, int(_row % 64)) AS _bits",
+        )
+
+    kept = keep_keys(located.select(key, "_file", "_row"), key, wanted)
+    return _marked(placed(located), placed(kept), ["_file", "_block"]).select(*rows.columns)

@@ -18,7 +18,7 @@ from riskweave.functions.times import (
     to_next_epoch,
     wall_clock_epoch,
 )
-from riskweave.operators.debounce import DEBOUNCE_SECONDS, debounce
+from riskweave.operators.debounce import DEBOUNCE_SECONDS, DEBOUNCED_ATTRIBUTES, debounce
 from riskweave.operators.skew import keep_keys, split_join, top_k
 from riskweave.operators.timeline import sightings
 from riskweave.operators.workload import TASK_EVENTS, reduce_by_route
@@ -61,9 +61,11 @@ def digit_columns(signature: str = "signature") -> dict[str, Column]:
     }
 
 
-def witnesses(events: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:
+def witnesses(
+    events: DataFrame, rules: SignatureRules = STANDARD_RULES, gathered: bool = False
+) -> DataFrame:
     """Reduce each entity's history to one short list from which any of its signatures follows."""
-    return debounced_witnesses(debounce(events, rules.debounce_seconds), rules)
+    return debounced_witnesses(debounce(events, rules.debounce_seconds, gathered), rules)
 
 
 def history_witnesses(
@@ -79,7 +81,10 @@ def history_witnesses(
     Each key takes the route that suits its number of events; see ``reduce_by_route``.
     """
     reduce = partial(witnesses, rules=rules)
-    return reduce_by_route(histories, side, wanted, reduce, sizes, task_events)
+    in_one_task = partial(reduce, gathered=True)
+    return reduce_by_route(
+        histories, side, wanted, reduce, sizes, task_events, DEBOUNCED_ATTRIBUTES, in_one_task
+    )
 
 
 def debounced_witnesses(kept: DataFrame, rules: SignatureRules = STANDARD_RULES) -> DataFrame:
