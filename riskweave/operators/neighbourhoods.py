@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import filled
 from riskweave.operators.applications import is_usable
 from riskweave.operators.signatures import HASH_COLUMNS
-from riskweave.operators.skew import saved_if_any, set_apart, split_join, tiled_join, with_part
+from riskweave.operators.skew import (
+    crowded_keys,
+    saved_if_any,
+    set_apart,
+    split_join,
+    tiled_join,
+    with_part,
+)
 from riskweave.sources.scratch import materialize
 
 OTHER_SIDE = {"id": "mobile", "mobile": "id"}
@@ -36,14 +43,21 @@ def edge_fingerprints(edges: DataFrame, fingerprints: DataFrame, side: str) -> D
         .select(side, F.col(HASH_COLUMNS[side]).alias("fingerprint"))
         .distinct()
     )
-    return tiled_join(edges, distinct, [side], "left")
+    return tiled_join(edges, distinct, [side], "left", left_is_saved=True)
 
 
-def _in_parts(distinct: DataFrame, keys: list[str], part_size: int) -> DataFrame:
-    parts = with_part(distinct.select(*keys, "fingerprint"), keys, "fingerprint", part_size)
-    return parts.groupBy(*keys, "part").agg(
-        F.sort_array(F.collect_list("fingerprint")).alias("fingerprints")
-    )
+def _in_parts(rows: DataFrame, keys: list[str], part_size: int) -> DataFrame:
+    """Each key's distinct fingerprints, in order. A key that fits one part is shuffled once."""
+    rows = materialize(rows.select(*keys, "fingerprint"))
+    hubs = materialize(crowded_keys(rows, keys, part_size).select(*keys))
+    short, long = set_apart(rows, None if hubs.isEmpty() else hubs)
+    listed = F.sort_array(F.collect_set("fingerprint")).alias("fingerprints")
+    only_part = F.lit(0).cast("long").alias("part")
+    lists = short.repartition(*keys).groupBy(*keys).agg(only_part, listed)
+    if long is None:
+        return lists
+    parts = with_part(long.distinct(), keys, "fingerprint", part_size)
+    return lists.unionByName(parts.groupBy(*keys, "part").agg(listed))
 
 
 def roll_up(
@@ -58,7 +72,7 @@ def roll_up(
     """
     own_edges = edges.dropna(subset=side)
     labelled = edge_fingerprints(own_edges, neighbour_fingerprints, OTHER_SIDE[side])
-    return _in_parts(labelled.select(side, "fingerprint").distinct(), [side], part_size)
+    return _in_parts(labelled, [side], part_size)
 
 
 def list_sizes(parts: DataFrame) -> DataFrame:

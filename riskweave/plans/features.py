@@ -22,6 +22,7 @@ from riskweave.operators.signatures import (
 from riskweave.operators.skew import split_join
 from riskweave.operators.workload import history_sizes
 from riskweave.plans.common import applications_of, preview_lines, side_by_side
+from riskweave.session import compact_files
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.scratch import materialize
 from riskweave.sources.tables import CatalogTable, ResumingTarget, Target, open_table
@@ -131,7 +132,7 @@ def extract_link_graph(
 ) -> LinkGraph:
     """Save each applicant's strongest phone links, and both histories cut down to that graph.
 
-    Each history table is read once. Every applicant is in the graph, so their rows are cut out
+    Each history's events are read once. Every applicant is in the graph, so their rows are cut out
     first, and the links come from that extract. Beside each extract lie its keys' sizes, from which
     this and later steps see which keys to spread over many tasks.
 
@@ -198,22 +199,33 @@ def run_offline_features(
     inputs.check(*FEATURE_INPUTS)
     stamp = f"{inputs.stamp(*FEATURE_INPUTS)} {lookback_days} {include_declared}"
     target = ResumingTarget.of(target, FEATURE_TABLES, stamp)
-    applicants = _save_cohort(inputs, target, "id", applications_of(inputs))
     graph = cache(lambda: _save_graph(inputs, target, applicants, lookback_days, include_declared))
 
     def fingerprinted(side: str) -> DataFrame:
         return fingerprints_of(inputs, side, applicants if side == "id" else graph().cohorts[side])
 
-    neighbourhoods = build_neighbourhoods(inputs, target, lambda: graph().edges, fingerprinted)
-    rows = applications_of(inputs).drop("cutoff")
-    for side, fingerprints in neighbourhoods.fingerprints.items():
+    with compact_files(inputs.spark):
+        applicants = _save_cohort(inputs, target, "id", applications_of(inputs))
+        neighbourhoods = build_neighbourhoods(inputs, target, lambda: graph().edges, fingerprinted)
+    return _feature_rows(applications_of(inputs).drop("cutoff"), graph().edges, neighbourhoods)
+
+
+def _feature_rows(applications: DataFrame, edges: DataFrame, saved: Neighbourhoods) -> DataFrame:
+    """The applications with their fingerprints and counts; the long texts are joined last."""
+    sizes = {
+        side: lists.select(side, F.size(ROLL_UP_COLUMNS[side]).alias(f"{side}_neighbours"))
+        for side, lists in saved.roll_ups.items()
+    }
+    links = edges.selectExpr("id", "int(mobile IS NOT NULL) AS links")
+    sizes["id"] = links.unionByName(sizes["id"], allowMissingColumns=True)
+    rows = applications
+    for side, own in sizes.items():
+        totals = own.groupBy(side).agg(*(F.sum(name).alias(name) for name in own.columns[1:]))
+        rows = split_join(rows, totals, [side], "left")
+    counts = rows.drop(*applications.columns).columns
+    for side, fingerprints in saved.fingerprints.items():
         rows = split_join(rows, fingerprints.distinct(), [side, "apply_dt"], "left")
-    links = graph().edges.groupBy("id").agg(F.count("mobile").alias("links"))
-    rows = split_join(rows, links, ["id"], "left")
-    for side, lists in neighbourhoods.roll_ups.items():
-        size = F.sum(F.size(ROLL_UP_COLUMNS[side])).alias(f"{side}_neighbours")
-        rows = split_join(rows, lists.groupBy(side).agg(size), [side], "left")
-    return rows.fillna(0)
+    return rows.select(*applications.columns, *HASH_COLUMNS.values(), *counts).fillna(0)
 
 
 def publish_dates(

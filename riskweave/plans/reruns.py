@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.times import parse_cutoff
 from riskweave.plans.features import run_offline_features
 from riskweave.plans.maintenance import merge_histories
+from riskweave.session import compact_files
 from riskweave.sources.inputs import Inputs
 from riskweave.sources.scratch import scratch_scope
 from riskweave.sources.tables import Target
@@ -58,10 +59,10 @@ def replay_runs(inputs: Inputs, target: Target, runs: Sequence[Run]) -> DataFram
         asked = _within(parse_cutoff("test_date"), run.cutoffs_from, run.cutoffs_before)
         arrived = _within(F.col("received_at"), None, run.received_before) & F.lit(run.takes_feed)
         shares = {"applications": asked, "event_feed": arrived & ~delivered}
-        for name, share in shares.items():
-            own.save(name, inputs[name].where(share))
         delivered |= arrived
-        with scratch_scope(inputs.spark):
+        with scratch_scope(inputs.spark), compact_files(inputs.spark):
+            for name, share in shares.items():
+                own.save(name, inputs[name].where(share))
             given = inputs.with_tables(**{name: own.table(name) for name in shares})
             rows = rerun_features(given, target).select(F.lit(number).alias("run"), "*")
             results.append(own.save("features", rows))

@@ -218,3 +218,11 @@ def test_backfill_touches_only_unfinished_or_named_months(inputs, odd_dir, folde
     redone = maintenance.backfill_signatures(inputs, folder_target, months=[date(2024, 1, 15)])
     assert {path.parent.name for path in files() ^ complete} == {"snapshot=2024-01-01"}
     assert_matches_sql(redone, fingerprints_sql.FINGERPRINT_BACKFILL, odd_dir)
+
+
+def test_reruns_write_compact_files(days, folder_target):
+    (first, *_), _ = days
+    reruns.rerun_features(first, folder_target)
+    for name in (*features.FEATURE_TABLES, "merged_id_histories", "merged_mobile_histories"):
+        files = folder_target.table(name).read().inputFiles()
+        assert files and all(path.endswith(".zstd.parquet") for path in files)

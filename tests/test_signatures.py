@@ -2,7 +2,13 @@ import random
 
 import pytest
 
-from riskweave.operators.neighbourhoods import ListTooLargeError, list_sizes, roll_up, whole_lists
+from riskweave.operators.neighbourhoods import (
+    ListTooLargeError,
+    edge_fingerprints,
+    list_sizes,
+    roll_up,
+    whole_lists,
+)
 from riskweave.operators.signatures import (
     IDENTIFIERS,
     SignatureRules,
@@ -10,7 +16,16 @@ from riskweave.operators.signatures import (
     with_signature,
     witnesses,
 )
-from tests.support import DAY, NEW_YEAR, assert_same_rows, event, frame, id_events, moment
+from tests.support import (
+    DAY,
+    NEW_YEAR,
+    assert_same_rows,
+    event,
+    frame,
+    id_events,
+    moment,
+    physical_plan,
+)
 
 CUTOFFS = "id string, cutoff timestamp_ntz"
 
@@ -135,3 +150,13 @@ def test_a_list_too_large_for_a_row_is_refused_and_never_cut(spark):
     assert_same_rows(whole_lists(parts, ["out/parts"], max_bytes=64), lists)
     with pytest.raises(ListTooLargeError, match=r"\(mobile hub, .* 64\)\. .* from out/parts$"):
         whole_lists(parts, ["out/parts"], max_bytes=63)
+
+
+def test_edges_are_shuffled_once_to_meet_their_fingerprints(spark):
+    edges = frame(spark, [("A", "1"), ("B", "1")], "id string, mobile string")
+    prints = frame(spark, [("A", "null"), ("B", "null")], "id string, id_hash string")
+    plan = physical_plan(edge_fingerprints(edges, prints, "id"))
+    # The other shuffle makes the fingerprints distinct.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert_same_rows(roll_up(edges, prints, "mobile"), [("1", 0, ["null"])])
+    assert_same_rows(roll_up(edges, prints, "mobile", 1), [("1", 0, ["null"])])
